@@ -23,7 +23,7 @@ REJECTIONS_IN_MESSAGE = 5
 
 
 class Dataset:
-    """The entries of `scan_files` or `scan_folder`, parsed once and coded.
+    """The entries of `scan_files` or `CsvFolder.scan`, parsed once and coded.
 
     All files form one data set with one set of class codes or, with `per_file`, each forms its own.
     """

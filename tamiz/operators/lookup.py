@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,13 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
 
     The check itself is bounded: it fetches one row more than the limit, and no long texts.
     """
-    limit = row_limit(table.sparkSession)
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0L)" for name, kind in table.dtypes if kind == "string"]
-    narrow = f"if({' + '.join(text_bytes) or 0} <= {MAX_TEXT_BYTES_PER_ROW}, struct(*), null) AS row"
-    rows = table.selectExpr(narrow).limit(limit + 1).toArrow()["row"].combine_chunks()
-    if len(rows) > limit or rows.null_count or rows.nbytes > MAX_BROADCAST_BYTES:
+    limit, texts = row_limit(table.sparkSession), [name for name, kind in table.dtypes if kind == "string"]
+    wide = f"{' + '.join(f'nvl(octet_length({name}), 0L)' for name in texts) or 0} > {MAX_TEXT_BYTES_PER_ROW}"
+    columns = (f"if({wide}, '', {name}) AS {name}" if name in texts else name for name in table.columns)
+    rows = table.selectExpr(*columns, f"{wide} AS _wide").limit(limit + 1).toArrow()
+    if len(rows) > limit or pc.any(rows["_wide"]).as_py() or rows.nbytes > MAX_BROADCAST_BYTES:
         return None
-    return pa.Table.from_struct_array(rows)
+    return rows.drop_columns("_wide")
 
 
 def collect_summary(table: DataFrame, what: str, limit: int = DEFAULT_ROW_LIMIT) -> pa.Table:

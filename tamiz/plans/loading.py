@@ -9,7 +9,7 @@ from tamiz.jobs.ingest import Dataset
 from tamiz.operators.labels import LabelCodes, describe_classes
 from tamiz.session import scratch_folder
 from tamiz.sources.csv_files import decode_files, read_headers, records_of, scan_files, write_csv_folder
-from tamiz.sources.csv_folder import scan_folder
+from tamiz.sources.csv_folder import CsvFolder
 from tamiz.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None
     folder = output or scratch_folder(spark, "export")
     layout = "row_id AS id", "text", "hs AS HS", "tr AS TR", "ag AS AG"
     write_csv_folder(read_table(spark, data_dir, "tweets").selectExpr(*layout), folder)
-    records = Dataset(scan_folder(spark, folder, keep=["id"])).records()
+    records = Dataset(CsvFolder(spark, folder).scan(keep=["id"])).records()
     return records.selectExpr("bigint(id) AS row_id", "text", "target")
 
 

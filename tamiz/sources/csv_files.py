@@ -130,11 +130,11 @@ def explode_records(files: DataFrame, carried: Sequence[str], keep: Sequence[str
     ]
     described = [*carried, "status", "reason"]
     entries = (
-        files.selectExpr(*described, "records", *patterns)
+        files.selectExpr(*described, "records", f"{offset} AS _offset", *patterns)
         .selectExpr("*", "posexplode_outer(if(status = 'ok', records, null)) AS (_position, _record)")
         .selectExpr(
             *described,
-            f"{offset} + coalesce(_position, 0) AS record_no",
+            "_offset + coalesce(_position, 0) AS record_no",
             *(f"regexp_extract(_record, `{alias}`) AS `{alias}`" for alias in wanted),
         )
     )

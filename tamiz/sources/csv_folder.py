@@ -14,8 +14,11 @@ No record is shuffled. The header of a large file must end within its first bloc
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,46 +47,68 @@ MAX_TASKS = 100_000
 _LINE_END = re.compile(rb"[\r\n]")
 _QUOTES_CLOSED = rf"\A(?:{FIELD}[%1$s\r\n])*+{FIELD}\z"
 _NAMES = ["file_id", "file_name"]
-
-
-def identify_files(listed: DataFrame, folder: Folder, file_id: Column | None = None) -> DataFrame:
-    """Add `file_name`, the `path` within the folder, and `file_id`, by default a hash of that name."""
-    inside = F.col("path").startswith(folder.path + "/")
-    name = F.when(inside, F.substr("path", F.lit(len(folder.path) + 2))).otherwise(F.substring_index("path", "/", -1))
-    return listed.withColumn("file_name", name).withColumn(
-        "file_id", F.xxhash64("file_name") if file_id is None else file_id
-    )
-
-
-def scan_folder(
-    spark: SparkSession,
-    path: str,
-    keep: Sequence[str] = (),
-    file_id: Column | None = None,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """The entries (see `scan_files`) of one CSV file, or of all files in and below a folder."""
-    folder = Folder.at(spark, path)
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
-    return scan_listed_files(identify_files(listed, folder, file_id), keep, block_bytes)
-
-
-def scan_listed_files(files: DataFrame, keep: Sequence[str] = (), block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The entries of identified rows of Spark's binary file source, with or without their `content`."""
-    large, whole = files.where(f"length > {block_bytes}"), files.where(f"length <= {block_bytes}")
-    if "content" in files.columns:
-        whole = whole.withColumnRenamed("content", "raw_bytes")
-    else:
-        whole = _read_ranges(whole.selectExpr("*", "0L AS start", "length AS stop"))
-    entries = scan_files(whole.select(*_NAMES, "raw_bytes"), keep)
-    n_blocks = large.selectExpr(f"sum(ceil(length / {block_bytes}))").first()[0]
-    if not n_blocks:
-        return entries
-    blocks = large.selectExpr("*", f"explode(sequence(0, length - 1, {block_bytes})) AS block").selectExpr(
-        *_NAMES, "path", "block", "block AS start", f"least(block + {block_bytes}, length) AS stop"
-    )
-    n_tasks = min(n_blocks, MAX_TASKS)
-    return entries.union(_scan_stretches(_find_stretches(blocks, n_tasks), keep, n_tasks))
+_READ_OPTIONS = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
+
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """One CSV file, or all files in and below a folder.
+
+    A file's `file_name` is its path within the folder. Its `file_id` is a hash of that name, unless
+    another expression over `file_name` is given.
+    """
+
+    spark: SparkSession
+    path: str
+    file_id: Column | None = None
+    block_bytes: int = BLOCK_BYTES
+
+    def scan(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The entries of all files; see `scan_files`."""
+        return self.scan_listed(self.spark.read.load(self._folder.path, **_READ_OPTIONS), keep)
+
+    def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
+        """A stream that lists new files, for `scan_listed`. Files must be moved into the folder complete."""
+        listed = self.spark.readStream.load(self._folder.path, maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
+        return listed.select("path", "length")
+
+    def scan_listed(self, listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The entries of the listed files, and of the folder's files without bytes, which Spark never lists."""
+        whole, large = listed.where(f"length <= {self.block_bytes}"), listed.where(f"length > {self.block_bytes}")
+        if "content" in listed.columns:
+            whole = whole.selectExpr("path", "content AS raw_bytes")
+        else:
+            whole = _read_ranges(whole.selectExpr("path", "0L AS start", "length AS stop")).select("path", "raw_bytes")
+        sizes = self._folder.file_sizes()
+        if empty := [path for path, size in sizes.items() if not size]:
+            rows = self.spark.createDataFrame(pa.table({"path": empty})).coalesce(1)
+            whole = whole.unionByName(rows, allowMissingColumns=True)
+        entries = scan_files(self._identify(whole).select(*_NAMES, "raw_bytes"), keep)
+
+        n_blocks = sum(math.ceil(size / self.block_bytes) for size in sizes.values() if size > self.block_bytes)
+        if not n_blocks:
+            return entries
+        blocks = (
+            self._identify(large)
+            .selectExpr("*", f"explode(sequence(0, length - 1, {self.block_bytes})) AS block")
+            .selectExpr(*_NAMES, "path", "block", "block AS start", f"block + {self.block_bytes} AS stop")
+        )
+        n_tasks = min(n_blocks, MAX_TASKS)
+        return entries.union(_scan_stretches(_find_stretches(blocks, n_tasks), keep, n_tasks))
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder.at(self.spark, self.path)
+
+    def _identify(self, listed: DataFrame) -> DataFrame:
+        prefix = self._folder.path + "/"
+        inside = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
+        named = listed.withColumn("file_name", inside.otherwise(F.substring_index("path", "/", -1)))
+        return named.withColumn("file_id", F.xxhash64("file_name") if self.file_id is None else self.file_id)
 
 
 def _next_line(file: pa.NativeFile, offset: int) -> int:

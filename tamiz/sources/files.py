@@ -55,6 +55,14 @@ class Folder:
         found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return sorted(found, key=lambda entry: entry.base_name)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of this file, or of each file below this folder, by path. Names that Spark hides are left out."""
+        system, root = locate(self.path)
+        own = system.get_file_info(root)
+        found = [own] if own.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
+        sizes = {entry.path.removeprefix(root): entry.size for entry in found if entry.is_file}
+        return {self.path + inside: size for inside, size in sizes.items() if not re.search("/[._]", inside)}
+
 
 def write_files(files: DataFrame, path: str) -> None:
     """Write one file per row of (`file_name`, `content`) under `path`, from the tasks that hold the rows.

@@ -2,41 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tamiz.operators.cleaning import Tokenizer
 from tamiz.session import checkpointed
 from tamiz.sources.csv_files import records_of, rejected_files
-from tamiz.sources.csv_folder import identify_files, scan_listed_files
-from tamiz.sources.files import Folder
+from tamiz.sources.csv_folder import CsvFolder
 from tamiz.sources.stored_table import StoredTable
 from tamiz.streaming.sink import LiveTable
 
 
-def arriving_files(
-    spark: SparkSession, folder: str, file_id: Column | None = None, files_per_batch: int = 100_000
-) -> DataFrame:
-    """A stream that names the new files in and below a folder. Files must be moved in complete."""
-    listed = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(folder)
-    )
-    return identify_files(listed.select("path", "length"), Folder.at(spark, folder), file_id)
-
-
-def cleaned_records(files: DataFrame, tokenizer: Tokenizer, output: str) -> LiveTable:
-    """Append the records of `arriving_files` to `<output>/records` and unloadable files to `<output>/rejected_files`.
+def cleaned_records(folder: CsvFolder, tokenizer: Tokenizer, output: str) -> LiveTable:
+    """Append the records of new files to `<output>/records`, and unloadable files to `<output>/rejected_files`.
 
     Labels stay as they were written, since later files can bring new ones.
     """
 
     def load(batch: DataFrame) -> list[DataFrame]:
-        entries = checkpointed(scan_listed_files(batch))
+        entries = checkpointed(folder.scan_listed(batch))
         tokens = tokenizer.tokenize(records_of(entries))
         cleaned = tokens.selectExpr("file_id", "record_no", "array_join(tokens, ' ') AS clean_text", "raw_label")
         return [cleaned, rejected_files(entries)]
 
-    tables = [StoredTable(files.sparkSession, f"{output}/{name}") for name in ("records", "rejected_files")]
-    return LiveTable(files, tables, load)
+    records = StoredTable(folder.spark, f"{output}/records")
+    rejected = StoredTable(folder.spark, f"{output}/rejected_files", merge=lambda files: files.distinct())
+    return LiveTable(folder.arrivals(), [records, rejected], load)
