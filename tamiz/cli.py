@@ -125,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--epochs", type=int, help="most epochs for the backbone")
     training.add_argument("--head-epochs", type=int, help="most epochs for the head, if not --epochs")
     training.add_argument("--patience", type=int, help="epochs without gain before training stops")
+    training.add_argument("--patience-rows", type=int, help="rows without gain before it stops sooner; 0: never")
+    training.add_argument("--min-gain", type=float, help="share by which the validation loss must fall for a gain")
     training.add_argument("--learning-rate", type=float, help="the first step size")
     training.add_argument("--max-steps", type=int, help="steps per task and epoch beyond which batches grow; 0: never")
     training.add_argument("--label-names", nargs="+", help="class names in code order, if not the labels as written")

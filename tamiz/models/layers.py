@@ -38,19 +38,15 @@ def _glorot(rng: np.random.Generator, n_rows: int, n_columns: int) -> np.ndarray
     return rng.uniform(-limit, limit, (n_rows, n_columns))
 
 
-def _segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(lengths), values.shape[1]), values.dtype)
-    filled = lengths > 0
-    sums[filled] = np.add.reduceat(values, (np.cumsum(lengths) - lengths)[filled])
-    return sums
-
-
 @dataclass(frozen=True)
 class Embedding:
-    """Token ids to vectors. Its gradient has one row for each of the batch's `touched_ids`."""
+    """Token ids to vectors. Its gradient has one row for each of the batch's `touched_ids`.
 
-    n_tokens: int
-    n_units: int
+    The sizes are needed only to draw initial weights.
+    """
+
+    n_tokens: int = 0
+    n_units: int = 0
 
     def initial(self, rng: np.random.Generator) -> Weights:
         return {"embedding": rng.uniform(-0.05, 0.05, (self.n_tokens, self.n_units))}
@@ -58,26 +54,26 @@ class Embedding:
     def __call__(self, weights: Weights, ids: np.ndarray, batch: Batch) -> tuple[np.ndarray, Backward]:
         def backward(gradient):
             batch.touched_ids, counts = np.unique(ids, return_counts=True)
-            batch.gradients["embedding"] = _segment_sums(gradient[np.argsort(ids, kind="stable")], counts)
+            by_id = gradient[np.argsort(ids, kind="stable")]
+            batch.gradients["embedding"] = np.add.reduceat(by_id, np.cumsum(counts) - counts)
 
         return weights["embedding"][ids], backward
 
 
 @dataclass(frozen=True)
-class Pool:
-    """The mean or the sum of each sequence's vectors; zeros for an empty sequence."""
+class MeanEmbedding(Embedding):
+    """Each sequence of token ids to the mean of its vectors; zeros for an empty sequence."""
 
-    mean: bool = True
+    def __call__(self, weights: Weights, ids: np.ndarray, batch: Batch) -> tuple[np.ndarray, Backward]:
+        batch.touched_ids, columns = np.unique(ids, return_inverse=True)
+        vectors, rows = weights["embedding"][batch.touched_ids], np.repeat(np.arange(len(batch.lengths)), batch.lengths)
+        shares = np.zeros((len(batch.lengths), len(vectors)), vectors.dtype)
+        np.add.at(shares.ravel(), rows * len(vectors) + columns, 1 / batch.lengths[rows].astype(vectors.dtype))
 
-    def initial(self, rng: np.random.Generator) -> Weights:
-        return {}
+        def backward(gradient):
+            batch.gradients["embedding"] = shares.T @ gradient
 
-    def __call__(self, weights: Weights, x: np.ndarray, batch: Batch) -> tuple[np.ndarray, Backward]:
-        divisor = np.maximum(batch.lengths, 1).astype(x.dtype)[:, None] if self.mean else 1
-        return (
-            _segment_sums(x, batch.lengths) / divisor,
-            lambda gradient: np.repeat(gradient / divisor, batch.lengths, axis=0),
-        )
+        return shares @ vectors, backward
 
 
 @dataclass(frozen=True)
@@ -237,4 +233,4 @@ class TwoWayGru:
         return states, rewind
 
 
-Layer = Embedding | Pool | Dropout | Dense | TwoWayGru
+Layer = Embedding | Dropout | Dense | TwoWayGru

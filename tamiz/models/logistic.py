@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-10
+# An iteration does so little per row that smaller tasks would spend their time on being started.
+ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class Logistic:
         estimator = LogisticRegression(
             weightCol="weight", regParam=2 * penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
+        rows = rows.coalesce(1 + (sizes[0] + sizes[1]) // ROWS_PER_TASK)
         model = estimator.fit(_with_counts(rows, counter).select("features", F.col("target").alias("label"), weight))
         iterations, objective = model.summary.totalIterations, model.summary.objectiveHistory[-1]
         fitted = cls(counter, model, iterations, objective, iterations < MAX_ITERATIONS)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from tamiz.models.layers import Batch, Dense, Dropout, Embedding, Layer, Pool, TwoWayGru, Weights
+from tamiz.models.layers import Batch, Dense, Dropout, Embedding, Layer, MeanEmbedding, TwoWayGru, Weights
 from tamiz.settings import Settings
 
 Stack = tuple[Layer, ...]
@@ -18,21 +17,21 @@ RECURRENT_UNITS, DROPOUT_RATE = (128, 64), 0.3
 N_FEATURES = 64
 HEAD_UNITS = (5, 10, 32)
 
-# Rows are scored in chunks of about this many input values, which bounds a task's memory.
-VALUES_PER_CHUNK = 8192
+# Rows are scored this many at a time, which bounds a task's memory and keeps the work in the cache.
+ROWS_PER_CHUNK = 128
 
 
 def backbone_layers(settings: Settings, num_classes: int) -> Stack:
     """Token ids to logits. What enters the last layer are the backbone's features."""
-    embedding, (first, second) = Embedding(settings.vocab_size, settings.embedding_dim), RECURRENT_UNITS
+    size, width, (first, second) = settings.vocab_size, settings.embedding_dim, RECURRENT_UNITS
     if settings.backbone == "linear":
-        return embedding, Pool(), Dense("linear_logits", embedding.n_units, num_classes)
+        return MeanEmbedding(size, width), Dense("linear_logits", width, num_classes)
     if settings.backbone == "pooled":
-        hidden = Dense("pooled_hidden", embedding.n_units, N_FEATURES, "relu")
-        return embedding, Pool(), hidden, Dense("pooled_logits", N_FEATURES, num_classes)
+        hidden = Dense("pooled_hidden", width, N_FEATURES, "relu")
+        return MeanEmbedding(size, width), hidden, Dense("pooled_logits", N_FEATURES, num_classes)
     return (
-        embedding,
-        TwoWayGru("gru1", embedding.n_units, first),
+        Embedding(size, width),
+        TwoWayGru("gru1", width, first),
         Dropout(DROPOUT_RATE),
         TwoWayGru("gru2", 2 * first, second, final_only=True),
         Dropout(DROPOUT_RATE),
@@ -74,9 +73,9 @@ class Network:
 def outputs(stacks: Sequence[Stack], weights: Weights, values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """Each stack's output matrix for a batch of sequences. Layers with which several stacks begin run once."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    cuts = np.unique(np.searchsorted(offsets, np.arange(VALUES_PER_CHUNK, offsets[-1], VALUES_PER_CHUNK)))
     chunks = []
-    for start, stop in pairwise([0, *cuts, len(lengths)]):
+    for start in range(0, len(lengths) or 1, ROWS_PER_CHUNK):
+        stop = min(start + ROWS_PER_CHUNK, len(lengths))
         batch, known = Batch(lengths[start:stop]), {(): values[offsets[start] : offsets[stop]]}
         for stack in stacks:
             for depth, layer in enumerate(stack):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.arrow_lists import list_lengths, matrix_to_lists
 from tamiz.functions.logits import positive_probability, top_class
-from tamiz.models.layers import Dense, Embedding, Pool, TwoWayGru, Weights
+from tamiz.models.layers import Dense, Embedding, MeanEmbedding, TwoWayGru, Weights
 from tamiz.models.network import Network, Stack, in_double_precision, outputs
 from tamiz.operators.cleaning import Cleaner, Standardiser, Tokenizer
 from tamiz.operators.lookup import attach_to_elements, collect_if_small, collect_summary, local_table
@@ -91,15 +91,15 @@ class TextModel:
         return replace(self, layers=kept.unionByName(local_table(kept.sparkSession, added)))
 
     def stack(self, name: str | None = None) -> Stack:
-        """The layers from token vectors to logits: of a named backbone, by default the model's first, or of 'head'."""
+        """The layers from token ids to logits: of a named backbone, by default the model's first, or of 'head'."""
         name = name or next((name for name in BACKBONES if DENSE_LAYERS[name][0] in self._layers), BACKBONES[0])
         if name == "head":
             start = self.stack()[:-1]
         elif name == "recurrent":
             first, second = self._shape("gru1_forward"), self._shape("gru2_forward")
-            start = TwoWayGru("gru1", *first), TwoWayGru("gru2", *second, final_only=True)
+            start = Embedding(), TwoWayGru("gru1", *first), TwoWayGru("gru2", *second, final_only=True)
         else:
-            start = (Pool(),)
+            start = (MeanEmbedding(),)
         return *start, *(Dense(layer, *self._shape(layer), self._activation(layer)) for layer in DENSE_LAYERS[name])
 
     def encode(self, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -126,23 +126,26 @@ class TextModel:
 
     def _run(self, encoded: DataFrame, stacks: dict[str, Stack]) -> DataFrame:
         others, weights = encoded.drop("token_ids").columns, self._weights(sum(stacks.values(), ()))
-        if self._entries is None:
+        joined = self._entries is None
+        if joined:
             vectors = self.vocabulary.select("token_index", "embedding")
             encoded = attach_to_elements(encoded, "token_ids", vectors, ["token_index"])
-            inputs, lookup, width = "token_ids.embedding", (), len(vectors.first()["embedding"])
+            weights["embedding"] = np.zeros((0, len(vectors.first()["embedding"])))
         else:
             weights["embedding"] = _embedding_matrix(self._entries)
-            inputs, lookup, width = "token_ids", (Embedding(*weights["embedding"].shape),), None
         shared = encoded.sparkSession.sparkContext.broadcast(weights)
 
         @F.arrow_udf(", ".join(["n_ids int", *(f"{name} array<double>" for name in stacks)]))
         def run(sequences: pa.Array) -> pa.Array:
-            flat, lengths = sequences.flatten(), list_lengths(sequences)
-            values = flat.to_numpy() if lookup else flat.flatten().to_numpy().astype(np.float64).reshape(-1, width)
-            chains = [lookup + stack for stack in stacks.values()]
-            results = outputs(chains, in_double_precision(shared.value), values, lengths)
+            flat, lengths, own = sequences.flatten(), list_lengths(sequences), dict(shared.value)
+            if joined:
+                # The tokens bring their vectors along, which serve as this batch's embedding table.
+                own["embedding"] = flat.flatten().to_numpy().reshape(-1, own["embedding"].shape[1])
+            ids = np.arange(len(flat)) if joined else flat.to_numpy()
+            results = outputs(list(stacks.values()), in_double_precision(own), ids, lengths)
             return pa.StructArray.from_arrays([lengths, *map(matrix_to_lists, results)], ["n_ids", *stacks])
 
+        inputs = "token_ids.embedding" if joined else "token_ids"
         return encoded.withColumn("_outputs", run(inputs)).select(*others, "_outputs.*")
 
     @cached_property

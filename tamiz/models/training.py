@@ -11,86 +11,28 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from itertools import chain
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.functions.arrow_lists import list_lengths, matrix_to_lists
-from tamiz.functions.seeded import lot
 from tamiz.models.descent import Descent, log_softmax
+from tamiz.models.examples import Examples, ShardTotal, sequences
 from tamiz.models.layers import Weights
-from tamiz.models.network import Network, Stack, in_double_precision, outputs
-from tamiz.operators.labels import class_weights
-from tamiz.operators.lookup import broadcast_local, collect_summary
-from tamiz.session import checkpointed
+from tamiz.models.network import Network, Stack, outputs
 from tamiz.settings import Settings
 
 log = logging.getLogger(__name__)
 
-# Rows per shard. A recurrent network does enough work per row to repay far smaller tasks.
-MIN_SHARD_ROWS = {"pooled": 2500, "linear": 2500, "recurrent": 500}
-MAX_SHARD_ROWS = 2_000_000
-MAX_GROWN_BATCH = 512
-# The tasks' results are summed on the executors, this many at a time, until they fit into this many bytes.
-FAN_IN, MAX_FETCHED_BYTES = 16, 64 << 20
+MAX_GROWN_BATCH = 256
 # The step size halves after this many epochs in a row that lower the validation loss by no more than this.
 PLATEAU_EPOCHS, MIN_PROGRESS = 2, 1e-4
 
-ShardTotal = Callable[[int, Iterator[pa.RecordBatch]], np.ndarray]
-
-
-@dataclass(frozen=True)
-class Examples:
-    """Stored rows of `fold`, `validation`, `inputs`, `target` and `weight`; a partition is a shard of one fold."""
-
-    rows: DataFrame
-    folds: tuple[int, ...]
-    shards_per_fold: int
-    rows_per_shard: int
-
-    @classmethod
-    def prepare(
-        cls, rows: DataFrame, keys: Sequence[str], class_counts: DataFrame, settings: Settings, weighted: bool
-    ) -> Examples:
-        """Weigh the rows and shuffle them into shards. `class_counts` describes each fold's training rows.
-
-        Without a column `fold`, the rows are those of a single model, which counts as fold 0.
-        """
-        spark = rows.sparkSession
-        if "fold" not in rows.columns:
-            rows, class_counts = rows.withColumn("fold", F.lit(0)), class_counts.withColumn("fold", F.lit(0))
-        classes = collect_summary(class_weights(class_counts, ["fold"], settings.cw_scale), "classes to train on")
-        if not len(classes):
-            raise ValueError("There are no training rows.")
-        folds = tuple(sorted(set(classes["fold"].to_pylist())))
-        n_rows = sum(classes["n_rows"].to_pylist()) // len(folds)
-        cores = math.ceil(spark.sparkContext.defaultParallelism / len(folds))
-        shards = max(min(cores, n_rows // MIN_SHARD_ROWS[settings.backbone]), math.ceil(n_rows / MAX_SHARD_ROWS))
-        if weighted:
-            weights = broadcast_local(spark, classes.select(["fold", "target", "weight"]))
-            rows = rows.join(weights, ["fold", "target"], "left")
-        else:
-            rows = rows.withColumn("weight", F.lit(1.0))
-        first_shard = F.expr(f"(array_position(array({', '.join(map(str, folds))}), fold) - 1) * {shards}")
-        shard = (first_shard + F.pmod(lot(settings.seed, "shard", *keys), F.lit(shards))).cast("int")
-        dealt = rows.repartitionById(len(folds) * shards, shard).sortWithinPartitions(lot(settings.seed, "mix", *keys))
-        return cls(checkpointed(dealt), folds, shards, math.ceil(n_rows / shards))
-
-    def as_features(self, backbones: Mapping[int, Network]) -> Examples:
-        """The same shards with each fold's backbone features as inputs. The backbones are only read."""
-        extractors = {fold: backbone.features() for fold, backbone in backbones.items()}
-        return replace(self, rows=checkpointed(_apply(self.rows, extractors, "inputs", "float")))
-
-    def validation_logits(self, networks: Mapping[int, Network]) -> DataFrame:
-        """The validation rows with their `logits` under their own fold's network."""
-        return _apply(self.rows.where("validation").drop("validation", "weight"), networks, "logits", "double")
+_NO_TALLIES = np.zeros(6, np.float32)
 
 
 class Epoch(NamedTuple):
@@ -135,41 +77,48 @@ class Fit:
         elif self._stalled == PLATEAU_EPOCHS:
             self.learning_rate, self._stalled = self.learning_rate / 2, 0
 
+    def is_over(self, settings: Settings, rows_per_epoch: int) -> bool:
+        """Whether the epochs are used up, or the validation loss has not fallen for long enough."""
+        lowest, idle = math.inf, 0
+        for line in self.history:
+            gained = line.val_loss < lowest * (1 - settings.min_gain)
+            lowest, idle = (line.val_loss, 0) if gained else (lowest, idle + 1)
+        out_of_patience = idle >= settings.patience or idle * rows_per_epoch >= (settings.patience_rows or math.inf)
+        return out_of_patience or len(self.history) >= settings.epochs
+
 
 def train(examples: Examples, layers: Stack, settings: Settings, rescore: bool = False) -> dict[int, Fit]:
     """Train one network per fold from a random start, each until it stops early or runs out of epochs.
 
     The logged training loss is the mean over an epoch's steps or, with `rescore`, that of its final weights.
     """
-    context = examples.rows.sparkSession.sparkContext
-    fits = {fold: Fit(Network.random(layers, settings.seed + fold), settings.learning_rate) for fold in examples.folds}
-    grown = min(MAX_GROWN_BATCH, examples.rows_per_shard // settings.max_steps) if settings.max_steps else 0
-    batch_size = max(settings.batch_size, grown)
-    template = fits[examples.folds[0]].network.weights
+    context, class_weights = examples.blocks.sparkSession.sparkContext, examples.class_weights
+    fits = {fold: Fit(Network.random(layers, settings.seed + fold), settings.learning_rate) for fold in class_weights}
+    grown = examples.rows_per_fold // examples.shards_per_fold // settings.max_steps if settings.max_steps else 0
+    batch_size = max(settings.batch_size, min(MAX_GROWN_BATCH, grown))
+    template = next(iter(fits.values())).network.weights
     model_bytes = sum(values.nbytes for values in template.values())
-    rows = examples.rows.select("fold", "validation", "inputs", "target", "weight")
-    training, measured = rows.where("NOT validation"), rows if rescore else rows.where("validation")
-
-    shared = {fold: context.broadcast(fit.network.weights) for fold, fit in fits.items()}
-    for epoch in range(1, settings.epochs + 1):
-        rates = {fold: fits[fold].learning_rate for fold in shared}
-        descend = _descend(layers, shared, rates, batch_size, (settings.seed, epoch))
-        sums = _sum_over_shards(training, list(shared), descend, examples.shards_per_fold, model_bytes)
+
+    running = {fold: context.broadcast(fit.network.weights) for fold, fit in fits.items()}
+    while running:
+        plans = {fold: (fits[fold].learning_rate, class_weights[fold], len(fits[fold].history)) for fold in running}
+        descend = _descend(layers, running, plans, batch_size, settings.seed)
+        sums = examples.sum_over_shards(list(running), "NOT validation", descend, model_bytes)
         mixed = {fold: _unflatten(total[2:] / total[0], template) for fold, total in sums.items()}
-        for used in shared.values():
-            used.destroy()
-        shared = {fold: context.broadcast(weights) for fold, weights in mixed.items()}
-        tallies = _sum_over_shards(measured, list(shared), _tally(layers, shared), examples.shards_per_fold)
-        for fold, total in sorted(sums.items()):
-            n_train, n_val, train_sum, val_sum, _, n_right = tallies.get(fold, np.zeros(6)).tolist()
+        for outdated in running.values():
+            outdated.destroy()
+        running = {fold: context.broadcast(weights) for fold, weights in mixed.items()}
+
+        measured = "true" if rescore else "validation"
+        tallies = examples.sum_over_shards(list(running), measured, _tally(layers, running), _NO_TALLIES.nbytes)
+        for fold, total in sums.items():
+            n_train, train_sum, _, n_val, val_sum, n_right = tallies.get(fold, _NO_TALLIES).tolist()
             train_loss = train_sum / n_train if n_train else float(total[1] / total[0])
             validated = (val_sum / n_val, n_right / n_val) if n_val else (train_loss, None)
             fits[fold].record(mixed[fold], train_loss, *validated)
             log.info("%s, model %d: %s", layers[-1].name, fold, fits[fold].history[-1])
-            if epoch in (settings.epochs, fits[fold].best_epoch + settings.patience):
-                shared.pop(fold).destroy()
-        if not shared:
-            break
+            if fits[fold].is_over(settings, examples.rows_per_fold):
+                running.pop(fold).destroy()
     return fits
 
 
@@ -178,25 +127,27 @@ def best_networks(fits: Mapping[int, Fit]) -> dict[int, Network]:
     return {fold: fit.network for fold, fit in fits.items()}
 
 
-def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch["inputs"].flatten().to_numpy(), list_lengths(batch["inputs"])
-
-
 def _unflatten(flat: np.ndarray, template: Weights) -> Weights:
     parts = np.split(flat, np.cumsum([values.size for values in template.values()]))
     return {name: part.reshape(values.shape) for (name, values), part in zip(template.items(), parts)}
 
 
 def _descend(
-    layers: Stack, shared: Mapping[int, Broadcast], rates: Mapping[int, float], batch_size: int, seed: tuple[int, int]
+    layers: Stack,
+    shared: Mapping[int, Broadcast],
+    plans: Mapping[int, tuple[float, np.ndarray, int]],
+    batch_size: int,
+    seed: int,
 ) -> ShardTotal:
     """A shard's total is its number of rows, their summed loss, and its final weights times that number."""
 
-    def total(fold: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        rng = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        descent = Descent(layers, shared[fold].value, rates[fold], batch_size, rng)
-        for batch in batches:
-            descent.learn(*_sequences(batch), batch["target"].to_numpy(), batch["weight"].to_numpy())
+    def total(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
+        rate, class_weights, epochs_done = plans[fold]
+        rng = np.random.default_rng([seed, epochs_done, TaskContext.get().partitionId()])
+        descent = Descent(layers, shared[fold].value, rate, batch_size, rng)
+        for _, block in blocks:
+            targets = block["target"].to_numpy()
+            descent.learn(*sequences(block), targets, class_weights[targets])
         weighed = (values.ravel() * descent.n_rows for values in descent.weights.values())
         return np.concatenate([[descent.n_rows, descent.loss_sum], *weighed], dtype=np.float32)
 
@@ -204,59 +155,14 @@ def _descend(
 
 
 def _tally(layers: Stack, shared: Mapping[int, Broadcast]) -> ShardTotal:
-    """A shard's total is its rows, summed loss and right answers, each for the training and the validation side."""
+    """A shard's total is the rows, summed loss and right answers of its training and then its validation side."""
 
-    def total(fold: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        tallies = np.zeros((3, 2))
-        for batch in batches:
-            (logits,), targets = outputs([layers], shared[fold].value, *_sequences(batch)), batch["target"].to_numpy()
+    def total(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
+        tallies = np.zeros((2, 3))
+        for validation, block in blocks:
+            (logits,), targets = outputs([layers], shared[fold].value, *sequences(block)), block["target"].to_numpy()
             losses = -log_softmax(logits)[np.arange(len(targets)), targets]
-            side = batch["validation"].to_numpy(zero_copy_only=False)
-            tallies += [np.bincount(side, amounts, 2) for amounts in (None, losses, logits.argmax(axis=1) == targets)]
+            tallies[int(validation)] += len(targets), losses.sum(), (logits.argmax(axis=1) == targets).sum()
         return tallies.ravel().astype(np.float32)
 
     return total
-
-
-def _sum_over_shards(
-    rows: DataFrame, folds: Sequence[int], shard_total: ShardTotal, n_shards: int, total_bytes: int = 24
-) -> dict[int, np.ndarray]:
-    """The sum of `shard_total`, a vector of single-precision numbers, over the shards of each fold."""
-    schema = "fold bigint, lane bigint, total binary"
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            fold = first["fold"][0].as_py()
-            total = shard_total(fold, chain([first], batches)).tobytes()
-            yield pa.record_batch({"fold": [fold], "lane": [TaskContext.get().partitionId()], "total": [total]})
-
-    def add(group: pa.Table) -> pa.Table:
-        return group.slice(0, 1).set_column(2, "total", [[_add_up(group).tobytes()]])
-
-    totals = rows.where(f"fold IN ({', '.join(map(str, folds))})").mapInArrow(compute, schema)
-    while n_shards > 1 and len(folds) * n_shards * total_bytes > MAX_FETCHED_BYTES:
-        n_shards = math.ceil(n_shards / FAN_IN)
-        totals = totals.withColumn("lane", F.col("lane") % n_shards).groupBy("fold", "lane").applyInArrow(add, schema)
-    fetched = totals.toArrow()
-    of_row = fetched["fold"].to_numpy()
-    return {fold: _add_up(fetched.filter(of_row == fold)) for fold in folds if fold in of_row}
-
-
-def _add_up(totals: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer(), np.float32) for total in totals["total"])
-
-
-def _apply(rows: DataFrame, networks: Mapping[int, Network], name: str, element: str) -> DataFrame:
-    """Replace `inputs` by the column `name`, the output of the network of the shard's fold."""
-    layers = next(iter(networks.values())).layers
-    shared = {fold: rows.sparkSession.sparkContext.broadcast(network.weights) for fold, network in networks.items()}
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = in_double_precision(shared[batch["fold"][0].as_py()].value)
-            (result,) = outputs([layers], weights, *_sequences(batch))
-            # The last bits of a matrix product depend on a row's place in it; single precision drops them.
-            column = matrix_to_lists(result.astype(np.float32)).cast(pa.list_(pa.type_for_alias(element)))
-            yield batch.drop_columns("inputs").append_column(name, column)
-
-    return rows.mapInArrow(apply, f"{rows.drop('inputs').schema.toDDL()}, {name} array<{element}>")

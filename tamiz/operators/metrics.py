@@ -28,12 +28,12 @@ def display_name(code: str, names: str = "label_names") -> Column:
 
 def confusion_matrix(cells: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The square matrix over the classes that occur in a group as target or prediction, empty cells included."""
+    classes = "array_union(collect_set(target), collect_set(prediction)) AS classes"
+    zeros = "flatten(transform(classes, target -> transform(classes, prediction -> struct(target, prediction, 0L AS n))))"
     return (
         cells.groupBy(*groups)
-        .agg(F.expr("array_union(collect_set(target), collect_set(prediction)) AS classes"))
-        .selectExpr(*groups, "explode(classes) AS target", "classes")
-        .selectExpr(*groups, "target", "explode(classes) AS prediction", "0L AS n")
-        .union(cells.select(*groups, "target", "prediction", "n"))
+        .agg(F.expr(classes), F.expr("collect_list(struct(target, prediction, n)) AS filled"))
+        .selectExpr(*groups, f"inline(concat(filled, {zeros}))")
         .groupBy(*groups, "target", "prediction")
         .agg(F.expr("sum(n) AS n"))
     )

@@ -2,24 +2,21 @@
 
 A plain window sorts a whole group in one task. Here the sort order is cut into buckets: a small
 table of bucket sizes says where each bucket starts, and rows are numbered only within their bucket.
-The ranks do not depend on the number of buckets. The input is read twice, the second time for its
-sort columns only, so it must be deterministic; group and sort columns must not be null.
+The ranks do not depend on the buckets. Group columns must not be null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tamiz.functions.seeded import lot
 from tamiz.functions.windows import over
-from tamiz.session import shuffle_partitions
+from tamiz.operators.lookup import attach
+from tamiz.session import checkpointed, shuffle_partitions
 
 BUCKETS_PER_TASK = 8
-MAX_BUCKET_BITS = 18
 
 
 def random_rank(
@@ -27,65 +24,27 @@ def random_rank(
 ) -> DataFrame:
     """Add `rank`, from 0 within each group: stratum by stratum, and within those in the order of `lots`.
 
-    Lots are uniform, so their leading bits are evenly filled buckets. `keys` identify a row.
+    Lots are uniform, so their leading bits are evenly filled buckets. `keys` identify a row. The
+    input is read twice, once without its other columns, so it must be deterministic.
     """
-    bucket = F.shiftright(lots, 64 - _bucket_bits(rows.sparkSession))
-    bucketed = rows.withColumns({"_lot": lots, "_bucket": bucket})
-    return _number(bucketed, groups, [*strata, "_bucket"], ["_lot", *keys]).drop("_lot", "_bucket")
+    bits = (BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
+    bucketed = rows.withColumns({"_lot": lots, "_bucket": F.shiftright(lots, 64 - bits)})
+    cell = [*groups, *strata, "_bucket"]
+    start = f"sum(count) {over(groups, [*strata, '_bucket'])} - count AS _start"
+    starts = bucketed.groupBy(*cell).count().selectExpr(*cell, start)
+    rank = F.expr(f"_start + row_number() {over(cell, ['_lot', *keys])} - 1 AS rank")
+    return bucketed.join(starts, cell, "left").select(*rows.columns, rank)
 
 
-def sorted_rank(
-    rows: DataFrame,
-    order: Sequence[str],
-    groups: Sequence[str] = (),
-    descending: bool = False,
-    running_sum_of: str | None = None,
-) -> DataFrame:
-    """Add `rank`, from 0 within each group, by the `order` columns, which identify a row in its group.
+def sorted_rank(rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = ()) -> DataFrame:
+    """Add `rank`, from 0 within each group, in an `order` that has no ties.
 
-    With `running_sum_of`, also add `running_sum`, that column's sum up to and including the row,
-    and `total_sum`, its sum over the group.
+    The buckets are the partitions of one distributed sort. Its result is stored, because Spark
+    would draw other partition bounds if it had to sort again.
     """
-    bucketed = rows.withColumn("_bucket", _range_bucket(rows, [*groups, *order]))
-    return _number(bucketed, groups, ["_bucket"], order, descending, running_sum_of).drop("_bucket")
-
-
-def _bucket_bits(spark: SparkSession) -> int:
-    return min(MAX_BUCKET_BITS, (BUCKETS_PER_TASK * shuffle_partitions(spark) - 1).bit_length())
-
-
-def _range_bucket(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """The number of cut points at or below a row's sort key, the cut points being a bounded random sample."""
-    bits = _bucket_bits(rows.sparkSession)
-    sample = rows.select(*columns).orderBy(lot(0, "cuts", *columns)).limit((1 << bits) - 1)
-    listed = sample.selectExpr("to_json(sort_array(collect_list(struct(*))))").first()[0]
-    cuts, key = F.from_json(F.lit(listed), ArrayType(sample.schema)), F.struct(*columns)
-    strides = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(bits)))})")
-
-    def advance(below: Column, stride: Column) -> Column:
-        ahead = below + stride
-        return F.when(F.try_element_at(cuts, ahead) <= key, ahead).otherwise(below)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _number(
-    rows: DataFrame,
-    groups: Sequence[str],
-    buckets: Sequence[str],
-    order: Sequence[str],
-    descending: bool = False,
-    summed: str | None = None,
-) -> DataFrame:
-    cell, direction = [*groups, *buckets], " DESC" if descending else ""
-    across = over(groups, [name + direction for name in buckets])
-    within = over(cell, [name + direction for name in order])
-    sizes = ["count(*) AS _rows"]
-    starts = [f"sum(_rows) {across} - _rows AS _rows_before"]
-    numbers = [f"_rows_before + row_number() {within} - 1 AS rank"]
-    if summed:
-        sizes += [f"sum({summed}) AS _sum"]
-        starts += [f"sum(_sum) {across} - _sum AS _sum_before", f"sum(_sum) {over(groups)} AS total_sum"]
-        numbers += [f"_sum_before + sum({summed}) {within} AS running_sum"]
-    bucket_starts = rows.groupBy(*cell).agg(*map(F.expr, sizes)).selectExpr(*cell, *starts)
-    return rows.join(bucket_starts, cell, "left").selectExpr("*", *numbers).drop("_rows_before", "_sum_before")
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *groups, *order)
+    seats = "spark_partition_id() AS _bucket", "monotonically_increasing_id() AS _seat"
+    seated, cell = checkpointed(ranges.sortWithinPartitions(*groups, *order).selectExpr("*", *seats)), [*groups, "_bucket"]
+    sizes = seated.groupBy(*cell).agg(F.expr("count(*) AS n"), F.expr("min(_seat) AS first_seat"))
+    shifts = sizes.selectExpr(*cell, f"sum(n) {over(groups, ['_bucket'])} - n - first_seat AS _shift")
+    return attach(seated, shifts, cell).select(*rows.columns, F.expr("_seat + _shift AS rank"))

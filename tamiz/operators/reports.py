@@ -51,7 +51,7 @@ def _report_texts(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     body = rf"if(row_name = 'accuracy', '\n', '') || {line('name', *scores, 'support')}"
     heading = line("''", "'precision'", "'recall'", "'f1-score'", "'support'")
     return (
-        classification_report(cells.repartition(*groups), groups)
+        classification_report(cells, groups)
         .withColumn("name", F.coalesce(display_name("target"), "row_name"))
         .selectExpr("*", f"max(length(name)) {over(groups)} AS width")
         .groupBy(*groups, "width")
@@ -67,7 +67,6 @@ def _matrix_tables(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     return (
         confusion_matrix(cells, groups)
         .withColumns(names)
-        .repartition(*groups)
         .groupBy(*groups, "target", "true_name")
         .agg(F.expr(f"{heading} AS heading"), F.expr(f"{line} AS line"))
         .groupBy(*groups)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.arrow_lists import list_lengths, to_lists
 from tamiz.functions.windows import over
-from tamiz.operators.lookup import attach_to_elements, collect_if_small, local_table
-from tamiz.operators.splits import for_other_folds
-from tamiz.session import checkpointed
+from tamiz.operators.lookup import attach, attach_to_elements, collect_if_small, local_table
+from tamiz.operators.ranking import sorted_rank
+from tamiz.session import checkpointed, shuffle_partitions
 
 # The two entries with which every vocabulary begins.
 PADDING_ID, PADDING_TOKEN = 0, ""
 UNKNOWN_ID, UNKNOWN_TOKEN = 1, "[UNK]"
 RESERVED = 2
 
-# A group's tokens compete in this many heats first, so no task sorts all tokens of a large group.
-HEATS = 256
+# A group's tokens compete in up to this many heats first, so no task sorts all tokens of a large group.
+MAX_HEATS = 256
 
 
 def count_tokens(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -38,9 +38,14 @@ def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def training_counts(fold_counts: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Turn token counts per `fold` into counts over the training rows of each of `folds`."""
-    # A zero count from no fold reaches every fold, so even one without training rows has a vocabulary.
-    handed = for_other_folds(_with_zero_count(fold_counts), folds)
-    return sum_counts(handed, ["fold", "token"])
+    measures = fold_counts.drop("fold", "token").columns
+
+    def outside(fold: int) -> str:
+        return f"struct({fold} AS fold, {', '.join(f'sum(if(fold = {fold}, 0, {n})) AS {n}' for n in measures)})"
+
+    # The zero count gives every fold a vocabulary, even if there are no rows at all.
+    per_token = _with_zero_count(fold_counts).groupBy("token").agg(F.expr(f"array({', '.join(map(outside, folds))}) AS sums"))
+    return per_token.selectExpr("token", "inline_outer(sums)")
 
 
 def build_vocabulary(counts: DataFrame, size: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +63,8 @@ def build_vocabulary(counts: DataFrame, size: int, groups: Sequence[str] = ()) -
         ranked = rows.selectExpr("*", f"row_number() {over(field, ['token IS NULL', 'n DESC', 'token DESC'])} AS place")
         return ranked.withColumn("token", F.expr(f"if(n > 0 AND place <= {size - RESERVED}, token, null)"))
 
-    heats = placed(counts.withColumn("heat", F.expr(f"pmod(hash(token), {HEATS})")), [*groups, "heat"])
+    n_heats = min(MAX_HEATS, shuffle_partitions(counts.sparkSession))
+    heats = placed(counts.withColumn("heat", F.expr(f"pmod(hash(token), {n_heats})")), [*groups, "heat"])
     finalists = sum_counts(heats.drop("place"), [*groups, "heat", "token"]).drop("heat")
     own_id = f"if(token IS NULL, {UNKNOWN_ID}, place + {RESERVED - 1})"
     # The first row of a group also brings in the reserved entries, with zero counts.
@@ -72,6 +78,24 @@ def build_vocabulary(counts: DataFrame, size: int, groups: Sequence[str] = ()) -
     return sum_counts(entries, [*groups, "token_id", "token"])
 
 
+def rank_tokens(counts: DataFrame) -> DataFrame:
+    """Every token with its `token_rank` in vocabulary order and the `covered_share` of all occurrences up to it.
+
+    Tokens with equal counts form a tier. N occurrences allow at most sqrt(2N) tiers, so the running
+    sums are taken over the tiers and not over the tokens.
+    """
+    ranked = sorted_rank(counts.where("n > 0"), [F.desc("n"), F.desc("token")])
+    higher = over([], ["n DESC"])
+    tiers = ranked.groupBy("n").count().selectExpr(
+        "n",
+        f"sum(count) {higher} AS last_rank",
+        f"sum(count * n) {higher} AS covered",
+        "sum(count * n) OVER () AS total",
+    )
+    share = "(covered - (last_rank - rank - 1) * n) / total AS covered_share"
+    return attach(ranked, tiers, ["n"]).selectExpr("token", "n", "rank + 1 AS token_rank", share)
+
+
 def fit_vocabulary(rows: DataFrame, size: int, groups: Sequence[str] = ()) -> DataFrame:
     """The vocabulary of the `tokens` of these rows, which should be training rows only."""
     return build_vocabulary(count_tokens(rows, groups), size, groups)
@@ -100,26 +124,35 @@ class Encoder:
 
     def encode(self, rows: DataFrame, seq_len: int) -> DataFrame:
         """Add `token_ids`, the ids of the first `seq_len` tokens, without padding."""
-        shared = self._shared
-        if shared is None:
+        look_up = self.in_task(seq_len)
+        if look_up is None:
             cut = rows.withColumn("token_ids", F.slice("tokens", 1, seq_len))
             entries = self.vocabulary.select(*self._by, "token", "token_id")
             found = attach_to_elements(cut, "token_ids", entries, [*self._by, "token"])
             return found.withColumn("token_ids", F.expr(f"transform(token_ids.token_id, id -> nvl(id, {UNKNOWN_ID}))"))
 
         @F.arrow_udf("array<int>")
-        def encode(tokens: pa.Array, *picks: pa.Array) -> pa.Array:
-            if list_lengths(tokens).max(initial=0) > seq_len:
-                tokens = pc.list_slice(tokens, 0, seq_len)
-            flat, lengths = tokens.flatten(), list_lengths(tokens)
-            pick = np.repeat(picks[0].to_numpy(), lengths) if picks else np.zeros(len(flat), np.int8)
-            ids = np.full(len(flat), UNKNOWN_ID, np.int32)
-            for key, (known, known_ids) in shared.value.items():
-                if (chosen := pick == key).any():
-                    ids[chosen] = known_ids.take(pc.index_in(flat.filter(chosen), known)).fill_null(UNKNOWN_ID)
-            return to_lists(ids, lengths)
-
-        return rows.withColumn("token_ids", encode("tokens", *self._by))
+        def encode(tokens: pa.Array) -> pa.Array:
+            return look_up(tokens, 0)
+
+        @F.arrow_udf("array<int>")
+        def encode_by(tokens: pa.Array, picks: pa.Array) -> pa.Array:
+            picked = picks.to_numpy()
+            parts = [look_up(tokens.filter(picked == key), key) for key in np.unique(picked)]
+            return pa.concat_arrays(parts).take(np.argsort(np.argsort(picked, kind="stable")))
+
+        return rows.withColumn("token_ids", encode_by("tokens", *self._by) if self._by else encode("tokens"))
+
+    def in_task(self, seq_len: int) -> Callable[[pa.Array, int], pa.Array] | None:
+        """A task function from token lists and a value of `by` (else 0) to id lists; None if a join is needed."""
+        shared = self._shared
+
+        def look_up(tokens: pa.Array, key: int) -> pa.Array:
+            known, ids = shared.value[key]
+            found = ids.take(pc.index_in(tokens.flatten(), known)).fill_null(UNKNOWN_ID)
+            return pc.list_slice(to_lists(found, list_lengths(tokens)), 0, seq_len)
+
+        return look_up if shared else None
 
 
 def padded(seq_len: int, token_ids: str = "token_ids") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.logits import positive_probability, top_class
-from tamiz.models.layers import Pool
+from tamiz.models.layers import MeanEmbedding
 from tamiz.models.text_model import TextModel
 from tamiz.plans.inputs import tweets
 from tamiz.sources.tables import read_table
@@ -13,7 +13,7 @@ from tamiz.sources.tables import read_table
 
 def masked_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet as the mean of its tokens' saved vectors."""
-    pooled = TextModel.from_tables(spark, data_dir).apply(tweets(spark, data_dir), mean_vector=(Pool(),))
+    pooled = TextModel.from_tables(spark, data_dir).apply(tweets(spark, data_dir), mean_vector=(MeanEmbedding(),))
     return pooled.select("row_id", "n_ids", "mean_vector")
 
 

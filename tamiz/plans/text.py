@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.operators.cleaning import Cleaner
-from tamiz.operators.ranking import sorted_rank
 from tamiz.operators.sketches import distinct_tokens
-from tamiz.operators.vocabulary import count_tokens
+from tamiz.operators.vocabulary import count_tokens, rank_tokens
 from tamiz.plans.inputs import tweets
-from tamiz.session import checkpointed
 from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
 
@@ -52,10 +50,7 @@ def lemma_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean token's count and rank, and the share of all text that a vocabulary up to that rank covers."""
-    tokens = Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir))
-    counts = checkpointed(count_tokens(tokens).where("n > 0"))
-    ranked = sorted_rank(counts, ["n", "token"], descending=True, running_sum_of="n")
-    return ranked.selectExpr("token", "n", "rank + 1 AS token_rank", "running_sum / total_sum AS covered_share")
+    return rank_tokens(count_tokens(Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir))))
 
 
 def top_tokens_by_class(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

@@ -20,10 +20,12 @@ class Settings:
         embedding_dim: Values per token vector.
         epochs: Most passes over the training rows for the backbone.
         head_epochs: The same for the second-stage head; by default equal to `epochs`.
-        patience: Epochs in a row without a new lowest validation loss after which training stops.
+        min_gain: The share by which the validation loss must fall to count as a gain.
+        patience: Training stops after this many epochs in a row without a gain...
+        patience_rows: ...or as soon as such epochs have covered this many rows. None waits for `patience`.
         learning_rate: The first step size.
         batch_size: Rows per mini-batch.
-        max_steps: Steps per task and epoch beyond which mini-batches grow, up to 512 rows. None keeps their size.
+        max_steps: Steps per task and epoch beyond which mini-batches grow, up to 256 rows. None keeps their size.
         seed: Seed of all splits, draws, shuffles and initial weights.
         test_size: Hold-out runs: the share of rows kept for testing.
         balance: Hold-out runs: upsample the training side.
@@ -41,10 +43,12 @@ class Settings:
     embedding_dim: int = 64
     epochs: int = 10
     head_epochs: int | None = None
+    min_gain: float = 0.01
     patience: int = 3
+    patience_rows: int | None = 5000
     learning_rate: float = 0.005
     batch_size: int = 32
-    max_steps: int | None = 200
+    max_steps: int | None = 100
     seed: int = 42
     test_size: float = 0.2
     balance: bool = True

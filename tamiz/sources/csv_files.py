@@ -32,20 +32,21 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Patterns in which %1$s stands for the delimiter and %2$d for a number of fields. All loops are
-# possessive, so matching takes linear time and constant stack however long a field is.
-QUOTED = r'"(?:[^"]++|"")*+"'
-FIELD = rf'(?:{QUOTED}|(?!"))[^%1$s\r\n]*+'
+# Patterns in which %1$s stands for the delimiter and %2$d for a number of fields. No loop gives
+# characters back, so matching takes linear time and constant stack however long a field is.
+QUOTED = r'"(?>[^"]*)(?:""[^"]*)*+"'
+FIELD = rf'(?:{QUOTED}|(?!"))(?>[^%1$s\r\n]*)'
 RECORD = rf"(?=[^\r\n]){FIELD}(?:[%1$s]{FIELD})*+(?![^\r\n])"
-_HEADER = rf"\A[\r\n]*+({RECORD})"
+# The first line; or everything from there on if it holds a quote, since the header may then run further.
+_OPENING = r'\A[\r\n]*([^"\r\n]*(?:"(?s:.*))?)'
+_HEADER = rf"\A({RECORD})"
 _CLOSED_FIELD = rf"({FIELD})[%1$s]"
 _NTH_FIELD = rf"\A(?:{FIELD}[%1$s]){{%2$d}}+({FIELD})"
 # A sound record, or else an empty match that swallows the rest of the file.
-_NEXT_RECORD = rf"\G[\r\n]*+(?:((?=[^\r\n]){FIELD}(?:[%1$s]{FIELD}){{0,%2$d}}+)(?![^\r\n])|(?s:.++))"
+_NEXT_RECORD = rf"\G[\r\n]*+(?:((?=[^\r\n]){FIELD}(?:[%1$s]{FIELD}){{0,%2$d}}+)(?![^\r\n])|(?s:.+))"
 # A stretch of a quoted field, up to a doubled quote or to the closing quote and whatever follows that.
-_QUOTED_STRETCH = r'(?:\A"|\G)([^"]*+)"("|(?s:.*+))'
+_QUOTED_STRETCH = r'(?:\A"|\G)([^"]*)"("|(?s:.*))'
 
-IS_EMPTY = r"content NOT RLIKE r'[^\r\n]'"
 FIRST_FAULT = "if(try_element_at(records, -1) = '', size(records) - 1, null)"
 RECORDS_PER_EXPORTED_FILE = 100_000
 
@@ -74,9 +75,10 @@ def read_headers(files: DataFrame) -> DataFrame:
     """Add the first `delimiter` under which the header of `content` names a text and a label column.
 
     Also adds the normalised `column_names` and the leftmost `text_column` and `label_column`. All four
-    are null if no delimiter works; `names_found` then shows the most likely reading of the header.
+    are null if no delimiter works; `names_found` then shows the most likely reading of the header,
+    and `is_empty` whether there is none.
     """
-    header = f"regexp_extract(content, format_string(r'{_HEADER}', delimiter))"
+    header = f"regexp_extract(_opening, format_string(r'{_HEADER}', delimiter))"
     fields = f"regexp_extract_all({header} || delimiter, format_string(r'{_CLOSED_FIELD}', delimiter))"
     delimiters = f"array({_strings(DELIMITERS)})"
     readings = F.expr(f"transform({delimiters}, delimiter -> transform({fields}, field -> {_unquoted('field')}))")
@@ -90,9 +92,10 @@ def read_headers(files: DataFrame) -> DataFrame:
     longest = "array_max(transform(_readings, names -> named_struct('size', size(names), 'names', names))).names"
     normalised = F.transform(readings, lambda names: F.transform(names, lambda name: F.lower(stripped(name))))
     return (
-        files.withColumn("_readings", normalised)
+        files.selectExpr("*", f"regexp_extract(content, r'{_OPENING}') AS _opening")
+        .withColumn("_readings", normalised)
         .selectExpr("*", f"get({working}, 0) AS _dialect")
-        .selectExpr(*files.columns, "_dialect.*", f"{longest} AS names_found")
+        .selectExpr(*files.columns, "_dialect.*", f"{longest} AS names_found", "_opening = '' AS is_empty")
     )
 
 
@@ -102,7 +105,7 @@ def split_records() -> Column:
     return F.expr(f"if(delimiter IS NULL, array(), regexp_extract_all(content, {pattern}))")
 
 
-def verdict(is_empty: str, first_fault: str) -> dict[str, Column]:
+def verdict(first_fault: str) -> dict[str, Column]:
     """A file's `status` and, unless that is 'ok', the `reason` why it cannot be loaded."""
     missing = (
         f"format_string('Found columns [%s]; expected one of [{', '.join(TEXT_ALIASES)}] for the text "
@@ -111,7 +114,7 @@ def verdict(is_empty: str, first_fault: str) -> dict[str, Column]:
     malformed = f"format_string('Record %d leaves a quote open or has more fields than the header.', {first_fault})"
 
     def first_that_applies(*outcomes: str) -> Column:
-        tests = is_empty, "delimiter IS NULL", f"{first_fault} IS NOT NULL", "true"
+        tests = "is_empty", "delimiter IS NULL", f"{first_fault} IS NOT NULL", "true"
         return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {outcome}' for test, outcome in zip(tests, outcomes))} END")
 
     return {
@@ -121,26 +124,24 @@ def verdict(is_empty: str, first_fault: str) -> dict[str, Column]:
 
 
 def explode_records(files: DataFrame, carried: Sequence[str], keep: Sequence[str], offset: str = "0L") -> DataFrame:
-    """The rows of `scan_files` from rows that have a header's columns, a verdict and the array `records`."""
-    wanted = {"text": "text_column", "raw_label": "label_column", **{name: f"'{name}'" for name in keep}}
-    patterns = [
+    """The entries of `scan_files` from rows that have a header's columns, a verdict and the array `records`."""
+    wanted = {"text": "text_column", "raw_label": "label_column", **{f"`{name}`": f"'{name}'" for name in keep}}
+    patterns = (
         f"""if(array_contains(column_names, {name}),
-               format_string(r'{_NTH_FIELD}', delimiter, array_position(column_names, {name}) - 1), null) AS `{alias}`"""
+               format_string(r'{_NTH_FIELD}', delimiter, array_position(column_names, {name}) - 1), null) AS {alias}"""
         for alias, name in wanted.items()
-    ]
+    )
+    missing = f"record_no = 0 OR {{}} IN ({_strings(MISSING_MARKERS)})".format
     described = [*carried, "status", "reason"]
-    entries = (
+    numbered = [*described, "record_no"]
+    return (
         files.selectExpr(*described, "records", f"{offset} AS _offset", *patterns)
         .selectExpr("*", "posexplode_outer(if(status = 'ok', records, null)) AS (_position, _record)")
-        .selectExpr(
-            *described,
-            "_offset + coalesce(_position, 0) AS record_no",
-            *(f"regexp_extract(_record, `{alias}`) AS `{alias}`" for alias in wanted),
-        )
+        .selectExpr("*", "_offset + coalesce(_position, 0) AS record_no")
+        .selectExpr(*numbered, *(f"regexp_extract(_record, {alias}) AS {alias}" for alias in wanted))
+        .selectExpr(*numbered, *(f"{_unquoted(alias)} AS {alias}" for alias in wanted))
+        .selectExpr(*numbered, *(f"if({missing(alias)}, null, {alias}) AS {alias}" for alias in wanted))
     )
-    values = entries.withColumns({alias: F.expr(_unquoted(f"`{alias}`")) for alias in wanted})
-    missing = f"record_no = 0 OR `{{0}}` IN ({_strings(MISSING_MARKERS)})"
-    return values.withColumns({alias: F.expr(f"if({missing.format(alias)}, null, `{alias}`)") for alias in wanted})
 
 
 def scan_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -151,7 +152,7 @@ def scan_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     `text`, `raw_label` and the columns named in `keep`, null where missing.
     """
     split = read_headers(decode_files(files)).withColumn("records", split_records())
-    judged = split.withColumns(verdict(IS_EMPTY, FIRST_FAULT))
+    judged = split.withColumns(verdict(FIRST_FAULT))
     return explode_records(judged, files.drop("raw_bytes").columns, keep)
 
 

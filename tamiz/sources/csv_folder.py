@@ -30,7 +30,6 @@ from tamiz.session import checkpointed
 from tamiz.sources.csv_files import (
     FIELD,
     FIRST_FAULT,
-    IS_EMPTY,
     RECORD,
     decoded,
     explode_records,
@@ -142,7 +141,7 @@ def _find_stretches(blocks: DataFrame, n_tasks: int) -> DataFrame:
     openings = _read_ranges(blocks.where("block = 0")).selectExpr("*", "explode(array(true, false)) AS is_utf8")
     headers = checkpointed(
         read_headers(openings.select("file_id", "is_utf8", decoded("is_utf8").alias("content")))
-        .selectExpr("*", f"{IS_EMPTY} AS is_empty", "coalesce(delimiter, ';') AS probe")
+        .selectExpr("*", "coalesce(delimiter, ';') AS probe")
         .drop("content")
     )
     probed = blocks.join(headers.select("file_id", "probe").distinct(), "file_id")
@@ -184,7 +183,7 @@ def _scan_stretches(stretches: DataFrame, keep: Sequence[str], n_tasks: int) ->
         .selectExpr(*stretches.columns, "size(records) AS n_records", f"{FIRST_FAULT} AS fault")
         .selectExpr("*", f"sum(n_records) {over(['file_id'], ['block'])} - n_records AS records_before")
         .selectExpr("*", f"min(records_before + fault) {over(['file_id'])} AS first_fault")
-        .withColumns(verdict("is_empty", "first_fault"))
+        .withColumns(verdict("first_fault"))
         .where("block = 0 OR status = 'ok' AND n_records > 0")
     )
     return explode_records(with_records(judged), _NAMES, keep, "records_before")

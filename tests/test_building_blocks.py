@@ -38,12 +38,11 @@ def as_on_a_cluster(spark):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("descending", [False, True])
-def test_sorted_ranks_and_sums_equal_those_of_a_plain_window(skewed, descending):
-    window = Window.partitionBy("g").orderBy(*map(F.desc if descending else F.asc, ["word", "id"]))
-    sums = {"running_sum": F.sum("id").over(window), "total_sum": F.sum("id").over(Window.partitionBy("g"))}
-    expected = skewed.withColumns({"rank": F.row_number().over(window) - 1, **sums})
-    assert_same(rows_of(sorted_rank(skewed, ["word", "id"], ["g"], descending, "id")), rows_of(expected))
+@pytest.mark.parametrize("direction", [F.asc, F.desc])
+def test_sorted_ranks_equal_those_of_a_plain_window(skewed, direction, any_lookup):
+    order = [direction("word"), direction("id")]
+    expected = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1)
+    assert_same(rows_of(sorted_rank(skewed, order, ["g"])), rows_of(expected))
 
 
 def test_random_ranks_equal_those_of_a_plain_window(skewed):

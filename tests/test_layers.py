@@ -6,11 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tamiz.models.descent import loss_and_gradients
-from tamiz.models.layers import Batch, Dense, Dropout, Embedding, Pool, TwoWayGru
+from tamiz.models.layers import Batch, Dense, Dropout, Embedding, MeanEmbedding, TwoWayGru
 from tamiz.models.network import Network, in_double_precision, outputs
 from tamiz.models.training import Fit
 
-POOLED = (Embedding(6, 4), Pool(), Dense("hidden", 4, 5, "relu"), Dense("logits", 5, 3))
+POOLED = (MeanEmbedding(6, 4), Dense("hidden", 4, 5, "relu"), Dense("logits", 5, 3))
 RECURRENT = (
     Embedding(6, 4),
     TwoWayGru("first", 4, 3),

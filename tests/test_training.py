@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tamiz.jobs.fixed_split import train_backbone
+from tamiz.models.examples import MIN_SHARD_ROWS, Examples
 from tamiz.models.logistic import Logistic
 from tamiz.models.network import backbone_layers, head_layers
 from tamiz.models.text_model import TextModel
-from tamiz.models.training import MIN_SHARD_ROWS, Examples, best_networks, train
+from tamiz.models.training import best_networks, train
 from tamiz.operators.cleaning import Standardiser
 from tamiz.operators.labels import count_classes
 from tamiz.plans import baselines, encoding_sql, networks
@@ -67,8 +68,8 @@ def test_folds_learn_apart_and_the_head_leaves_its_backbone_alone(examples):
 
 def test_summing_on_the_executors_gives_the_same_weights(examples, monkeypatch):
     direct = train(examples, backbone_layers(BRIEF, 2), BRIEF)
-    monkeypatch.setattr("tamiz.models.training.MAX_FETCHED_BYTES", 0)
-    monkeypatch.setattr("tamiz.models.training.FAN_IN", 2)
+    monkeypatch.setattr("tamiz.models.examples.MAX_FETCHED_BYTES", 0)
+    monkeypatch.setattr("tamiz.models.examples.FAN_IN", 2)
     for fold, fit in train(examples, backbone_layers(BRIEF, 2), BRIEF).items():
         for name, values in fit.network.weights.items():
             np.testing.assert_allclose(values, direct[fold].network.weights[name], atol=1e-3)
