@@ -5,21 +5,15 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
-from dataclasses import fields
+from argparse import ArgumentParser, BooleanOptionalAction
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tamiz.jobs.crossval import CrossValidation, already_trained, networks
-from tamiz.jobs.holdout import HoldoutData, run_holdout
-from tamiz.jobs.ingest import RECORD_KEY, Dataset, balanced_texts
-from tamiz.models.text_model import TextModel
-from tamiz.operators.cleaning import Cleaner, Standardiser, Tokenizer
+from tamiz import commands
+from tamiz.plans.catalog import describe_queries, ready_made_queries
 from tamiz.session import build_session
-from tamiz.settings import BACKBONES, DEFAULTS, MODES, Settings
-from tamiz.sources.csv_files import scan_files
-from tamiz.sources.csv_folder import CsvFolder
-from tamiz.sources.stored_table import StoredTable
+from tamiz.settings import BACKBONES, DEFAULTS, MODES
 
 log = logging.getLogger("tamiz")
 
@@ -30,138 +24,135 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s", stream=sys.stdout)
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
-        options.command(SparkSession.getActiveSession() or build_session(), options, settings)
+        options.command(SparkSession.getActiveSession() or build_session(), options)
     except Exception:
         log.exception("The command failed.")
         return 1
     return 0
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Load CSV files into one table of text and class code."""
-    _dataset(spark, options).store(options.output)
+class _HelpStyle(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescriptionHelpFormatter):
+    """Shows the defaults, and keeps the lines of a command's closing text."""
 
 
-def _balance(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Clean the texts, upsample every class to the largest and shuffle."""
-    records = _dataset(spark, options).accept(options.output, labelled_only=False)
-    _store(balanced_texts(records, RECORD_KEY, _tokenizer(spark, options), settings.seed), options, "balanced")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tamiz", description="Prepare, train and evaluate text classifiers on Spark.")
+    choices = parser.add_subparsers(required=True, metavar="command")
 
+    def command(action: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name, summary = action.__name__.replace("_", "-"), action.__doc__
+        added = choices.add_parser(name, help=summary, description=summary, formatter_class=_HelpStyle)
+        added.add_argument("--output", required=True, help="the folder for all results; created if absent")
+        added.add_argument("--quiet", action="store_true", help="log neither progress nor reports")
+        for add_options in option_groups:
+            add_options(added)
+        added.set_defaults(command=action, **vars(DEFAULTS))
+        return added
 
-def _datasets(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Build encoded training and test batches and their vocabulary."""
-    records = _dataset(spark, options).accept(options.output)
-    HoldoutData(records, RECORD_KEY, _tokenizer(spark, options), settings).store(options.output)
+    command(commands.validate, _csv_options)
 
+    ingest = command(commands.ingest, _csv_options)
+    ingest.add_argument("--per-file", action="store_true", help="give every file class codes of its own")
 
-def _holdout(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Split once, train and save a backbone, train a head on it, and test both."""
-    dataset = _dataset(spark, options)
-    records, tokenizer = dataset.accept(options.output), _tokenizer(spark, options)
-    names = options.label_names or dataset.codes.names()
-    run_holdout(records, RECORD_KEY, tokenizer, settings, options.output, options.model, names)
+    merge = command(commands.merge)
+    merge.add_argument("--delivery", required=True, help="a Parquet table: file_id, file_name, arrived_at, raw_bytes")
 
+    command(commands.balance, _csv_options, _text_options, _seed_option)
+    command(commands.datasets, _csv_options, _text_options, _shape_options, _split_options)
 
-def _crossval(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Cross-validate, with a report per fold and a summary."""
-    dataset = _dataset(spark, options)
-    records, names = dataset.accept(options.output), options.label_names or dataset.codes.names()
-    if options.model:
-        model = already_trained(TextModel.load(spark, options.model).logits)
-    else:
-        model = networks(_tokenizer(spark, options))
-    run = CrossValidation(records, RECORD_KEY, settings, options.output, names, options.resume)
-    run.run(model, options.folds_at_once)
+    holdout = command(commands.holdout, _csv_options, _text_options, _shape_options, _split_options, _training_options)
+    holdout.add_argument("--model", help="where to save the backbone, if not in OUTPUT/model")
 
+    command(commands.crossval, _csv_options, _text_options, _shape_options, _fold_options, _training_options)
 
-def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
-    """Classify the raw texts of a Parquet table with a saved model."""
-    scored = TextModel.load(spark, options.model).classify(spark.read.parquet(options.texts), options.text_column)
-    _store(scored, options, "scores")
+    score = command(commands.score)
+    score.add_argument("--model", required=True, help="a saved model")
+    score.add_argument("--texts", required=True, help="a Parquet table")
+    score.add_argument("--text-column", default="text", help="its column of raw text")
 
+    evaluate = command(commands.evaluate, _runs_option)
+    evaluate.add_argument("--scores", required=True, help="a Parquet table in the layout of eval_logits")
 
-def _dataset(spark: SparkSession, options: argparse.Namespace) -> Dataset:
-    if options.csv:
-        return Dataset(CsvFolder(spark, options.csv).scan())
-    return Dataset(scan_files(spark.read.parquet(options.csv_table).select("file_id", "file_name", "raw_bytes")))
+    query = command(commands.query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
+    query.add_argument("--tables", required=True, help="the folder with the standard tables")
+    query.epilog = describe_queries()
 
+    command(commands.follow_files, _stream_options, _text_options)
 
-def _tokenizer(spark: SparkSession, options: argparse.Namespace) -> Tokenizer:
-    if options.no_clean:
-        return Standardiser()
-    lemmas = spark.read.parquet(options.lemmas) if options.lemmas else None
-    if options.stopwords:
-        return Cleaner(spark.read.parquet(options.stopwords), lemmas)
-    return Cleaner.for_language(spark, options.language, lemmas)
+    follow_posts = command(commands.follow_posts, _stream_options)
+    follow_posts.add_argument("--model", required=True, help="a saved model")
+    follow_posts.add_argument("--view", choices=commands.POST_VIEWS, default="verdicts", help="the table to keep")
 
+    follow_vocabulary = command(commands.follow_vocabulary, _stream_options, _text_options)
+    follow_vocabulary.add_argument("--vocab-size", type=int, help="entries of the vocabulary")
 
-def _store(rows: DataFrame, options: argparse.Namespace, name: str) -> None:
-    StoredTable(rows.sparkSession, f"{options.output}/{name}").replace(rows)
-    log.info("Stored %s/%s.", options.output, name)
+    command(commands.follow_scores, _stream_options, _runs_option)
+    return parser
 
 
-def _parser() -> argparse.ArgumentParser:
-    source, text, shape, split, training = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    either = source.add_mutually_exclusive_group(required=True)
+def _csv_options(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--csv", help="a labelled CSV file, or a folder of them")
     either.add_argument("--csv-table", help="a Parquet table of such files: file_id, file_name, raw_bytes")
 
-    text.add_argument("--language", default="spanish", help="use Spark's stopwords for this language")
-    text.add_argument("--stopwords", help="use this Parquet table of stopwords instead: word")
-    text.add_argument("--lemmas", help="a Parquet table of lemmas: form, lemma")
-    text.add_argument("--no-clean", action="store_true", help="only lower-case and drop punctuation")
-    text.add_argument("--seed", type=int, help="seed of all random choices")
-
-    shape.add_argument("--vocab-size", type=int, help="entries of the vocabulary")
-    shape.add_argument("--seq-len", type=int, help="tokens of a text that a model sees")
-    shape.add_argument("--batch-size", type=int, help="rows per mini-batch")
-
-    split.add_argument("--test-size", type=float, help="share of the rows kept for testing")
-    split.add_argument("--balance", action=argparse.BooleanOptionalAction, help="upsample the training side")
-
-    training.add_argument("--backbone", choices=BACKBONES, help="the kind of network")
-    training.add_argument("--embedding-dim", type=int, help="values per token vector")
-    training.add_argument("--epochs", type=int, help="most epochs for the backbone")
-    training.add_argument("--head-epochs", type=int, help="most epochs for the head, if not --epochs")
-    training.add_argument("--patience", type=int, help="epochs without gain before training stops")
-    training.add_argument("--patience-rows", type=int, help="rows without gain before it stops sooner; 0: never")
-    training.add_argument("--min-gain", type=float, help="share by which the validation loss must fall for a gain")
-    training.add_argument("--learning-rate", type=float, help="the first step size")
-    training.add_argument("--max-steps", type=int, help="steps per task and epoch beyond which batches grow; 0: never")
-    training.add_argument("--label-names", nargs="+", help="class names in code order, if not the labels as written")
-
-    parser = argparse.ArgumentParser(prog="tamiz", description="Prepare, train and evaluate text classifiers on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        style = argparse.ArgumentDefaultsHelpFormatter
-        added = commands.add_parser(name, parents=parents, help=action.__doc__, formatter_class=style)
-        added.add_argument("--output", required=True, help="the folder for all results; created if absent")
-        added.add_argument("--quiet", action="store_true", help="log neither progress nor reports")
-        added.set_defaults(command=action, **vars(DEFAULTS))
-        return added
 
-    command("ingest", _ingest, source)
-    command("balance", _balance, source, text)
-    command("datasets", _datasets, source, text, shape, split)
+def _text_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--language", default="spanish", help="use Spark's stopwords for this language")
+    parser.add_argument("--stopwords", help="use this Parquet table of stopwords instead: word")
+    parser.add_argument("--lemmas", help="a Parquet table of lemmas: form, lemma")
+    parser.add_argument("--no-clean", action="store_true", help="only lower-case and drop punctuation")
 
-    holdout = command("holdout", _holdout, source, text, shape, split, training)
-    holdout.add_argument("--model", help="where to save the backbone, if not in OUTPUT/model")
 
-    crossval = command("crossval", _crossval, source, text, shape, training)
-    crossval.add_argument("--folds", dest="n_folds", type=int, help="the number of folds")
-    crossval.add_argument("--mode", choices=MODES, help="evaluate the backbone, or a dense head on it")
-    crossval.add_argument("--cw-scale", type=float, help="factor on the weight of the rarest class")
-    crossval.add_argument("--tune-threshold", action="store_true", help="pick each fold's threshold by macro-F1")
-    crossval.add_argument("--upsample-folds", action="store_true", help="upsample each fold's training rows")
-    crossval.add_argument("--shuffle-folds", action=argparse.BooleanOptionalAction, help="assign folds at random")
-    crossval.add_argument("--model", help="evaluate this saved model and train nothing")
-    crossval.add_argument("--resume", action="store_true", help="keep the folds that an earlier attempt finished")
-    crossval.add_argument("--folds-at-once", type=int, help="folds to train side by side, if not all")
-
-    score = command("score", _score)
-    score.add_argument("--model", required=True, help="a saved model")
-    score.add_argument("--texts", required=True, help="a Parquet table")
-    score.add_argument("--text-column", default="text", help="its column of raw text")
-    return parser
+def _seed_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--seed", type=int, help="seed of all random choices")
+
+
+def _shape_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--vocab-size", type=int, help="entries of the vocabulary")
+    parser.add_argument("--seq-len", type=int, help="tokens of a text that a model sees")
+    parser.add_argument("--batch-size", type=int, help="rows per mini-batch")
+
+
+def _split_options(parser: ArgumentParser) -> None:
+    _seed_option(parser)
+    parser.add_argument("--test-size", type=float, help="share of the rows kept for testing")
+    parser.add_argument("--balance", action=BooleanOptionalAction, help="upsample the training side")
+
+
+def _fold_options(parser: ArgumentParser) -> None:
+    _seed_option(parser)
+    parser.add_argument("--folds", dest="n_folds", type=int, help="the number of folds")
+    parser.add_argument("--mode", choices=MODES, help="evaluate the backbone, or a dense head on it")
+    parser.add_argument("--cw-scale", type=float, help="factor on the weight of the rarest class")
+    parser.add_argument("--tune-threshold", action="store_true", help="pick each fold's threshold by macro-F1")
+    parser.add_argument("--upsample-folds", action="store_true", help="upsample each fold's training rows")
+    parser.add_argument("--shuffle-folds", action=BooleanOptionalAction, help="assign folds at random")
+    parser.add_argument("--model", help="evaluate this saved model and train nothing")
+    parser.add_argument("--resume", action="store_true", help="keep the folds that an earlier attempt finished")
+    parser.add_argument("--folds-at-once", type=int, help="folds to train side by side, if not all")
+
+
+def _training_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--backbone", choices=BACKBONES, help="the kind of network")
+    parser.add_argument("--embedding-dim", type=int, help="values per token vector")
+    parser.add_argument("--epochs", type=int, help="most epochs for the backbone")
+    parser.add_argument("--head-epochs", type=int, help="most epochs for the head, if not --epochs")
+    parser.add_argument("--patience", type=int, help="epochs without gain before training stops")
+    parser.add_argument("--patience-rows", type=int, help="rows without gain before it stops sooner; 0: never")
+    parser.add_argument("--min-gain", type=float, help="share by which the validation loss must fall for a gain")
+    parser.add_argument("--learning-rate", type=float, help="the first step size")
+    parser.add_argument("--head-learning-rate", type=float, help="the same for the head, if not --learning-rate")
+    parser.add_argument("--max-steps", type=int, help="steps per task and epoch beyond which batches grow; 0: never")
+    parser.add_argument("--label-names", nargs="+", help="class names in code order, if not the labels as written")
+
+
+def _runs_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--runs", required=True, help="a Parquet table in the layout of cv_runs")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, help="the folder in which new files arrive")
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop once caught up")
+    either.add_argument("--snapshot", help="once caught up, store the whole current result in this folder")

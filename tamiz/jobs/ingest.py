@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tamiz.functions.text import MISSING_TEXT
 from tamiz.operators.cleaning import Tokenizer
 from tamiz.operators.labels import MISSING_LABEL, LabelCodes
-from tamiz.operators.resampling import Upsampling
-from tamiz.session import checkpointed, concurrently
+from tamiz.operators.resampling import upsample
+from tamiz.session import concurrently, staged
 from tamiz.sources.csv_files import records_of, rejected_files
 from tamiz.sources.stored_table import StoredTable
 
@@ -29,7 +29,7 @@ class Dataset:
     """
 
     def __init__(self, entries: DataFrame, per_file: bool = False):
-        self.entries = checkpointed(entries)
+        self.entries = staged(entries)
         self.codes = LabelCodes(records_of(self.entries), "raw_label", ["file_id"] if per_file else [])
 
     def records(self) -> DataFrame:
@@ -40,6 +40,22 @@ class Dataset:
         """The files that could not be loaded, with the reason."""
         return rejected_files(self.entries)
 
+    def file_summary(self) -> DataFrame:
+        """Each file's `status` and, if that is 'ok', its numbers of records, missing values and classes."""
+        per_class = (
+            self.codes.encode(self.entries)
+            .groupBy("file_id", "file_name", "status", F.expr("if(record_no > 0, target, null) AS target"))
+            .agg(F.expr("count_if(record_no > 0) AS n"), F.expr("count(text) AS n_texts"))
+        )
+        counts = {
+            "n_records": "sum(n)",
+            "n_missing_text": "sum(n - n_texts)",
+            "n_missing_label": f"sum(if(target = {MISSING_LABEL}, n, 0))",
+            "num_classes": "int(count(target))",
+        }
+        loaded = (F.expr(f"if(status = 'ok', {count}, null) AS {name}") for name, count in counts.items())
+        return per_class.groupBy("file_id", "file_name", "status").agg(*loaded)
+
     def quarantine(self, output: str) -> None:
         """Replace the table `rejected_files` in `output`."""
         _store(output, rejected_files=self.rejected())
@@ -57,12 +73,12 @@ class Dataset:
             records = records.where(f"target != {MISSING_LABEL}")
         _store(output, **aside)
 
-        sizes = self.codes.sizes()
+        sizes = dict(self.codes.sizes())
         if not sizes:
             reasons = [f"{file.file_name}: {file.reason}" for file in self.rejected().take(REJECTIONS_IN_MESSAGE)]
             raise ValueError(" ".join(["No record could be loaded.", *reasons]))
         unlabelled = sizes.pop(MISSING_LABEL, 0)
-        log.info("Loaded %d records of %d classes, and %d without a label.", sum(sizes.values()), len(sizes), unlabelled)
+        log.info("Loaded %d records of %d classes and %d without a label.", sum(sizes.values()), len(sizes), unlabelled)
         if log.isEnabledFor(logging.INFO) and (n_rejected := self.rejected().count()):
             log.info("Rejected %d files; the reasons are in %s/rejected_files.", n_rejected, output)
         return records
@@ -80,9 +96,9 @@ def labelled_rows(rows: DataFrame, label: str, output: str) -> tuple[DataFrame,
 
 
 def balanced_texts(rows: DataFrame, keys: Sequence[str], tokenizer: Tokenizer, seed: int) -> DataFrame:
-    """Rows of (`keys`, `text`, `target`) with cleaned text, upsampled to equal classes and given a random `position`."""
+    """Rows of (`keys`, `text`, `target`), cleaned, upsampled to equal classes and given a random `position`."""
     cleaned = tokenizer.tokenize(rows).selectExpr(*keys, "target", "array_join(tokens, ' ') AS text")
-    return Upsampling(cleaned, keys, seed).shuffled().select("position", *cleaned.columns)
+    return upsample(cleaned, keys, seed, shuffled=True).select("position", *cleaned.columns)
 
 
 def _store(output: str, **tables: DataFrame) -> None:

@@ -3,48 +3,45 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.operators.lookup import collect_summary, local_table
-from tamiz.operators.metrics import overall_scores, summarise_folds
-from tamiz.operators.reports import FOLD_STEM, report_files, summary_files
+from tamiz.operators.metrics import count_cells, overall_scores
+from tamiz.operators.reports import FOLD_SCORES, SUMMARY_FILE, fold_stem, mean_and_spread, report_files, summary_text
 from tamiz.operators.score_logs import FOLD, decided_cells, validate_scores, with_label_names
-from tamiz.session import checkpointed
 from tamiz.sources.files import Folder, write_files
 from tamiz.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def publish_reports(cells: DataFrame, by: str, output: str, label_names: Sequence[str] | None = None) -> DataFrame:
-    """Write and log a report and a confusion matrix for each fold or stage of one run; return the computed cells."""
-    cells = local_table(cells.sparkSession, collect_summary(cells, "confusion cells"))
-    named = cells.withColumn("label_names", F.lit(list(label_names or ())).cast("array<string>"))
-    publish_files(report_files(named, [by], FOLD_STEM if by == "fold" else by), output)
+def publish_reports(scored: DataFrame, by: str, output: str, label_names: Sequence[str] | None = None) -> pa.Table:
+    """Write and log a report and a confusion matrix for each 'fold' or 'stage' of one run; return their cells."""
+    cells = collect_summary(count_cells(scored, [by]), "confusion cells")
+    for (part,), own in _grouped(cells, [by]).items():
+        stem = fold_stem(part) if by == "fold" else part
+        _publish(scored.sparkSession, report_files(stem, own, label_names), output)
     return cells
 
 
-def publish_files(files: DataFrame, output: str) -> None:
-    """Write and log the few files of one run."""
-    folder = Folder.at(files.sparkSession, output)
-    for file in collect_summary(files.select("file_name", "content"), "report files").sort_by("file_name").to_pylist():
-        folder.write(file["file_name"], file["content"])
-        log.info("%s/%s\n%s", output, file["file_name"], file["content"])
+def publish_summary(fold_scores: DataFrame, output: str) -> None:
+    """Write and log the `summary.csv` of one run."""
+    folds = collect_summary(fold_scores.select("fold", *FOLD_SCORES), "folds").to_pylist()
+    _publish(fold_scores.sparkSession, {SUMMARY_FILE: summary_text(folds)}, output)
 
 
 def log_fold_summary(fold_scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Log the mean and population standard deviation of the folds' scores; return the computed scores."""
-    fold_scores = local_table(fold_scores.sparkSession, collect_summary(fold_scores, "folds"))
-    for row in summarise_folds(fold_scores, groups).where("folds_scored > 0").collect():
-        log.info(
-            "%s: accuracy %.4f ± %.4f, macro-F1 %.4f ± %.4f",
-            " ".join(["Cross-validation", *(str(row[name]) for name in groups)]),
-            *(row[f"cv_{score}_{statistic}"] for score in ("accuracy", "macro_f1") for statistic in ("mean", "std")),
-        )
-    return fold_scores
+    fetched = collect_summary(fold_scores, "folds")
+    for group, folds in _grouped(fetched, groups).items():
+        title = " ".join(["Cross-validation", *map(str, group)])
+        log.info("%s: accuracy %s, macro-F1 %s", title, *(mean_and_spread(folds, name) for name in FOLD_SCORES))
+    return local_table(fold_scores.sparkSession, fetched)
 
 
 def quarantine_scores(scores: DataFrame, runs: DataFrame, output: str) -> DataFrame:
@@ -52,21 +49,45 @@ def quarantine_scores(scores: DataFrame, runs: DataFrame, output: str) -> DataFr
     checked = validate_scores(scores, runs)
     unusable = checked.where("status != 'usable'").select(*scores.columns, "status").dropDuplicates(["score_id"])
     StoredTable(scores.sparkSession, f"{output}/unusable_scores").replace(unusable)
-    entries = checked.groupBy("run_id", "status", "score_id").count()
-    return entries.groupBy("run_id", "status").agg(F.expr("count(*) AS n_entries"), F.expr("sum(count - 1) AS n_repeats"))
+    return (
+        checked.groupBy("run_id", "status", "score_id")
+        .count()
+        .groupBy("run_id", "status")
+        .agg(F.expr("count(*) AS n_entries"), F.expr("sum(count - 1) AS n_repeats"))
+    )
 
 
 def write_logged_reports(scores: DataFrame, runs: DataFrame, output: str) -> None:
     """Write every logged fold's report and confusion matrix into `<output>/run_id=<id>`."""
-    cells = checkpointed(with_label_names(decided_cells(scores, runs), runs))
-    _write_per_run(report_files(cells, FOLD), output)
+
+    def render(fold: dict) -> dict[str, str]:
+        stem = f"run_id={fold['run_id']}/{fold_stem(fold['fold'])}"
+        return report_files(stem, fold["cells"], fold["label_names"])
+
+    cells = F.collect_list(F.struct("target", "prediction", "n")).alias("cells")
+    write_files(with_label_names(decided_cells(scores, runs).groupBy(*FOLD).agg(cells), runs), render, output)
 
 
 def write_logged_summaries(scores: DataFrame, runs: DataFrame, output: str) -> None:
     """Write every logged run's `summary.csv` into `<output>/run_id=<id>`."""
+
+    def render(run: dict) -> dict[str, str]:
+        return {f"run_id={run['run_id']}/{SUMMARY_FILE}": summary_text(run["folds"])}
+
     fold_scores = overall_scores(decided_cells(scores, runs).repartition("run_id"), FOLD)
-    _write_per_run(summary_files(fold_scores, ["run_id"]), output)
+    folds = F.collect_list(F.struct("fold", *FOLD_SCORES)).alias("folds")
+    write_files(fold_scores.groupBy("run_id").agg(folds), render, output)
+
+
+def _grouped(table: pa.Table, groups: Sequence[str]) -> dict[tuple, list[dict]]:
+    rows = defaultdict(list)
+    for row in table.to_pylist():
+        rows[tuple(row[name] for name in groups)].append(row)
+    return dict(sorted(rows.items()))
 
 
-def _write_per_run(files: DataFrame, output: str) -> None:
-    write_files(files.selectExpr("concat('run_id=', run_id, '/', file_name) AS file_name", "content"), output)
+def _publish(spark: SparkSession, files: Mapping[str, str], output: str) -> None:
+    folder = Folder.at(spark, output)
+    for name, content in files.items():
+        folder.write(name, content)
+        log.info("%s/%s\n%s", output, name, content)

@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 
+from tamiz.functions.arrow_lists import split_lists, take_lists
 from tamiz.models.layers import Batch, Weights
-from tamiz.models.network import Stack
+from tamiz.models.network import Stack, is_recurrent
 
 # Adam's usual decay rates for the gradient and its square, and its guard against division by zero.
 FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
@@ -41,21 +42,28 @@ class Descent:
 
     def __init__(self, layers: Stack, weights: Weights, rate: float, batch_size: int, rng: np.random.Generator):
         self.weights = {name: values.copy() for name, values in weights.items()}
-        self.n_rows, self.loss_sum = 0, 0.0
+        self.n_rows, self.weight_sum, self.loss_sum = 0, 0.0, 0.0
         self._layers, self._rate, self._batch_size, self._rng = layers, rate, batch_size, rng
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
         self._steps = 0
 
     def learn(self, values: np.ndarray, lengths: np.ndarray, targets: np.ndarray, row_weights: np.ndarray) -> None:
-        """Shuffle a buffer of sequences and take one step for each of its mini-batches."""
-        ends, order = np.cumsum(lengths), self._rng.permutation(len(lengths))
-        for rows in np.array_split(order, math.ceil(len(order) / self._batch_size)):
-            batch = Batch(lengths[rows], self._rng)
-            x = values[np.repeat(ends[rows] - np.cumsum(batch.lengths), batch.lengths) + np.arange(batch.lengths.sum())]
+        """Shuffle a buffer of sequences and take one step for each of its mini-batches.
+
+        A recurrent network gets mini-batches of similar lengths, so that every time step has many rows.
+        """
+        order = self._rng.permutation(len(lengths))
+        if is_recurrent(self._layers):
+            order = order[np.argsort(lengths[order], kind="stable")]
+        batches = split_lists(*take_lists(values, lengths, order), self._batch_size)
+        self._rng.shuffle(batches)
+        for span, x, own_lengths in batches:
+            rows, batch = order[span], Batch(own_lengths, self._rng)
             loss = loss_and_gradients(self._layers, self.weights, x, batch, targets[rows], row_weights[rows])
-            self.n_rows += len(rows)
             self.loss_sum += loss * len(rows)
             self._step(batch)
+        self.n_rows += len(lengths)
+        self.weight_sum += float(row_weights.sum())
 
     def _step(self, batch: Batch) -> None:
         self._steps += 1

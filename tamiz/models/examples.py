@@ -16,26 +16,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.arrow_lists import list_lengths, matrix_to_lists
 from tamiz.functions.seeded import lot
 from tamiz.models.network import Network, in_double_precision, outputs
-from tamiz.operators.labels import class_weights
-from tamiz.operators.lookup import collect_summary
-from tamiz.operators.splits import for_all_folds
-from tamiz.operators.vocabulary import Encoder
+from tamiz.operators.sequences import Encoder, IdLookup
 from tamiz.session import checkpointed
 from tamiz.settings import Settings
 
+# The fold number of a run that trains just one model.
+ONLY_FOLD = 0
 # Rows per shard. A recurrent network does enough work per row to repay far smaller tasks.
 MIN_SHARD_ROWS = {"pooled": 2500, "linear": 2500, "recurrent": 500}
 MAX_SHARD_ROWS = 2_000_000
+# From this many times the minimum on, a shard takes so long that no core should be left waiting for it.
+LONG_SHARD = 10
 # The tasks' results are summed on the executors, this many at a time, until they fit into this many bytes.
 FAN_IN, MAX_FETCHED_BYTES = 16, 64 << 20
 
+# A block is labelled with the task that packed it and its running number there, which fix its shard and place.
 _BLOCKS = "fold bigint, validation boolean, task bigint, number bigint, block binary"
+_TOTALS = "fold bigint, lane bigint, total binary"
 
 # From a fold's number and one shard's blocks, each with its `validation` flag, to a single-precision vector.
 ShardTotal = Callable[[int, Iterator[tuple[bool, pa.RecordBatch]]], np.ndarray]
@@ -43,11 +46,11 @@ ShardTotal = Callable[[int, Iterator[tuple[bool, pa.RecordBatch]]], np.ndarray]
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored blocks of rows with keys, `target` and `inputs`. Each partition is one shard of one fold."""
+    """Stored blocks of rows with keys, `target`, `weight` and `inputs`. Each partition is one shard of one fold."""
 
     blocks: DataFrame
     row_schema: str
-    class_weights: dict[int, np.ndarray]
+    folds: Sequence[int]
     shards_per_fold: int
     rows_per_fold: int
 
@@ -56,40 +59,39 @@ class Examples:
         cls,
         rows: DataFrame,
         keys: Sequence[str],
-        class_counts: DataFrame,
+        weights: Mapping[int, Column],
+        rows_per_fold: int,
         settings: Settings,
-        weighted: bool,
         encoder: Encoder | None = None,
     ) -> Examples:
         """Pack rows that have `tokens` for the `encoder`, or else ready `inputs`.
 
-        A row with a `validation` flag serves its own `fold` only; with no `fold` either, that is fold 0.
-        A row without the flag validates its own fold and trains all others. `class_counts` describes
-        the training rows, per fold if there are folds.
+        `weights` names the folds to train, each with a row's weight in its loss: null for a row that
+        validates the fold, and 0 for one that it does not use. `rows_per_fold` is roughly how many
+        training rows a fold has.
         """
-        if "fold" not in rows.columns:
-            rows, class_counts = rows.withColumn("fold", F.lit(0)), class_counts.withColumn("fold", F.lit(0))
-        weights, n_rows = _fetch_weights(class_counts, settings.cw_scale, weighted)
+        if not rows_per_fold:
+            raise ValueError("There are no training rows.")
         folds, cores = list(weights), rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = max(1, n_rows // MIN_SHARD_ROWS[settings.backbone])
-        shards = max(min(math.ceil(cores / len(folds)), worthwhile), math.ceil(n_rows / MAX_SHARD_ROWS))
-        n_tasks = shards * max(1, min(cores, worthwhile) // shards)
+        shards, n_packers = plan_shards(rows_per_fold, len(folds), cores, MIN_SHARD_ROWS[settings.backbone])
+        rows = rows.withColumn("weights", F.array(*weights.values()).cast("array<float>"))
 
         encode = encoder.in_task(settings.seq_len) if encoder else None
-        if encoder and not encode:
-            rows = rows if "validation" in rows.columns else for_all_folds(rows, folds)
-            rows = encoder.encode(rows, settings.seq_len).withColumnRenamed("token_ids", "inputs")
-        flag = ["validation"] if "validation" in rows.columns else []
-        mixed = (
-            rows.selectExpr(*keys, "target", "tokens AS inputs" if encode else "inputs", "fold", *flag)
-            .repartition(n_tasks, lot(settings.seed, "shard", *keys))
+        if encode:
+            rows = rows.withColumnRenamed("tokens", "inputs")
+        elif encoder:
+            rows = _encode_by_join(rows, folds, encoder, settings.seq_len)
+        blocks = (
+            rows.select(*keys, "target", "weights", "inputs")
+            .repartition(n_packers, lot(settings.seed, "shard", *keys))
             .sortWithinPartitions(lot(settings.seed, "mix", *keys))
+            .mapInArrow(_packer(folds, encode), _BLOCKS)
         )
-        blocks = mixed.mapInArrow(_packer(folds, [*keys, "target"], encode), _BLOCKS)
         if len(folds) > 1:
-            shard = f"int((array_position(array({', '.join(map(str, folds))}), fold) - 1) * {shards} + task % {shards})"
-            blocks = blocks.repartitionById(len(folds) * shards, F.expr(shard)).sortWithinPartitions("number", "task")
-        return cls(checkpointed(blocks), rows.select(*keys, "target").schema.toDDL(), weights, shards, n_rows)
+            shard = (F.array_position(F.lit(folds), F.col("fold")) - 1) * shards + F.col("task") % shards
+            blocks = blocks.repartitionById(len(folds) * shards, shard.cast("int"))
+            blocks = blocks.sortWithinPartitions("number", "task")
+        return cls(checkpointed(blocks), rows.select(*keys, "target").schema.toDDL(), folds, shards, rows_per_fold)
 
     def as_features(self, backbones: Mapping[int, Network]) -> Examples:
         """The same shards with each fold's backbone features as inputs. The backbones are only read."""
@@ -109,7 +111,8 @@ class Examples:
             for label, block in _unpack(batches):
                 logits = score(label["fold"], block)["inputs"].cast(pa.list_(pa.float64()))
                 fold = pa.array(np.full(len(block), label["fold"], np.int32))
-                yield block.drop_columns("inputs").append_column("fold", fold).append_column("logits", logits)
+                identified = block.drop_columns(["weight", "inputs"]).append_column("fold", fold)
+                yield identified.append_column("logits", logits)
 
         return self.blocks.where("validation").mapInArrow(convert, f"{self.row_schema}, fold int, logits array<double>")
 
@@ -117,7 +120,6 @@ class Examples:
         self, folds: Sequence[int], condition: str, shard_total: ShardTotal, total_bytes: int
     ) -> dict[int, np.ndarray]:
         """Each fold's sum of `shard_total`, of `total_bytes` each, over the blocks that meet an SQL condition."""
-        schema, n_lanes = "fold bigint, lane bigint, total binary", self.shards_per_fold
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
@@ -127,13 +129,14 @@ class Examples:
                 yield pa.record_batch({"fold": [fold], "lane": [TaskContext.get().partitionId()], "total": [total]})
 
         def add(group: pa.Table) -> pa.Table:
-            return group.slice(0, 1).set_column(2, "total", [[_add_up(group).tobytes()]])
+            return group.slice(0, 1).drop_columns("total").append_column("total", [[_add_up(group).tobytes()]])
 
-        chosen = self.blocks.where(f"{condition} AND fold IN ({', '.join(map(str, folds))})")
-        totals = chosen.mapInArrow(compute, schema)
+        totals = self.blocks.where(condition).where(F.col("fold").isin(*folds)).mapInArrow(compute, _TOTALS)
+        n_lanes = self.shards_per_fold
         while n_lanes > 1 and len(folds) * n_lanes * total_bytes > MAX_FETCHED_BYTES:
             n_lanes = math.ceil(n_lanes / FAN_IN)
-            totals = totals.withColumn("lane", F.col("lane") % n_lanes).groupBy("fold", "lane").applyInArrow(add, schema)
+            lanes = totals.withColumn("lane", F.col("lane") % n_lanes).groupBy("fold", "lane")
+            totals = lanes.applyInArrow(add, _TOTALS)
         fetched = totals.toArrow()
         of_row = fetched["fold"].to_numpy()
         return {fold: _add_up(fetched.filter(of_row == fold)) for fold in folds if fold in of_row}
@@ -156,31 +159,40 @@ def sequences(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return block["inputs"].flatten().to_numpy(), list_lengths(block["inputs"])
 
 
-def _fetch_weights(class_counts: DataFrame, scale: float, weighted: bool) -> tuple[dict[int, np.ndarray], int]:
-    """Each fold's weights by class code, and the mean number of training rows per fold."""
-    classes = class_weights(class_counts, ["fold"], scale) if weighted else class_counts.selectExpr("*", "1D AS weight")
-    classes = collect_summary(classes, "classes to train on").sort_by("fold").to_pylist()
-    if not classes:
-        raise ValueError("There are no training rows.")
-    weights, num_classes = {}, 1 + max(row["target"] for row in classes)
-    for row in classes:
-        weights.setdefault(row["fold"], np.ones(num_classes, np.float32))[row["target"]] = row["weight"]
-    return weights, sum(row["n_rows"] for row in classes) // len(weights)
+def plan_shards(n_rows: int, n_folds: int, cores: int, min_rows: int) -> tuple[int, int]:
+    """The shards for each fold's `n_rows`, and the tasks that pack them, which are a multiple of the shards.
 
+    Averaging fewer shards learns more per epoch, so there are only as many as the cores can work on.
+    Long shards are cut further, until every wave of tasks occupies all cores.
+    """
+    useful_tasks = max(1, min(cores, n_rows // min_rows))
+    shards = cores // math.gcd(cores, n_folds)
+    if n_rows // shards < LONG_SHARD * min_rows:
+        shards = min(cores // n_folds, useful_tasks)
+    shards = max(1, shards, math.ceil(n_rows / MAX_SHARD_ROWS))
+    return shards, shards * max(1, useful_tasks // shards)
+
+
+def _encode_by_join(rows: DataFrame, folds: list[int], encoder: Encoder, seq_len: int) -> DataFrame:
+    """For vocabularies too large for the tasks: a copy of each row per fold, encoded for that fold alone."""
+    copies = rows.drop("fold").select("*", F.posexplode(F.lit(folds)).alias("_place", "fold"))
+    own = copies.withColumn("weights", F.expr("transform(weights, (weight, place) -> if(place = _place, weight, 0F))"))
+    return encoder.encode(own, seq_len).withColumnRenamed("token_ids", "inputs")
+
+
+def _packer(folds: Sequence[int], encode: IdLookup | None) -> Callable:
+    """A task function that turns each batch of rows into a training and a validation block per fold."""
 
-def _packer(folds: Sequence[int], kept: Sequence[str], encode: Callable | None) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(batches):
-            for fold in folds:
-                rows, validation = batch, pc.equal(batch["fold"], fold)
-                if "validation" in batch.column_names:
-                    rows = batch.filter(validation)
-                    validation = rows["validation"]
-                rows = rows.select(kept).append_column("inputs", encode(rows["inputs"], fold) if encode else rows["inputs"])
-                for side in (False, True):
-                    if len(block := rows.filter(pc.equal(validation, side))):
-                        yield _pack({"fold": fold, "validation": side, "task": task, "number": number}, block)
+            for place, fold in enumerate(folds):
+                weight = pc.list_element(batch["weights"], place)
+                rows = batch.drop_columns(["weights", "inputs"]).append_column("weight", weight)
+                rows = rows.append_column("inputs", encode(batch["inputs"], fold) if encode else batch["inputs"])
+                for validation, chosen in ((False, pc.greater(weight, 0)), (True, weight.is_null())):
+                    if len(block := rows.filter(chosen)):
+                        yield _pack({"fold": fold, "validation": validation, "task": task, "number": number}, block)
 
     return pack
 

@@ -33,6 +33,17 @@ class Batch:
     touched_ids: np.ndarray | None = None
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    # An exponential that overflows to infinity still gives the right result, 0.
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
+
+
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """The hyperbolic tangent from one exponential, which takes about half the time of `np.tanh`."""
+    return 2 * _sigmoid(2 * x) - 1
+
+
 def _glorot(rng: np.random.Generator, n_rows: int, n_columns: int) -> np.ndarray:
     limit = np.sqrt(6 / (n_rows + n_columns))
     return rng.uniform(-limit, limit, (n_rows, n_columns))
@@ -202,10 +213,9 @@ class TwoWayGru:
         for step in steps:
             before = state[: step.stop - step.start]
             from_state = before @ state_kernel + state_bias
-            # The sigmoid, in a form that cannot overflow.
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (from_input[step, : 2 * n] + from_state[:, : 2 * n]))
+            gates = _sigmoid(from_input[step, : 2 * n] + from_state[:, : 2 * n])
             update, reset, recalled = gates[:, :n], gates[:, n:], from_state[:, 2 * n :]
-            candidate = np.tanh(from_input[step, 2 * n :] + reset * recalled)
+            candidate = _tanh(from_input[step, 2 * n :] + reset * recalled)
             state = states[step] = candidate + update * (before - candidate)
             trace.append((step, before, update, reset, recalled, candidate))
 

@@ -6,13 +6,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tamiz.operators.labels import class_sizes
-from tamiz.operators.vocabulary import UNKNOWN_ID
+from tamiz.models.mllib import TokenCounter
+from tamiz.operators.labels import class_sizes, row_weight
 from tamiz.session import checkpointed
 
 log = logging.getLogger(__name__)
@@ -27,7 +25,7 @@ ROWS_PER_TASK = 200_000
 class Logistic:
     """A model of how often each id occurs in a row's unpadded `token_ids`, and how its fit went."""
 
-    counter: CountVectorizerModel
+    counter: TokenCounter
     model: LogisticRegressionModel
     iterations: int
     objective: float
@@ -40,13 +38,17 @@ class Logistic:
         sizes = class_sizes(rows)
         if set(sizes) != {0, 1}:
             raise ValueError(f"Logistic regression needs training rows of the classes 0 and 1, but has {sizes}.")
-        counter = CountVectorizerModel.from_vocabulary(list(map(str, range(UNKNOWN_ID, vocab_size))), "_ids", "features")
-        weight = F.expr(f"{sizes[0] + sizes[1]} / (2D * if(target = 1, {sizes[1]}, {sizes[0]})) AS weight")
         estimator = LogisticRegression(
-            weightCol="weight", regParam=2 * penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+            labelCol="target",
+            weightCol="weight",
+            regParam=2 * penalty,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
         )
-        rows = rows.coalesce(1 + (sizes[0] + sizes[1]) // ROWS_PER_TASK)
-        model = estimator.fit(_with_counts(rows, counter).select("features", F.col("target").alias("label"), weight))
+        weighted = rows.coalesce(1 + sum(sizes.values()) // ROWS_PER_TASK).withColumn("weight", row_weight(sizes))
+        counter = TokenCounter(vocab_size)
+        model = estimator.fit(counter.transform(weighted))
         iterations, objective = model.summary.totalIterations, model.summary.objectiveHistory[-1]
         fitted = cls(counter, model, iterations, objective, iterations < MAX_ITERATIONS)
         log.info("%d iterations, final objective %.8f, converged: %s", iterations, objective, fitted.converged)
@@ -54,9 +56,5 @@ class Logistic:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `p1`, the probability of class 1."""
-        scored = self.model.transform(_with_counts(rows, self.counter))
+        scored = self.model.transform(self.counter.transform(rows))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("p1"))
-
-
-def _with_counts(rows: DataFrame, counter: CountVectorizerModel) -> DataFrame:
-    return counter.transform(rows.withColumn("_ids", F.col("token_ids").cast("array<string>")))

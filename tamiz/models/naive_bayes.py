@@ -2,7 +2,7 @@
 
 One pass over the training text yields every token's count per class, and with it the vocabulary
 and the model. A model is a table, so any number of them, told apart by group columns, are trained
-and applied in the same plan.
+and applied in the same plan. Columns that exist once per class end in the class's place, from 0.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.logits import top_class
 from tamiz.functions.windows import over
 from tamiz.operators.lookup import attach
-from tamiz.operators.vocabulary import PADDING_ID, PADDING_TOKEN, UNKNOWN_ID
+from tamiz.operators.vocabulary import OCCURRENCES, PADDING_ID, PADDING_TOKEN, UNKNOWN_ID, Measures
 from tamiz.settings import DEFAULTS
 
 # Logits this close tie: their sums differ in the last digits with the order of addition.
@@ -25,7 +25,10 @@ TIE = 1e-9
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The steps of training and scoring for these `classes`, in ascending order: `count`, `fit`, `score`."""
+    """Training and scoring for these `classes`, in ascending order.
+
+    Count the training tokens with `measures`, build vocabularies from the counts, `fit` those, and `score`.
+    """
 
     classes: Sequence[int]
     seq_len: int = DEFAULTS.seq_len
@@ -34,72 +37,88 @@ class NaiveBayes:
         if not self.classes:
             raise ValueError("There are no training rows.")
 
-    def count(self, rows: DataFrame, groups: Sequence[str] = (), copies: str = "1L") -> DataFrame:
-        """Token counts for `build_vocabulary`, each row counting `copies` times.
-
-        Besides `n`, they hold per class the occurrences within the sequence length, and the texts that
-        begin with the token. The latter add up to the class sizes.
-        """
-        sums = [f"sum(if(token IS NULL, 0, {copies})) AS n"]
-        for index, target in enumerate(self.classes):
-            sums += [
-                f"sum(if(target = {target} AND position < {self.seq_len}, {copies}, 0)) AS tokens_{index}",
-                f"sum(if(target = {target} AND nvl(position, 0) = 0, {copies}, 0)) AS texts_{index}",
-            ]
-        occurrences = rows.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
-        return occurrences.groupBy(*groups, "token").agg(*map(F.expr, sums))
+    def measures(self, copies: str = "1") -> Measures:
+        """What to count, each text `copies` times: `n`, and per class the texts and their tokens up to `seq_len`."""
+        seen = f"if(token IS NULL, least(position, {self.seq_len}), int(position < {self.seq_len}))"
+        measures = {"n": f"{copies} * {OCCURRENCES['n']}"}
+        for k, target in enumerate(self.classes):
+            measures[f"tokens_{k}"] = f"if(target = {target}, {copies} * {seen}, 0)"
+            measures[f"texts_{k}"] = f"if(target = {target} AND token IS NULL, {copies}, 0)"
+        return measures
 
     def fit(
         self, vocabulary: DataFrame, groups: Sequence[str] = (), balanced: str = "true", scale: str = "1"
     ) -> DataFrame:
-        """The models for vocabularies built from `count`: every entry's `scores`, one per class.
+        """One row per model and known `token`, with its log likelihood `score_<k>` for every class.
+
+        The padding token's row describes the model as a whole. Its scores are the log priors, minus
+        infinity for a class without rows. Only it has the `n_train` training rows, and per class their
+        summed weight `mass_<k>` and the score `unknown_<k>` of any other token.
 
-        The padding entry holds the log priors, minus infinity for a class without rows. Where the SQL
-        condition `balanced` holds, classes are weighted to equal totals, the rarest then times `scale`.
-        All entries repeat their model's `class_rows`, `class_mass` and `unknown` scores.
+        Where the SQL condition `balanced` holds, classes are weighted to equal totals, and the weight
+        of the rarest is then multiplied by the SQL expression `scale`.
         """
-        total = "aggregate({}, 0D, (total, part) -> total + part)".format
-        present = "filter(class_rows, rows -> rows > 0)"
-        weights = f"""transform(class_rows, (rows, k) -> if({balanced} AND rows > 0,
-            {total("class_rows")} / (size({present}) * rows)
-                * if(k + 1 = array_position(class_rows, array_min({present})), {scale}, 1), 1D))"""
-        priors = f"""transform(class_mass, mass -> if(mass > 0,
-            ln((mass + 1) / ({total("class_mass")} + size({present}))), double('-inf')))"""
-        likelihoods = "transform(weights, (weight, k) -> ln((weight * own[k] + 1) / (weight * overall[k] + n_entries)))"
-        return (
-            vocabulary.selectExpr(
-                "*",
-                f"{self._per_class('tokens_{0}')} AS own",
-                f"{self._per_class('sum(tokens_{0}) ' + over(groups))} AS overall",
-                f"{self._per_class('sum(texts_{0}) ' + over(groups))} AS class_rows",
-                f"count(*) {over(groups)} - 1 AS n_entries",
-            )
-            .selectExpr("*", f"{weights} AS weights")
-            .selectExpr("*", "zip_with(class_rows, weights, (rows, weight) -> rows * weight) AS class_mass")
-            .selectExpr("*", f"if(token_id = {PADDING_ID}, {priors}, {likelihoods}) AS scores")
-            .selectExpr(
-                *groups,
-                *("token_id", "token", "class_rows", "class_mass", "scores"),
-                f"max(if(token_id = {UNKNOWN_ID}, scores, null)) {over(groups)} AS unknown",
-            )
+        places, model = range(len(self.classes)), over(groups)
+        totalled = vocabulary.selectExpr(
+            "*",
+            f"token_id = {PADDING_ID} AS is_padding",
+            f"count(*) {model} - 1 AS n_entries",
+            *(f"sum(texts_{k}) {model} AS rows_{k}" for k in places),
+            *(f"sum(tokens_{k}) {model} AS all_tokens_{k}" for k in places),
+            *(f"sum(if(token_id = {UNKNOWN_ID}, tokens_{k}, 0)) {model} AS unknown_tokens_{k}" for k in places),
+        )
+        all_mass = " + ".join(f"rows_{k} * weight_{k}" for k in places)
+
+        def prior(k: int) -> str:
+            return f"if(rows_{k} > 0, ln((rows_{k} * weight_{k} + 1) / ({all_mass} + n_classes)), double('-inf'))"
+
+        def likelihood(count: str, k: int) -> str:
+            return f"ln((weight_{k} * {count}_{k} + 1) / (weight_{k} * all_tokens_{k} + n_entries))"
+
+        return self._weigh(totalled.where(f"token_id != {UNKNOWN_ID}"), balanced, scale).selectExpr(
+            *groups,
+            "token",
+            "if(is_padding, n_train, null) AS n_train",
+            *(f"if(is_padding, {prior(k)}, {likelihood('tokens', k)}) AS score_{k}" for k in places),
+            *(f"if(is_padding, {likelihood('unknown_tokens', k)}, null) AS unknown_{k}" for k in places),
+            *(f"if(is_padding, rows_{k} * weight_{k}, null) AS mass_{k}" for k in places),
         )
 
+    def class_masses(self, models: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+        """The summed weight of the training rows, `train_weight`, per model and `target`."""
+        masses = ", ".join(f"{target}, mass_{k}" for k, target in enumerate(self.classes))
+        summaries = models.where(F.col("token") == PADDING_TOKEN)
+        return summaries.selectExpr(*groups, f"explode(map({masses})) AS (target, train_weight)")
+
     def score(self, rows: DataFrame, models: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """Replace `tokens` by `logits`, `prediction` and the model's `n_train` rows; nulls and 0 without a model.
 
         The rows' other columns must identify them. Each text meets the priors through a leading padding token.
         """
-        others = rows.drop("tokens").columns
-        seen = f"explode_outer(array_prepend(slice(tokens, 1, {self.seq_len}), '{PADDING_TOKEN}')) AS token"
-        entries = models.where(f"token_id != {UNKNOWN_ID}").selectExpr(
-            *(*groups, "token", "scores"),
-            f"if(token_id = {PADDING_ID}, unknown, null) AS unknown",
-            f"if(token_id = {PADDING_ID}, aggregate(class_rows, 0L, (total, rows) -> total + rows), 0) AS n_train",
+        places, others = range(len(self.classes)), rows.drop("tokens").columns
+        seen = f"explode_outer(concat(array('{PADDING_TOKEN}'), slice(tokens, 1, {self.seq_len}))) AS token"
+        entries = models.drop(*(f"mass_{k}" for k in places))
+        logits = ", ".join(f"sum(score_{k}) + count_if(score_0 IS NULL) * max(unknown_{k})" for k in places)
+        return (
+            attach(rows.selectExpr(*others, seen), entries, [*groups, "token"])
+            .groupBy(*others)
+            .agg(F.expr(f"array({logits}) AS logits"), F.expr("nvl(max(n_train), 0) AS n_train"))
+            .withColumn("prediction", F.get(F.lit(list(self.classes)), top_class("logits", TIE)))
         )
-        logits = self._per_class("sum(scores[{0}]) + count_if(scores IS NULL) * max(unknown[{0}])")
-        occurrences = attach(rows.selectExpr(*others, seen), entries, [*groups, "token"])
-        scored = occurrences.groupBy(*others).agg(F.expr(f"{logits} AS logits"), F.expr("nvl(max(n_train), 0) AS n_train"))
-        return scored.withColumn("prediction", F.get(F.lit(list(self.classes)), top_class("logits", TIE)))
 
-    def _per_class(self, template: str) -> str:
-        return f"array({', '.join(map(template.format, range(len(self.classes))))})"
+    def _weigh(self, totalled: DataFrame, balanced: str, scale: str) -> DataFrame:
+        """Add `n_train`, the `n_classes` that have rows, and the `weight_<k>` of a row of each class."""
+        places = range(len(self.classes))
+        by_size = ", ".join(f"struct(rows_{k} = 0 AS absent, rows_{k} AS size, {k} AS place)" for k in places)
+        described = totalled.selectExpr(
+            "*",
+            " + ".join(f"rows_{k}" for k in places) + " AS n_train",
+            " + ".join(f"int(rows_{k} > 0)" for k in places) + " AS n_classes",
+            f"array_min(array({by_size})).place AS rarest",
+        )
+
+        def weight(k: int) -> str:
+            equalising = f"n_train / (n_classes * rows_{k}) * if(rarest = {k}, {scale}, 1)"
+            return f"if({balanced} AND rows_{k} > 0, {equalising}, 1D) AS weight_{k}"
+
+        return described.selectExpr("*", *map(weight, places))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tamiz.functions.arrow_lists import split_lists, take_lists
 from tamiz.models.layers import Batch, Dense, Dropout, Embedding, Layer, MeanEmbedding, TwoWayGru, Weights
 from tamiz.settings import Settings
 
@@ -70,21 +71,31 @@ class Network:
         return Network(self.layers[:-1], self.weights)
 
 
+def is_recurrent(layers: Stack) -> bool:
+    """Whether the layers step through the tokens, so that a batch takes as many steps as its longest sequence."""
+    return any(isinstance(layer, TwoWayGru) for layer in layers)
+
+
 def outputs(stacks: Sequence[Stack], weights: Weights, values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Each stack's output matrix for a batch of sequences. Layers with which several stacks begin run once."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    chunks = []
-    for start in range(0, len(lengths) or 1, ROWS_PER_CHUNK):
-        stop = min(start + ROWS_PER_CHUNK, len(lengths))
-        batch, known = Batch(lengths[start:stop]), {(): values[offsets[start] : offsets[stop]]}
-        for stack in stacks:
-            for depth, layer in enumerate(stack):
-                if stack[: depth + 1] not in known:
-                    known[stack[: depth + 1]] = layer(weights, known[stack[:depth]], batch)[0]
-        chunks.append([known[stack] for stack in stacks])
-    return [np.concatenate(parts) for parts in zip(*chunks)]
+    """Each stack's output matrix for a batch of sequences."""
+    original_order = slice(None)
+    if any(map(is_recurrent, stacks)):
+        by_length = np.argsort(lengths, kind="stable")
+        (values, lengths), original_order = take_lists(values, lengths, by_length), np.argsort(by_length)
+    chunks = [_forward(stacks, weights, x, Batch(own)) for _, x, own in split_lists(values, lengths, ROWS_PER_CHUNK)]
+    return [np.concatenate(parts)[original_order] for parts in zip(*chunks)]
 
 
 def in_double_precision(weights: Weights) -> Weights:
     """A copy of the weights for scoring."""
     return {name: values.astype(np.float64) for name, values in weights.items()}
+
+
+def _forward(stacks: Sequence[Stack], weights: Weights, x: np.ndarray, batch: Batch) -> list[np.ndarray]:
+    """Each stack's output for one chunk. Layers with which several stacks begin run once."""
+    known = {(): x}
+    for stack in stacks:
+        for depth, layer in enumerate(stack):
+            if stack[: depth + 1] not in known:
+                known[stack[: depth + 1]] = layer(weights, known[stack[:depth]], batch)[0]
+    return [known[stack] for stack in stacks]

@@ -16,7 +16,8 @@ from tamiz.models.layers import Dense, Embedding, MeanEmbedding, TwoWayGru, Weig
 from tamiz.models.network import Network, Stack, in_double_precision, outputs
 from tamiz.operators.cleaning import Cleaner, Standardiser, Tokenizer
 from tamiz.operators.lookup import attach_to_elements, collect_if_small, collect_summary, local_table
-from tamiz.operators.vocabulary import PADDING_ID, Encoder
+from tamiz.operators.sequences import Encoder
+from tamiz.operators.vocabulary import PADDING_ID
 from tamiz.session import concurrently
 from tamiz.settings import BACKBONES, DEFAULTS
 from tamiz.sources.files import Folder
@@ -104,7 +105,7 @@ class TextModel:
 
     def encode(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text column by `token_ids` under the model's vocabulary, without padding."""
-        return self._encoder.encode(self.tokenizer.tokenize(rows, text), self.seq_len).drop("tokens")
+        return self._encoder.encode(self.tokenizer.tokenize(rows, text), self.seq_len)
 
     def apply(self, rows: DataFrame, text: str = "text", **stacks: Stack) -> DataFrame:
         """Replace the text column by `n_ids` and by one array of doubles for each named stack of layers."""

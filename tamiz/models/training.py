@@ -21,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.models.descent import Descent, log_softmax
-from tamiz.models.examples import Examples, ShardTotal, sequences
+from tamiz.models.examples import Examples, sequences
 from tamiz.models.layers import Weights
 from tamiz.models.network import Network, Stack, outputs
 from tamiz.settings import Settings
@@ -32,7 +32,10 @@ MAX_GROWN_BATCH = 256
 # The step size halves after this many epochs in a row that lower the validation loss by no more than this.
 PLATEAU_EPOCHS, MIN_PROGRESS = 2, 1e-4
 
-_NO_TALLIES = np.zeros(6, np.float32)
+
+class _Quality(NamedTuple):
+    loss: float
+    accuracy: float
 
 
 class Epoch(NamedTuple):
@@ -92,30 +95,19 @@ def train(examples: Examples, layers: Stack, settings: Settings, rescore: bool =
 
     The logged training loss is the mean over an epoch's steps or, with `rescore`, that of its final weights.
     """
-    context, class_weights = examples.blocks.sparkSession.sparkContext, examples.class_weights
-    fits = {fold: Fit(Network.random(layers, settings.seed + fold), settings.learning_rate) for fold in class_weights}
-    grown = examples.rows_per_fold // examples.shards_per_fold // settings.max_steps if settings.max_steps else 0
-    batch_size = max(settings.batch_size, min(MAX_GROWN_BATCH, grown))
-    template = next(iter(fits.values())).network.weights
-    model_bytes = sum(values.nbytes for values in template.values())
-
+    context = examples.blocks.sparkSession.sparkContext
+    fits = {fold: Fit(Network.random(layers, settings.seed + fold), settings.learning_rate) for fold in examples.folds}
     running = {fold: context.broadcast(fit.network.weights) for fold, fit in fits.items()}
     while running:
-        plans = {fold: (fits[fold].learning_rate, class_weights[fold], len(fits[fold].history)) for fold in running}
-        descend = _descend(layers, running, plans, batch_size, settings.seed)
-        sums = examples.sum_over_shards(list(running), "NOT validation", descend, model_bytes)
-        mixed = {fold: _unflatten(total[2:] / total[0], template) for fold, total in sums.items()}
+        improved = _run_epoch(examples, layers, running, fits, settings)
         for outdated in running.values():
             outdated.destroy()
-        running = {fold: context.broadcast(weights) for fold, weights in mixed.items()}
-
-        measured = "true" if rescore else "validation"
-        tallies = examples.sum_over_shards(list(running), measured, _tally(layers, running), _NO_TALLIES.nbytes)
-        for fold, total in sums.items():
-            n_train, train_sum, _, n_val, val_sum, n_right = tallies.get(fold, _NO_TALLIES).tolist()
-            train_loss = train_sum / n_train if n_train else float(total[1] / total[0])
-            validated = (val_sum / n_val, n_right / n_val) if n_val else (train_loss, None)
-            fits[fold].record(mixed[fold], train_loss, *validated)
+        running = {fold: context.broadcast(weights) for fold, (weights, _) in improved.items()}
+
+        for fold, (training, validation) in _measure(examples, layers, running, rescore).items():
+            weights, step_loss = improved[fold]
+            train_loss = training.loss if training else step_loss
+            fits[fold].record(weights, train_loss, *(validation or (train_loss, None)))
             log.info("%s, model %d: %s", layers[-1].name, fold, fits[fold].history[-1])
             if fits[fold].is_over(settings, examples.rows_per_fold):
                 running.pop(fold).destroy()
@@ -127,42 +119,53 @@ def best_networks(fits: Mapping[int, Fit]) -> dict[int, Network]:
     return {fold: fit.network for fold, fit in fits.items()}
 
 
-def _unflatten(flat: np.ndarray, template: Weights) -> Weights:
-    parts = np.split(flat, np.cumsum([values.size for values in template.values()]))
-    return {name: part.reshape(values.shape) for (name, values), part in zip(template.items(), parts)}
-
-
-def _descend(
-    layers: Stack,
-    shared: Mapping[int, Broadcast],
-    plans: Mapping[int, tuple[float, np.ndarray, int]],
-    batch_size: int,
-    seed: int,
-) -> ShardTotal:
-    """A shard's total is its number of rows, their summed loss, and its final weights times that number."""
+def _run_epoch(
+    examples: Examples, layers: Stack, shared: Mapping[int, Broadcast], fits: Mapping[int, Fit], settings: Settings
+) -> dict[int, tuple[Weights, float]]:
+    """For each fold in `shared`, the shards' improved weights averaged by their rows, and the mean loss on the way."""
+    schedule = {fold: (fits[fold].learning_rate, len(fits[fold].history)) for fold in shared}
+    grown = examples.rows_per_fold // examples.shards_per_fold // settings.max_steps if settings.max_steps else 0
+    batch_size, seed = max(settings.batch_size, min(MAX_GROWN_BATCH, grown)), settings.seed
 
-    def total(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
-        rate, class_weights, epochs_done = plans[fold]
+    def descend(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
+        rate, epochs_done = schedule[fold]
         rng = np.random.default_rng([seed, epochs_done, TaskContext.get().partitionId()])
         descent = Descent(layers, shared[fold].value, rate, batch_size, rng)
         for _, block in blocks:
-            targets = block["target"].to_numpy()
-            descent.learn(*sequences(block), targets, class_weights[targets])
+            descent.learn(*sequences(block), block["target"].to_numpy(), block["weight"].to_numpy())
         weighed = (values.ravel() * descent.n_rows for values in descent.weights.values())
-        return np.concatenate([[descent.n_rows, descent.loss_sum], *weighed], dtype=np.float32)
+        return np.concatenate([[descent.n_rows, descent.weight_sum, descent.loss_sum], *weighed], dtype=np.float32)
 
-    return total
+    template = next(iter(fits.values())).network.weights
+    model_bytes = sum(values.nbytes for values in template.values())
+    improved = {}
+    for fold, total in examples.sum_over_shards(list(shared), "NOT validation", descend, model_bytes).items():
+        n_rows, weight_sum, loss_sum = total[:3].tolist()
+        improved[fold] = _unflatten(total[3:] / n_rows, template), loss_sum / weight_sum
+    return improved
 
 
-def _tally(layers: Stack, shared: Mapping[int, Broadcast]) -> ShardTotal:
-    """A shard's total is the rows, summed loss and right answers of its training and then its validation side."""
+def _measure(
+    examples: Examples, layers: Stack, shared: Mapping[int, Broadcast], both_sides: bool
+) -> dict[int, list[_Quality | None]]:
+    """For each fold in `shared`, the quality on its training and its validation rows; None where none were scored."""
 
-    def total(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
-        tallies = np.zeros((2, 3))
+    def tally(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
+        sides = np.zeros((2, 3))
         for validation, block in blocks:
             (logits,), targets = outputs([layers], shared[fold].value, *sequences(block)), block["target"].to_numpy()
             losses = -log_softmax(logits)[np.arange(len(targets)), targets]
-            tallies[int(validation)] += len(targets), losses.sum(), (logits.argmax(axis=1) == targets).sum()
-        return tallies.ravel().astype(np.float32)
+            sides[int(validation)] += len(targets), losses.sum(), (logits.argmax(axis=1) == targets).sum()
+        return sides.ravel().astype(np.float32)
+
+    def quality(n_rows: float, loss_sum: float, n_right: float) -> _Quality | None:
+        return _Quality(loss_sum / n_rows, n_right / n_rows) if n_rows else None
 
-    return total
+    nothing = np.zeros(6, np.float32)
+    totals = examples.sum_over_shards(list(shared), "true" if both_sides else "validation", tally, nothing.nbytes)
+    return {fold: [quality(*side) for side in totals.get(fold, nothing).reshape(2, 3).tolist()] for fold in shared}
+
+
+def _unflatten(flat: np.ndarray, template: Weights) -> Weights:
+    parts = np.split(flat, np.cumsum([values.size for values in template.values()]))
+    return {name: part.reshape(values.shape) for (name, values), part in zip(template.items(), parts)}

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from tamiz.functions.arrow_lists import count_per_list, list_lengths, to_lists
 from tamiz.functions.text import LINK_START, lowered, pieces, words
 from tamiz.operators.lookup import attach_to_elements, collect_if_small
-from tamiz.session import spread
 from tamiz.sources.tables import SCHEMAS, read_table
 
 _PUNCTUATION = "[[:punct:]]"
 _LINKS_AND_PUNCTUATION = f"{LINK_START}.+|{_PUNCTUATION}"
+# Of several entries for a word, the lowest in these columns counts. A stopword's length is -1, so it always wins.
+_PRECEDENCE = ("length", "token")
 
 
 class _Pieces:
@@ -43,11 +44,12 @@ class _Pieces:
 
     def replace(self, tokens: pa.Array) -> pa.Array:
         """Each text's list of tokens; pieces whose token is null are dropped."""
-        return to_lists(tokens.take(self._indices).drop_null(), self.count(tokens.is_valid()))
+        kept = tokens.is_valid().take(self._indices)
+        return to_lists(tokens.fill_null("").take(self._indices.filter(kept)), count_per_list(kept, self._lengths))
 
 
 def _look_up(distinct: pa.Array, lexicon: pa.Table) -> pa.Array:
-    """The token of each piece: null for stopwords and for pieces that are not all letters."""
+    """Each piece's token by its first lexicon entry: null for stopwords and pieces that are not all letters."""
     entry = pc.index_in(distinct, lexicon["word"])
     tokens = pc.if_else(entry.is_valid(), lexicon["token"].combine_chunks().take(entry), distinct)
     return pc.if_else(pc.utf8_is_alpha(distinct), tokens, None)
@@ -68,7 +70,7 @@ class Standardiser:
             found = _Pieces(texts, _PUNCTUATION)
             return found.replace(pc.if_else(pc.equal(found.distinct, ""), None, found.distinct))
 
-        return spread(rows).withColumn("tokens", standardise(lowered(text))).drop(text)
+        return rows.withColumn("tokens", standardise(lowered(text))).drop(text)
 
 
 @dataclass
@@ -94,23 +96,30 @@ class Cleaner:
 
     def tables(self) -> dict[str, DataFrame]:
         """What must be saved for `from_tables` to restore this cleaner."""
-        lemmas = self.stopwords.sparkSession.createDataFrame([], SCHEMAS["lemmas"]) if self.lemmas is None else self.lemmas
+        lemmas = self.lemmas
+        if lemmas is None:
+            lemmas = self.stopwords.sparkSession.createDataFrame([], SCHEMAS["lemmas"])
         return {"stopwords": self.stopwords, "lemmas": lemmas}
 
     @cached_property
     def lexicon(self) -> DataFrame:
         """One row per listed `word` with its `token`, which is null for a stopword."""
-        entries = self.stopwords.selectExpr("word", "string(null) AS token")
+        return self._entries.groupBy("word").agg(F.min(F.struct(*_PRECEDENCE)).token.alias("token"))
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        entries = self.stopwords.selectExpr("word", "string(null) AS token", "-1 AS length")
         if self.lemmas is not None:
-            entries = entries.union(self.lemmas.where("lemma IS NOT NULL").select("form", "lemma"))
-        # Null sorts first, so being a stopword overrules having a lemma.
-        first = F.expr("min(struct(length(token), token)).token AS token")
-        return entries.where("word IS NOT NULL").groupBy("word").agg(first)
+            entries = entries.union(self.lemmas.where("lemma IS NOT NULL").selectExpr("form", "lemma", "length(lemma)"))
+        return entries.where("word IS NOT NULL")
 
     @cached_property
     def _shared_lexicon(self) -> Broadcast | None:
-        small = collect_if_small(self.lexicon)
-        return None if small is None else self.stopwords.sparkSession.sparkContext.broadcast(small)
+        entries = collect_if_small(self._entries)
+        if entries is None:
+            return None
+        ordered = entries.sort_by([(name, "ascending") for name in _PRECEDENCE])
+        return self.stopwords.sparkSession.sparkContext.broadcast(ordered.select(["word", "token"]))
 
     def tokenize(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text column by `tokens`, which may be empty but is never null."""
@@ -123,7 +132,7 @@ class Cleaner:
             found = _Pieces(texts, _LINKS_AND_PUNCTUATION)
             return found.replace(_look_up(found.distinct, lexicon.value))
 
-        return spread(rows).withColumn("tokens", clean(lowered(text))).drop(text)
+        return rows.withColumn("tokens", clean(lowered(text))).drop(text)
 
     def measure(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text column by its numbers of pieces, all-letter words and kept tokens.
@@ -146,7 +155,7 @@ class Cleaner:
             counts = [found.count(flags).astype(np.int32) for flags in chosen.values()]
             return pa.StructArray.from_arrays(counts, list(chosen))
 
-        return spread(rows).withColumn("_sizes", count(lowered(text))).select(*others, "_sizes.*")
+        return rows.withColumn("_sizes", count(lowered(text))).select(*others, "_sizes.*")
 
     def _tokenize_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         listed = self.lexicon.withColumn("listed", F.lit(True))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.windows import over
@@ -25,6 +25,9 @@ MISSING_LABEL = -1
 # A label that counts as a number: ASCII digits with optional sign, point, exponent and surrounding spaces.
 NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+# The number of rows by class code, in code order.
+ClassSizes = Mapping[int, int]
+
 
 class LabelCodes:
     """Consecutive class codes for the values of a label column, each group being a data set of its own.
@@ -63,15 +66,16 @@ class LabelCodes:
             F.expr("sort_array(collect_list(raw_label)) AS spellings"), F.expr("sum(n_rows) AS n_rows")
         )
 
-    def sizes(self) -> dict[int, int]:
+    def sizes(self) -> ClassSizes:
         """The number of rows of every class, in code order."""
         classes = self._fetched().group_by("target").aggregate([("n_rows", "sum")]).sort_by("target")
         return dict(zip(classes["target"].to_pylist(), classes["n_rows_sum"].to_pylist()))
 
     def names(self) -> list[str]:
         """The most frequent spelling of every class, in code order and without `MISSING_LABEL`."""
-        spellings = self._fetched().drop_null().sort_by([(name, "ascending") for name in ("target", "n_rows", "raw_label")])
-        return list(dict(zip(spellings["target"].to_pylist(), spellings["raw_label"].to_pylist())).values())
+        most_frequent_last = [(name, "ascending") for name in ("target", "n_rows", "raw_label")]
+        spellings = self._fetched().drop_null().sort_by(most_frequent_last).to_pydict()
+        return list(dict(zip(spellings["target"], spellings["raw_label"])).values())
 
     def _fetched(self) -> pa.Table:
         return collect_summary(self.spellings, "distinct labels") if self._local is None else self._local
@@ -100,12 +104,18 @@ def count_classes(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*groups, "target").agg(F.expr("count(*) AS n_rows"))
 
 
-def class_sizes(rows: DataFrame) -> dict[int, int]:
+def class_sizes(rows: DataFrame) -> ClassSizes:
     """The number of rows of every `target`, in class order."""
     counts = collect_summary(count_classes(rows), "classes")
     return dict(sorted(zip(counts["target"].to_pylist(), counts["n_rows"].to_pylist())))
 
 
+def size_table(spark: SparkSession, sizes: ClassSizes) -> DataFrame:
+    """Known class sizes in the layout of `count_classes`."""
+    columns = {"target": pa.array(sizes.keys(), pa.int32()), "n_rows": pa.array(sizes.values(), pa.int64())}
+    return local_table(spark, pa.table(columns))
+
+
 def describe_classes(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add each group's `total_rows`, `majority_rows` and `num_classes` to the output of `count_classes`."""
     return counts.selectExpr(
@@ -127,3 +137,13 @@ def class_weights(counts: DataFrame, groups: Sequence[str] = (), scale: float |
     rarest = f"n_rows > 0 AND row_number() {over(groups, ['n_rows = 0', 'n_rows', 'target'])} = 1"
     based = counts.selectExpr("*", f"if(n_rows > 0, {base}, 1D) AS base_weight")
     return based.selectExpr("*", f"base_weight * if({rarest}, double({scale}), 1D) AS weight")
+
+
+def row_weight(sizes: ClassSizes, scale: float = 1.0) -> Column:
+    """The `weight` of `class_weights` for a row's `target`, from class sizes that are already at hand."""
+    if not sizes:
+        raise ValueError("There are no training rows.")
+    total, rarest = sum(sizes.values()), min(sizes, key=sizes.get)
+    weights = {target: total / (len(sizes) * size) for target, size in sizes.items()}
+    weights[rarest] *= scale
+    return F.expr(f"map({', '.join(f'{target}, {weight}D' for target, weight in weights.items())})[target]")

@@ -29,7 +29,8 @@ def display_name(code: str, names: str = "label_names") -> Column:
 def confusion_matrix(cells: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The square matrix over the classes that occur in a group as target or prediction, empty cells included."""
     classes = "array_union(collect_set(target), collect_set(prediction)) AS classes"
-    zeros = "flatten(transform(classes, target -> transform(classes, prediction -> struct(target, prediction, 0L AS n))))"
+    empty_line = "transform(classes, prediction -> struct(target, prediction, 0L AS n))"
+    zeros = f"flatten(transform(classes, target -> {empty_line}))"
     return (
         cells.groupBy(*groups)
         .agg(F.expr(classes), F.expr("collect_list(struct(target, prediction, n)) AS filled"))
@@ -103,11 +104,9 @@ def classification_report(cells: DataFrame, groups: Sequence[str] = ()) -> DataF
 
 def summarise_folds(fold_scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The mean, the population standard deviation and the list in fold order of `accuracy` and `macro_f1`."""
-    summary = ["int(count(*)) AS folds_scored"]
+    statistics, lists = ["int(count(*)) AS folds_scored"], []
     for score in ("accuracy", "macro_f1"):
-        summary += [
-            f"avg({score}) AS cv_{score}_mean",
-            f"if(stddev_pop({score}) < {SCORE_TOLERANCE}, 0D, stddev_pop({score})) AS cv_{score}_std",
-        ]
-    lists = [f"sort_array(collect_list(struct(fold, {score}))).{score} AS fold_{score}" for score in ("accuracy", "macro_f1")]
-    return fold_scores.groupBy(*groups).agg(*map(F.expr, summary + lists))
+        statistics.append(f"avg({score}) AS cv_{score}_mean")
+        statistics.append(f"if(stddev_pop({score}) < {SCORE_TOLERANCE}, 0D, stddev_pop({score})) AS cv_{score}_std")
+        lists.append(f"sort_array(collect_list(struct(fold, {score}))).{score} AS fold_{score}")
+    return fold_scores.groupBy(*groups).agg(*map(F.expr, statistics + lists))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.windows import over
@@ -17,22 +17,31 @@ from tamiz.operators.lookup import attach
 from tamiz.session import checkpointed, shuffle_partitions
 
 BUCKETS_PER_TASK = 8
+MAX_HEATS = 256
+# The largest limit on a window's row numbers that Spark applies before the shuffle.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def random_rank(
-    rows: DataFrame, keys: Sequence[str], lots: Column, groups: Sequence[str] = (), strata: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    lots: Column,
+    groups: Sequence[str] = (),
+    strata: Sequence[str] = (),
+    name: str = "rank",
 ) -> DataFrame:
-    """Add `rank`, from 0 within each group: stratum by stratum, and within those in the order of `lots`.
+    """Add the column `name`, from 0 within each group: stratum by stratum, and within those in the order of `lots`.
 
     Lots are uniform, so their leading bits are evenly filled buckets. `keys` identify a row. The
     input is read twice, once without its other columns, so it must be deterministic.
     """
     bits = (BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     bucketed = rows.withColumns({"_lot": lots, "_bucket": F.shiftright(lots, 64 - bits)})
-    cell = [*groups, *strata, "_bucket"]
+    # Spark sorts fastest by the leading column, and the bucket tells rows apart even within one huge group.
+    cell = ["_bucket", *groups, *strata]
     start = f"sum(count) {over(groups, [*strata, '_bucket'])} - count AS _start"
     starts = bucketed.groupBy(*cell).count().selectExpr(*cell, start)
-    rank = F.expr(f"_start + row_number() {over(cell, ['_lot', *keys])} - 1 AS rank")
+    rank = F.expr(f"_start + row_number() {over(cell, ['_lot', *keys])} - 1 AS {name}")
     return bucketed.join(starts, cell, "left").select(*rows.columns, rank)
 
 
@@ -44,7 +53,28 @@ def sorted_rank(rows: DataFrame, order: Sequence[str | Column], groups: Sequence
     """
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *groups, *order)
     seats = "spark_partition_id() AS _bucket", "monotonically_increasing_id() AS _seat"
-    seated, cell = checkpointed(ranges.sortWithinPartitions(*groups, *order).selectExpr("*", *seats)), [*groups, "_bucket"]
+    seated = checkpointed(ranges.sortWithinPartitions(*groups, *order).selectExpr("*", *seats))
+    cell = [*groups, "_bucket"]
     sizes = seated.groupBy(*cell).agg(F.expr("count(*) AS n"), F.expr("min(_seat) AS first_seat"))
     shifts = sizes.selectExpr(*cell, f"sum(n) {over(groups, ['_bucket'])} - n - first_seat AS _shift")
     return attach(seated, shifts, cell).select(*rows.columns, F.expr("_seat + _shift AS rank"))
+
+
+def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int, groups: Sequence[str] = ()) -> DataFrame:
+    """The first `limit` rows of each group, in an `order` that has no ties, with their `place` from 1.
+
+    Every task passes on only its own leaders, so the rows of a large group never meet in one task.
+    Where the limit is too high for Spark to do that itself, the rows first compete in heats.
+    """
+
+    def leaders(field: DataFrame, *among: str | Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*among).orderBy(*order))
+        return field.withColumn("place", place).where(F.col("place") <= limit)
+
+    spark = rows.sparkSession
+    if not groups:
+        rows = rows.orderBy(*order).limit(limit)
+    elif limit > int(spark.conf.get(GROUP_LIMIT_SETTING)):
+        heat = F.pmod(F.xxhash64(*rows.columns), F.lit(min(MAX_HEATS, shuffle_partitions(spark))))
+        rows = leaders(rows, heat, *groups)
+    return leaders(rows, *groups)

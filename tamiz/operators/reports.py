@@ -1,74 +1,80 @@
-"""Scores rendered as the files that people read: rows of (`file_name`, `content`) for `write_files`.
+"""The layout of the files that people read.
 
-A file grows with the number of classes or folds, never with the number of rows.
+Spark reduces the scored rows to confusion cells and fold scores; these functions only set them as
+text. A file grows with the number of classes or folds, never with the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterable, Mapping, Sequence
+from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tamiz.functions.windows import over
-from tamiz.operators.metrics import classification_report, confusion_matrix, display_name
+import numpy as np
 
 SUMMARY_FILE = "summary.csv"
-# How the names of a fold's files begin, as an SQL expression.
-FOLD_STEM = "format_string('fold_%02d', fold)"
-
-
-def _in_order(value: str, *order: str, separator: str = "") -> str:
-    """An aggregate that joins a group's strings in the given order."""
-    return f"array_join(sort_array(collect_list(struct({', '.join(order)}, {value} AS piece))).piece, '{separator}')"
-
-
-def _csv_field(text: str) -> str:
-    return rf"""if({text} RLIKE '[",\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""
-
-
-def report_files(cells: DataFrame, groups: Sequence[str], stem: str = FOLD_STEM) -> DataFrame:
-    """`<stem>_report.txt` and `<stem>_confusion.csv` for each group. The cells also carry `label_names`."""
-    groups = [*groups, "label_names"]
-    texts = _report_texts(cells, groups).selectExpr("*", f"{stem} || '_report.txt' AS file_name")
-    tables = _matrix_tables(cells, groups).selectExpr("*", f"{stem} || '_confusion.csv' AS file_name")
-    return texts.union(tables)
-
-
-def summary_files(fold_scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Each group's `summary.csv`: a line per fold, then the means and population standard deviations."""
-    folds = _in_order(r"concat_ws(',', fold, accuracy, macro_f1) || '\n'", "fold")
-    spreads = "avg(accuracy), stddev_pop(accuracy), avg(macro_f1), stddev_pop(macro_f1)"
-    content = rf"'fold,accuracy,macro_f1\n' || {folds} || format_string('mean±std,%.4f±%.4f,%.4f±%.4f\n', {spreads})"
-    return fold_scores.groupBy(*groups).agg(F.expr(f"{content} AS content"), F.lit(SUMMARY_FILE).alias("file_name"))
-
-
-def _report_texts(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    def line(name: str, *values: str) -> str:
-        return rf"lpad({name}, width) || format_string(' %10s %10s %10s %10s\n', {', '.join(values)})"
-
-    scores = (f"if({score} IS NULL, '', format_string('%.3f', {score}))" for score in ("precision", "recall", "f1"))
-    body = rf"if(row_name = 'accuracy', '\n', '') || {line('name', *scores, 'support')}"
-    heading = line("''", "'precision'", "'recall'", "'f1-score'", "'support'")
-    return (
-        classification_report(cells, groups)
-        .withColumn("name", F.coalesce(display_name("target"), "row_name"))
-        .selectExpr("*", f"max(length(name)) {over(groups)} AS width")
-        .groupBy(*groups, "width")
-        .agg(F.expr(rf"{heading} || '\n' || {_in_order(body, 'target IS NULL', 'target', 'row_name')} AS content"))
-        .drop("width")
-    )
-
-
-def _matrix_tables(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    names = {"true_name": display_name("target"), "predicted_name": display_name("prediction")}
-    heading = _in_order(_csv_field("predicted_name"), "prediction", separator=",")
-    line = rf"{_csv_field('true_name')} || ',' || {_in_order('string(n)', 'prediction', separator=',')} || '\n'"
-    return (
-        confusion_matrix(cells, groups)
-        .withColumns(names)
-        .groupBy(*groups, "target", "true_name")
-        .agg(F.expr(f"{heading} AS heading"), F.expr(f"{line} AS line"))
-        .groupBy(*groups)
-        .agg(F.expr(rf"'true/predicted,' || max(heading) || '\n' || {_in_order('line', 'target')} AS content"))
-    )
+FOLD_SCORES = ("accuracy", "macro_f1")
+
+
+def fold_stem(fold: int) -> str:
+    """How the names of a fold's files begin."""
+    return f"fold_{fold:02d}"
+
+
+def report_files(stem: str, cells: Sequence[Mapping], label_names: Sequence[str | None] | None) -> dict[str, str]:
+    """The contents of `<stem>_report.txt` and `<stem>_confusion.csv` for cells of (`target`, `prediction`, `n`).
+
+    A class is shown by its entry in `label_names`, or else by its code.
+    """
+    codes = sorted({cell[side] for cell in cells for side in ("target", "prediction")})
+    place = {code: index for index, code in enumerate(codes)}
+    matrix = np.zeros((len(codes), len(codes)), np.int64)
+    for cell in cells:
+        matrix[place[cell["target"]], place[cell["prediction"]]] += cell["n"]
+
+    given = {code: name for code, name in enumerate(label_names or ()) if name is not None}
+    names = [given.get(code, str(code)) for code in codes]
+    table = [["true/predicted", *names], *([name, *counts] for name, counts in zip(names, matrix.tolist()))]
+    return {f"{stem}_report.txt": _report_text(names, matrix), f"{stem}_confusion.csv": _csv_text(table)}
+
+
+def summary_text(fold_scores: Sequence[Mapping]) -> str:
+    """The content of `summary.csv`: a line per fold, then the means and population standard deviations."""
+    columns = ("fold", *FOLD_SCORES)
+    lines = sorted([scores[name] for name in columns] for scores in fold_scores)
+    return _csv_text([columns, *lines, ["mean±std", *(mean_and_spread(fold_scores, name) for name in FOLD_SCORES)]])
+
+
+def mean_and_spread(fold_scores: Sequence[Mapping], name: str) -> str:
+    """One score's mean and population standard deviation over the folds, like '0.8125±0.0140'."""
+    values = [scores[name] for scores in fold_scores]
+    return f"{fmean(values):.4f}±{pstdev(values):.4f}"
+
+
+def _report_text(names: Sequence[str], matrix: np.ndarray) -> str:
+    correct, predicted, support, total = matrix.diagonal(), matrix.sum(axis=0), matrix.sum(axis=1), matrix.sum()
+    precision, recall = correct / np.maximum(predicted, 1), correct / np.maximum(support, 1)
+    scores = np.column_stack([precision, recall, 2 * correct / np.maximum(predicted + support, 1)])
+    width = max(map(len, [*names, "weighted avg"]))
+
+    def line(name: str, *values: str | float | int) -> str:
+        fields = (f"{value:10.3f}" if isinstance(value, float) else f"{value:>10}" for value in values)
+        return " ".join([name.rjust(width), *fields])
+
+    lines = [
+        line("", "precision", "recall", "f1-score", "support"),
+        "",
+        *(line(name, *own, size) for name, own, size in zip(names, scores, support)),
+        "",
+        line("accuracy", "", "", correct.sum() / total, total),
+        line("macro avg", *scores.mean(axis=0), total),
+        line("weighted avg", *(support @ scores / total), total),
+    ]
+    return "\n".join(lines) + "\n"
+
+
+def _csv_text(lines: Iterable[Sequence]) -> str:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows(lines)
+    return text.getvalue()

@@ -1,71 +1,41 @@
 """Upsampling with replacement, shuffling and mini-batches.
 
+Upsampling draws from every class, the largest too, as many rows as the largest has. A draw is a
+hashed pick among the ranks of its class, so the draws are generated in parallel without looking at
+the rows, and meet them in one join. Rows that a split has already ranked are not ranked again.
+
 Rows need a non-null `target`, and `keys` that identify them within their group. Results depend on
 the seed and the keys alone, not on how the input is ordered or divided.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.seeded import lot, poisson, uniform
-from tamiz.operators.labels import LabelCodes, count_classes, describe_classes
-from tamiz.operators.lookup import attach, collect_summary, local_table
+from tamiz.operators.labels import ClassSizes, LabelCodes, class_sizes, count_classes, describe_classes, size_table
+from tamiz.operators.lookup import attach, broadcast_local
 from tamiz.operators.ranking import random_rank
+from tamiz.operators.splits import sizes_outside_fold
 from tamiz.session import shuffle_partitions
 
-# Draws are generated, and the draws of one row are joined, in blocks of this many.
+# Draws are generated, and the draws of one row are joined, in blocks of at least this many.
 DRAWS_PER_BLOCK = 1 << 14
 
+# A class to draw from: the rows of its fold that precede it, its own rows, and the draws that it must supply.
+_URN = pa.schema(
+    {"fold": pa.int32(), "target": pa.int32(), "n_before": pa.int64(), "n_rows": pa.int64(), "n_draws": pa.int64()}
+)
 
-class Upsampling:
-    """As many draws from every class as the largest class of its group has rows, from that one too.
-
-    A draw is a hashed pick among the ranks of its class, so the draws are generated in parallel
-    without looking at the rows, and meet them in one join. `classes` lists the sizes involved.
-    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], seed: int | Column = 42, groups: Sequence[str] = ()):
-        self._rows, self._seed, self._class = rows, seed, [*groups, "target"]
-        sizes = describe_classes(count_classes(rows, groups), groups).select(*self._class, "n_rows", "majority_rows")
-        self.classes = local_table(rows.sparkSession, collect_summary(sizes, "classes to upsample"))
-        self._ranked = random_rank(rows, keys, lot(seed, "urn", *keys), self._class)
-
-    def copies(self) -> DataFrame:
-        """Every row once, with the number of `copies` drawn of it, 0 included."""
-        drawn = self._draws().groupBy(*self._class, self._pick()).count()
-        joined = self._ranked.join(drawn.hint("merge"), [*self._class, "rank"], "left")
-        return joined.select(*self._rows.columns, F.expr("coalesce(count, 0) AS copies"))
-
-    def rows(self) -> DataFrame:
-        """One row per draw, with its `draw_no`, from 1 within its class."""
-        return self._fetch(self._draws())
-
-    def shuffled(self) -> DataFrame:
-        """`rows`, with the `position` of every draw in one random order of them all."""
-        return self._fetch(shuffle_rows(self._draws(), [*self._class, "draw_no"], self._seed))
-
-    def _pick(self) -> Column:
-        return F.pmod(lot(self._seed, "draw", "target", "draw_no"), "n_rows").alias("rank")
-
-    def _draws(self) -> DataFrame:
-        # The number of tasks is stated because Spark would merge this tiny shuffle into one.
-        blocks = self.classes.withColumn("first", F.expr(f"explode(sequence(1, majority_rows, {DRAWS_PER_BLOCK}))"))
-        blocks = blocks.repartition(shuffle_partitions(blocks.sparkSession), *self._class, "first")
-        numbers = F.expr(f"explode(sequence(first, least(first + {DRAWS_PER_BLOCK - 1}, majority_rows)))")
-        return blocks.withColumn("draw_no", numbers).drop("first")
-
-    def _fetch(self, draws: DataFrame) -> DataFrame:
-        # A row of a tiny class is drawn very often, so it waits in several lanes that share its draws.
-        lanes = f"(majority_rows div n_rows div {DRAWS_PER_BLOCK} + 1)"
-        waiting = self._ranked.join(F.broadcast(self.classes), self._class)
-        waiting = waiting.select(*self._ranked.columns, F.expr(f"explode(sequence(0, {lanes} - 1)) AS _lane"))
-        draws = draws.select("*", self._pick(), F.expr(f"draw_no % {lanes} AS _lane")).drop("n_rows", "majority_rows")
-        # Spark estimates generated rows at the size of their small source and would broadcast them.
-        return draws.join(waiting.hint("merge"), [*self._class, "rank", "_lane"]).drop("rank", "_lane")
+def upsample(rows: DataFrame, keys: Sequence[str], seed: int = 42, shuffled: bool = False) -> DataFrame:
+    """One row per draw; see `fetch_draws`."""
+    return fetch_draws(rank_within_classes(rows, keys, seed), class_sizes(rows), seed, shuffled)
 
 
 def balance_classes(rows: DataFrame, keys: Sequence[str], label: str, seed: int = 42) -> DataFrame:
@@ -73,7 +43,54 @@ def balance_classes(rows: DataFrame, keys: Sequence[str], label: str, seed: int
 
     Use it on a whole table only if that is not split afterwards: copies would land on both sides.
     """
-    return Upsampling(LabelCodes(rows, label).encode(rows), keys, seed).shuffled().drop("draw_no")
+    codes = LabelCodes(rows, label)
+    ranked = rank_within_classes(codes.encode(rows), keys, seed)
+    return fetch_draws(ranked, codes.sizes(), seed, shuffled=True).drop("draw_no")
+
+
+def rank_within_classes(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Add the `rank`, from 0 within each class, by which draws find their rows."""
+    return random_rank(rows, keys, lot(seed, "urn", *keys), ["target"])
+
+
+def fetch_draws(ranked: DataFrame, sizes: ClassSizes, seed: int, shuffled: bool = False) -> DataFrame:
+    """Upsample the rows whose `rank` within their class is below its entry in `sizes`.
+
+    There is one row per draw, with its `draw_no`, from 1 within its class. If `shuffled`, it also has
+    its `position` in one random order of all draws.
+    """
+    spark = ranked.sparkSession
+    # A row of a tiny class is drawn very often, so it waits in several lanes that share its draws.
+    lanes = f"({max(sizes.values(), default=0)} div n_rows div {DRAWS_PER_BLOCK} + 1)"
+    waiting = ranked.join(F.broadcast(size_table(spark, sizes).selectExpr("target", f"{lanes} AS _lanes")), "target")
+    waiting = waiting.selectExpr(*ranked.columns, "explode(sequence(0, _lanes - 1)) AS _lane")
+    draws = _draws(spark, {0: sizes}, seed).selectExpr("target", "draw_no", "rank", f"draw_no % {lanes} AS _lane")
+    if shuffled:
+        draws = shuffle_rows(draws, ["target", "draw_no"], seed)
+    return draws.join(waiting.hint("merge"), ["rank", "target", "_lane"]).drop("rank", "_lane")
+
+
+def count_draws(ranked: DataFrame, sizes: ClassSizes, seed: int) -> DataFrame:
+    """Add the number of `copies` that `fetch_draws` would give of each row, 0 included, without making them."""
+    drawn = _draws(ranked.sparkSession, {0: sizes}, seed).groupBy("rank", "target").count()
+    joined = ranked.join(drawn.hint("merge"), ["rank", "target"], "left")
+    return joined.selectExpr(*ranked.columns, "coalesce(count, 0) AS copies")
+
+
+def count_fold_draws(dealt: DataFrame, sizes: ClassSizes, n_folds: int, seed: int) -> DataFrame:
+    """Upsample within each fold's training rows: add `copies`, with one number per fold, in fold order.
+
+    `dealt` has the `rank` by which its rows, of these class `sizes`, were dealt to the folds. A fold
+    draws under the seed plus its number, and never draws its own rows.
+    """
+    folds = range(1, n_folds + 1)
+    draws = _draws(dealt.sparkSession, {fold: sizes_outside_fold(sizes, n_folds, fold) for fold in folds}, seed)
+    # From a place among the fold's training rows to the rank among all rows, by skipping the fold's own turns.
+    overall_rank = F.expr(f"n_before + rank + (n_before + rank + {n_folds} - fold) div {n_folds - 1} AS rank")
+    per_fold = ", ".join(f"count_if(fold = {fold})" for fold in folds)
+    drawn = draws.select("fold", overall_rank).groupBy("rank").agg(F.expr(f"array({per_fold}) AS copies"))
+    joined = dealt.join(drawn.hint("merge"), "rank", "left")
+    return joined.selectExpr(*dealt.columns, f"coalesce(copies, array_repeat(0L, {n_folds})) AS copies")
 
 
 def poisson_copies(rows: DataFrame, keys: Sequence[str], groups: Sequence[str] = (), seed: int = 42) -> DataFrame:
@@ -85,10 +102,10 @@ def poisson_copies(rows: DataFrame, keys: Sequence[str], groups: Sequence[str] =
     return drawn.select(*rows.columns, poisson("_mean", *chances).alias("copies"))
 
 
-def shuffle_rows(rows: DataFrame, keys: Sequence[str], seed: int | Column = 42, groups: Sequence[str] = ()) -> DataFrame:
+def shuffle_rows(rows: DataFrame, keys: Sequence[str], seed: int = 42, groups: Sequence[str] = ()) -> DataFrame:
     """Add `position`, from 1 without gaps, in a random order that each group has to itself."""
-    ranked = random_rank(rows, keys, lot(seed, "shuffle", *groups, *keys), groups)
-    return ranked.select(*rows.columns, F.expr("rank + 1 AS position"))
+    ranked = random_rank(rows, keys, lot(seed, "shuffle", *groups, *keys), groups, name="position")
+    return ranked.withColumn("position", F.col("position") + 1)
 
 
 def shuffle_epochs(rows: DataFrame, keys: Sequence[str], epochs: int, seed: int = 42) -> DataFrame:
@@ -99,3 +116,22 @@ def shuffle_epochs(rows: DataFrame, keys: Sequence[str], epochs: int, seed: int
 def batch_number(position: str, batch_size: int | str) -> Column:
     """The mini-batch, from 1, that holds a position counted from 1. Both arguments are SQL expressions."""
     return F.expr(f"({position} + {batch_size} - 1) div {batch_size}")
+
+
+def _draws(spark: SparkSession, sizes_by_fold: Mapping[int, ClassSizes], seed: int) -> DataFrame:
+    """One row per draw: the columns of its urn, its `draw_no`, and the `rank` that it picks within the class."""
+    urns = [
+        {"fold": fold, "target": target, "n_before": before, "n_rows": size, "n_draws": majority}
+        for fold, sizes in sizes_by_fold.items()
+        if (majority := max(sizes.values(), default=0))
+        for (target, size), before in zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    ]
+    numbered = pa.Table.from_pylist(urns, _URN).append_column("urn", pa.array(range(len(urns)), pa.int64()))
+    n_turns = len(urns) * max((urn["n_draws"] for urn in urns), default=0)
+    return (
+        spark.range(0, n_turns, numPartitions=min(shuffle_partitions(spark), 1 + n_turns // DRAWS_PER_BLOCK))
+        .selectExpr(f"id % {len(urns)} AS urn", f"id div {len(urns)} + 1 AS draw_no")
+        .join(broadcast_local(spark, numbered), "urn")
+        .where("draw_no <= n_draws")
+        .withColumn("rank", F.pmod(lot(F.col("fold") + seed, "draw", "target", "draw_no"), "n_rows"))
+    )

@@ -35,7 +35,7 @@ def validate_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def usable_rows(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """The usable rows, repeats included, with their `target`, untuned `prediction`, `loss` and, of two classes, `p1`."""
+    """The usable rows, repeats included, with `target`, untuned `prediction`, `loss` and, of two classes, `p1`."""
     usable = validate_scores(scores, runs).where("status = 'usable'")
     exact = usable.withColumns({"logits": F.expr("cast(logits AS array<double>)"), "target": F.col("true_class")})
     return exact.withColumns({"prediction": decision(), "loss": cross_entropy(), "p1": positive_probability()})
@@ -69,7 +69,10 @@ def decided_cells(scores: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     best = best_thresholds(outcomes.where("cleared IS NOT NULL"), FOLD).select(*FOLD, "step", "threshold")
-    decided = "coalesce(threshold, default_threshold) AS threshold", "coalesce(untuned, int(cleared > step)) AS prediction"
+    decided = (
+        "coalesce(threshold, default_threshold) AS threshold",
+        "coalesce(untuned, int(cleared > step)) AS prediction",
+    )
     return outcomes.join(best, FOLD, "left").groupBy(*FOLD, "target", *map(F.expr, decided)).agg(F.expr("sum(n) AS n"))
 
 
@@ -92,7 +95,7 @@ def fold_losses(scores: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(target, own))) AS own"))
         .join(runs, "run_id", "left")
         .selectExpr(*FOLD, "own", "coalesce(cw_scale, 1) AS scale", "explode(sequence(0, num_classes - 1)) AS target")
-        .selectExpr(*FOLD, "scale", "target", "coalesce(own[target].n, 0) AS n", "coalesce(own[target].loss, 0) AS loss")
+        .selectExpr(*FOLD, "scale", "target", "nvl(own[target].n, 0) AS n", "nvl(own[target].loss, 0) AS loss")
     )
     training = listed.selectExpr("*", f"sum(n) {over(['run_id', 'target'])} - n AS n_rows")
     totals = "sum(n) AS n_rows", "sum(loss) / sum(n) AS loss", "sum(loss * weight) / sum(n) AS weighted_loss"

@@ -27,11 +27,11 @@ def frequent_tokens(rows: DataFrame, capacity: int = 50_000) -> DataFrame:
         for batch in batches:
             seen = pa.table(batch["tokens"].flatten().value_counts().flatten(), ["token", "n"])
             merged = pa.concat_tables([*summary, seen]).group_by("token", use_threads=False).aggregate([("n", "sum")])
-            tokens, counts = merged["token"], merged["n_sum"]
+            discount = 0
             if len(merged) > capacity:
                 merged = merged.sort_by([("n_sum", "descending")])
-                tokens, counts = merged["token"][:capacity], pc.subtract(merged["n_sum"][:capacity], merged["n_sum"][capacity])
-            summary = [pa.table([tokens, counts], ["token", "n"])]
+                merged, discount = merged[:capacity], merged["n_sum"][capacity]
+            summary = [pa.table({"token": merged["token"], "n": pc.subtract(merged["n_sum"], discount)})]
         for table in summary:
             yield from table.to_batches()
 

@@ -10,13 +10,14 @@ import warnings
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.seeded import lot
 from tamiz.functions.windows import over
-from tamiz.operators.labels import class_sizes, count_classes, describe_classes
-from tamiz.operators.lookup import attach, broadcast_local, collect_summary
+from tamiz.operators.labels import ClassSizes, class_sizes, count_classes, describe_classes, size_table
+from tamiz.operators.lookup import attach, collect_summary, local_table
 from tamiz.operators.ranking import random_rank, sorted_rank
 
 
@@ -46,36 +47,59 @@ def plan_holdout(counts: DataFrame, test_size: float, groups: Sequence[str] = ()
     )
 
 
-def holdout_split(rows: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add `side`, 'train' or 'test', at random within each class and in the sizes of `plan_holdout`."""
-    plan = collect_summary(plan_holdout(count_classes(rows), test_size), "classes")
-    if not all(plan["splittable"].to_pylist()):
-        sizes = dict(sorted(zip(plan["target"].to_pylist(), plan["n_rows"].to_pylist())))
+def holdout_sizes(counts: DataFrame, test_size: float) -> dict[str, ClassSizes]:
+    """The class sizes that `plan_holdout` gives the sides 'train' and 'test'. Fails if the rows cannot be split."""
+    plan = collect_summary(plan_holdout(counts, test_size), "classes").sort_by("target").to_pydict()
+    if not all(plan["splittable"]):
         raise ValueError(
-            f"Cannot split with class sizes {sizes}: every class needs at least 2 rows, "
-            "and each side at least as many rows as there are classes."
+            f"Cannot split with class sizes {dict(zip(plan['target'], plan['n_rows']))}: every class needs "
+            "at least 2 rows, and each side at least as many rows as there are classes."
         )
-    quotas = broadcast_local(rows.sparkSession, plan.select(["target", "n_train"]))
+    return {
+        side: {target: size for target, size in zip(plan["target"], plan[f"n_{side}"]) if size}
+        for side in ("train", "test")
+    }
+
+
+def draw_sides(rows: DataFrame, keys: Sequence[str], training_sizes: ClassSizes, seed: int) -> DataFrame:
+    """Add a random `rank` within the class, and `side`: 'train' for its first `training_sizes` rows, else 'test'."""
+    places = F.broadcast(size_table(rows.sparkSession, training_sizes).withColumnRenamed("n_rows", "_places"))
     ranked = random_rank(rows, keys, lot(seed, "holdout", *keys), ["target"])
-    return ranked.join(quotas, "target").selectExpr(*rows.columns, "if(rank < n_train, 'train', 'test') AS side")
+    side = "if(rank < _places, 'train', 'test') AS side"
+    return ranked.join(places, "target", "left").selectExpr(*ranked.columns, side)
 
 
-def random_folds(rows: DataFrame, keys: Sequence[str], n_folds: int, seed: int = 42) -> DataFrame:
-    """Add `fold`, from 1, at random. Fold sizes differ by at most 1, overall and within each class."""
-    _check_fold_count(n_folds)
-    sizes = class_sizes(rows)
+def holdout_split(rows: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add `side`, 'train' or 'test', at random within each class and in the sizes of `plan_holdout`."""
+    sizes = holdout_sizes(count_classes(rows), test_size)
+    return draw_sides(rows, keys, sizes["train"], seed).drop("rank")
+
+
+def check_folds(sizes: ClassSizes, n_folds: int) -> None:
+    """Fail if no class can be shared out among all folds, and warn if some cannot."""
     thin = [target for target, size in sizes.items() if size < n_folds]
     if thin and len(thin) == len(sizes):
         raise ValueError(f"Cannot make {n_folds} folds: every class has fewer rows than that ({sizes}).")
     if thin:
-        warnings.warn(f"Classes {thin} have fewer than {n_folds} rows and are missing from some folds.", stacklevel=2)
-    return _deal(random_rank(rows, keys, lot(seed, "folds", *keys), strata=["target"]), rows.columns, n_folds)
+        warnings.warn(f"Classes {thin} have fewer than {n_folds} rows and are missing from some folds.", stacklevel=3)
 
 
-def ordered_folds(rows: DataFrame, keys: Sequence[str], n_folds: int) -> DataFrame:
-    """Add `fold` without chance: sorted by class and key, the rows go to the folds in turn."""
-    _check_fold_count(n_folds)
-    return _deal(sorted_rank(rows, ["target", *keys]), rows.columns, n_folds)
+def deal_at_random(
+    rows: DataFrame, keys: Sequence[str], n_folds: int, seed: int, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add `rank`, class after class and at random within each, and the `fold`, from 1, whose turn that is."""
+    return _deal(random_rank(rows, keys, lot(seed, "folds", *keys), groups, ["target"]), n_folds)
+
+
+def deal_in_order(rows: DataFrame, keys: Sequence[str], n_folds: int) -> DataFrame:
+    """`deal_at_random` without chance: within a class, the rows are ranked by their keys."""
+    return _deal(sorted_rank(rows, ["target", *keys]), n_folds)
+
+
+def random_folds(rows: DataFrame, keys: Sequence[str], n_folds: int, seed: int = 42) -> DataFrame:
+    """Add `fold`, from 1, at random. Fold sizes differ by at most 1, overall and within each class."""
+    check_folds(class_sizes(rows), n_folds)
+    return deal_at_random(rows, keys, n_folds, seed).drop("rank")
 
 
 def grouped_folds(
@@ -86,36 +110,37 @@ def grouped_folds(
     The status is 'too_small', and the fold null, if all the group's classes have fewer rows than
     there are folds; 'thin' if some have; else 'ok'.
     """
-    _check_fold_count(n_folds)
-    status = f"CASE WHEN max(n_rows) < {n_folds} THEN 'too_small' WHEN min(n_rows) < {n_folds} THEN 'thin' ELSE 'ok' END"
-    statuses = count_classes(rows, groups).groupBy(*groups).agg(F.expr(f"{status} AS status"))
-    dealt = _deal(random_rank(rows, keys, lot(seed, "folds", *keys), groups, ["target"]), rows.columns, n_folds)
-    fold = "if(status = 'too_small', null, fold) AS fold"
-    return attach(dealt, statuses, groups).selectExpr(*rows.columns, "status", fold)
-
+    status = F.when(F.max("n_rows") < n_folds, "too_small").when(F.min("n_rows") < n_folds, "thin").otherwise("ok")
+    statuses = count_classes(rows, groups).groupBy(*groups).agg(status.alias("status"))
+    dealt = attach(deal_at_random(rows, keys, n_folds, seed, groups), statuses, groups)
+    return dealt.selectExpr(*rows.columns, "status", "if(status = 'too_small', null, fold) AS fold")
 
-def for_other_folds(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """Hand every row to each of `folds` but its own, so that `fold` names the fold that may train on it.
 
-    Apply it to per-fold totals where possible: the data is then read once for all folds.
-    """
-    return rows.withColumn("fold", F.expr(f"explode(array_remove({_listed(folds)}, fold))"))
+def sizes_outside_fold(sizes: ClassSizes, n_folds: int, fold: int) -> ClassSizes:
+    """The class sizes of a fold's training rows. Rows are dealt in turn, so they follow from the overall `sizes`."""
+    seats, outside = range(sum(sizes.values())), {}
+    for target, size in sorted(sizes.items()):
+        own, seats = seats[:size], seats[size:]
+        if remaining := size - len(own[(fold - 1 - own.start) % n_folds :: n_folds]):
+            outside[target] = remaining
+    return outside
 
 
 def for_all_folds(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Hand every row to each of `folds`; `validation` is true in its own."""
-    handed = rows.withColumnRenamed("fold", "_own").withColumn("fold", F.expr(f"explode({_listed(folds)})"))
+    handed = rows.withColumnRenamed("fold", "_own").withColumn("fold", F.explode(F.lit(list(folds))))
     return handed.selectExpr(*rows.columns, "fold = _own AS validation")
 
 
-def count_training_classes(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """`count_classes` over the training rows of each of `folds`."""
-    handed = for_other_folds(count_classes(rows, ["fold"]), folds)
-    return handed.groupBy("fold", "target").agg(F.expr("sum(n_rows) AS n_rows"))
-
-
-def _listed(folds: Sequence[int]) -> str:
-    return f"array({', '.join(map(str, folds))})"
+def count_training_classes(spark: SparkSession, sizes: ClassSizes, n_folds: int) -> DataFrame:
+    """`sizes_outside_fold` for all folds, as rows of `fold`, `target` and `n_rows`."""
+    counts = [
+        {"fold": fold, "target": target, "n_rows": size}
+        for fold in range(1, n_folds + 1)
+        for target, size in sizes_outside_fold(sizes, n_folds, fold).items()
+    ]
+    schema = pa.schema({"fold": pa.int32(), "target": pa.int32(), "n_rows": pa.int64()})
+    return local_table(spark, pa.Table.from_pylist(counts, schema))
 
 
 def _check_fold_count(n_folds: int) -> None:
@@ -123,5 +148,6 @@ def _check_fold_count(n_folds: int) -> None:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {n_folds}.")
 
 
-def _deal(ranked: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:
-    return ranked.select(*columns, F.expr(f"int(rank % {n_folds}) + 1 AS fold"))
+def _deal(ranked: DataFrame, n_folds: int) -> DataFrame:
+    _check_fold_count(n_folds)
+    return ranked.withColumn("fold", F.expr(f"int(rank % {n_folds}) + 1"))

@@ -1,204 +1,124 @@
-"""Token counts, vocabularies and sequences of token ids."""
+"""Token counts and the vocabularies built from them.
+
+In a table of counts, as in a rollup, the row with a null token holds the totals of its group. A
+vocabulary then needs only that row and the leading tokens: the unknown entry is what they leave over.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.functions.arrow_lists import list_lengths, to_lists
 from tamiz.functions.windows import over
-from tamiz.operators.lookup import attach, attach_to_elements, collect_if_small, local_table
-from tamiz.operators.ranking import sorted_rank
-from tamiz.session import checkpointed, shuffle_partitions
+from tamiz.operators.lookup import attach
+from tamiz.operators.ranking import sorted_rank, top_rows
 
 # The two entries with which every vocabulary begins.
 PADDING_ID, PADDING_TOKEN = 0, ""
 UNKNOWN_ID, UNKNOWN_TOKEN = 1, "[UNK]"
 RESERVED = 2
 
-# A group's tokens compete in up to this many heats first, so no task sorts all tokens of a large group.
-MAX_HEATS = 256
+# What is summed per token, by column name, as SQL over a text's columns and one `token` with its `position`.
+# Every text is closed by a null token, whose position is the text's length.
+Measures = Mapping[str, str]
+OCCURRENCES: Measures = {"n": "if(token IS NULL, position, 1)"}
+
 
+def count_tokens(rows: DataFrame, groups: Sequence[str] = (), measures: Measures = OCCURRENCES) -> DataFrame:
+    """The occurrences `n` of every `token` per group, and those of all tokens under the null token."""
+    sums = (F.expr(f"sum({value}) AS {name}") for name, value in measures.items())
+    return _occurrences(rows if groups else _with_empty_text(rows)).groupBy(*groups, "token").agg(*sums)
 
-def count_tokens(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The occurrences `n` of every `token` per group. Texts without tokens leave a null token with n = 0."""
-    occurrences = rows.selectExpr(*groups, "explode_outer(tokens) AS token")
-    return occurrences.groupBy(*groups, "token").agg(F.expr("count(token) AS n"))
 
+def count_training_tokens(
+    rows: DataFrame, folds: Sequence[int], measures: Measures = OCCURRENCES, upsampled: bool = False
+) -> DataFrame:
+    """`count_tokens` for each of `folds` over the rows of all other folds, in one pass over the text.
 
-def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, every other column summed."""
-    return counts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys))
+    If `upsampled`, a row counts as often as its array `copies` says for that fold.
+    """
 
+    def outside(fold: int) -> Column:
+        times = f"nvl(copies[{fold - 1}], 0)" if upsampled else f"if(fold = {fold}, 0, 1)"
+        sums = ", ".join(f"sum({times} * {value}) AS {name}" for name, value in measures.items())
+        return F.expr(f"struct({fold} AS fold, {sums})")
 
-def training_counts(fold_counts: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """Turn token counts per `fold` into counts over the training rows of each of `folds`."""
-    measures = fold_counts.drop("fold", "token").columns
+    per_token = _occurrences(_with_empty_text(rows)).groupBy("token").agg(F.array(*map(outside, folds)).alias("sums"))
+    return per_token.select("token", F.inline_outer("sums"))
 
-    def outside(fold: int) -> str:
-        return f"struct({fold} AS fold, {', '.join(f'sum(if(fold = {fold}, 0, {n})) AS {n}' for n in measures)})"
 
-    # The zero count gives every fold a vocabulary, even if there are no rows at all.
-    per_token = _with_zero_count(fold_counts).groupBy("token").agg(F.expr(f"array({', '.join(map(outside, folds))}) AS sums"))
-    return per_token.selectExpr("token", "inline_outer(sums)")
+def vocabulary_order() -> list[Column]:
+    """The order in which tokens get their ids: most frequent first, then by token descending."""
+    return [F.desc("n"), F.desc_nulls_first("token")]
 
 
 def build_vocabulary(counts: DataFrame, size: int, groups: Sequence[str] = ()) -> DataFrame:
     """A vocabulary of at most `size` entries per group: `token_id`, `token` and the count columns.
 
-    After the reserved entries, ids go by `n` descending, then token descending. The unknown entry
-    has the summed counts of the tokens left out.
+    The padding entry has zero counts, and the unknown entry those of all tokens left out.
     """
     if size < RESERVED:
         raise ValueError(f"A vocabulary needs room for its {RESERVED} reserved entries, not {size}.")
-    counts = counts if groups else _with_zero_count(counts)
     measures = [name for name in counts.columns if name not in (*groups, "token")]
+    # The totals take the first place and turn into both reserved entries, so a token's place is its id.
+    leaders = top_rows(counts.where("n > 0 OR token IS NULL"), vocabulary_order(), size - 1, groups)
+    kept = (f"sum(if(token IS NULL, 0, {name})) {over(groups)} AS kept_{name}" for name in measures)
+    ids = f"explode(if(token IS NULL, array({PADDING_ID}, {UNKNOWN_ID}), array(place))) AS token_id"
 
-    def placed(rows: DataFrame, field: Sequence[str]) -> DataFrame:
-        ranked = rows.selectExpr("*", f"row_number() {over(field, ['token IS NULL', 'n DESC', 'token DESC'])} AS place")
-        return ranked.withColumn("token", F.expr(f"if(n > 0 AND place <= {size - RESERVED}, token, null)"))
-
-    n_heats = min(MAX_HEATS, shuffle_partitions(counts.sparkSession))
-    heats = placed(counts.withColumn("heat", F.expr(f"pmod(hash(token), {n_heats})")), [*groups, "heat"])
-    finalists = sum_counts(heats.drop("place"), [*groups, "heat", "token"]).drop("heat")
-    own_id = f"if(token IS NULL, {UNKNOWN_ID}, place + {RESERVED - 1})"
-    # The first row of a group also brings in the reserved entries, with zero counts.
-    ids = f"posexplode(if(place = 1, array({own_id}, {PADDING_ID}, {UNKNOWN_ID}), array({own_id})))"
-    token = f"CASE token_id WHEN {PADDING_ID} THEN '{PADDING_TOKEN}' WHEN {UNKNOWN_ID} THEN '{UNKNOWN_TOKEN}' ELSE token END"
-    entries = (
-        placed(finalists, groups)
-        .selectExpr("*", f"{ids} AS (extra, token_id)")
-        .selectExpr(*groups, "token_id", f"{token} AS token", *(f"if(extra = 0, {n}, 0) AS {n}" for n in measures))
-    )
-    return sum_counts(entries, [*groups, "token_id", "token"])
-
+    def entry(name: str, padding: str, unknown: str) -> str:
+        return f"CASE token_id WHEN {PADDING_ID} THEN {padding} WHEN {UNKNOWN_ID} THEN {unknown} ELSE {name} END {name}"
 
-def rank_tokens(counts: DataFrame) -> DataFrame:
-    """Every token with its `token_rank` in vocabulary order and the `covered_share` of all occurrences up to it.
-
-    Tokens with equal counts form a tier. N occurrences allow at most sqrt(2N) tiers, so the running
-    sums are taken over the tiers and not over the tokens.
-    """
-    ranked = sorted_rank(counts.where("n > 0"), [F.desc("n"), F.desc("token")])
-    higher = over([], ["n DESC"])
-    tiers = ranked.groupBy("n").count().selectExpr(
-        "n",
-        f"sum(count) {higher} AS last_rank",
-        f"sum(count * n) {higher} AS covered",
-        "sum(count * n) OVER () AS total",
+    return (
+        leaders.selectExpr("*", *kept)
+        .selectExpr("*", ids)
+        .selectExpr(
+            *groups,
+            "token_id",
+            entry("token", padding=f"'{PADDING_TOKEN}'", unknown=f"'{UNKNOWN_TOKEN}'"),
+            *(entry(name, padding="0", unknown=f"{name} - kept_{name}") for name in measures),
+        )
     )
-    share = "(covered - (last_rank - rank - 1) * n) / total AS covered_share"
-    return attach(ranked, tiers, ["n"]).selectExpr("token", "n", "rank + 1 AS token_rank", share)
-
-
-def fit_vocabulary(rows: DataFrame, size: int, groups: Sequence[str] = ()) -> DataFrame:
-    """The vocabulary of the `tokens` of these rows, which should be training rows only."""
-    return build_vocabulary(count_tokens(rows, groups), size, groups)
 
 
-def fit_fold_vocabularies(rows: DataFrame, size: int, folds: Sequence[int]) -> DataFrame:
-    """One vocabulary for each of `folds`, from the rows of all other folds, in one pass over the text."""
-    return build_vocabulary(training_counts(count_tokens(rows, ["fold"]), folds), size, ["fold"])
+def fit_vocabulary(rows: DataFrame, size: int, groups: Sequence[str] = (), copies: str = "1") -> DataFrame:
+    """The vocabulary of the `tokens` of training rows, each counting as often as the SQL expression `copies` says."""
+    return build_vocabulary(count_tokens(rows, groups, {"n": f"{copies} * {OCCURRENCES['n']}"}), size, groups)
 
 
-class Encoder:
-    """Turns `tokens` into ids under a vocabulary, or under one of several that the integer column `by` picks.
-
-    The vocabulary is computed once and kept as `vocabulary`. Tasks look tokens up in their own copy
-    of it if it is small; otherwise the tokens are joined with it. A caller that has already `fetched`
-    the vocabulary with `collect_if_small` can pass that copy.
-    """
+def fit_fold_vocabularies(rows: DataFrame, size: int, folds: Sequence[int], upsampled: bool = False) -> DataFrame:
+    """One vocabulary for each of `folds`, from the rows of all other folds; see `count_training_tokens`."""
+    return build_vocabulary(count_training_tokens(rows, folds, upsampled=upsampled), size, ["fold"])
 
-    def __init__(self, vocabulary: DataFrame, by: str | None = None, fetched: pa.Table | None = None):
-        spark, self._by = vocabulary.sparkSession, [by] if by else []
-        if fetched is None:
-            fetched = collect_if_small(vocabulary)
-            vocabulary = checkpointed(vocabulary) if fetched is None else local_table(spark, fetched)
-        self.vocabulary = vocabulary
-        self._shared = None if fetched is None else spark.sparkContext.broadcast(_id_lists(fetched, by))
 
-    def encode(self, rows: DataFrame, seq_len: int) -> DataFrame:
-        """Add `token_ids`, the ids of the first `seq_len` tokens, without padding."""
-        look_up = self.in_task(seq_len)
-        if look_up is None:
-            cut = rows.withColumn("token_ids", F.slice("tokens", 1, seq_len))
-            entries = self.vocabulary.select(*self._by, "token", "token_id")
-            found = attach_to_elements(cut, "token_ids", entries, [*self._by, "token"])
-            return found.withColumn("token_ids", F.expr(f"transform(token_ids.token_id, id -> nvl(id, {UNKNOWN_ID}))"))
-
-        @F.arrow_udf("array<int>")
-        def encode(tokens: pa.Array) -> pa.Array:
-            return look_up(tokens, 0)
-
-        @F.arrow_udf("array<int>")
-        def encode_by(tokens: pa.Array, picks: pa.Array) -> pa.Array:
-            picked = picks.to_numpy()
-            parts = [look_up(tokens.filter(picked == key), key) for key in np.unique(picked)]
-            return pa.concat_arrays(parts).take(np.argsort(np.argsort(picked, kind="stable")))
-
-        return rows.withColumn("token_ids", encode_by("tokens", *self._by) if self._by else encode("tokens"))
-
-    def in_task(self, seq_len: int) -> Callable[[pa.Array, int], pa.Array] | None:
-        """A task function from token lists and a value of `by` (else 0) to id lists; None if a join is needed."""
-        shared = self._shared
-
-        def look_up(tokens: pa.Array, key: int) -> pa.Array:
-            known, ids = shared.value[key]
-            found = ids.take(pc.index_in(tokens.flatten(), known)).fill_null(UNKNOWN_ID)
-            return pc.list_slice(to_lists(found, list_lengths(tokens)), 0, seq_len)
-
-        return look_up if shared else None
-
-
-def padded(seq_len: int, token_ids: str = "token_ids") -> Column:
-    """The ids followed by padding up to `seq_len`."""
-    return F.expr(f"concat({token_ids}, array_repeat({PADDING_ID}, {seq_len} - size({token_ids}))) AS {token_ids}")
-
-
-def measure_coverage(
-    encoded: DataFrame, sizes: Sequence[int], lengths: Sequence[int], groups: Sequence[str] = ()
-) -> DataFrame:
-    """The unknown and the cut-off tokens of each group under every `vocab_size` and `seq_len`.
+def rank_tokens(counts: DataFrame) -> DataFrame:
+    """Every token with its `token_rank` in vocabulary order and the `covered_share` of all occurrences up to it.
 
-    The rows must be encoded under the largest size and length. A smaller vocabulary is a prefix of
-    a larger one, so that one encoding answers for all.
+    Tokens with equal counts form a tier. N occurrences allow at most sqrt(2N) tiers, so the running
+    sums are taken over the tiers and not over the tokens.
     """
-    unknown = ", ".join(
-        f"sum(size(filter(slice(token_ids, 1, seq_len), id -> id = {UNKNOWN_ID} OR id >= {size})))" for size in sizes
-    )
-    totals = (
-        "count(*) AS n_rows",
-        "sum(least(n_tokens, seq_len)) AS n_ids",
-        f"array({unknown}) AS unknown",
-        "count_if(n_tokens > seq_len) AS n_cut_rows",
-        "sum(greatest(n_tokens - seq_len, 0)) AS n_cut_tokens",
-    )
-    return (
-        encoded.selectExpr(*groups, "token_ids", "size(tokens) AS n_tokens")
-        .withColumn("seq_len", F.explode(F.lit(list(lengths))))
-        .groupBy("seq_len", *groups)
-        .agg(*map(F.expr, totals))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(sizes)), "unknown")).alias("vocab_size", "n_unknown"))
+    ranked = sorted_rank(counts.where("token IS NOT NULL"), vocabulary_order())
+    higher = over([], ["n DESC"])
+    tiers = (
+        ranked.groupBy("n")
+        .count()
         .selectExpr(
-            *("vocab_size", "seq_len", *groups, "n_rows", "n_ids", "n_unknown", "n_cut_rows", "n_cut_tokens"),
-            "n_unknown / greatest(n_ids, 1) AS unknown_share",
+            "n",
+            f"sum(count) {higher} AS last_rank",
+            f"sum(count * n) {higher} AS covered",
+            "sum(count * n) OVER () AS total",
         )
     )
+    share = "(covered - (last_rank - rank - 1) * n) / total AS covered_share"
+    return attach(ranked, tiers, ["n"]).selectExpr("token", "n", "rank + 1 AS token_rank", share)
 
 
-def _id_lists(vocabulary: pa.Table, by: str | None) -> dict[int, tuple[pa.Array, pa.Array]]:
-    """The tokens and ids of each vocabulary."""
-    parts = {0: vocabulary}
-    if by:
-        parts = {key: vocabulary.filter(pc.equal(vocabulary[by], key)) for key in vocabulary[by].unique().to_pylist()}
-    return {key: (part["token"].combine_chunks(), part["token_id"].combine_chunks()) for key, part in parts.items()}
+def _occurrences(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "posexplode_outer(concat(tokens, array(null))) AS (position, token)")
 
 
-def _with_zero_count(counts: DataFrame) -> DataFrame:
-    zero = ("string(null)" if name == "token" else "0" for name in counts.columns)
-    return counts.union(counts.sparkSession.range(0, 1, numPartitions=1).selectExpr(*zero))
+def _with_empty_text(rows: DataFrame) -> DataFrame:
+    """A text without tokens changes no count, and makes sure that there are totals even without rows."""
+    empty = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr("cast(array() AS array<string>) AS tokens")
+    return rows.unionByName(empty, allowMissingColumns=True)

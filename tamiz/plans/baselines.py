@@ -13,14 +13,24 @@ from tamiz.jobs.reporting import log_fold_summary
 from tamiz.models.logistic import Logistic
 from tamiz.models.naive_bayes import TIE, NaiveBayes
 from tamiz.operators.cleaning import Cleaner
-from tamiz.operators.labels import LabelCodes, class_sizes
+from tamiz.operators.labels import LabelCodes, class_sizes, size_table
 from tamiz.operators.metrics import class_scores, count_cells, overall_scores
-from tamiz.operators.resampling import Upsampling
-from tamiz.operators.splits import holdout_split
+from tamiz.operators.resampling import count_draws
+from tamiz.operators.splits import draw_sides, holdout_sizes
 from tamiz.operators.thresholds import best_thresholds, count_levels, mark_best
-from tamiz.operators.vocabulary import PADDING_ID, build_vocabulary, training_counts
-from tamiz.plans.encoding import encoded_tweets
-from tamiz.plans.inputs import FIVE_FOLDS, IS_DEVELOPMENT, IS_TRAINING, ROW_KEY, folded_tweets, tweets, unseen_tweets
+from tamiz.operators.vocabulary import build_vocabulary, count_tokens, count_training_tokens
+from tamiz.plans.inputs import (
+    FIVE_FOLDS,
+    IS_DEVELOPMENT,
+    IS_LABELLED,
+    IS_NOT_TRAINING,
+    IS_TRAINING,
+    ROW_KEY,
+    encoded_tweets,
+    folded_tweets,
+    tweet_tokens,
+    tweets,
+)
 from tamiz.session import checkpointed
 from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
@@ -28,18 +38,18 @@ from tamiz.sources.tables import read_table
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All other tweets scored by a class-weighted naive Bayes model of the training tweets."""
-    cleaner, training = Cleaner.from_tables(spark, data_dir), tweets(spark, data_dir, IS_TRAINING)
-    bayes = NaiveBayes(list(class_sizes(training)))
-    model = bayes.fit(build_vocabulary(bayes.count(cleaner.tokenize(training)), DEFAULTS.vocab_size))
-    scored = bayes.score(cleaner.tokenize(unseen_tweets(spark, data_dir).select("row_id", "text")), model)
-    return scored.select("row_id", "logits", "prediction")
+    cleaner = Cleaner.from_tables(spark, data_dir)
+    bayes, counts = _count_training_tweets(spark, data_dir, cleaner)
+    model = bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size))
+    others = tweet_tokens(spark, data_dir, cleaner, IS_NOT_TRAINING).select("row_id", "tokens")
+    return bayes.score(others, model).select("row_id", "logits", "prediction")
 
 
 def naive_bayes_crossval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of naive Bayes in five folds, at the default threshold and at the best one."""
-    bayes = NaiveBayes(sorted({0, 1, *class_sizes(tweets(spark, data_dir, "hs IS NOT NULL"))}))
-    tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir)))
-    counts = training_counts(bayes.count(tokens, ["fold"]), FIVE_FOLDS)
+    bayes = NaiveBayes(sorted({0, 1, *class_sizes(tweets(spark, data_dir, IS_LABELLED))}))
+    tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir, "text")))
+    counts = count_training_tokens(tokens, FIVE_FOLDS, bayes.measures())
     models = bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size, ["fold"]), ["fold"])
     p1 = F.nanvl(softmax()[bayes.classes.index(1)], F.lit(0.0))
     levels = count_levels(bayes.score(tokens, models, ["fold"]).withColumn("p1", p1), ["fold"], slack=TIE)
@@ -66,13 +76,13 @@ def class_weight_scale_sweep(
 
     The training text is counted once for all combinations.
     """
-    cleaner, training = Cleaner.from_tables(spark, data_dir), tweets(spark, data_dir, IS_TRAINING)
-    bayes, variant = NaiveBayes(list(class_sizes(training))), ["vocab_size", "cw_scale"]
-    counts = checkpointed(bayes.count(cleaner.tokenize(training)))
+    cleaner, variant = Cleaner.from_tables(spark, data_dir), ["vocab_size", "cw_scale"]
+    bayes, counts = _count_training_tweets(spark, data_dir, cleaner)
+    counts = checkpointed(counts)
     each_scale = F.explode(F.lit([float(scale) for scale in scales]))
     sized = (build_vocabulary(counts, size).withColumn("vocab_size", F.lit(size)) for size in sizes)
     models = bayes.fit(reduce(DataFrame.union, sized).withColumn("cw_scale", each_scale), variant, scale="cw_scale")
-    development = cleaner.tokenize(tweets(spark, data_dir, IS_DEVELOPMENT).select("row_id", "target", "text"))
+    development = tweet_tokens(spark, data_dir, cleaner, IS_DEVELOPMENT).select("row_id", "target", "tokens")
     trials = development.withColumn("vocab_size", F.explode(F.lit(list(sizes)))).withColumn("cw_scale", each_scale)
     scores = overall_scores(count_cells(bayes.score(trials, models, variant), variant), variant)
     return mark_best(scores.select(*variant, "tn", "fp", "fn", "tp", "macro_f1"), [], variant)
@@ -80,7 +90,7 @@ def class_weight_scale_sweep(
 
 def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet scored by a class-weighted logistic regression on the training tweets' token counts."""
-    encoded = encoded_tweets(spark, data_dir)
+    encoded = encoded_tweets(spark, data_dir).withColumn("token_ids", F.slice("token_ids", 1, DEFAULTS.seq_len))
     return Logistic.fit(encoded.where(IS_TRAINING), DEFAULTS.vocab_size).score(encoded).select("row_id", "p1")
 
 
@@ -88,27 +98,34 @@ def balancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment category's test F1 under naive Bayes without balancing, with upsampling and with class weights."""
     comments = read_table(spark, data_dir, "forum_comments").where("categoria IS NOT NULL")
     codes = LabelCodes(comments, "categoria")
-    split = holdout_split(codes.encode(comments).select("row_id", "target", "mensaje"), ROW_KEY)
+    places = holdout_sizes(size_table(spark, codes.sizes()), DEFAULTS.test_size)["train"]
+    sided = draw_sides(codes.encode(comments).select("row_id", "target", "mensaje"), ROW_KEY, places, DEFAULTS.seed)
+    split = count_draws(sided, places, DEFAULTS.seed)
     tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(split, "mensaje"))
     each_strategy = F.expr("explode(array('none', 'upsample', 'weights'))")
 
     bayes = NaiveBayes(list(codes.sizes()))
-    training = Upsampling(tokens.where("side = 'train'"), ROW_KEY).copies().withColumn("strategy", each_strategy)
-    counts = bayes.count(training, ["strategy"], copies="if(strategy = 'upsample', copies, 1L)")
+    training = tokens.where("side = 'train'").withColumn("strategy", each_strategy)
+    counts = count_tokens(training, ["strategy"], bayes.measures(copies="if(strategy = 'upsample', copies, 1)"))
     vocabularies = build_vocabulary(counts, DEFAULTS.vocab_size, ["strategy"])
     models = checkpointed(bayes.fit(vocabularies, ["strategy"], balanced="strategy = 'weights'"))
 
-    trials = tokens.where("side = 'test'").withColumn("strategy", each_strategy)
+    trials = tokens.where("side = 'test'").select("row_id", "target", "tokens").withColumn("strategy", each_strategy)
     scores = class_scores(count_cells(bayes.score(trials, models, ["strategy"]), ["strategy"]), ["strategy"])
-    classes = models.where(f"token_id = {PADDING_ID}").selectExpr("strategy", "posexplode(class_mass) AS (target, train_weight)")
+    classes = bayes.class_masses(models, ["strategy"])
     return classes.join(scores.drop("precision", "recall"), ["strategy", "target"], "left").fillna(0)
 
 
 def corpus_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test tweet scored by a naive Bayes model of its own corpus; all models are trained in one pass."""
     cleaner, bayes, corpus = Cleaner.from_tables(spark, data_dir), NaiveBayes([0, 1]), ["corpus_id"]
-    counts = bayes.count(cleaner.tokenize(tweets(spark, data_dir, IS_TRAINING)), corpus)
+    counts = count_tokens(tweet_tokens(spark, data_dir, cleaner, IS_TRAINING), corpus, bayes.measures())
     models = checkpointed(bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size, corpus), corpus))
-    test = tweets(spark, data_dir, "official_split = 'test'").select("row_id", "corpus_id", "hs", "text")
-    scored = bayes.score(cleaner.tokenize(test), models, corpus)
+    test = tweet_tokens(spark, data_dir, cleaner, "official_split = 'test'")
+    scored = bayes.score(test.select("row_id", "corpus_id", "hs", "tokens"), models, corpus)
     return scored.selectExpr("row_id", "corpus_id", "hs AS target", "n_train", "prediction")
+
+
+def _count_training_tweets(spark: SparkSession, data_dir: str, cleaner: Cleaner) -> tuple[NaiveBayes, DataFrame]:
+    bayes = NaiveBayes(list(class_sizes(tweets(spark, data_dir, IS_TRAINING))))
+    return bayes, count_tokens(tweet_tokens(spark, data_dir, cleaner, IS_TRAINING), measures=bayes.measures())

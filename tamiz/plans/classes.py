@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.operators.labels import LabelCodes, class_weights, count_classes, describe_classes
 from tamiz.operators.lookup import attach
-from tamiz.operators.splits import count_training_classes, ordered_folds
-from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, ROW_KEY, tweets
+from tamiz.operators.splits import count_training_classes
+from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, tweets
 from tamiz.sources.tables import read_table
 
 
@@ -44,6 +44,6 @@ def row_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_class_weights(spark: SparkSession, data_dir: str, scale: float = 1.5) -> DataFrame:
     """Balanced weights of the comment categories in each fold's training rows, the rarest multiplied by `scale`."""
     comments = read_table(spark, data_dir, "forum_comments").where("categoria IS NOT NULL")
-    folded = ordered_folds(LabelCodes(comments, "categoria").encode(comments), ROW_KEY, len(FIVE_FOLDS))
-    weights = class_weights(count_training_classes(folded, FIVE_FOLDS), ["fold"], scale)
+    counts = count_training_classes(spark, LabelCodes(comments, "categoria").sizes(), len(FIVE_FOLDS))
+    weights = class_weights(counts, ["fold"], scale)
     return weights.selectExpr("fold", "target", "n_rows AS n_train", "base_weight", "weight")

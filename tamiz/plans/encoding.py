@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tamiz.operators import vocabulary
 from tamiz.operators.cleaning import Cleaner, Standardiser
+from tamiz.operators.ranking import top_rows
+from tamiz.operators.sequences import Encoder, measure_coverage, padded
 from tamiz.operators.sketches import frequent_tokens
 from tamiz.operators.splits import for_all_folds
-from tamiz.operators.vocabulary import RESERVED, Encoder, build_vocabulary, fit_fold_vocabularies, measure_coverage, padded
-from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, folded_tweets, tweets
-from tamiz.session import checkpointed
+from tamiz.operators.vocabulary import RESERVED, fit_fold_vocabularies, vocabulary_order
+from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, encoded_tweets, folded_tweets, tweet_tokens
+from tamiz.session import checkpointed, spread
 from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
 
@@ -30,25 +32,25 @@ def corpus_vocabularies(spark: SparkSession, data_dir: str, size: int = DEFAULTS
 
 def fold_vocabularies(spark: SparkSession, data_dir: str, size: int = DEFAULTS.vocab_size) -> DataFrame:
     """A vocabulary for each of five folds, from the tweets of the other four."""
-    tokens = Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir))
+    tokens = Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir, "text"))
     return fit_fold_vocabularies(tokens, size, FIVE_FOLDS)
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str, size: int = DEFAULTS.vocab_size) -> DataFrame:
     """The frequent tokens of the training tweets, found in bounded memory, with their estimated counts."""
-    entries = build_vocabulary(frequent_tokens(_training_tokens(spark, data_dir)), size)
-    return entries.where(f"token_id >= {RESERVED}").withColumnRenamed("n", "n_estimate")
+    leaders = top_rows(frequent_tokens(_training_tokens(spark, data_dir)), vocabulary_order(), size - RESERVED)
+    return leaders.selectExpr(f"place + {RESERVED - 1} AS token_id", "token", "n AS n_estimate")
 
 
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet as a fixed-length sequence of ids under the vocabulary of the training tweets."""
     encoded = encoded_tweets(spark, data_dir)
-    return encoded.select("row_id", F.size("tokens").alias("n_tokens"), padded(DEFAULTS.seq_len))
+    return encoded.select("row_id", F.size("token_ids").alias("n_tokens"), padded(DEFAULTS.seq_len))
 
 
 def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation sequences of five folds, each under its own vocabulary."""
-    tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir)))
+    tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir, "text")))
     encoder = Encoder(fit_fold_vocabularies(tokens, DEFAULTS.vocab_size, FIVE_FOLDS), by="fold")
     encoded = encoder.encode(for_all_folds(tokens, FIVE_FOLDS), DEFAULTS.seq_len)
     side = F.expr("if(validation, 'validation', 'train') AS side")
@@ -59,9 +61,10 @@ def encode_raw_documents(spark: SparkSession, data_dir: str, size: int = 10_000)
     """Every document, standardised but not cleaned, under the vocabulary of the labelled ones."""
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     labelled = documents.join(labels.where("toxic IS NOT NULL"), "doc_id", "left_semi")
-    encoder = Encoder(vocabulary.fit_vocabulary(Standardiser().tokenize(labelled), size))
-    encoded = encoder.encode(Standardiser().tokenize(documents), DEFAULTS.seq_len)
-    joined = encoded.selectExpr("doc_id", "size(tokens) AS n_tokens", "token_ids").join(labels, "doc_id", "left")
+    encoder = Encoder(vocabulary.fit_vocabulary(Standardiser().tokenize(spread(labelled)), size))
+    encoded = encoder.encode(Standardiser().tokenize(spread(documents)))
+    cut = F.slice("token_ids", 1, DEFAULTS.seq_len).alias("token_ids")
+    joined = encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), cut).join(labels, "doc_id", "left")
     return joined.select("doc_id", "toxic", "n_tokens", padded(DEFAULTS.seq_len))
 
 
@@ -72,18 +75,10 @@ def vocabulary_coverage(
     lengths: Sequence[int] = (100, 120, 128),
 ) -> DataFrame:
     """How much of each split's text is unknown or cut off under several vocabulary sizes and sequence lengths."""
-    encoded = encoded_tweets(spark, data_dir, max(sizes), max(lengths))
+    encoded = encoded_tweets(spark, data_dir, max(sizes))
     named = encoded.withColumn("split_name", F.expr("coalesce(official_split, 'none')"))
     return measure_coverage(named, sizes, lengths, ["split_name"])
 
 
-def encoded_tweets(
-    spark: SparkSession, data_dir: str, size: int = DEFAULTS.vocab_size, seq_len: int = DEFAULTS.seq_len
-) -> DataFrame:
-    """All tweets with their `tokens` and unpadded `token_ids` under the vocabulary of the training tweets."""
-    tokens = Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir))
-    return Encoder(vocabulary.fit_vocabulary(tokens.where(IS_TRAINING), size)).encode(tokens, seq_len)
-
-
 def _training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir, IS_TRAINING))
+    return tweet_tokens(spark, data_dir, Cleaner.from_tables(spark, data_dir), IS_TRAINING)

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from tamiz.functions.logits import decision, softmax, top_class
 from tamiz.jobs.reporting import quarantine_scores, write_logged_reports, write_logged_summaries
 from tamiz.operators import score_logs, thresholds
-from tamiz.operators.metrics import classification_report, confusion_matrix, display_name, overall_scores, summarise_folds
-from tamiz.operators.reports import SUMMARY_FILE
+from tamiz.operators.metrics import (
+    classification_report,
+    confusion_matrix,
+    display_name,
+    overall_scores,
+    summarise_folds,
+)
+from tamiz.operators.reports import FOLD_SCORES, SUMMARY_FILE
 from tamiz.operators.score_logs import FOLD
 from tamiz.plans.inputs import score_log
 from tamiz.session import scratch_folder
@@ -111,9 +117,13 @@ def summary_csv_files(spark: SparkSession, data_dir: str, output: str | None = N
     """Write every run's `summary.csv` into `output`, and return the lines as written."""
     output = output or scratch_folder(spark, "summaries")
     write_logged_summaries(*score_log(spark, data_dir), output)
-    lines = _read_files(spark, output, SUMMARY_FILE).selectExpr("run_id", r"posexplode(split(content, '\n')) AS (line_no, line)")
-    fields = (f"split_part(line, ',', {place}) AS {name}" for place, name in enumerate(("fold", "accuracy", "macro_f1"), 1))
-    return lines.where("line_no > 0 AND line != ''").selectExpr("run_id", "line_no", *fields)
+    fields = (f"split_part(line, ',', {place}) AS {name}" for place, name in enumerate(("fold", *FOLD_SCORES), 1))
+    return (
+        _read_files(spark, output, SUMMARY_FILE)
+        .selectExpr("run_id", r"posexplode(split(content, '\n')) AS (line_no, line)")
+        .where("line_no > 0 AND line != ''")
+        .selectExpr("run_id", "line_no", *fields)
+    )
 
 
 def _read_files(spark: SparkSession, output: str, pattern: str) -> DataFrame:

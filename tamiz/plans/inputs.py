@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamiz.operators.cleaning import Cleaner, Tokenizer
 from tamiz.operators.labels import MISSING_LABEL
-from tamiz.operators.splits import ordered_folds
+from tamiz.operators.sequences import Encoder
+from tamiz.operators.splits import deal_in_order
+from tamiz.operators.vocabulary import fit_vocabulary
+from tamiz.session import spread
+from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
 
 ROW_KEY = ["row_id"]
 FIVE_FOLDS = range(1, 6)
-# Tweets that models may learn from, and those that may steer their step size and stopping.
-IS_TRAINING = "official_split = 'train' AND hs IS NOT NULL"
-IS_DEVELOPMENT = "official_split = 'dev' AND hs IS NOT NULL"
+IS_LABELLED = "hs IS NOT NULL"
+# Tweets that models may learn from, those that may steer their step size and stopping, and those that test them.
+IS_TRAINING = f"official_split = 'train' AND {IS_LABELLED}"
+IS_DEVELOPMENT = f"official_split = 'dev' AND {IS_LABELLED}"
+IS_TEST = f"official_split = 'test' AND {IS_LABELLED}"
+IS_NOT_TRAINING = f"({IS_TRAINING}) IS NOT TRUE"
 
 
 def tweets(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
@@ -21,15 +29,21 @@ def tweets(spark: SparkSession, data_dir: str, condition: str = "true") -> DataF
     return read_table(spark, data_dir, "tweets").where(condition).selectExpr(*columns)
 
 
-def unseen_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tweets but the training rows."""
-    return tweets(spark, data_dir, f"({IS_TRAINING}) IS NOT TRUE")
+def tweet_tokens(spark: SparkSession, data_dir: str, tokenizer: Tokenizer, condition: str = "true") -> DataFrame:
+    """`tweets` with `tokens` in place of their text."""
+    return tokenizer.tokenize(spread(tweets(spark, data_dir, condition)))
 
 
-def folded_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`row_id`, `target`, `text` and `fold` of the labelled tweets, dealt to five folds in the order of their ids."""
-    labelled = tweets(spark, data_dir, "hs IS NOT NULL").select("row_id", "target", "text")
-    return ordered_folds(labelled, ROW_KEY, len(FIVE_FOLDS))
+def encoded_tweets(spark: SparkSession, data_dir: str, size: int = DEFAULTS.vocab_size) -> DataFrame:
+    """All tweets with their `token_ids`, neither cut nor padded, under the vocabulary of the training tweets."""
+    tokens = tweet_tokens(spark, data_dir, Cleaner.from_tables(spark, data_dir))
+    return Encoder(fit_vocabulary(tokens.where(IS_TRAINING), size)).encode(tokens)
+
+
+def folded_tweets(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    """`row_id`, `target` and the `carried` columns of the labelled tweets, dealt to five folds in id order."""
+    labelled = tweets(spark, data_dir, IS_LABELLED).select("row_id", "target", *carried)
+    return deal_in_order(labelled, ROW_KEY, len(FIVE_FOLDS))
 
 
 def score_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tamiz.jobs.ingest import Dataset
 from tamiz.operators.labels import LabelCodes, describe_classes
@@ -31,19 +30,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str, output: str | None =
     """
     uploads = Dataset(_upload_entries(spark, data_dir), per_file=True)
     uploads.quarantine(output or scratch_folder(spark, "validation"))
-    per_class = (
-        uploads.codes.encode(uploads.entries)
-        .groupBy("file_id", "status", F.expr("if(record_no > 0, target, null) AS target"))
-        .agg(F.expr("count_if(record_no > 0) AS n"), F.expr("count(text) AS n_texts"))
-    )
-    counts = {
-        "n_records": "sum(n)",
-        "n_missing_text": "sum(n - n_texts)",
-        "n_missing_label": "sum(if(target < 0, n, 0))",
-        "num_classes": "int(count(target))",
-    }
-    loaded = (F.expr(f"if(status = 'ok', {count}, null) AS {name}") for name, count in counts.items())
-    return per_class.groupBy("file_id", "status").agg(*loaded)
+    return uploads.file_summary().drop("file_name")
 
 
 def load_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.operators import resampling
-from tamiz.operators.labels import count_classes
-from tamiz.operators.resampling import Upsampling, batch_number, poisson_copies, shuffle_epochs
-from tamiz.operators.splits import for_other_folds, grouped_folds, holdout_split, plan_holdout, random_folds
-from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, ROW_KEY, folded_tweets, tweets
-from tamiz.session import checkpointed
+from tamiz.operators.labels import class_sizes, count_classes
+from tamiz.operators.resampling import batch_number, count_fold_draws, poisson_copies, shuffle_epochs, upsample
+from tamiz.operators.splits import grouped_folds, holdout_split, plan_holdout, random_folds
+from tamiz.plans.inputs import FIVE_FOLDS, IS_LABELLED, IS_TRAINING, ROW_KEY, folded_tweets, tweets
 from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
 
@@ -22,7 +21,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = DEFAULTS.
 
 def corpus_holdout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan of a hold-out run for every corpus: whether it can be split, its sides, and its batches per epoch."""
-    counts = count_classes(tweets(spark, data_dir, "hs IS NOT NULL"), ["corpus_id"])
+    counts = count_classes(tweets(spark, data_dir, IS_LABELLED), ["corpus_id"])
     corpus = "OVER (PARTITION BY corpus_id)"
     sizes = {
         "n_train": F.col("n_train"),
@@ -42,14 +41,14 @@ def stratified_kfold(spark: SparkSession, data_dir: str, n_folds: int = 10, seed
 
 def corpus_kfold(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = DEFAULTS.seed) -> DataFrame:
     """Stratified folds within each corpus, marking the corpora that are too small for them."""
-    labelled = tweets(spark, data_dir, "hs IS NOT NULL").select("row_id", "corpus_id", "target")
+    labelled = tweets(spark, data_dir, IS_LABELLED).select("row_id", "corpus_id", "target")
     return grouped_folds(labelled, ROW_KEY, ["corpus_id"], n_folds, seed)
 
 
 def upsample_training_split(spark: SparkSession, data_dir: str, seed: int = DEFAULTS.seed) -> DataFrame:
     """The draws that bring every class of the training tweets to the size of the largest."""
     training = tweets(spark, data_dir, IS_TRAINING).select("row_id", "target")
-    return Upsampling(training, ROW_KEY, seed).rows().select("target", "draw_no", "row_id")
+    return upsample(training, ROW_KEY, seed).select("target", "draw_no", "row_id")
 
 
 def balance_classes(
@@ -62,9 +61,13 @@ def balance_classes(
 
 def upsample_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULTS.seed) -> DataFrame:
     """How often each fold draws each of its training tweets when it balances its classes."""
-    training = for_other_folds(checkpointed(folded_tweets(spark, data_dir).drop("text")), FIVE_FOLDS)
-    copies = Upsampling(training, ROW_KEY, F.col("fold") + seed, ["fold"]).copies()
-    return copies.select("fold", "row_id", "target", "copies")
+    sizes = class_sizes(tweets(spark, data_dir, IS_LABELLED))
+    return (
+        count_fold_draws(folded_tweets(spark, data_dir), sizes, len(FIVE_FOLDS), seed)
+        .selectExpr("row_id", "target", "fold AS own_fold", "posexplode(copies) AS (place, copies)")
+        .where("place + 1 != own_fold")
+        .selectExpr("place + 1 AS fold", "row_id", "target", "copies")
+    )
 
 
 def approx_upsample(spark: SparkSession, data_dir: str, seed: int = DEFAULTS.seed) -> DataFrame:

@@ -8,18 +8,19 @@ from tamiz.functions.logits import positive_probability, top_class
 from tamiz.models.layers import MeanEmbedding
 from tamiz.models.text_model import TextModel
 from tamiz.plans.inputs import tweets
+from tamiz.session import spread
 from tamiz.sources.tables import read_table
 
 
 def masked_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet as the mean of its tokens' saved vectors."""
-    pooled = TextModel.from_tables(spark, data_dir).apply(tweets(spark, data_dir), mean_vector=(MeanEmbedding(),))
+    pooled = TextModel.from_tables(spark, data_dir).apply(_texts(spark, data_dir), mean_vector=(MeanEmbedding(),))
     return pooled.select("row_id", "n_ids", "mean_vector")
 
 
 def score_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's verdict from the saved pooled classifier."""
-    scored = TextModel.from_tables(spark, data_dir).classify(tweets(spark, data_dir), stack="pooled")
+    scored = TextModel.from_tables(spark, data_dir).classify(_texts(spark, data_dir), stack="pooled")
     return scored.select("row_id", "logits", "p1", "prediction")
 
 
@@ -28,13 +29,13 @@ def frozen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     model = TextModel.from_tables(spark, data_dir)
     features = model.stack("pooled")[:-1]
     projection = model.stack("head")[: len(features) + 1]
-    extracted = model.apply(tweets(spark, data_dir), features=features, projection=projection)
+    extracted = model.apply(_texts(spark, data_dir), features=features, projection=projection)
     return extracted.selectExpr("row_id", "features", "transform(projection, value -> pi() * value) AS angles")
 
 
 def score_dense_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's verdict from the saved head, and whether that overrules the backbone."""
-    model, comments = TextModel.from_tables(spark, data_dir), read_table(spark, data_dir, "forum_comments")
+    model, comments = TextModel.from_tables(spark, data_dir), spread(read_table(spark, data_dir, "forum_comments"))
     scored = model.apply(comments, "mensaje", logits=model.stack("head"), backbone_logits=model.stack("pooled"))
     return scored.select(
         "row_id",
@@ -48,5 +49,9 @@ def score_dense_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_recurrent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each revision of a post is hostile, by the saved recurrent classifier."""
     revisions = read_table(spark, data_dir, "feed_posts").select("post_id", "revision", "text").distinct()
-    scored = TextModel.from_tables(spark, data_dir).classify(revisions, stack="recurrent")
+    scored = TextModel.from_tables(spark, data_dir).classify(spread(revisions), stack="recurrent")
     return scored.select("post_id", "revision", "n_ids", "p1")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(tweets(spark, data_dir).select("row_id", "text"))

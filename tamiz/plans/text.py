@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.operators.cleaning import Cleaner
+from tamiz.operators.ranking import top_rows
 from tamiz.operators.sketches import distinct_tokens
-from tamiz.operators.vocabulary import count_tokens, rank_tokens
-from tamiz.plans.inputs import tweets
+from tamiz.operators.vocabulary import count_tokens, rank_tokens, vocabulary_order
+from tamiz.plans.inputs import tweet_tokens, tweets
+from tamiz.session import spread
 from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's clean tokens, as a list and joined by spaces."""
-    tokens = Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir))
+    tokens = _clean_tweets(spark, data_dir)
     return tokens.selectExpr("row_id", "tokens", "array_join(tokens, ' ') AS clean_text")
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus, how many pieces each cleaning rule removes and how many tweets are left without a token."""
-    sizes = Cleaner(read_table(spark, data_dir, "stopwords")).measure(tweets(spark, data_dir))
+    sizes = _measured_tweets(spark, data_dir)
     totals = (
         "count(*) AS n_rows",
         "sum(n_pieces) AS n_pieces",
@@ -36,10 +38,15 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemma_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas that change a word of the comments: the forms that each stands for, and how often."""
     cleaner = Cleaner.from_tables(spark, data_dir)
-    forms = Cleaner(cleaner.stopwords).tokenize(read_table(spark, data_dir, "forum_comments"), "mensaje")
-    totals = "sort_array(collect_list(word)) AS forms", "sum(n) AS n_tokens", "sum(if(token != word, n, 0)) AS n_changed"
+    forms = Cleaner(cleaner.stopwords).tokenize(spread(read_table(spark, data_dir, "forum_comments")), "mensaje")
+    totals = (
+        "sort_array(collect_list(word)) AS forms",
+        "sum(n) AS n_tokens",
+        "sum(if(token != word, n, 0)) AS n_changed",
+    )
     return (
         count_tokens(forms)
+        .where("token IS NOT NULL")
         .withColumnRenamed("token", "word")
         .join(cleaner.lexicon, "word", "left")
         .groupBy(F.expr("coalesce(token, word) AS lemma"))
@@ -50,34 +57,45 @@ def lemma_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean token's count and rank, and the share of all text that a vocabulary up to that rank covers."""
-    return rank_tokens(count_tokens(Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir))))
+    return rank_tokens(count_tokens(_clean_tweets(spark, data_dir)))
 
 
 def top_tokens_by_class(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Each class's most frequent clean tokens, with their occurrences and the tweets that contain them."""
-    tokens = Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir))
+    tokens = _clean_tweets(spark, data_dir)
     # In a sorted list, a token's first occurrence is the one that differs from its predecessor.
-    occurrences = tokens.selectExpr("target", "sort_array(tokens) AS tokens").selectExpr("*", "posexplode_outer(tokens) AS (i, token)")
-    counts = occurrences.groupBy("target", "token").agg(
-        F.expr("count(token) AS n"), F.expr("count_if(NOT token <=> get(tokens, i - 1)) AS n_rows")
+    counts = (
+        tokens.selectExpr("target", "sort_array(tokens) AS tokens")
+        .selectExpr("*", "posexplode_outer(tokens) AS (i, token)")
+        .groupBy("target", "token")
+        .agg(F.expr("count(token) AS n"), F.expr("count_if(NOT token <=> get(tokens, i - 1)) AS n_rows"))
     )
-    # Spark applies the limit in every task before the shuffle, so a class's window sees few rows.
-    rank = "row_number() OVER (PARTITION BY target ORDER BY n DESC, token DESC) AS token_rank"
-    return counts.where("n > 0").selectExpr("target", rank, "token", "n", "n_rows").where(f"token_rank <= {top}")
+    leaders = top_rows(counts.where("n > 0"), vocabulary_order(), top, ["target"])
+    return leaders.selectExpr("target", "place AS token_rank", "token", "n", "n_rows")
 
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct clean tokens in each corpus and in all together."""
-    return distinct_tokens(Cleaner.from_tables(spark, data_dir).tokenize(tweets(spark, data_dir)), ["corpus_id"])
+    return distinct_tokens(_clean_tweets(spark, data_dir), ["corpus_id"])
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the number of clean tokens per tweet in each corpus, to choose a sequence length."""
-    sizes = Cleaner(read_table(spark, data_dir, "stopwords")).measure(tweets(spark, data_dir))
+    sizes = _measured_tweets(spark, data_dir)
     totals = (
         "count(*) AS n_rows",
         f"count_if(n_tokens > {DEFAULTS.seq_len}) AS n_over_{DEFAULTS.seq_len}",
         "percentile_approx(n_tokens, array(0.5, 0.9, 0.99), 2000) AS quantiles",
     )
     corpora = sizes.groupBy("corpus_id").agg(*map(F.expr, totals))
-    return corpora.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+    quantiles = "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99"
+    return corpora.selectExpr("* EXCEPT (quantiles)", *quantiles)
+
+
+def _clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tweet_tokens(spark, data_dir, Cleaner.from_tables(spark, data_dir))
+
+
+def _measured_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmas change no count, so they are not read."""
+    return Cleaner(read_table(spark, data_dir, "stopwords")).measure(spread(tweets(spark, data_dir)))

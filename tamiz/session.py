@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -23,10 +23,21 @@ def build_session(app_name: str = "tamiz") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
 
+def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with the first one's settings except for these. The first is unchanged."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **overrides}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -51,6 +62,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: dearer to write, and cheaper for steps that need few columns or rows."""
+    path = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks into which the cluster is set up to cut a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,8 +80,6 @@ def spread(rows: DataFrame) -> DataFrame:
     A table of a few row groups is scanned by a few tasks. Large inputs are returned as they are,
     so at most `MAX_TASK_BYTES` per core is ever shuffled for this.
     """
-    if rows.isStreaming:
-        return rows
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_TASK_BYTES)

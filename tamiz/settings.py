@@ -24,6 +24,7 @@ class Settings:
         patience: Training stops after this many epochs in a row without a gain...
         patience_rows: ...or as soon as such epochs have covered this many rows. None waits for `patience`.
         learning_rate: The first step size.
+        head_learning_rate: The same for the head; by default equal to `learning_rate`.
         batch_size: Rows per mini-batch.
         max_steps: Steps per task and epoch beyond which mini-batches grow, up to 256 rows. None keeps their size.
         seed: Seed of all splits, draws, shuffles and initial weights.
@@ -47,6 +48,7 @@ class Settings:
     patience: int = 3
     patience_rows: int | None = 5000
     learning_rate: float = 0.005
+    head_learning_rate: float | None = None
     batch_size: int = 32
     max_steps: int | None = 100
     seed: int = 42
@@ -70,7 +72,8 @@ class Settings:
 
     def for_head(self) -> Settings:
         """The settings under which the second-stage head trains."""
-        return replace(self, epochs=self.head_epochs or self.epochs)
+        epochs, rate = self.head_epochs or self.epochs, self.head_learning_rate or self.learning_rate
+        return replace(self, epochs=epochs, learning_rate=rate)
 
 
 DEFAULTS = Settings()

@@ -68,7 +68,8 @@ def decoded(is_utf8: str, starts_file: str = "true") -> Column:
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace `raw_bytes` by `encoding` and `content`. A file is Latin-1 unless all of it is valid UTF-8."""
     encoding = "if(coalesce(is_valid_utf8(string(raw_bytes)), true), 'utf-8', 'latin-1') AS encoding"
-    return spread(files).selectExpr("*", encoding).withColumn("content", decoded("encoding = 'utf-8'")).drop("raw_bytes")
+    examined = spread(files).selectExpr("*", encoding)
+    return examined.withColumn("content", decoded("encoding = 'utf-8'")).drop("raw_bytes")
 
 
 def read_headers(files: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamiz.functions.windows import over
-from tamiz.session import checkpointed
+from tamiz.session import checkpointed, session_with
 from tamiz.sources.csv_files import (
     FIELD,
     FIRST_FAULT,
@@ -72,7 +72,10 @@ class CsvFolder:
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """A stream that lists new files, for `scan_listed`. Files must be moved into the folder complete."""
-        listed = self.spark.readStream.load(self._folder.path, maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
+        # Left to itself, Spark starts one task per new file just to look up its length.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        spark = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+        listed = spark.readStream.load(self._folder.path, maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
         return listed.select("path", "length")
 
     def scan_listed(self, listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -64,20 +63,17 @@ class Folder:
         return {self.path + inside: size for inside, size in sizes.items() if not re.search("/[._]", inside)}
 
 
-def write_files(files: DataFrame, path: str) -> None:
-    """Write one file per row of (`file_name`, `content`) under `path`, from the tasks that hold the rows.
+def write_files(rows: DataFrame, render: Callable[[dict], Mapping[str, str | bytes]], path: str) -> None:
+    """Write under `path` the files, by name, that `render` makes of each row, from the tasks that hold the rows.
 
     A repeated task writes the same content again, so retries and reruns double nothing.
     """
-    folder = Folder.at(files.sparkSession, path)
+    folder = Folder.at(rows.sparkSession, path)
     system, root = locate(folder.path)
     system.create_dir(root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                folder.write(row["file_name"], row["content"])
-            yield batch.select(["file_name"])
+    def write(row: Row) -> None:
+        for name, content in render(row.asDict(recursive=True)).items():
+            folder.write(name, content)
 
-    written = files.select("file_name", "content").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    rows.foreach(write)

@@ -1,7 +1,6 @@
 """Jobs on a live feed of posts, in the layout of the table `feed_posts`.
 
-A post can be replayed or arrive at any later time, so there is no watermark: the state holds the
-key of every revision seen, and nothing else. Use Spark's RocksDB state store for a large feed.
+A post can be replayed, edited or arrive at any later time. No result depends on the order of arrival.
 """
 
 from __future__ import annotations
@@ -11,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tamiz.models.text_model import TextModel
 from tamiz.operators.cleaning import Tokenizer
-from tamiz.operators.vocabulary import build_vocabulary, count_tokens, padded, sum_counts
+from tamiz.operators.counting import sum_counts
+from tamiz.operators.sequences import padded
+from tamiz.operators.vocabulary import build_vocabulary, count_tokens
 from tamiz.sources.stored_table import StoredTable
+from tamiz.streaming.replays import first_arrivals
 from tamiz.streaming.sink import LiveTable
 
 REVISION = ["post_id", "revision"]
@@ -35,8 +37,8 @@ def current_verdicts(posts: DataFrame, model: TextModel, output: str) -> LiveTab
     """
 
     def highest_revision(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name != "post_id"]
-        return rows.groupBy("post_id").agg(F.max_by(F.struct(*others), "revision").alias("row")).select("post_id", "row.*")
+        highest = F.max_by(F.struct(*rows.drop("post_id").columns), "revision")
+        return rows.groupBy("post_id").agg(highest.alias("row")).select("post_id", "row.*")
 
     def score(batch: DataFrame) -> list[DataFrame]:
         return [model.classify(highest_revision(batch)).select(*REVISION, "received_at", "p1", "prediction")]
@@ -49,14 +51,12 @@ def hourly_flags(posts: DataFrame, model: TextModel, output: str) -> LiveTable:
     """`n_posts`, `n_flagged` and `mean_p1` of the original posts of every channel and UTC hour of posting."""
     hour = ["channel_name", "hour_start"]
     start = f"timestamp_micros(unix_micros(posted_at) - pmod(unix_micros(posted_at), {MICROSECONDS_PER_HOUR}))"
-    originals = (
-        posts.where("revision = 1 AND posted_at IS NOT NULL")
-        .selectExpr("post_id", "channel_name", f"{start} AS hour_start", "text")
-        .dropDuplicates(["post_id"])
-    )
+    timed = posts.where("revision = 1 AND posted_at IS NOT NULL").withColumn("hour_start", F.expr(start))
+    originals = first_arrivals(timed.select("post_id", *hour, "text"), ["post_id"])
 
     def tally(batch: DataFrame) -> list[DataFrame]:
-        return [sum_counts(model.classify(batch).selectExpr(*hour, "1 AS n_posts", "prediction AS n_flagged", "p1"), hour)]
+        verdicts = model.classify(batch).selectExpr(*hour, "1 AS n_posts", "prediction AS n_flagged", "p1")
+        return [sum_counts(verdicts, hour)]
 
     def with_means(sums: DataFrame) -> DataFrame:
         return sums.selectExpr(*hour, "n_posts", "n_flagged", "p1 / n_posts AS mean_p1")
@@ -77,4 +77,4 @@ def running_vocabulary(posts: DataFrame, tokenizer: Tokenizer, size: int, output
 
 
 def _new_revisions(posts: DataFrame) -> DataFrame:
-    return posts.select(*REVISION, "text").dropDuplicates(REVISION)
+    return first_arrivals(posts.select(*REVISION, "text"), REVISION)

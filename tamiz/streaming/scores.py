@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.operators.counting import sum_counts
 from tamiz.operators.metrics import overall_scores
 from tamiz.operators.score_logs import usable_rows
-from tamiz.operators.vocabulary import sum_counts
 from tamiz.sources.stored_table import StoredTable
+from tamiz.streaming.replays import first_arrivals
 from tamiz.streaming.sink import LiveTable
 
 CELL = ["run_id", "target", "prediction"]
@@ -19,7 +20,10 @@ def run_metrics(scores: DataFrame, runs: DataFrame, output: str) -> LiveTable:
 
     What is stored is the count and summed loss of every confusion cell, which micro-batches simply add to.
     """
-    entries = usable_rows(scores, runs).select("score_id", *CELL, "loss").dropDuplicates(["score_id"])
+    entries = first_arrivals(usable_rows(scores, runs).select("score_id", *CELL, "loss"), ["score_id"])
+
+    def tally(batch: DataFrame) -> list[DataFrame]:
+        return [sum_counts(batch.selectExpr(*CELL, "1 AS n", "loss"), CELL)]
 
     def metrics(cells: DataFrame) -> DataFrame:
         cells = cells.withColumn("loss", F.expr("sum(loss) OVER (PARTITION BY run_id)"))
@@ -27,4 +31,4 @@ def run_metrics(scores: DataFrame, runs: DataFrame, output: str) -> LiveTable:
         return scored.selectExpr("run_id", "n_rows", "accuracy", "macro_f1", "loss / n_rows AS loss")
 
     table = StoredTable(scores.sparkSession, output, merge=lambda cells: sum_counts(cells, CELL))
-    return LiveTable(entries, [table], lambda batch: [sum_counts(batch.selectExpr(*CELL, "1 AS n", "loss"), CELL)], metrics)
+    return LiveTable(entries, [table], tally, metrics)

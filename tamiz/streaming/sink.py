@@ -35,6 +35,10 @@ class LiveTable:
         self.writer().trigger(availableNow=True).start().awaitTermination()
         return self
 
+    def exists(self) -> bool:
+        """Whether anything has been taken in, so that there is a result to read."""
+        return self.tables[0].exists()
+
     def read(self) -> DataFrame:
         """The current result."""
         return self.view(self.tables[0].read())

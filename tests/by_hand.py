@@ -37,7 +37,8 @@ def parse_file(raw_bytes):
                 return header, "malformed", []
             filled = [record + [""] * len(names) for record in records[1:]]
             pairs = [(record[names.index(texts[0])], record[names.index(labels[0])]) for record in filled]
-            return header, "ok", [tuple(None if value in MISSING_MARKERS else value for value in pair) for pair in pairs]
+            read = [tuple(None if value in MISSING_MARKERS else value for value in pair) for pair in pairs]
+            return header, "ok", read
     return header, "missing_columns" if content.strip("\r\n") else "empty", []
 
 

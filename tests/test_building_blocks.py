@@ -7,11 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.seeded import lot
-from tamiz.operators.labels import LabelCodes
+from tamiz.operators.counting import sum_counts
+from tamiz.operators.labels import LabelCodes, class_weights, row_weight, size_table
 from tamiz.operators.lookup import attach, collect_if_small, collect_summary
-from tamiz.operators.ranking import random_rank, sorted_rank
-from tamiz.operators.vocabulary import sum_counts
-from tamiz.session import shared_folder
+from tamiz.operators.ranking import random_rank, sorted_rank, top_rows
+from tamiz.session import session_with, shared_folder
 from tamiz.sources.stored_table import StoredTable
 from tests.compare import assert_same, rows_of
 
@@ -60,6 +60,14 @@ def test_a_huge_group_is_ranked_by_many_tasks(skewed, as_on_a_cluster):
     assert largest_task_share(random_rank(skewed, ["id"], lot(1, "test", "id"), ["g"]), "rank") < 0.3
 
 
+@pytest.mark.parametrize("groups", [[], ["g"]])
+@pytest.mark.parametrize("limit", [3, 1100])
+def test_top_rows_equal_those_of_a_plain_window(skewed, groups, limit):
+    order = [F.desc("word"), "id"]
+    placed = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    assert_same(rows_of(top_rows(skewed, order, limit, groups)), rows_of(placed.where(f"place <= {limit}")))
+
+
 def test_a_lookup_is_a_left_join_that_spreads_a_hot_key(spark, skewed, any_lookup, as_on_a_cluster):
     facts = spark.range(50).selectExpr("id AS g", "id * 2 AS fact")
     attached = attach(skewed, facts, ["g"])
@@ -90,6 +98,12 @@ def test_label_codes_are_numeric_only_if_all_labels_are(spark, any_lookup):
     assert LabelCodes(rows.where("g = 1"), "label").sizes() == {-1: 1, 0: 2, 1: 2, 2: 2}
 
 
+@pytest.mark.parametrize("sizes", [{0: 5}, {0: 7, 1: 2, 4: 2}, {-1: 1, 0: 10**12}])
+def test_row_weights_agree_with_the_table_of_class_weights(spark, sizes):
+    rows = class_weights(size_table(spark, sizes), scale=1.5).withColumn("own", row_weight(sizes, 1.5)).collect()
+    assert [row.own for row in rows] == pytest.approx([row.weight for row in rows])
+
+
 def test_a_failed_write_leaves_a_stored_table_unchanged(spark, tmp_path):
     stored = StoredTable(spark, f"{tmp_path}/new folder/table")
     with pytest.raises(FileNotFoundError):
@@ -119,3 +133,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
+    derived = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
+    assert derived.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert derived.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != "1m"

@@ -131,7 +131,8 @@ def test_files_read_in_blocks_give_the_same_entries_as_whole_ones(spark, tmp_pat
 def test_export_and_reload_damage_no_text(spark, data_dir, tmp_path):
     rng = random.Random(3)
     texts = ["".join(rng.choices([*FRAGMENTS, "#", "﻿"], k=rng.randint(0, 5))) for _ in range(3000)]
-    write_table(tmp_path, "tweets", [(i, 1, None, i, text, [5, None, 9][i % 3], None, 1) for i, text in enumerate(texts)])
+    tweets = [(i, 1, None, i, text, [5, None, 9][i % 3], None, 1) for i, text in enumerate(texts)]
+    write_table(tmp_path, "tweets", tweets)
     for folder in (data_dir, str(tmp_path)):
         tweets = table(folder, "tweets")
         order = [None, *sorted({row["hs"] for row in tweets} - {None})]
@@ -148,11 +149,13 @@ def test_export_and_reload_damage_no_text(spark, data_dir, tmp_path):
 
 def test_files_of_one_data_set_share_codes_and_a_rerun_doubles_nothing(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, content in {"a": "text;hs\nuno;0\ndos; 1\n", "b": "y,tweet\n1.0,tres\n,\n", "c": "text;hs\nx;7;8"}.items():
+    files = {"a": "text;hs\nuno;0\ndos; 1\n", "b": "y,tweet\n1.0,tres\n,\n", "c": "text;hs\nx;7;8"}
+    for name, content in files.items():
         (tmp_path / "in" / f"{name}.csv").write_text(content)
     for _ in range(2):
         stored = Dataset(CsvFolder(spark, f"{tmp_path}/in").scan()).store(f"{tmp_path}/out")
-    assert sorted((row.text, row.target) for row in stored.collect()) == [("dos", 1), ("nan", -1), ("tres", 1), ("uno", 0)]
+    found = sorted((row.text, row.target) for row in stored.collect())
+    assert found == [("dos", 1), ("nan", -1), ("tres", 1), ("uno", 0)]
     classes = StoredTable(spark, f"{tmp_path}/out/classes").read().collect()
     assert {row.target: row.spellings for row in classes} == {-1: [], 0: ["0"], 1: [" 1", "1.0"]}
     assert [row.file_name for row in StoredTable(spark, f"{tmp_path}/out/rejected_files").read().collect()] == ["c.csv"]

@@ -5,10 +5,28 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tamiz.operators.resampling import DRAWS_PER_BLOCK, Upsampling, poisson_copies, shuffle_epochs
-from tamiz.operators.splits import grouped_folds, holdout_split, plan_holdout, random_folds
+from tamiz.operators.resampling import (
+    DRAWS_PER_BLOCK,
+    count_draws,
+    count_fold_draws,
+    fetch_draws,
+    poisson_copies,
+    rank_within_classes,
+    shuffle_epochs,
+    upsample,
+)
+from tamiz.operators.splits import (
+    deal_at_random,
+    grouped_folds,
+    holdout_split,
+    plan_holdout,
+    random_folds,
+    sizes_outside_fold,
+)
 from tamiz.plans import sampling
 from tests import by_hand
 from tests.compare import rows_of, table
@@ -39,7 +57,7 @@ def training(tweets):
         lambda rows, seed: holdout_split(rows, ["id"], 0.2, seed),
         lambda rows, seed: random_folds(rows, ["id"], 3, seed),
         lambda rows, seed: grouped_folds(rows.withColumn("g", F.col("id") % 2), ["id"], ["g"], 3, seed),
-        lambda rows, seed: Upsampling(rows, ["id"], seed).shuffled(),
+        lambda rows, seed: upsample(rows, ["id"], seed, shuffled=True),
         lambda rows, seed: poisson_copies(rows, ["id"], seed=seed),
         lambda rows, seed: shuffle_epochs(rows, ["id"], 2, seed),
     ],
@@ -115,10 +133,37 @@ def test_every_class_is_drawn_with_replacement(spark, data_dir, training):
 
 def test_a_class_of_two_rows_can_supply_many_blocks_of_draws(spark):
     majority = 4 * DRAWS_PER_BLOCK + 1
-    upsampling = Upsampling(spark.range(majority + 2).selectExpr("id", "int(id < 2) AS target"), ["id"])
-    drawn = Counter(row["id"] for row in rows_of(upsampling.rows()))
+    rows, sizes = spark.range(majority + 2).selectExpr("id", "int(id < 2) AS target"), {0: majority, 1: 2}
+    ranked = rank_within_classes(rows, ["id"], 42)
+    drawn = Counter(row["id"] for row in rows_of(fetch_draws(ranked, sizes, 42)))
     assert drawn.total() == 2 * majority and drawn[0] + drawn[1] == majority
-    assert drawn == Counter({row["id"]: row["copies"] for row in rows_of(upsampling.copies())})
+    assert drawn == Counter({row["id"]: row["copies"] for row in rows_of(count_draws(ranked, sizes, 42))})
+
+
+def test_nothing_is_drawn_without_rows(spark):
+    assert upsample(classes(spark), ["id"], shuffled=True).count() == 0
+
+
+@settings(database=None)
+@given(st.lists(st.integers(1, 12), max_size=5), st.integers(2, 7))
+def test_training_sizes_follow_from_the_class_sizes(sizes, n_folds):
+    dealt = [target for target, size in enumerate(sizes) for _ in range(size)]
+    for fold in range(1, n_folds + 1):
+        outside = Counter(target for rank, target in enumerate(dealt) if rank % n_folds + 1 != fold)
+        assert sizes_outside_fold(dict(enumerate(sizes)), n_folds, fold) == dict(outside)
+
+
+@pytest.mark.parametrize("n_folds", [2, 3])
+def test_folds_never_draw_their_own_rows_even_from_tiny_classes(spark, n_folds):
+    sizes = {0: 1, 1: 100, 2: 2, 3: 4}
+    dealt = deal_at_random(classes(spark, *sizes.values()), ["id"], n_folds, 42)
+    rows = rows_of(count_fold_draws(dealt, sizes, n_folds, 42))
+    for fold in range(1, n_folds + 1):
+        training = Counter(row["target"] for row in rows if row["fold"] != fold)
+        drawn = [row for row in rows for _ in range(row["copies"][fold - 1])]
+        assert all(row["fold"] != fold for row in drawn)
+        assert Counter(row["target"] for row in drawn) == dict.fromkeys(training, max(training.values()))
+        assert len({row["id"] for row in drawn if row["target"] == 3}) == training[3]
 
 
 def test_a_balanced_table_is_mixed_evenly(spark, data_dir):
@@ -170,7 +215,8 @@ def test_random_copies_balance_every_corpus(spark, data_dir, training):
 
 def test_each_epoch_has_its_own_order(spark, data_dir, training):
     rows = rows_of(sampling.shuffled_batches(spark, data_dir).orderBy("epoch", "row_id"))
-    assert [(row["epoch"], row["row_id"]) for row in rows] == [(e, key) for e in range(1, 11) for key in sorted(training)]
+    expected = [(epoch, key) for epoch in range(1, 11) for key in sorted(training)]
+    assert [(row["epoch"], row["row_id"]) for row in rows] == expected
     assert all(row["batch_no"] == math.ceil(row["position"] / 32) for row in rows)
     orders = np.array([row["position"] for row in rows]).reshape(10, -1)
     assert (np.sort(orders) == np.arange(1, len(training) + 1)).all()

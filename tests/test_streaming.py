@@ -17,7 +17,9 @@ from tests import by_hand
 from tests.awkward_tables import write_table
 from tests.compare import assert_same, rows_of, table
 
-NOON, HALF_PAST, NEXT_YEAR = (datetime(*moment, tzinfo=UTC) for moment in [(2025, 3, 1, 12), (2025, 3, 1, 12, 30), (2026, 3, 1)])
+NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
+HALF_PAST = datetime(2025, 3, 1, 12, 30, tzinfo=UTC)
+NEXT_YEAR = datetime(2026, 3, 1, tzinfo=UTC)
 
 
 def feed(first, second):
@@ -111,13 +113,19 @@ def test_counts_survive_a_stop_before_or_after_a_write(spark, awkward_dir, tmp_p
 def test_metrics_count_a_repeated_entry_once(spark, awkward_dir, tmp_path):
     wrong, right, unusable = (1, 1, 1, 1, 0, [0.0, 900.0]), (2, 1, 2, 2, 1, [0.0, 900.0]), (3, 1, 1, 3, 1, None)
     runs = read_table(spark, awkward_dir, "cv_runs")
-    rows = deliver(spark, tmp_path, "eval_logits", [[wrong], [unusable], [right, wrong]], lambda s, out: run_metrics(s, runs, out))
+    deliveries = [[wrong], [unusable], [right, *[wrong] * 25_000]]
+    rows = deliver(spark, tmp_path, "eval_logits", deliveries, lambda s, out: run_metrics(s, runs, out))
     assert_same(rows, [{"run_id": 1, "n_rows": 2, "accuracy": 0.5, "macro_f1": 1 / 3, "loss": 450.0}])
 
 
 def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
     (tmp_path / "in").mkdir()
-    deliveries = [{"a.csv": b"text;hs\nEl GATOS; 1\n", "bad.csv": b'text;hs\n"'}, {"b.csv": b"y,tweet\n,a\xf1o\nx"}, {"c.csv": b""}, {}]
+    deliveries = [
+        {"a.csv": b"text;hs\nEl GATOS; 1\n", "bad.csv": b'text;hs\n"'},
+        {"b.csv": b"y,tweet\n,a\xf1o\nx"},
+        {"c.csv": b""},
+        {},
+    ]
     for files in deliveries:
         for name, content in files.items():
             (tmp_path / "in" / name).write_bytes(content)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.text import pieces
 from tamiz.operators.cleaning import Cleaner, Standardiser
+from tamiz.operators.sequences import Encoder, padded
 from tamiz.operators.sketches import frequent_tokens
-from tamiz.operators.vocabulary import Encoder, fit_fold_vocabularies, fit_vocabulary, padded
+from tamiz.operators.vocabulary import fit_fold_vocabularies, fit_vocabulary
 from tamiz.plans import encoding, text
 from tests import by_hand
 from tests.awkward_tables import TEXTS

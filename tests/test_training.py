@@ -3,20 +3,22 @@
 import logging
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tamiz.jobs.fixed_split import train_backbone
-from tamiz.models.examples import MIN_SHARD_ROWS, Examples
+from tamiz.models.examples import MAX_SHARD_ROWS, MIN_SHARD_ROWS, Examples, plan_shards
 from tamiz.models.logistic import Logistic
 from tamiz.models.network import backbone_layers, head_layers
 from tamiz.models.text_model import TextModel
 from tamiz.models.training import best_networks, train
 from tamiz.operators.cleaning import Standardiser
-from tamiz.operators.labels import count_classes
+from tamiz.operators.labels import class_sizes, row_weight
 from tamiz.plans import baselines, encoding_sql, networks
 from tamiz.settings import Settings
 from tests import by_hand
@@ -52,7 +54,9 @@ def examples(spark, monkeypatch):
     monkeypatch.setitem(MIN_SHARD_ROWS, "pooled", 50)
     columns = "int(id % 2 + 1) AS fold", "int(id % 3 = 0) AS target", "id % 5 = 0 AS validation"
     rows = spark.range(1200).selectExpr("id", *columns).selectExpr("*", "array(2 + (target + fold) % 2, 4) AS inputs")
-    return Examples.prepare(rows, ["id"], count_classes(rows.where("NOT validation"), ["fold"]), BRIEF, weighted=True)
+    weight = F.when(~F.col("validation"), row_weight(class_sizes(rows.where("NOT validation"))))
+    weights = {fold: F.when(F.col("fold") == fold, weight).otherwise(0) for fold in (1, 2)}
+    return Examples.prepare(rows, ["id"], weights, 480, BRIEF)
 
 
 def test_folds_learn_apart_and_the_head_leaves_its_backbone_alone(examples):
@@ -75,6 +79,25 @@ def test_summing_on_the_executors_gives_the_same_weights(examples, monkeypatch):
             np.testing.assert_allclose(values, direct[fold].network.weights[name], atol=1e-3)
 
 
+def test_tasks_that_fail_halfway_change_no_weight(examples):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    unreliable = replace(examples, blocks=examples.blocks.mapInArrow(fail_at_first, examples.blocks.schema))
+    undisturbed, disturbed = (train(each, backbone_layers(BRIEF, 2), BRIEF) for each in (examples, unreliable))
+    for fold, fit in disturbed.items():
+        np.testing.assert_equal(fit.network.weights, undisturbed[fold].network.weights)
+
+
+@pytest.mark.parametrize("n_rows", [1, 30_000, 10**6, 10**11])
+@pytest.mark.parametrize(("n_folds", "cores"), [(1, 8), (10, 8), (5, 4000)])
+def test_shards_are_neither_tiny_nor_huge(n_rows, n_folds, cores):
+    shards, packers = plan_shards(n_rows, n_folds, cores, 2500)
+    assert min(n_rows, 2500) <= n_rows / shards <= MAX_SHARD_ROWS and packers % shards == 0
+
+
 def test_early_stopping_delivers_the_best_epoch(spark, data_dir, tweets, tmp_path):
     log = rows_of(networks.train_with_early_stopping(spark, data_dir, str(tmp_path)).orderBy("epoch"))
     best = min(log, key=lambda line: line["val_loss"])
@@ -101,7 +124,8 @@ def test_a_new_head_on_the_saved_backbone(spark, data_dir, tweets, tmp_path, cap
 def test_token_vectors_classify_by_their_mean(spark, data_dir, tweets):
     rows = rows_of(networks.train_token_embeddings(spark, data_dir).orderBy("token_id"))
     assert [row["token_id"] for row in rows] == list(range(1, 1000))
-    vectors, scores = np.array([[*row["embedding"], 1] for row in rows]), np.array([row["class_scores"] for row in rows])
+    vectors = np.array([[*row["embedding"], 1] for row in rows])
+    scores = np.array([row["class_scores"] for row in rows])
     np.testing.assert_allclose(vectors @ np.linalg.lstsq(vectors, scores)[0], scores, atol=1e-9)
     verdicts = [
         {"target": row["hs"], "prediction": scores[np.array(row["ids"], int) - 1].sum(axis=0).argmax()}
@@ -140,6 +164,18 @@ def test_saving_replaces_and_a_damaged_model_is_refused(spark, tmp_path):
         TextModel.load(spark, str(tmp_path))
 
 
+def test_both_stages_are_reported_on_the_publishers_test_rows(spark, data_dir, tweets, tmp_path):
+    rows = rows_of(networks.official_split_run(spark, data_dir, str(tmp_path)))
+    sizes = Counter(row["hs"] for row in labelled(tweets, "test").values())
+    for stage in ("backbone", "head"):
+        report = {row["row_name"]: row for row in rows if row["stage"] == stage}
+        assert {target: report[str(target)]["support"] for target in sizes} == sizes
+        assert report["macro avg"]["f1"] >= 0.70
+        written = (tmp_path / f"{stage}_report.txt").read_text().splitlines()[-1].split()[2:5]
+        expected = [report["weighted avg"][score] for score in ("precision", "recall", "f1")]
+        assert list(map(float, written)) == pytest.approx(expected, abs=0.00051)
+
+
 def test_backbone_and_head_are_compared_on_the_same_folds(spark, data_dir, tweets):
     rows = rows_of(networks.ablation_comparison(spark, data_dir).orderBy("fold"))
     targets = sorted(row["hs"] for row in tweets.values() if row["hs"] is not None)
@@ -152,8 +188,7 @@ def test_backbone_and_head_are_compared_on_the_same_folds(spark, data_dir, tweet
 
 def test_logistic_regression_reaches_the_minimum_that_newton_finds(spark, data_dir, tweets):
     def features(rows):
-        counts = np.array([np.bincount((0, *row["ids"]), minlength=1000) for row in rows], np.float32)
-        return counts
+        return np.array([np.bincount((0, *row["ids"]), minlength=1000) for row in rows], np.float32)
 
     training = labelled(tweets, "train").values()
     x, y = features(training), np.array([row["hs"] for row in training])
@@ -163,7 +198,8 @@ def test_logistic_regression_reaches_the_minimum_that_newton_finds(spark, data_d
         hessian = (x.T * (weight * p * (1 - p))) @ x + np.diag(penalty)
         w -= np.linalg.solve(hessian, x.T @ (weight * (p - y)) + penalty * w)
     found = dict(baselines.logistic_regression_scores(spark, data_dir).collect())
-    np.testing.assert_allclose([found[key] for key in tweets], 1 / (1 + np.exp(-features(tweets.values()) @ w)), rtol=0.002)
+    expected = 1 / (1 + np.exp(-features(tweets.values()) @ w))
+    np.testing.assert_allclose([found[key] for key in tweets], expected, rtol=0.002)
 
 
 def test_logistic_regression_needs_both_classes(spark):
