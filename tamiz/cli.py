@@ -40,7 +40,8 @@ def _parser() -> ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        name, summary = action.__name__.replace("_", "-"), action.__doc__
+        name = action.__name__.replace("_", "-")
+        summary = action.__doc__
         added = choices.add_parser(name, help=summary, description=summary, formatter_class=_HelpStyle)
         added.add_argument("--output", required=True, help="the folder for all results; created if absent")
         added.add_argument("--quiet", action="store_true", help="log neither progress nor reports")

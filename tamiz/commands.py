@@ -58,21 +58,24 @@ def balance(spark: SparkSession, options: Namespace) -> None:
 
 def datasets(spark: SparkSession, options: Namespace) -> None:
     """Build encoded training and test batches and their vocabulary."""
-    settings, records = _settings(options), _dataset(spark, options).accept(options.output)
+    settings = _settings(options)
+    records = _dataset(spark, options).accept(options.output)
     HoldoutData(records, RECORD_KEY, _tokenizer(spark, options), settings).store(options.output)
 
 
 def holdout(spark: SparkSession, options: Namespace) -> None:
     """Split once, train and save a backbone, train a head on it, and test both."""
     settings, dataset = _settings(options), _dataset(spark, options)
-    records, names = dataset.accept(options.output), options.label_names or dataset.codes.names()
+    records = dataset.accept(options.output)
+    names = options.label_names or dataset.codes.names()
     run_holdout(records, RECORD_KEY, _tokenizer(spark, options), settings, options.output, options.model, names)
 
 
 def crossval(spark: SparkSession, options: Namespace) -> None:
     """Cross-validate, with a report per fold and a summary."""
     settings, dataset = _settings(options), _dataset(spark, options)
-    records, names = dataset.accept(options.output), options.label_names or dataset.codes.names()
+    records = dataset.accept(options.output)
+    names = options.label_names or dataset.codes.names()
     if options.model:
         model = already_trained(TextModel.load(spark, options.model).logits)
     else:
@@ -90,7 +93,8 @@ def score(spark: SparkSession, options: Namespace) -> None:
 
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Check the logged outputs of earlier runs, and write their fold reports and summaries."""
-    scores, runs = spark.read.parquet(options.scores), spark.read.parquet(options.runs)
+    scores = spark.read.parquet(options.scores)
+    runs = spark.read.parquet(options.runs)
     _store(quarantine_scores(scores, runs, options.output), options, "entries_by_status")
     write_logged_reports(scores, runs, options.output)
     write_logged_summaries(scores, runs, options.output)
@@ -108,7 +112,8 @@ def follow_files(spark: SparkSession, options: Namespace) -> None:
 
 def follow_posts(spark: SparkSession, options: Namespace) -> None:
     """Apply a saved model to a feed of posts as it arrives."""
-    feed, model = read_table_stream(spark, options.folder, "feed_posts"), TextModel.load(spark, options.model)
+    feed = read_table_stream(spark, options.folder, "feed_posts")
+    model = TextModel.load(spark, options.model)
     _follow(POST_VIEWS[options.view](feed, model, options.output), options)
 
 
@@ -132,7 +137,7 @@ def _dataset(spark: SparkSession, options: Namespace, per_file: bool = False) ->
     if options.csv:
         return Dataset(CsvFolder(spark, options.csv).scan(), per_file)
     files = spark.read.parquet(options.csv_table).select("file_id", "file_name", "raw_bytes")
-    return Dataset(scan_files(files), per_file)
+    return Dataset(scan_files(spread(files)), per_file)
 
 
 def _tokenizer(spark: SparkSession, options: Namespace) -> Tokenizer:

@@ -36,6 +36,10 @@ class Dataset:
         """Every record of the loadable files, with a non-null `text` and its `target`."""
         return self.codes.encode(records_of(self.entries)).drop("raw_label").fillna(MISSING_TEXT, "text")
 
+    def unlabelled(self) -> DataFrame:
+        """The records without a label, gathered so that they are stored in few files."""
+        return records_of(self.entries).where("raw_label IS NULL").drop("raw_label").hint("rebalance")
+
     def rejected(self) -> DataFrame:
         """The files that could not be loaded, with the reason."""
         return rejected_files(self.entries)
@@ -67,11 +71,10 @@ class Dataset:
 
     def accept(self, output: str, labelled_only: bool = True) -> DataFrame:
         """The records to work on. What is left out goes to `rejected_files` and `unlabelled_records` in `output`."""
-        records, aside = self.records(), {"rejected_files": self.rejected()}
         if labelled_only:
-            aside["unlabelled_records"] = records.where(f"target = {MISSING_LABEL}").drop("target")
-            records = records.where(f"target != {MISSING_LABEL}")
-        _store(output, **aside)
+            _store(output, rejected_files=self.rejected(), unlabelled_records=self.unlabelled())
+        else:
+            self.quarantine(output)
 
         sizes = dict(self.codes.sizes())
         if not sizes:
@@ -81,7 +84,7 @@ class Dataset:
         log.info("Loaded %d records of %d classes and %d without a label.", sum(sizes.values()), len(sizes), unlabelled)
         if log.isEnabledFor(logging.INFO) and (n_rejected := self.rejected().count()):
             log.info("Rejected %d files; the reasons are in %s/rejected_files.", n_rejected, output)
-        return records
+        return self.records().where(f"target != {MISSING_LABEL}") if labelled_only else self.records()
 
 
 def labelled_rows(rows: DataFrame, label: str, output: str) -> tuple[DataFrame, list[str]]:
@@ -90,7 +93,7 @@ def labelled_rows(rows: DataFrame, label: str, output: str) -> tuple[DataFrame,
     The other rows go to `unlabelled_records` in `output`.
     """
     codes = LabelCodes(rows, label)
-    _store(output, unlabelled_records=rows.where(F.col(label).isNull()))
+    _store(output, unlabelled_records=rows.where(F.col(label).isNull()).hint("rebalance"))
     log.info("Set aside %d rows without a label.", codes.sizes().get(MISSING_LABEL, 0))
     return codes.encode(rows.where(F.col(label).isNotNull())), codes.names()
 

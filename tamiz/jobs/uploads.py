@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.text import MISSING_TEXT
 from tamiz.jobs.ingest import Dataset
 from tamiz.operators.lookup import attach
+from tamiz.session import spread
 from tamiz.sources.csv_files import scan_files
 from tamiz.sources.stored_table import StoredTable
 
@@ -25,7 +26,7 @@ class CurrentUploads:
 
     def merge(self, files: DataFrame) -> None:
         """Apply a delivery of rows of (`file_id`, `file_name`, `arrived_at`, `raw_bytes`)."""
-        delivery = Dataset(scan_files(files), per_file=True)
+        delivery = Dataset(scan_files(spread(files)), per_file=True)
         loadable = delivery.codes.encode(delivery.entries.where("status = 'ok'")).fillna(MISSING_TEXT, "text")
         news = rivals = loadable.select("file_name", "record_no", "file_id", "text", "target", "arrived_at")
         if self._entries.exists():

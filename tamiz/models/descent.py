@@ -28,7 +28,8 @@ def loss_and_gradients(
     for layer in layers:
         x, backward = layer(weights, x, batch)
         way_back.append(backward)
-    log_probabilities, truth = log_softmax(x), (np.arange(len(targets)), targets)
+    log_probabilities = log_softmax(x)
+    truth = (np.arange(len(targets)), targets)
     gradient = np.exp(log_probabilities)
     gradient[truth] -= 1
     gradient *= row_weights[:, None] / len(targets)
@@ -43,7 +44,10 @@ class Descent:
     def __init__(self, layers: Stack, weights: Weights, rate: float, batch_size: int, rng: np.random.Generator):
         self.weights = {name: values.copy() for name, values in weights.items()}
         self.n_rows, self.weight_sum, self.loss_sum = 0, 0.0, 0.0
-        self._layers, self._rate, self._batch_size, self._rng = layers, rate, batch_size, rng
+        self._layers = layers
+        self._rate = rate
+        self._batch_size = batch_size
+        self._rng = rng
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
         self._steps = 0
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.arrow_lists import list_lengths, matrix_to_lists
 from tamiz.functions.seeded import lot
-from tamiz.models.network import Network, in_double_precision, outputs
+from tamiz.models.network import Network, in_double_precision, is_recurrent, outputs
 from tamiz.operators.sequences import Encoder, IdLookup
 from tamiz.session import checkpointed
 from tamiz.settings import Settings
@@ -40,19 +40,26 @@ FAN_IN, MAX_FETCHED_BYTES = 16, 64 << 20
 _BLOCKS = "fold bigint, validation boolean, task bigint, number bigint, block binary"
 _TOTALS = "fold bigint, lane bigint, total binary"
 
+# From a fold's number and a block to the same block with other inputs.
+BlockView = Callable[[int, pa.RecordBatch], pa.RecordBatch]
 # From a fold's number and one shard's blocks, each with its `validation` flag, to a single-precision vector.
 ShardTotal = Callable[[int, Iterator[tuple[bool, pa.RecordBatch]]], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored blocks of rows with keys, `target`, `weight` and `inputs`. Each partition is one shard of one fold."""
+    """Stored blocks of rows. Each partition is one shard of one fold.
+
+    All rows have `target` and `inputs`; training rows also have their `weight`, and validation rows
+    their keys. Tasks see every block through the `view`, if there is one.
+    """
 
     blocks: DataFrame
     row_schema: str
     folds: Sequence[int]
     shards_per_fold: int
     rows_per_fold: int
+    view: BlockView | None = None
 
     @classmethod
     def prepare(
@@ -72,7 +79,8 @@ class Examples:
         """
         if not rows_per_fold:
             raise ValueError("There are no training rows.")
-        folds, cores = list(weights), rows.sparkSession.sparkContext.defaultParallelism
+        folds = list(weights)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         shards, n_packers = plan_shards(rows_per_fold, len(folds), cores, MIN_SHARD_ROWS[settings.backbone])
         rows = rows.withColumn("weights", F.array(*weights.values()).cast("array<float>"))
 
@@ -84,8 +92,8 @@ class Examples:
         blocks = (
             rows.select(*keys, "target", "weights", "inputs")
             .repartition(n_packers, lot(settings.seed, "shard", *keys))
-            .sortWithinPartitions(lot(settings.seed, "mix", *keys))
-            .mapInArrow(_packer(folds, encode), _BLOCKS)
+            .sortWithinPartitions(lot(settings.seed, "mix", *keys), "weights")
+            .mapInArrow(_packer(keys, folds, encode), _BLOCKS)
         )
         if len(folds) > 1:
             shard = (F.array_position(F.lit(folds), F.col("fold")) - 1) * shards + F.col("task") % shards
@@ -94,25 +102,29 @@ class Examples:
         return cls(checkpointed(blocks), rows.select(*keys, "target").schema.toDDL(), folds, shards, rows_per_fold)
 
     def as_features(self, backbones: Mapping[int, Network]) -> Examples:
-        """The same shards with each fold's backbone features as inputs. The backbones are only read."""
+        """The same shards with each fold's backbone features as inputs. The backbones are only read.
+
+        Features take several times the room of token ids, so they are stored only if they are dear to compute.
+        """
         extract = self._applier({fold: backbone.features() for fold, backbone in backbones.items()})
+        if not any(is_recurrent(backbone.layers) for backbone in backbones.values()):
+            return replace(self, view=extract)
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for label, block in _unpack(batches):
-                yield _pack(label, extract(label["fold"], block))
+            for label, block in _unpack(batches, extract):
+                yield _pack(label, block)
 
         return replace(self, blocks=checkpointed(self.blocks.mapInArrow(convert, _BLOCKS)))
 
     def validation_logits(self, networks: Mapping[int, Network]) -> DataFrame:
         """The validation rows with their `fold`, and their `logits` under that fold's network."""
-        score = self._applier(networks)
+        score, view = self._applier(networks), self.view
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for label, block in _unpack(batches):
+            for label, block in _unpack(batches, view):
                 logits = score(label["fold"], block)["inputs"].cast(pa.list_(pa.float64()))
                 fold = pa.array(np.full(len(block), label["fold"], np.int32))
-                identified = block.drop_columns(["weight", "inputs"]).append_column("fold", fold)
-                yield identified.append_column("logits", logits)
+                yield block.drop_columns("inputs").append_column("fold", fold).append_column("logits", logits)
 
         return self.blocks.where("validation").mapInArrow(convert, f"{self.row_schema}, fold int, logits array<double>")
 
@@ -120,11 +132,12 @@ class Examples:
         self, folds: Sequence[int], condition: str, shard_total: ShardTotal, total_bytes: int
     ) -> dict[int, np.ndarray]:
         """Each fold's sum of `shard_total`, of `total_bytes` each, over the blocks that meet an SQL condition."""
+        view = self.view
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
                 fold = first["fold"][0].as_py()
-                blocks = ((label["validation"], block) for label, block in _unpack(chain([first], batches)))
+                blocks = ((label["validation"], block) for label, block in _unpack(chain([first], batches), view))
                 total = shard_total(fold, blocks).tobytes()
                 yield pa.record_batch({"fold": [fold], "lane": [TaskContext.get().partitionId()], "total": [total]})
 
@@ -141,9 +154,10 @@ class Examples:
         of_row = fetched["fold"].to_numpy()
         return {fold: _add_up(fetched.filter(of_row == fold)) for fold in folds if fold in of_row}
 
-    def _applier(self, networks: Mapping[int, Network]) -> Callable[[int, pa.RecordBatch], pa.RecordBatch]:
+    def _applier(self, networks: Mapping[int, Network]) -> BlockView:
         """A task function that replaces a block's inputs by the outputs of a fold's network."""
-        layers, context = next(iter(networks.values())).layers, self.blocks.sparkSession.sparkContext
+        layers = next(iter(networks.values())).layers
+        context = self.blocks.sparkSession.sparkContext
         shared = {fold: context.broadcast(network.weights) for fold, network in networks.items()}
 
         def apply(fold: int, block: pa.RecordBatch) -> pa.RecordBatch:
@@ -180,18 +194,19 @@ def _encode_by_join(rows: DataFrame, folds: list[int], encoder: Encoder, seq_len
     return encoder.encode(own, seq_len).withColumnRenamed("token_ids", "inputs")
 
 
-def _packer(folds: Sequence[int], encode: IdLookup | None) -> Callable:
+def _packer(keys: Sequence[str], folds: Sequence[int], encode: IdLookup | None) -> Callable:
     """A task function that turns each batch of rows into a training and a validation block per fold."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(batches):
-            for place, fold in enumerate(folds):
+            inputs_by_fold = encode(batch["inputs"], folds) if encode else [batch["inputs"]] * len(folds)
+            for place, (fold, inputs) in enumerate(zip(folds, inputs_by_fold)):
                 weight = pc.list_element(batch["weights"], place)
-                rows = batch.drop_columns(["weights", "inputs"]).append_column("weight", weight)
-                rows = rows.append_column("inputs", encode(batch["inputs"], fold) if encode else batch["inputs"])
-                for validation, chosen in ((False, pc.greater(weight, 0)), (True, weight.is_null())):
-                    if len(block := rows.filter(chosen)):
+                rows = batch.select([*keys, "target"]).append_column("inputs", inputs)
+                training = rows.drop_columns(list(keys)).append_column("weight", weight).filter(pc.greater(weight, 0))
+                for validation, block in ((False, training), (True, rows.filter(weight.is_null()))):
+                    if len(block):
                         yield _pack({"fold": fold, "validation": validation, "task": task, "number": number}, block)
 
     return pack
@@ -204,10 +219,11 @@ def _pack(label: dict, block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{**label, "block": sink.getvalue().to_pybytes()}])
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+def _unpack(batches: Iterator[pa.RecordBatch], view: BlockView | None) -> Iterator[tuple[dict, pa.RecordBatch]]:
     for batch in batches:
         for label, packed in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
-            yield label, pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+            block = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+            yield label, view(label["fold"], block) if view else block
 
 
 def _add_up(totals: pa.Table) -> np.ndarray:

@@ -77,7 +77,8 @@ class MeanEmbedding(Embedding):
 
     def __call__(self, weights: Weights, ids: np.ndarray, batch: Batch) -> tuple[np.ndarray, Backward]:
         batch.touched_ids, columns = np.unique(ids, return_inverse=True)
-        vectors, rows = weights["embedding"][batch.touched_ids], np.repeat(np.arange(len(batch.lengths)), batch.lengths)
+        vectors = weights["embedding"][batch.touched_ids]
+        rows = np.repeat(np.arange(len(batch.lengths)), batch.lengths)
         shares = np.zeros((len(batch.lengths), len(vectors)), vectors.dtype)
         np.add.at(shares.ravel(), rows * len(vectors) + columns, 1 / batch.lengths[rows].astype(vectors.dtype))
 
@@ -214,7 +215,9 @@ class TwoWayGru:
             before = state[: step.stop - step.start]
             from_state = before @ state_kernel + state_bias
             gates = _sigmoid(from_input[step, : 2 * n] + from_state[:, : 2 * n])
-            update, reset, recalled = gates[:, :n], gates[:, n:], from_state[:, 2 * n :]
+            update = gates[:, :n]
+            reset = gates[:, n:]
+            recalled = from_state[:, 2 * n :]
             candidate = _tanh(from_input[step, 2 * n :] + reset * recalled)
             state = states[step] = candidate + update * (before - candidate)
             trace.append((step, before, update, reset, recalled, candidate))

@@ -49,7 +49,8 @@ class Logistic:
         weighted = rows.coalesce(1 + sum(sizes.values()) // ROWS_PER_TASK).withColumn("weight", row_weight(sizes))
         counter = TokenCounter(vocab_size)
         model = estimator.fit(counter.transform(weighted))
-        iterations, objective = model.summary.totalIterations, model.summary.objectiveHistory[-1]
+        iterations = model.summary.totalIterations
+        objective = model.summary.objectiveHistory[-1]
         fitted = cls(counter, model, iterations, objective, iterations < MAX_ITERATIONS)
         log.info("%d iterations, final objective %.8f, converged: %s", iterations, objective, fitted.converged)
         return fitted

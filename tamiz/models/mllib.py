@@ -27,4 +27,6 @@ class TokenCounter:
 def log_probabilities() -> Column:
     """Finite `logits` whose softmax is MLlib's `probability`. Its raw predictions are not on that scale."""
     floor = F.lit(sys.float_info.min)
-    return F.transform(vector_to_array("probability"), lambda p: F.log(F.greatest(p, floor))).alias("logits")
+    logits = F.transform(vector_to_array("probability"), lambda p: F.log(F.greatest(p, floor)))
+    # Single precision drops the last bits, which depend on the order of addition and would otherwise break ties.
+    return logits.cast("array<float>").alias("logits")

@@ -24,7 +24,9 @@ ROWS_PER_CHUNK = 128
 
 def backbone_layers(settings: Settings, num_classes: int) -> Stack:
     """Token ids to logits. What enters the last layer are the backbone's features."""
-    size, width, (first, second) = settings.vocab_size, settings.embedding_dim, RECURRENT_UNITS
+    size = settings.vocab_size
+    width = settings.embedding_dim
+    first, second = RECURRENT_UNITS
     if settings.backbone == "linear":
         return MeanEmbedding(size, width), Dense("linear_logits", width, num_classes)
     if settings.backbone == "pooled":
@@ -81,7 +83,8 @@ def outputs(stacks: Sequence[Stack], weights: Weights, values: np.ndarray, lengt
     original_order = slice(None)
     if any(map(is_recurrent, stacks)):
         by_length = np.argsort(lengths, kind="stable")
-        (values, lengths), original_order = take_lists(values, lengths, by_length), np.argsort(by_length)
+        values, lengths = take_lists(values, lengths, by_length)
+        original_order = np.argsort(by_length)
     chunks = [_forward(stacks, weights, x, Batch(own)) for _, x, own in split_lists(values, lengths, ROWS_PER_CHUNK)]
     return [np.concatenate(parts)[original_order] for parts in zip(*chunks)]
 

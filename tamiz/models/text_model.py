@@ -53,13 +53,15 @@ class TextModel:
     ) -> TextModel:
         """The model whose tables, and with `clean` whose lexicons, lie in this folder."""
         tokenizer = Cleaner.from_tables(spark, folder) if clean else Standardiser()
-        vocabulary, layers = read_table(spark, folder, "model_vocabulary"), read_table(spark, folder, "model_layers")
+        vocabulary = read_table(spark, folder, "model_vocabulary")
+        layers = read_table(spark, folder, "model_layers")
         return cls(tokenizer, vocabulary, layers, seq_len)
 
     @classmethod
     def from_network(cls, network: Network, vocabulary: DataFrame, tokenizer: Tokenizer, seq_len: int) -> TextModel:
         """The model of a trained backbone and the vocabulary (`token_id`, `token`) under which it was trained."""
-        spark, vectors = vocabulary.sparkSession, network.weights["embedding"]
+        spark = vocabulary.sparkSession
+        vectors = network.weights["embedding"]
         entries = collect_summary(vocabulary.selectExpr("token", "token_id AS token_index"), "tokens", len(vectors))
         entries = entries.append_column("embedding", matrix_to_lists(vectors[entries["token_index"].to_numpy()]))
         return cls(tokenizer, local_table(spark, entries), local_table(spark, _layer_table(network)), seq_len)
@@ -97,7 +99,8 @@ class TextModel:
         if name == "head":
             start = self.stack()[:-1]
         elif name == "recurrent":
-            first, second = self._shape("gru1_forward"), self._shape("gru2_forward")
+            first = self._shape("gru1_forward")
+            second = self._shape("gru2_forward")
             start = Embedding(), TwoWayGru("gru1", *first), TwoWayGru("gru2", *second, final_only=True)
         else:
             start = (MeanEmbedding(),)
@@ -126,7 +129,8 @@ class TextModel:
         return self._run(entries, {"logits": self.stack()}).drop("n_ids")
 
     def _run(self, encoded: DataFrame, stacks: dict[str, Stack]) -> DataFrame:
-        others, weights = encoded.drop("token_ids").columns, self._weights(sum(stacks.values(), ()))
+        others = encoded.drop("token_ids").columns
+        weights = self._weights(sum(stacks.values(), ()))
         joined = self._entries is None
         if joined:
             vectors = self.vocabulary.select("token_index", "embedding")
@@ -138,7 +142,9 @@ class TextModel:
 
         @F.arrow_udf(", ".join(["n_ids int", *(f"{name} array<double>" for name in stacks)]))
         def run(sequences: pa.Array) -> pa.Array:
-            flat, lengths, own = sequences.flatten(), list_lengths(sequences), dict(shared.value)
+            flat = sequences.flatten()
+            lengths = list_lengths(sequences)
+            own = dict(shared.value)
             if joined:
                 # The tokens bring their vectors along, which serve as this batch's embedding table.
                 own["embedding"] = flat.flatten().to_numpy().reshape(-1, own["embedding"].shape[1])

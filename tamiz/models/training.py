@@ -78,7 +78,8 @@ class Fit:
         if val_loss < self._progress_loss - MIN_PROGRESS:
             self._progress_loss, self._stalled = val_loss, 0
         elif self._stalled == PLATEAU_EPOCHS:
-            self.learning_rate, self._stalled = self.learning_rate / 2, 0
+            self.learning_rate = self.learning_rate / 2
+            self._stalled = 0
 
     def is_over(self, settings: Settings, rows_per_epoch: int) -> bool:
         """Whether the epochs are used up, or the validation loss has not fallen for long enough."""
@@ -125,7 +126,8 @@ def _run_epoch(
     """For each fold in `shared`, the shards' improved weights averaged by their rows, and the mean loss on the way."""
     schedule = {fold: (fits[fold].learning_rate, len(fits[fold].history)) for fold in shared}
     grown = examples.rows_per_fold // examples.shards_per_fold // settings.max_steps if settings.max_steps else 0
-    batch_size, seed = max(settings.batch_size, min(MAX_GROWN_BATCH, grown)), settings.seed
+    batch_size = max(settings.batch_size, min(MAX_GROWN_BATCH, grown))
+    seed = settings.seed
 
     def descend(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
         rate, epochs_done = schedule[fold]
@@ -153,7 +155,8 @@ def _measure(
     def tally(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
         sides = np.zeros((2, 3))
         for validation, block in blocks:
-            (logits,), targets = outputs([layers], shared[fold].value, *sequences(block)), block["target"].to_numpy()
+            logits, = outputs([layers], shared[fold].value, *sequences(block))
+            targets = block["target"].to_numpy()
             losses = -log_softmax(logits)[np.arange(len(targets)), targets]
             sides[int(validation)] += len(targets), losses.sum(), (logits.argmax(axis=1) == targets).sum()
         return sides.ravel().astype(np.float32)

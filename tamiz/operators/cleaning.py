@@ -37,7 +37,8 @@ class _Pieces:
         lists = pc.utf8_split_whitespace(texts)
         encoded = lists.flatten().dictionary_encode()
         self.distinct = pc.replace_substring_regex(encoded.dictionary, noise, "")
-        self._indices, self._lengths = encoded.indices, list_lengths(lists)
+        self._indices = encoded.indices
+        self._lengths = list_lengths(lists)
 
     def count(self, chosen: pa.Array) -> np.ndarray:
         return count_per_list(chosen.take(self._indices), self._lengths)

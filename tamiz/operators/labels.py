@@ -93,7 +93,8 @@ class LabelCodes:
         else:
             spellings = spellings.withColumn("numeric", F.lit(kinds.first()["numeric"]))
         value = "struct(raw_label IS NULL, nvl(if(numeric, number, 0), 0), nvl(if(numeric, '', raw_label), ''))"
-        spellings, keys = spellings.withColumn("value", F.expr(value)), [*self._groups, "value"]
+        spellings = spellings.withColumn("value", F.expr(value))
+        keys = [*self._groups, "value"]
         ranks = sorted_rank(checkpointed(spellings.select(*keys).distinct()), ["value"], self._groups)
         target = f"if(raw_label IS NULL, {MISSING_LABEL}, int(rank)) AS target"
         return spellings.join(ranks, keys).selectExpr(*self._groups, "raw_label", target, "n_rows")
@@ -110,6 +111,15 @@ def class_sizes(rows: DataFrame) -> ClassSizes:
     return dict(sorted(zip(counts["target"].to_pylist(), counts["n_rows"].to_pylist())))
 
 
+def number_of_logits(sizes: ClassSizes) -> int:
+    """How many outputs a classifier for these classes needs: one per code up to the highest, and at least two."""
+    if not sizes:
+        raise ValueError("There are no labelled rows.")
+    if min(sizes) < 0:
+        raise ValueError(f"Rows without a label cannot train a model; set them aside first. Class sizes: {sizes}.")
+    return max(2, 1 + max(sizes))
+
+
 def size_table(spark: SparkSession, sizes: ClassSizes) -> DataFrame:
     """Known class sizes in the layout of `count_classes`."""
     columns = {"target": pa.array(sizes.keys(), pa.int32()), "n_rows": pa.array(sizes.values(), pa.int64())}
@@ -146,4 +156,10 @@ def row_weight(sizes: ClassSizes, scale: float = 1.0) -> Column:
     total, rarest = sum(sizes.values()), min(sizes, key=sizes.get)
     weights = {target: total / (len(sizes) * size) for target, size in sizes.items()}
     weights[rarest] *= scale
-    return F.expr(f"map({', '.join(f'{target}, {weight}D' for target, weight in weights.items())})[target]")
+    return per_class(weights, "double")
+
+
+def per_class(values: Mapping[int, float], sql_type: str) -> Column:
+    """The value for a row's `target` among those of a few classes, or null if it has none."""
+    entries = ", ".join(f"{target}, '{value}'" for target, value in values.items())
+    return F.expr(f"cast(map({entries}) AS map<int, {sql_type}>)[target]")

@@ -29,7 +29,8 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
 
     The check itself is bounded: it fetches one row more than the limit, and no long texts.
     """
-    limit, texts = row_limit(table.sparkSession), [name for name, kind in table.dtypes if kind == "string"]
+    limit = row_limit(table.sparkSession)
+    texts = [name for name, kind in table.dtypes if kind == "string"]
     wide = f"{' + '.join(f'nvl(octet_length({name}), 0L)' for name in texts) or 0} > {MAX_TEXT_BYTES_PER_ROW}"
     columns = (f"if({wide}, '', {name}) AS {name}" if name in texts else name for name in table.columns)
     rows = table.selectExpr(*columns, f"{wide} AS _wide").limit(limit + 1).toArrow()

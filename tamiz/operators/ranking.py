@@ -51,7 +51,7 @@ def sorted_rank(rows: DataFrame, order: Sequence[str | Column], groups: Sequence
     The buckets are the partitions of one distributed sort. Its result is stored, because Spark
     would draw other partition bounds if it had to sort again.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *groups, *order)
+    ranges = rows.repartitionByRange(*groups, *order)
     seats = "spark_partition_id() AS _bucket", "monotonically_increasing_id() AS _seat"
     seated = checkpointed(ranges.sortWithinPartitions(*groups, *order).selectExpr("*", *seats))
     cell = [*groups, "_bucket"]

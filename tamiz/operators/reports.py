@@ -53,8 +53,12 @@ def mean_and_spread(fold_scores: Sequence[Mapping], name: str) -> str:
 
 
 def _report_text(names: Sequence[str], matrix: np.ndarray) -> str:
-    correct, predicted, support, total = matrix.diagonal(), matrix.sum(axis=0), matrix.sum(axis=1), matrix.sum()
-    precision, recall = correct / np.maximum(predicted, 1), correct / np.maximum(support, 1)
+    correct = matrix.diagonal()
+    predicted = matrix.sum(axis=0)
+    support = matrix.sum(axis=1)
+    total = matrix.sum()
+    precision = correct / np.maximum(predicted, 1)
+    recall = correct / np.maximum(support, 1)
     scores = np.column_stack([precision, recall, 2 * correct / np.maximum(predicted + support, 1)])
     width = max(map(len, [*names, "weighted avg"]))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.seeded import lot, poisson, uniform
-from tamiz.operators.labels import ClassSizes, LabelCodes, class_sizes, count_classes, describe_classes, size_table
+from tamiz.operators.labels import ClassSizes, LabelCodes, class_sizes, count_classes, describe_classes, per_class
 from tamiz.operators.lookup import attach, broadcast_local
 from tamiz.operators.ranking import random_rank
 from tamiz.operators.splits import sizes_outside_fold
@@ -59,12 +59,13 @@ def fetch_draws(ranked: DataFrame, sizes: ClassSizes, seed: int, shuffled: bool
     There is one row per draw, with its `draw_no`, from 1 within its class. If `shuffled`, it also has
     its `position` in one random order of all draws.
     """
-    spark = ranked.sparkSession
     # A row of a tiny class is drawn very often, so it waits in several lanes that share its draws.
-    lanes = f"({max(sizes.values(), default=0)} div n_rows div {DRAWS_PER_BLOCK} + 1)"
-    waiting = ranked.join(F.broadcast(size_table(spark, sizes).selectExpr("target", f"{lanes} AS _lanes")), "target")
-    waiting = waiting.selectExpr(*ranked.columns, "explode(sequence(0, _lanes - 1)) AS _lane")
-    draws = _draws(spark, {0: sizes}, seed).selectExpr("target", "draw_no", "rank", f"draw_no % {lanes} AS _lane")
+    majority = max(sizes.values(), default=0)
+    extra_lanes = {target: extra for target, size in sizes.items() if (extra := majority // size // DRAWS_PER_BLOCK)}
+    lanes = F.coalesce(per_class(extra_lanes, "bigint"), F.lit(0)) + 1
+    waiting = ranked.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    draws = _draws(ranked.sparkSession, {0: sizes}, seed)
+    draws = draws.select("target", "draw_no", "rank", (F.col("draw_no") % lanes).alias("_lane"))
     if shuffled:
         draws = shuffle_rows(draws, ["target", "draw_no"], seed)
     return draws.join(waiting.hint("merge"), ["rank", "target", "_lane"]).drop("rank", "_lane")

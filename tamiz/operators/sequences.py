@@ -16,8 +16,8 @@ from tamiz.operators.lookup import attach_to_elements, collect_if_small, local_t
 from tamiz.operators.vocabulary import PADDING_ID, UNKNOWN_ID
 from tamiz.session import checkpointed
 
-# From a batch of token lists and the number of their vocabulary (0 if there is only one) to id lists.
-IdLookup = Callable[[pa.Array, int], pa.Array]
+# From a batch of token lists and the numbers of some vocabularies (0 if there is only one) to the id lists under each.
+IdLookup = Callable[[pa.Array, Sequence[int]], list[pa.Array]]
 
 
 class Encoder:
@@ -49,12 +49,12 @@ class Encoder:
 
         @F.arrow_udf("array<int>")
         def encode(tokens: pa.Array) -> pa.Array:
-            return look_up(tokens, 0)
+            return look_up(tokens, [0])[0]
 
         @F.arrow_udf("array<int>")
         def encode_by(tokens: pa.Array, picks: pa.Array) -> pa.Array:
             picked = picks.to_numpy()
-            parts = [look_up(tokens.filter(picked == key), key) for key in np.unique(picked)]
+            parts = [look_up(tokens.filter(picked == key), [key])[0] for key in np.unique(picked)]
             return pa.concat_arrays(parts).take(np.argsort(np.argsort(picked, kind="stable")))
 
         ids = encode_by("tokens", *self._by) if self._by else encode("tokens")
@@ -64,11 +64,15 @@ class Encoder:
         """The lookup as a function for use inside tasks, or None if the vocabulary is too large for that."""
         shared = self._shared
 
-        def look_up(tokens: pa.Array, key: int) -> pa.Array:
-            known, ids = shared.value[key]
-            found = ids.take(pc.index_in(tokens.flatten(), known)).fill_null(UNKNOWN_ID)
-            lists = to_lists(found, list_lengths(tokens))
-            return lists if seq_len is None else pc.list_slice(lists, 0, seq_len)
+        def look_up(tokens: pa.Array, keys: Sequence[int]) -> list[pa.Array]:
+            flat = tokens.flatten().dictionary_encode()
+            lengths = list_lengths(tokens)
+            encodings = []
+            for known, ids in map(shared.value.get, keys):
+                distinct_ids = ids.take(pc.index_in(flat.dictionary, known)).fill_null(UNKNOWN_ID)
+                lists = to_lists(distinct_ids.take(flat.indices), lengths)
+                encodings.append(lists if seq_len is None else pc.list_slice(lists, 0, seq_len))
+            return encodings
 
         return look_up if shared else None
 

@@ -76,7 +76,8 @@ def class_weight_scale_sweep(
 
     The training text is counted once for all combinations.
     """
-    cleaner, variant = Cleaner.from_tables(spark, data_dir), ["vocab_size", "cw_scale"]
+    cleaner = Cleaner.from_tables(spark, data_dir)
+    variant = ["vocab_size", "cw_scale"]
     bayes, counts = _count_training_tweets(spark, data_dir, cleaner)
     counts = checkpointed(counts)
     each_scale = F.explode(F.lit([float(scale) for scale in scales]))
@@ -118,7 +119,9 @@ def balancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test tweet scored by a naive Bayes model of its own corpus; all models are trained in one pass."""
-    cleaner, bayes, corpus = Cleaner.from_tables(spark, data_dir), NaiveBayes([0, 1]), ["corpus_id"]
+    cleaner = Cleaner.from_tables(spark, data_dir)
+    bayes = NaiveBayes([0, 1])
+    corpus = ["corpus_id"]
     counts = count_tokens(tweet_tokens(spark, data_dir, cleaner, IS_TRAINING), corpus, bayes.measures())
     models = checkpointed(bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size, corpus), corpus))
     test = tweet_tokens(spark, data_dir, cleaner, "official_split = 'test'")

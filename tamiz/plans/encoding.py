@@ -59,7 +59,8 @@ def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_raw_documents(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
     """Every document, standardised but not cleaned, under the vocabulary of the labelled ones."""
-    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
     labelled = documents.join(labels.where("toxic IS NOT NULL"), "doc_id", "left_semi")
     encoder = Encoder(vocabulary.fit_vocabulary(Standardiser().tokenize(spread(labelled)), size))
     encoded = encoder.encode(Standardiser().tokenize(spread(documents)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.jobs.ingest import Dataset
 from tamiz.operators.labels import LabelCodes, describe_classes
-from tamiz.session import scratch_folder
+from tamiz.session import checkpointed, scratch_folder, spread
 from tamiz.sources.csv_files import decode_files, read_headers, records_of, scan_files, write_csv_folder
 from tamiz.sources.csv_folder import CsvFolder
 from tamiz.sources.tables import read_table
@@ -14,13 +14,13 @@ from tamiz.sources.tables import read_table
 
 def csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's encoding, delimiter, normalised header, and the columns that hold its text and label."""
-    headers = read_headers(decode_files(read_table(spark, data_dir, "upload_files")))
+    headers = read_headers(decode_files(_uploads(spark, data_dir)))
     return headers.select("file_id", "encoding", "delimiter", "column_names", "text_column", "label_column")
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text and the label as written of every record of the loadable uploads, null where missing."""
-    return records_of(_upload_entries(spark, data_dir)).select("file_id", "record_no", "text", "raw_label")
+    return records_of(scan_files(_uploads(spark, data_dir))).select("file_id", "record_no", "text", "raw_label")
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,22 +28,22 @@ def csv_file_validation(spark: SparkSession, data_dir: str, output: str | None =
 
     The reasons for the rejections are stored in `output`.
     """
-    uploads = Dataset(_upload_entries(spark, data_dir), per_file=True)
+    uploads = Dataset(scan_files(_uploads(spark, data_dir)), per_file=True)
     uploads.quarantine(output or scratch_folder(spark, "validation"))
     return uploads.file_summary().drop("file_name")
 
 
 def load_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every loadable upload as a data set of its own, with its own class codes. Rejections are stored in `output`."""
-    uploads = Dataset(_upload_entries(spark, data_dir), per_file=True)
+    uploads = Dataset(scan_files(_uploads(spark, data_dir)), per_file=True)
     uploads.quarantine(output or scratch_folder(spark, "uploads"))
     return uploads.records().select("file_id", "record_no", "text", "target")
 
 
 def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload, the spellings behind each class code and how many records have it."""
-    codes = LabelCodes(records_of(_upload_entries(spark, data_dir)), "raw_label", ["file_id"])
-    classes = describe_classes(codes.classes(), ["file_id"])
+    labels = checkpointed(records_of(scan_files(_uploads(spark, data_dir))).select("file_id", "raw_label"))
+    classes = describe_classes(LabelCodes(labels, "raw_label", ["file_id"]).classes(), ["file_id"])
     return classes.selectExpr("file_id", "target", "spellings", "n_rows AS n_records", "num_classes")
 
 
@@ -51,10 +51,10 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None
     """Export the tweets as CSV files into the new folder `output`, and load those files as one data set."""
     folder = output or scratch_folder(spark, "export")
     layout = "row_id AS id", "text", "hs AS HS", "tr AS TR", "ag AS AG"
-    write_csv_folder(read_table(spark, data_dir, "tweets").selectExpr(*layout), folder)
+    write_csv_folder(spread(read_table(spark, data_dir, "tweets").selectExpr(*layout)), folder)
     records = Dataset(CsvFolder(spark, folder).scan(keep=["id"])).records()
     return records.selectExpr("bigint(id) AS row_id", "text", "target")
 
 
-def _upload_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_files(read_table(spark, data_dir, "upload_files").drop("arrived_at"))
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "upload_files").drop("arrived_at"))

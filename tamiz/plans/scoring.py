@@ -35,7 +35,8 @@ def frozen_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_dense_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's verdict from the saved head, and whether that overrules the backbone."""
-    model, comments = TextModel.from_tables(spark, data_dir), spread(read_table(spark, data_dir, "forum_comments"))
+    model = TextModel.from_tables(spark, data_dir)
+    comments = spread(read_table(spark, data_dir, "forum_comments"))
     scored = model.apply(comments, "mensaje", logits=model.stack("head"), backbone_logits=model.stack("pooled"))
     return scored.select(
         "row_id",

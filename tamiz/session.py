@@ -6,8 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,11 +32,16 @@ def build_session(app_name: str = "tamiz") -> SparkSession:
 
 def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A second session on the same cluster, with the first one's settings except for these. The first is unchanged."""
+    _set_checkpoint_folder(spark)
     session = spark.newSession()
     defaults = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **overrides}.items():
+    for name, value in spark.conf.getAll.items():
         if defaults.get(name) != value:
-            session.conf.set(name, value)
+            # Spark refuses the settings that belong to the application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in overrides.items():
+        session.conf.set(name, value)
     return session
 
 
@@ -56,9 +63,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, for steps that read them several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    _set_checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -92,3 +97,8 @@ def concurrently(action: Callable, items: Collection) -> list:
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheriting(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def _set_checkpoint_folder(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))

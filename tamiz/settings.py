@@ -72,7 +72,8 @@ class Settings:
 
     def for_head(self) -> Settings:
         """The settings under which the second-stage head trains."""
-        epochs, rate = self.head_epochs or self.epochs, self.head_learning_rate or self.learning_rate
+        epochs = self.head_epochs or self.epochs
+        rate = self.head_learning_rate or self.learning_rate
         return replace(self, epochs=epochs, learning_rate=rate)
 
 

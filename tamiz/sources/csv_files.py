@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import stripped
-from tamiz.session import spread
 
 # Column names under which the text and the label may come, in English and Spanish.
 TEXT_ALIASES = ("text", "tweet", "sentence", "content", "tweet_text", "mensaje", "texto", "comentario", "contenido")
@@ -68,8 +67,7 @@ def decoded(is_utf8: str, starts_file: str = "true") -> Column:
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace `raw_bytes` by `encoding` and `content`. A file is Latin-1 unless all of it is valid UTF-8."""
     encoding = "if(coalesce(is_valid_utf8(string(raw_bytes)), true), 'utf-8', 'latin-1') AS encoding"
-    examined = spread(files).selectExpr("*", encoding)
-    return examined.withColumn("content", decoded("encoding = 'utf-8'")).drop("raw_bytes")
+    return files.selectExpr("*", encoding).withColumn("content", decoded("encoding = 'utf-8'")).drop("raw_bytes")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -163,8 +161,8 @@ def records_of(entries: DataFrame) -> DataFrame:
 
 
 def rejected_files(entries: DataFrame) -> DataFrame:
-    """The files that could not be loaded, with `status` and `reason`."""
-    return entries.where("status != 'ok'").select("file_id", "file_name", "status", "reason")
+    """The files that could not be loaded, with `status` and `reason`, gathered so that they are stored in few files."""
+    return entries.where("status != 'ok'").select("file_id", "file_name", "status", "reason").hint("rebalance")
 
 
 def write_csv_folder(rows: DataFrame, path: str) -> None:

@@ -14,9 +14,8 @@ No record is shuffled. The header of a large file must end within its first bloc
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamiz.functions.windows import over
-from tamiz.session import checkpointed, session_with
+from tamiz.operators.lookup import local_table
+from tamiz.session import checkpointed, session_with, spread
 from tamiz.sources.csv_files import (
     FIELD,
     FIRST_FAULT,
@@ -42,6 +42,7 @@ from tamiz.sources.files import Folder, locate
 
 BLOCK_BYTES = 16 << 20
 MAX_TASKS = 100_000
+FEW_FILES_PER_CORE = 4
 
 _LINE_END = re.compile(rb"[\r\n]")
 _QUOTES_CLOSED = rf"\A(?:{FIELD}[%1$s\r\n])*+{FIELD}\z"
@@ -68,30 +69,39 @@ class CsvFolder:
 
     def scan(self, keep: Sequence[str] = ()) -> DataFrame:
         """The entries of all files; see `scan_files`."""
-        return self.scan_listed(self.spark.read.load(self._folder.path, **_READ_OPTIONS), keep)
+        listed = self.spark.read.load(self._folder.path, **_READ_OPTIONS)
+        sizes = self._folder.file_sizes()
+        whole = listed.where(f"length <= {self.block_bytes}").selectExpr("path", "content AS raw_bytes")
+        # Spark gives a few files a task each, but makes far too many tasks of a heap of tiny ones.
+        if len(sizes) > FEW_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism:
+            whole = spread(whole)
+        return self._scan(listed, whole, sizes, keep)
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
-        """A stream that lists new files, for `scan_listed`. Files must be moved into the folder complete."""
+        """A stream that lists new files, for `scan_arrivals`. Files must be moved into the folder complete."""
         # Left to itself, Spark starts one task per new file just to look up its length.
         cores = str(self.spark.sparkContext.defaultParallelism)
         spark = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
         listed = spark.readStream.load(self._folder.path, maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
         return listed.select("path", "length")
 
-    def scan_listed(self, listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The entries of the listed files, and of the folder's files without bytes, which Spark never lists."""
-        whole, large = listed.where(f"length <= {self.block_bytes}"), listed.where(f"length > {self.block_bytes}")
-        if "content" in listed.columns:
-            whole = whole.selectExpr("path", "content AS raw_bytes")
-        else:
-            whole = _read_ranges(whole.selectExpr("path", "0L AS start", "length AS stop")).select("path", "raw_bytes")
-        sizes = self._folder.file_sizes()
+    def scan_arrivals(self, listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The entries of the files in one micro-batch of `arrivals`, and of all the folder's files without bytes."""
+        ranges = listed.where(f"length <= {self.block_bytes}").selectExpr("path", "0L AS start", "length AS stop")
+        whole = _read_ranges(ranges.repartition(self.spark.sparkContext.defaultParallelism))
+        return self._scan(listed, whole.select("path", "raw_bytes"), self._folder.file_sizes(), keep)
+
+    def _scan(self, listed: DataFrame, whole: DataFrame, sizes: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
+        """The entries of the files read `whole`, of the other `listed` ones, and of those without bytes."""
+        # Spark never lists a file without bytes, but it must be reported.
         if empty := [path for path, size in sizes.items() if not size]:
-            rows = self.spark.createDataFrame(pa.table({"path": empty})).coalesce(1)
-            whole = whole.unionByName(rows, allowMissingColumns=True)
+            whole = whole.unionByName(local_table(self.spark, pa.table({"path": empty})), allowMissingColumns=True)
         entries = scan_files(self._identify(whole).select(*_NAMES, "raw_bytes"), keep)
 
-        n_blocks = sum(math.ceil(size / self.block_bytes) for size in sizes.values() if size > self.block_bytes)
+        large = listed.where(f"length > {self.block_bytes}")
+        n_blocks = 0
+        if any(size > self.block_bytes for size in sizes.values()):
+            n_blocks = large.selectExpr(f"sum(ceil(length / {self.block_bytes}))").first()[0]
         if not n_blocks:
             return entries
         blocks = (
@@ -131,7 +141,8 @@ def _read_ranges(ranges: DataFrame) -> DataFrame:
             for index, row in enumerate(batch.select(["path", "start", "stop"]).to_pylist()):
                 system, path = locate(row["path"])
                 with system.open_input_file(path) as file:
-                    start, stop = _next_line(file, row["start"]), _next_line(file, row["stop"])
+                    start = _next_line(file, row["start"])
+                    stop = _next_line(file, row["stop"])
                     raw_bytes = pa.array([file.read_at(stop - start, start)], pa.binary())
                 yield batch.slice(index, 1).append_column("offset", [start]).append_column("raw_bytes", raw_bytes)
 

@@ -7,23 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 _CSV_FILES = "file_id bigint, file_name string, arrived_at timestamp, raw_bytes binary"
 
 SCHEMAS = {
+    # Posts of many corpora. `row_id` is unique; `hs` is the label, 1 for hostile; the split is the publisher's.
     "tweets": "row_id bigint, corpus_id bigint, official_split string, id bigint, text string, hs int, tr int, ag int",
+    # Longer comments with two raw labels: a grade as it was typed, and the name of a category.
     "forum_comments": "row_id bigint, mensaje string, intensidad string, categoria string",
+    # Long texts, and labels for some of them.
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, toxic int",
+    # Whole CSV files that together form one data set, and files that are each a data set of their own.
     "export_files": _CSV_FILES,
     "upload_files": _CSV_FILES,
+    # Unlabelled live posts. An edit has a higher `revision`; rows equal in `post_id` and `revision` are replays.
     "feed_posts": (
         "post_id bigint, revision int, channel_name string, posted_at timestamp, received_at timestamp, text string"
     ),
+    # The validation outputs that earlier runs logged; rows equal in `score_id` are repeated writes.
     "eval_logits": "score_id bigint, run_id bigint, fold int, example_id bigint, true_class int, logits array<float>",
+    # The settings of those runs. The runs of one `study` share their examples and folds.
     "cv_runs": (
         "run_id bigint, study string, n_folds int, num_classes int, cv_use_hybrid boolean, "
         "cv_use_dense_ablation boolean, tune_threshold boolean, cw_scale double, batch_size int, "
         "label_names array<string>"
     ),
+    # The lexicons for cleaning.
     "stopwords": "word string",
     "lemmas": "form string, lemma string",
+    # A saved model: its tokens with their ids and vectors, and its layers with their matrices stored row by row.
     "model_vocabulary": "token string, token_index int, embedding array<float>",
     "model_layers": (
         "layer_name string, n_inputs int, n_units int, activation string, kernel array<float>, bias array<float>, "

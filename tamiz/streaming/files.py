@@ -19,7 +19,7 @@ def cleaned_records(folder: CsvFolder, tokenizer: Tokenizer, output: str) -> Liv
     """
 
     def load(batch: DataFrame) -> list[DataFrame]:
-        entries = checkpointed(folder.scan_listed(batch))
+        entries = checkpointed(folder.scan_arrivals(batch))
         tokens = tokenizer.tokenize(records_of(entries))
         cleaned = tokens.selectExpr("file_id", "record_no", "array_join(tokens, ' ') AS clean_text", "raw_label")
         return [cleaned, rejected_files(entries)]

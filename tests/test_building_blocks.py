@@ -3,7 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.seeded import lot
@@ -136,6 +136,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
+    # A builder can put a setting on a running session that could not be set there in any other way.
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
     derived = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
     assert derived.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
     assert derived.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
