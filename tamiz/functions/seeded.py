@@ -6,11 +6,15 @@ purpose is hashed in, so that a split, a draw and a shuffle under one seed are u
 
 from __future__ import annotations
 
+from math import factorial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Above this mean, Poisson counts come from a normal value instead of a walk along the distribution.
 MAX_EXACT_POISSON_MEAN = 100
+# The walk's first steps, after which nearly all rows are done, are spelled out so that Spark can compile them.
+UNROLLED_STEPS = 8
 
 
 def lot(seed: int | Column, purpose: str, *keys: str) -> Column:
@@ -25,7 +29,12 @@ def uniform(seed: int | Column, purpose: str, *keys: str) -> Column:
 
 def poisson(mean: str, first_uniform: str, second_uniform: str) -> Column:
     """A Poisson count from the columns that hold its mean and two independent uniform values."""
-    inverted = f"""
+    terms = [f"pow({mean}, {count}) / {factorial(count)}" for count in range(UNROLLED_STEPS)]
+    first_steps = " ".join(
+        f"WHEN {first_uniform} <= exp(-{mean}) * ({' + '.join(terms[: count + 1])}) THEN {count}L"
+        for count in range(UNROLLED_STEPS)
+    )
+    whole_walk = f"""
         aggregate(
             sequence(1, int({mean} + 8 * sqrt({mean}) + 8)),
             named_struct('count', 0L, 'mass', exp(-{mean}), 'rest', {first_uniform}),
@@ -35,5 +44,5 @@ def poisson(mean: str, first_uniform: str, second_uniform: str) -> Column:
                 named_struct('count', bigint(k), 'mass', walk.mass * {mean} / k, 'rest', walk.rest - walk.mass)),
             walk -> walk.count)"""
     normal = f"sqrt(-2 * ln({first_uniform})) * cos(2 * pi() * {second_uniform})"
-    approximated = f"greatest(0L, bigint(rint({mean} + sqrt({mean}) * {normal})))"
-    return F.expr(f"if({mean} <= {MAX_EXACT_POISSON_MEAN}, {inverted}, {approximated})")
+    rounded = f"greatest(0L, bigint(rint({mean} + sqrt({mean}) * {normal})))"
+    return F.expr(f"CASE WHEN {mean} > {MAX_EXACT_POISSON_MEAN} THEN {rounded} {first_steps} ELSE {whole_walk} END")

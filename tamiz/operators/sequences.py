@@ -99,22 +99,24 @@ def measure_coverage(
     The rows must be encoded uncut under the largest size. A smaller vocabulary is the beginning of
     a larger one, so that one encoding answers for all.
     """
-    unknown = ", ".join(
-        f"sum(size(filter(slice(token_ids, 1, seq_len), id -> id = {UNKNOWN_ID} OR id >= {size})))" for size in sizes
-    )
-    totals = (
-        "count(*) AS n_rows",
-        "sum(least(n_tokens, seq_len)) AS n_ids",
-        f"array({unknown}) AS unknown",
-        "count_if(n_tokens > seq_len) AS n_cut_rows",
-        "sum(greatest(n_tokens - seq_len, 0)) AS n_cut_tokens",
-    )
+
+    def tallies(size: int, length: int) -> Column:
+        return F.expr(
+            f"""struct(
+                {size} AS vocab_size,
+                {length} AS seq_len,
+                count_if(nvl(position, 0) = 0) AS n_rows,
+                count_if(position < {length}) AS n_ids,
+                count_if(position < {length} AND (id = {UNKNOWN_ID} OR id >= {size})) AS n_unknown,
+                count_if(position = {length}) AS n_cut_rows,
+                count_if(position >= {length}) AS n_cut_tokens)"""
+        )
+
     return (
-        encoded.selectExpr(*groups, "token_ids", "size(token_ids) AS n_tokens")
-        .withColumn("seq_len", F.explode(F.lit(list(lengths))))
-        .groupBy("seq_len", *groups)
-        .agg(*map(F.expr, totals))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(sizes)), "unknown")).alias("vocab_size", "n_unknown"))
+        encoded.selectExpr(*groups, "posexplode_outer(token_ids) AS (position, id)")
+        .groupBy(*groups)
+        .agg(F.array(*(tallies(size, length) for size in sizes for length in lengths)).alias("tallies"))
+        .select(*groups, F.inline_outer("tallies"))
         .select("vocab_size", "seq_len", *groups, "n_rows", "n_ids", "n_unknown", "n_cut_rows", "n_cut_tokens")
         .withColumn("unknown_share", F.expr("n_unknown / greatest(n_ids, 1)"))
     )

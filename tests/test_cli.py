@@ -5,9 +5,12 @@ from datetime import UTC, datetime
 import pytest
 
 from tamiz.cli import main
+from tamiz.jobs.uploads import CurrentUploads
 from tamiz.sources.stored_table import StoredTable
 from tests.awkward_tables import write_table
 
+NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
+
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
@@ -64,14 +67,45 @@ def test_a_saved_model_is_evaluated_and_applied(spark, run, stored, data, model,
     assert stored("out/scores", "prediction") == [(0,), (1,)]
 
 
-def test_a_feed_is_followed_until_it_is_caught_up(run, stored, model, tmp_path):
-    noon, feed = datetime(2025, 3, 1, 12, tzinfo=UTC), tmp_path / "feed"
-    feed.mkdir()
-    write_table(feed, "feed_posts", [(1, 1, "a", noon, noon, "bonito día"), (1, 2, "a", noon, noon, "cosa horrible")])
+@pytest.fixture
+def feed(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("feed")
+    revisions = [(1, 1, "a", NOON, NOON, "bonito día"), (1, 2, "a", NOON, NOON, "cosa horrible, horrible")]
+    write_table(folder, "feed_posts", revisions)
+    return folder
+
+
+def test_a_feed_is_followed_until_it_is_caught_up(run, stored, model, feed, tmp_path):
     assert run(f"follow-posts --folder {feed} --model {model} --snapshot {tmp_path}/verdicts") == 0
     assert stored("verdicts", "post_id", "revision", "prediction") == [(1, 2, 1)]
 
 
+def test_a_feeds_vocabulary_is_followed(run, stored, feed, tmp_path):
+    assert run(f"follow-vocabulary --folder {feed} --vocab-size 3 --snapshot {tmp_path}/vocabulary") == 0
+    assert stored("vocabulary", "token_id", "token", "n") == [(0, "", 0), (1, "[UNK]", 3), (2, "horrible", 2)]
+
+
+def test_arriving_files_are_followed(run, stored, data):
+    assert run(f"follow-files --folder {data}") == 0
+    assert set(stored("out/records", "clean_text", "raw_label")) == {("día bonito", "no"), ("cosa horrible", "sí")}
+    assert stored("out/rejected_files", "file_name") == [("bad.csv",)]
+
+
+def test_a_log_is_followed_from_before_its_first_entry(run, stored, awkward_dir, tmp_path):
+    (tmp_path / "log").mkdir()
+    command = f"follow-scores --folder {tmp_path}/log --runs {awkward_dir}/cv_runs.parquet --snapshot {tmp_path}/now"
+    assert run(command) == 0
+    write_table(tmp_path / "log", "eval_logits", [(1, 1, 1, 1, 1, [0.0, 2.0])])
+    assert run(command) == 0
+    assert stored("now", "run_id", "n_rows", "accuracy") == [(1, 1, 1.0)]
+
+
+def test_a_delivery_is_merged(spark, run, tmp_path):
+    write_table(tmp_path, "upload_files", [(1, "a", NOON, b"text;hs\nviejo;0"), (2, "a", NOON, b"text;hs\nnuevo;1")])
+    assert run(f"merge --delivery {tmp_path}/upload_files.parquet") == 0
+    assert [row.text for row in CurrentUploads(spark, f"{tmp_path}/out").records().collect()] == ["nuevo"]
+
+
 def test_logged_runs_and_ready_made_queries(run, stored, awkward_dir, tmp_path):
     assert run(f"evaluate --scores {awkward_dir}/eval_logits.parquet --runs {awkward_dir}/cv_runs.parquet") == 0
     assert {"summary.csv", "fold_01_report.txt"} <= {path.name for path in (tmp_path / "out/run_id=2").iterdir()}
@@ -82,5 +116,7 @@ def test_logged_runs_and_ready_made_queries(run, stored, awkward_dir, tmp_path):
 def test_errors_end_in_a_failure_status(run, data, caplog):
     assert run(f"crossval --csv {data} --folds 1") == 1
     assert "at least 2 folds" in caplog.text
+    assert run(f"crossval --csv {data} --folds-at-once 0") == 1
+    assert "At least one fold" in caplog.text
     assert run(f"holdout --csv {data}/bad.csv") == 1
     assert "No record could be loaded" in caplog.text
