@@ -67,11 +67,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: dearer to write, and cheaper for steps that need few columns or rows."""
-    path = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def staged(rows: DataFrame, partition_by: Collection[str] = ()) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: dearer to write, and cheaper for steps that need few columns or rows.
+
+    The new folder that holds the copy is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -79,13 +85,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of `rows`; for a plain scan, the size of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before work that is costly per row.
 
     A table of a few row groups is scanned by a few tasks. Large inputs are returned as they are,
     so at most `MAX_TASK_BYTES` per core is ever shuffled for this.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_TASK_BYTES else rows
