@@ -31,11 +31,15 @@ def group_key(*columns: str) -> Column:
     return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to have a split for each core. Any other is returned as it is."""
+    small = estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * MIN_SPLIT_BYTES
+    return spread(rows) if small else rows
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """`doc_id`, the whole text and `more`, on all cores even if the table is a single small file."""
-    small = estimated_bytes(docs) < docs.sparkSession.sparkContext.defaultParallelism * MIN_SPLIT_BYTES
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), *more)
-    return spread(texts) if small else texts
+    """`doc_id`, the whole text and `more`, ready for costly work on the texts."""
+    return on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text(), *more))
 
 
 def wrapped(docs: DataFrame, *columns: Column | str) -> DataFrame:

@@ -15,6 +15,7 @@ from tamiz.functions.arrow_lists import count_per_list, list_lengths
 
 # Working arrays take some tens of bytes per byte of text, so tasks go through their batches in slices.
 SLICE_BYTES = 1 << 20
+MAX_HELD_ROWS = 1 << 21
 SPACE = ord(" ")
 
 
@@ -26,6 +27,24 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch.slice(start, stop - start)
 
 
+def presummed(counts: Iterable[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add up the other columns of a task's tables by `keys`, as far as bounded memory allows, before Spark does."""
+
+    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        values = [name for name in tables[0].column_names if name not in keys]
+        sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+        return sums.rename_columns([*keys, *values]).to_batches()
+
+    held = []
+    for table in filter(len, counts):
+        held.append(table)
+        if sum(map(len, held)) >= MAX_HELD_ROWS:
+            yield from summed(held)
+            held = []
+    if held:
+        yield from summed(held)
+
+
 def bounds(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive lists starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
