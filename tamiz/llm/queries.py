@@ -11,14 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.arrow_lists import list_lengths
+from tamiz.llm.additive import score_documents
+from tamiz.llm.context_tree import bits_per_byte, context_tree
 from tamiz.llm.curriculum import cycled_schedule, mix_sources
 from tamiz.llm.exact_dedup import find_copies
+from tamiz.llm.language import document_evidence, fit_text_model, identify, page_evidence
 from tamiz.llm.line_dedup import dedup_lines
+from tamiz.llm.near_dedup import find_near_copies
 from tamiz.llm.packing import pack_documents
-from tamiz.llm.rows import whole_text
+from tamiz.llm.quality import judge_quality
+from tamiz.llm.rows import KEY, whole_text
 from tamiz.llm.texts import bounds
 from tamiz.llm.token_store import TokenStore
 from tamiz.llm.tokenizing import ID_TYPE, SharedTokenizer
+from tamiz.llm.toxicity import fit_toxicity
+from tamiz.llm.unigrams import add_one_words
 from tamiz.session import scratch_folder
 
 SCHEMAS = {
@@ -27,6 +34,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 TOKENIZER_FILE = "byte_bpe_50k.json"
+NEAR_COPY_PERCENT = 85
+TOXIC_SCORE = 0.3
 # Weights at the start, middle and end of training that average 1, 2 and 3: one fades, one is steady, one grows.
 WEIGHT_CURVES = [[1.5, 1.25, 0.0], [2.0, 2.0, 2.0], [2.5, 2.75, 4.0]]
 
@@ -60,6 +69,27 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_checksums(pack_documents(read_corpus_table(spark, data_dir), standard_tokenizer(spark)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability by context-tree weighting and by add-one words; a seventh is held out."""
+    models = {"words": add_one_words(), "bytes": context_tree()}
+    return score_documents(read_corpus_table(spark, data_dir), models, training=~held_out(7)).select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        F.col("words.n").alias("n_tokens"),
+        "words.n_known",
+        F.col("words.n_training").alias("train_tokens"),
+        F.col("words.score").alias("base_score"),
+        "bytes.score",
+        bits_per_byte(F.col("bytes")).alias("bits_per_byte"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its main counts and whether it passes the base rule and the thresholds of its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(read_corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ids of all documents to a token store, and report from its files each one's place and CRC-32."""
 
@@ -79,6 +109,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component of near copies and whether it is the one that stays."""
+    return find_near_copies(read_corpus_table(spark, data_dir), NEAR_COPY_PERCENT)
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that the mix takes of it and when, in the order of first use; unused ones come last."""
     docs = read_corpus_table(spark, data_dir)
@@ -87,6 +122,22 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic and its toxic passages; a quarter of the labels is held out."""
+    docs = read_corpus_table(spark, data_dir)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out(4)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out(4).alias("held_out"), "score", predicted, "evidence", "passages")
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has either a `doc_id` or a `page_id`."""
+    docs = document_evidence(read_corpus_table(spark, data_dir)).drop(*KEY)
+    pages = page_evidence(read_corpus_table(spark, data_dir, "pages"))
+    verdicts = identify(docs.unionByName(pages, allowMissingColumns=True), fit_text_model(docs))
+    return verdicts.select("doc_id", "page_id", "language", "confidence", "kept", "text_language", "declared", "host")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of identical texts and whether it is the one that stays."""
     return find_copies(read_corpus_table(spark, data_dir))
