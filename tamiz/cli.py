@@ -140,11 +140,10 @@ def _training_options(parser: ArgumentParser) -> None:
     parser.add_argument("--epochs", type=int, help="most epochs for the backbone")
     parser.add_argument("--head-epochs", type=int, help="most epochs for the head, if not --epochs")
     parser.add_argument("--patience", type=int, help="epochs without gain before training stops")
-    parser.add_argument("--patience-rows", type=int, help="rows without gain before it stops sooner; 0: never")
     parser.add_argument("--min-gain", type=float, help="share by which the validation loss must fall for a gain")
     parser.add_argument("--learning-rate", type=float, help="the first step size")
     parser.add_argument("--head-learning-rate", type=float, help="the same for the head, if not --learning-rate")
-    parser.add_argument("--max-steps", type=int, help="steps per task and epoch beyond which batches grow; 0: never")
+    parser.add_argument("--shards", type=int, help="tasks whose weights are averaged, if not as many as fit the cores")
     parser.add_argument("--label-names", nargs="+", help="class names in code order, if not the labels as written")
 
 

@@ -2,7 +2,8 @@
 
 The rows are shuffled once and packed into blocks of a few thousand, each an Arrow record batch in
 one binary value. Folds get their copies of the rows block by block, so whatever the number of
-folds and epochs, Spark handles every single row only once.
+folds and epochs, Spark handles every single row only once. The blocks are stored as Parquet, in a
+folder per fold and side and a file per shard, so a pass reads only the side and the folds it needs.
 """
 
 from __future__ import annotations
@@ -10,12 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from tamiz.functions.arrow_lists import list_lengths, matrix_to_lists
 from tamiz.functions.seeded import lot
 from tamiz.models.network import Network, in_double_precision, is_recurrent, outputs
 from tamiz.operators.sequences import Encoder, IdLookup
-from tamiz.session import checkpointed
+from tamiz.session import staged
 from tamiz.settings import Settings
 
 # The fold number of a run that trains just one model.
@@ -42,13 +42,13 @@ _TOTALS = "fold bigint, lane bigint, total binary"
 
 # From a fold's number and a block to the same block with other inputs.
 BlockView = Callable[[int, pa.RecordBatch], pa.RecordBatch]
-# From a fold's number and one shard's blocks, each with its `validation` flag, to a single-precision vector.
-ShardTotal = Callable[[int, Iterator[tuple[bool, pa.RecordBatch]]], np.ndarray]
+# From the numbers of a fold and a shard and that shard's blocks, each with its `validation` flag, to a vector.
+ShardTotal = Callable[[int, int, Iterator[tuple[bool, pa.RecordBatch]]], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored blocks of rows. Each partition is one shard of one fold.
+    """Stored blocks of rows.
 
     All rows have `target` and `inputs`; training rows also have their `weight`, and validation rows
     their keys. Tasks see every block through the `view`, if there is one.
@@ -58,7 +58,6 @@ class Examples:
     row_schema: str
     folds: Sequence[int]
     shards_per_fold: int
-    rows_per_fold: int
     view: BlockView | None = None
 
     @classmethod
@@ -82,6 +81,8 @@ class Examples:
         folds = list(weights)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         shards, n_packers = plan_shards(rows_per_fold, len(folds), cores, MIN_SHARD_ROWS[settings.backbone])
+        if settings.shards:
+            shards = n_packers = settings.shards
         rows = rows.withColumn("weights", F.array(*weights.values()).cast("array<float>"))
 
         encode = encoder.in_task(settings.seq_len) if encoder else None
@@ -98,8 +99,7 @@ class Examples:
         if len(folds) > 1:
             shard = (F.array_position(F.lit(folds), F.col("fold")) - 1) * shards + F.col("task") % shards
             blocks = blocks.repartitionById(len(folds) * shards, shard.cast("int"))
-            blocks = blocks.sortWithinPartitions("number", "task")
-        return cls(checkpointed(blocks), rows.select(*keys, "target").schema.toDDL(), folds, shards, rows_per_fold)
+        return cls(_stored(blocks, shards), rows.select(*keys, "target").schema.toDDL(), folds, shards)
 
     def as_features(self, backbones: Mapping[int, Network]) -> Examples:
         """The same shards with each fold's backbone features as inputs. The backbones are only read.
@@ -114,7 +114,7 @@ class Examples:
             for label, block in _unpack(batches, extract):
                 yield _pack(label, block)
 
-        return replace(self, blocks=checkpointed(self.blocks.mapInArrow(convert, _BLOCKS)))
+        return replace(self, blocks=_stored(self.blocks.mapInArrow(convert, _BLOCKS), self.shards_per_fold))
 
     def validation_logits(self, networks: Mapping[int, Network]) -> DataFrame:
         """The validation rows with their `fold`, and their `logits` under that fold's network."""
@@ -128,31 +128,35 @@ class Examples:
 
         return self.blocks.where("validation").mapInArrow(convert, f"{self.row_schema}, fold int, logits array<double>")
 
+    def select(self, folds: Sequence[int], condition: str) -> DataFrame:
+        """The blocks of `folds` that meet an SQL condition on `validation`."""
+        return self.blocks.where(condition).where(F.col("fold").isin(*folds))
+
     def sum_over_shards(
-        self, folds: Sequence[int], condition: str, shard_total: ShardTotal, total_bytes: int
+        self, folds: Sequence[int], condition: str, shard_total: ShardTotal, nothing: np.ndarray
     ) -> dict[int, np.ndarray]:
-        """Each fold's sum of `shard_total`, of `total_bytes` each, over the blocks that meet an SQL condition."""
-        view = self.view
+        """Each fold's sum of `shard_total` over the selected blocks. `nothing` is such a vector of zeros."""
+        view, n_shards, dtype = self.view, self.shards_per_fold, nothing.dtype
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if (first := next(batches, None)) is not None:
-                fold = first["fold"][0].as_py()
-                blocks = ((label["validation"], block) for label, block in _unpack(chain([first], batches), view))
-                total = shard_total(fold, blocks).tobytes()
-                yield pa.record_batch({"fold": [fold], "lane": [TaskContext.get().partitionId()], "total": [total]})
-
-        def add(group: pa.Table) -> pa.Table:
-            return group.slice(0, 1).drop_columns("total").append_column("total", [[_add_up(group).tobytes()]])
-
-        totals = self.blocks.where(condition).where(F.col("fold").isin(*folds)).mapInArrow(compute, _TOTALS)
-        n_lanes = self.shards_per_fold
-        while n_lanes > 1 and len(folds) * n_lanes * total_bytes > MAX_FETCHED_BYTES:
+            by_shard = groupby(_unpack(batches, view), lambda entry: (entry[0]["fold"], entry[0]["task"] % n_shards))
+            for (fold, shard), own in by_shard:
+                total = shard_total(fold, shard, ((label["validation"], block) for label, block in own))
+                yield pa.record_batch({"fold": [fold], "lane": [shard], "total": [total.tobytes()]})
+
+        def add_up(totals: pa.Table) -> np.ndarray:
+            return sum(np.frombuffer(total.as_buffer(), dtype) for total in totals.sort_by("lane")["total"])
+
+        def merge(lane: pa.Table) -> pa.Table:
+            return lane.slice(0, 1).drop_columns("total").append_column("total", [[add_up(lane).tobytes()]])
+
+        totals, n_lanes = self.select(folds, condition).mapInArrow(compute, _TOTALS), n_shards
+        while n_lanes > 1 and len(folds) * n_lanes * nothing.nbytes > MAX_FETCHED_BYTES:
             n_lanes = math.ceil(n_lanes / FAN_IN)
             lanes = totals.withColumn("lane", F.col("lane") % n_lanes).groupBy("fold", "lane")
-            totals = lanes.applyInArrow(add, _TOTALS)
+            totals = lanes.applyInArrow(merge, _TOTALS)
         fetched = totals.toArrow()
-        of_row = fetched["fold"].to_numpy()
-        return {fold: _add_up(fetched.filter(of_row == fold)) for fold in folds if fold in of_row}
+        return {fold: nothing + add_up(fetched.filter(pc.field("fold") == fold)) for fold in folds}
 
     def _applier(self, networks: Mapping[int, Network]) -> BlockView:
         """A task function that replaces a block's inputs by the outputs of a fold's network."""
@@ -187,6 +191,12 @@ def plan_shards(n_rows: int, n_folds: int, cores: int, min_rows: int) -> tuple[i
     return shards, shards * max(1, useful_tasks // shards)
 
 
+def _stored(blocks: DataFrame, n_shards: int) -> DataFrame:
+    folders = ["fold", "validation"]
+    ordered = blocks.sortWithinPartitions(*folders, F.col("task") % n_shards, "number", "task")
+    return staged(ordered, folders).select(*blocks.columns)
+
+
 def _encode_by_join(rows: DataFrame, folds: list[int], encoder: Encoder, seq_len: int) -> DataFrame:
     """For vocabularies too large for the tasks: a copy of each row per fold, encoded for that fold alone."""
     copies = rows.drop("fold").select("*", F.posexplode(F.lit(folds)).alias("_place", "fold"))
@@ -224,7 +234,3 @@ def _unpack(batches: Iterator[pa.RecordBatch], view: BlockView | None) -> Iterat
         for label, packed in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
             block = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
             yield label, view(label["fold"], block) if view else block
-
-
-def _add_up(totals: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer(), np.float32) for total in totals["total"])

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.models.descent import Descent, log_softmax
@@ -28,24 +28,26 @@ from tamiz.settings import Settings
 
 log = logging.getLogger(__name__)
 
-MAX_GROWN_BATCH = 256
 # The step size halves after this many epochs in a row that lower the validation loss by no more than this.
 PLATEAU_EPOCHS, MIN_PROGRESS = 2, 1e-4
 
 
 class _Quality(NamedTuple):
     loss: float
-    accuracy: float
+    confusion: list[list[int]]
 
 
 class Epoch(NamedTuple):
-    """One line of a training log. Without validation rows, the training loss stands in for `val_loss`."""
+    """One line of a training log. Without validation rows, the training loss stands in for `val_loss`.
+
+    `confusion` counts the validation rows by true class and then by the class with the largest logit.
+    """
 
     epoch: int
     learning_rate: float
     train_loss: float
     val_loss: float
-    val_accuracy: float | None
+    confusion: list[list[int]] | None
 
 
 @dataclass
@@ -64,14 +66,16 @@ class Fit:
         return min(self.history, key=lambda line: line.val_loss).epoch
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """The history as a table, in which `is_best` marks the best epoch."""
-        schema = "epoch int, learning_rate double, train_loss double, val_loss double, val_accuracy double"
+        """The history as a table, with `val_accuracy`, in which `is_best` marks the best epoch."""
+        schema = "epoch int, learning_rate double, train_loss double, val_loss double, confusion array<array<long>>"
         lines = spark.createDataFrame(pa.Table.from_pylist([line._asdict() for line in self.history]), schema)
-        return lines.selectExpr("*", f"epoch = {self.best_epoch} AS is_best")
+        n_right = "aggregate(transform(confusion, (line, target) -> line[target]), 0L, (total, n) -> total + n)"
+        n_rows = "aggregate(flatten(confusion), 0L, (total, n) -> total + n)"
+        return lines.selectExpr("*", f"{n_right} / {n_rows} AS val_accuracy", f"epoch = {self.best_epoch} AS is_best")
 
-    def record(self, weights: Weights, train_loss: float, val_loss: float, val_accuracy: float | None) -> None:
+    def record(self, weights: Weights, train_loss: float, val_loss: float, confusion: list[list[int]] | None) -> None:
         """Log an epoch, keep its weights if they are the best, and halve the step size on a plateau."""
-        self.history.append(Epoch(len(self.history) + 1, self.learning_rate, train_loss, val_loss, val_accuracy))
+        self.history.append(Epoch(len(self.history) + 1, self.learning_rate, train_loss, val_loss, confusion))
         if self.best_epoch == len(self.history):
             self.network = Network(self.network.layers, weights)
         self._stalled += 1
@@ -81,14 +85,13 @@ class Fit:
             self.learning_rate = self.learning_rate / 2
             self._stalled = 0
 
-    def is_over(self, settings: Settings, rows_per_epoch: int) -> bool:
+    def is_over(self, settings: Settings) -> bool:
         """Whether the epochs are used up, or the validation loss has not fallen for long enough."""
         lowest, idle = math.inf, 0
         for line in self.history:
             gained = line.val_loss < lowest * (1 - settings.min_gain)
             lowest, idle = (line.val_loss, 0) if gained else (lowest, idle + 1)
-        out_of_patience = idle >= settings.patience or idle * rows_per_epoch >= (settings.patience_rows or math.inf)
-        return out_of_patience or len(self.history) >= settings.epochs
+        return idle >= settings.patience or len(self.history) >= settings.epochs
 
 
 def train(examples: Examples, layers: Stack, settings: Settings, rescore: bool = False) -> dict[int, Fit]:
@@ -110,7 +113,7 @@ def train(examples: Examples, layers: Stack, settings: Settings, rescore: bool =
             train_loss = training.loss if training else step_loss
             fits[fold].record(weights, train_loss, *(validation or (train_loss, None)))
             log.info("%s, model %d: %s", layers[-1].name, fold, fits[fold].history[-1])
-            if fits[fold].is_over(settings, examples.rows_per_fold):
+            if fits[fold].is_over(settings):
                 running.pop(fold).destroy()
     return fits
 
@@ -125,23 +128,20 @@ def _run_epoch(
 ) -> dict[int, tuple[Weights, float]]:
     """For each fold in `shared`, the shards' improved weights averaged by their rows, and the mean loss on the way."""
     schedule = {fold: (fits[fold].learning_rate, len(fits[fold].history)) for fold in shared}
-    grown = examples.rows_per_fold // examples.shards_per_fold // settings.max_steps if settings.max_steps else 0
-    batch_size = max(settings.batch_size, min(MAX_GROWN_BATCH, grown))
-    seed = settings.seed
 
-    def descend(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
+    def descend(fold: int, shard: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
         rate, epochs_done = schedule[fold]
-        rng = np.random.default_rng([seed, epochs_done, TaskContext.get().partitionId()])
-        descent = Descent(layers, shared[fold].value, rate, batch_size, rng)
+        rng = np.random.default_rng([settings.seed, epochs_done, fold, shard])
+        descent = Descent(layers, shared[fold].value, rate, settings.batch_size, rng)
         for _, block in blocks:
             descent.learn(*sequences(block), block["target"].to_numpy(), block["weight"].to_numpy())
         weighed = (values.ravel() * descent.n_rows for values in descent.weights.values())
         return np.concatenate([[descent.n_rows, descent.weight_sum, descent.loss_sum], *weighed], dtype=np.float32)
 
     template = next(iter(fits.values())).network.weights
-    model_bytes = sum(values.nbytes for values in template.values())
+    nothing = np.zeros(3 + sum(values.size for values in template.values()), np.float32)
     improved = {}
-    for fold, total in examples.sum_over_shards(list(shared), "NOT validation", descend, model_bytes).items():
+    for fold, total in examples.sum_over_shards(list(shared), "NOT validation", descend, nothing).items():
         n_rows, weight_sum, loss_sum = total[:3].tolist()
         improved[fold] = _unflatten(total[3:] / n_rows, template), loss_sum / weight_sum
     return improved
@@ -151,22 +151,25 @@ def _measure(
     examples: Examples, layers: Stack, shared: Mapping[int, Broadcast], both_sides: bool
 ) -> dict[int, list[_Quality | None]]:
     """For each fold in `shared`, the quality on its training and its validation rows; None where none were scored."""
+    n_classes = layers[-1].n_units
+    # Per side, the summed loss and then the cells of the confusion matrix.
+    nothing = np.zeros(2 * (1 + n_classes**2))
 
-    def tally(fold: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
-        sides = np.zeros((2, 3))
+    def tally(fold: int, shard: int, blocks: Iterator[tuple[bool, pa.RecordBatch]]) -> np.ndarray:
+        sides = nothing.reshape(2, -1).copy()
         for validation, block in blocks:
-            logits, = outputs([layers], shared[fold].value, *sequences(block))
-            targets = block["target"].to_numpy()
-            losses = -log_softmax(logits)[np.arange(len(targets)), targets]
-            sides[int(validation)] += len(targets), losses.sum(), (logits.argmax(axis=1) == targets).sum()
-        return sides.ravel().astype(np.float32)
-
-    def quality(n_rows: float, loss_sum: float, n_right: float) -> _Quality | None:
-        return _Quality(loss_sum / n_rows, n_right / n_rows) if n_rows else None
-
-    nothing = np.zeros(6, np.float32)
-    totals = examples.sum_over_shards(list(shared), "true" if both_sides else "validation", tally, nothing.nbytes)
-    return {fold: [quality(*side) for side in totals.get(fold, nothing).reshape(2, 3).tolist()] for fold in shared}
+            (logits,) = outputs([layers], shared[fold].value, *sequences(block))
+            targets, side = block["target"].to_numpy(), sides[int(validation)]
+            side[0] -= log_softmax(logits)[np.arange(len(targets)), targets].sum()
+            side[1:] += np.bincount(targets * n_classes + logits.argmax(axis=1), minlength=n_classes**2)
+        return sides.ravel()
+
+    def quality(side: np.ndarray) -> _Quality | None:
+        cells = side[1:].astype(np.int64).reshape(n_classes, n_classes)
+        return _Quality(float(side[0] / cells.sum()), cells.tolist()) if cells.any() else None
+
+    totals = examples.sum_over_shards(list(shared), "true" if both_sides else "validation", tally, nothing)
+    return {fold: list(map(quality, total.reshape(2, -1))) for fold, total in totals.items()}
 
 
 def _unflatten(flat: np.ndarray, template: Weights) -> Weights:

@@ -22,11 +22,10 @@ class Settings:
         head_epochs: The same for the second-stage head; by default equal to `epochs`.
         min_gain: The share by which the validation loss must fall to count as a gain.
         patience: Training stops after this many epochs in a row without a gain...
-        patience_rows: ...or as soon as such epochs have covered this many rows. None waits for `patience`.
         learning_rate: The first step size.
         head_learning_rate: The same for the head; by default equal to `learning_rate`.
         batch_size: Rows per mini-batch.
-        max_steps: Steps per task and epoch beyond which mini-batches grow, up to 256 rows. None keeps their size.
+        shards: Tasks whose weights are averaged after each epoch. By default their number follows the cluster's cores.
         seed: Seed of all splits, draws, shuffles and initial weights.
         test_size: Hold-out runs: the share of rows kept for testing.
         balance: Hold-out runs: upsample the training side.
@@ -44,13 +43,12 @@ class Settings:
     embedding_dim: int = 64
     epochs: int = 10
     head_epochs: int | None = None
-    min_gain: float = 0.01
+    min_gain: float = 0.0
     patience: int = 3
-    patience_rows: int | None = 5000
     learning_rate: float = 0.005
     head_learning_rate: float | None = None
     batch_size: int = 32
-    max_steps: int | None = 100
+    shards: int | None = None
     seed: int = 42
     test_size: float = 0.2
     balance: bool = True
@@ -69,6 +67,8 @@ class Settings:
         for name in ("seq_len", "embedding_dim", "epochs", "patience", "learning_rate", "batch_size", "cw_scale"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive, not {getattr(self, name)}.")
+        if self.shards is not None and self.shards <= 0:
+            raise ValueError(f"shards must be positive, not {self.shards}.")
 
     def for_head(self) -> Settings:
         """The settings under which the second-stage head trains."""

@@ -9,6 +9,7 @@ from tamiz.models.descent import loss_and_gradients
 from tamiz.models.layers import Batch, Dense, Dropout, Embedding, MeanEmbedding, TwoWayGru
 from tamiz.models.network import Network, in_double_precision, outputs
 from tamiz.models.training import Fit
+from tamiz.settings import Settings
 
 POOLED = (MeanEmbedding(6, 4), Dense("hidden", 4, 5, "relu"), Dense("logits", 5, 3))
 RECURRENT = (
@@ -70,3 +71,13 @@ def test_the_step_size_halves_on_plateaus_and_the_best_weights_are_kept():
         fit.record({"epoch": epoch}, 0.0, loss, None)
     assert [line.learning_rate for line in fit.history] == [8, 8, 8, 4, 4, 4, 2, 2, 1]
     assert fit.best_epoch == fit.network.weights["epoch"] == 4
+
+
+@pytest.mark.parametrize(
+    ("options", "last_epoch"), [({}, 8), ({"patience": 1}, 3), ({"min_gain": 0.01}, 4), ({"epochs": 6}, 6)]
+)
+def test_training_stops_when_the_settings_say_so(options, last_epoch):
+    fit, losses = Fit(Network((), {}), learning_rate=1.0), iter([1.0, 0.999, 1.1, 1.0, 0.998, 0.998, 1.2, 1.3, 0.1])
+    while not fit.is_over(Settings(**options)):
+        fit.record({}, 0.0, next(losses), None)
+    assert len(fit.history) == last_epoch

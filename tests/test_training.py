@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from statistics import mean
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tamiz.jobs.fixed_split import train_backbone
 from tamiz.models.examples import MAX_SHARD_ROWS, MIN_SHARD_ROWS, Examples, plan_shards
+from tamiz.models.layers import Dense
 from tamiz.models.logistic import Logistic
 from tamiz.models.network import backbone_layers, head_layers
 from tamiz.models.text_model import TextModel
@@ -91,6 +93,29 @@ def test_tasks_that_fail_halfway_change_no_weight(examples):
         np.testing.assert_equal(fit.network.weights, undisturbed[fold].network.weights)
 
 
+@pytest.mark.parametrize("announced_rows", [1000, 10**9])
+def test_batch_size_and_stopping_do_not_depend_on_the_size_of_the_data(spark, announced_rows):
+    class Stuck(Dense):
+        """Never learns, and fails on a mini-batch of another size."""
+
+        def __call__(self, weights, x, batch):
+            if batch.rng is not None and len(batch.lengths) != 32:
+                raise ValueError(f"a mini-batch of {len(batch.lengths)} rows")
+            return np.zeros((len(batch.lengths), 2)), lambda gradient: None
+
+    settings = Settings(shards=1)
+    rows = spark.range(8000).selectExpr("id", "int(id % 2) AS target", "array(1F) AS inputs")
+    examples = Examples.prepare(rows, ["id"], {0: F.expr("if(id < 6400, 1, null)")}, announced_rows, settings)
+    (fit,) = train(examples, (Stuck("stuck", 1, 2),), settings).values()
+    assert [line.confusion for line in fit.history] == [[[800, 0], [800, 0]]] * (1 + settings.patience)
+
+
+def test_a_pass_reads_only_the_blocks_of_its_side_and_its_folds(examples, capsys):
+    examples.select([2], "validation").explain("formatted")
+    (filters,) = re.findall("PartitionFilters: .*", capsys.readouterr().out)
+    assert re.search(r"fold#\w+ = 2", filters) and "validation" in filters
+
+
 @pytest.mark.parametrize("n_rows", [1, 30_000, 10**6, 10**11])
 @pytest.mark.parametrize(("n_folds", "cores"), [(1, 8), (10, 8), (5, 4000)])
 def test_shards_are_neither_tiny_nor_huge(n_rows, n_folds, cores):
