@@ -1,47 +1,59 @@
-"""Report files for a run in progress and for logged runs."""
+"""Report files for a run in progress and for logged runs.
+
+A manifest in the output folder lists the files written there. Those that a rerun does not write
+again are retired, so the folder shows the reports of a fresh run. Files of others are never touched.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.operators.lookup import collect_summary, local_table
-from tamiz.operators.metrics import count_cells, overall_scores
+from tamiz.operators.metrics import classification_report, count_cells, overall_scores, summarise_folds
 from tamiz.operators.reports import FOLD_SCORES, SUMMARY_FILE, fold_stem, mean_and_spread, report_files, summary_text
 from tamiz.operators.score_logs import FOLD, decided_cells, validate_scores, with_label_names
+from tamiz.session import checkpointed
 from tamiz.sources.files import Folder, write_files
 from tamiz.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def publish_reports(scored: DataFrame, by: str, output: str, label_names: Sequence[str] | None = None) -> pa.Table:
-    """Write and log a report and a confusion matrix for each 'fold' or 'stage' of one run; return their cells."""
+def publish_reports(
+    scored: DataFrame, by: str, output: str, label_names: Sequence[str] | None = None, anew: bool = False
+) -> pa.Table:
+    """Write and log a report and a confusion matrix for each 'fold' or 'stage' of one run; return their cells.
+
+    If the run starts `anew`, the other files that were published by the same column are retired.
+    """
     cells = collect_summary(count_cells(scored, [by]), "confusion cells")
-    for (part,), own in _grouped(cells, [by]).items():
-        stem = fold_stem(part) if by == "fold" else part
-        _publish(scored.sparkSession, report_files(stem, own, label_names), output)
+    files = {}
+    for part in _reports(local_table(scored.sparkSession, cells), [by]).toArrow().sort_by(by).to_pylist():
+        stem = fold_stem(part[by]) if by == "fold" else part[by]
+        files |= report_files(stem, part["cells"], part["report"], label_names)
+    _publish(Folder.at(scored.sparkSession, output), by, files, anew)
     return cells
 
 
-def publish_summary(fold_scores: DataFrame, output: str) -> None:
-    """Write and log the `summary.csv` of one run."""
-    folds = collect_summary(fold_scores.select("fold", *FOLD_SCORES), "folds").to_pylist()
-    _publish(fold_scores.sparkSession, {SUMMARY_FILE: summary_text(folds)}, output)
+def publish_summary(summary: DataFrame, output: str) -> None:
+    """Write and log the `summary.csv` of one run from its `summarise_folds`."""
+    _publish(Folder.at(summary.sparkSession, output), "fold", {SUMMARY_FILE: summary_text(summary.first())})
 
 
 def log_fold_summary(fold_scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Log the mean and population standard deviation of the folds' scores; return the computed scores."""
-    fetched = collect_summary(fold_scores, "folds")
-    for group, folds in _grouped(fetched, groups).items():
-        title = " ".join(["Cross-validation", *map(str, group)])
-        log.info("%s: accuracy %s, macro-F1 %s", title, *(mean_and_spread(folds, name) for name in FOLD_SCORES))
-    return local_table(fold_scores.sparkSession, fetched)
+    fetched = local_table(fold_scores.sparkSession, collect_summary(fold_scores, "folds"))
+    for summary in sorted(summarise_folds(fetched, groups).where("folds_scored > 0").collect()):
+        title = " ".join(["Cross-validation", *(str(summary[name]) for name in groups)])
+        log.info("%s: accuracy %s, macro-F1 %s", title, *(mean_and_spread(summary, name) for name in FOLD_SCORES))
+    return fetched
 
 
 def quarantine_scores(scores: DataFrame, runs: DataFrame, output: str) -> DataFrame:
@@ -57,37 +69,61 @@ def quarantine_scores(scores: DataFrame, runs: DataFrame, output: str) -> DataFr
     )
 
 
-def write_logged_reports(scores: DataFrame, runs: DataFrame, output: str) -> None:
-    """Write every logged fold's report and confusion matrix into `<output>/run_id=<id>`."""
+def write_logged_reports(scores: DataFrame, runs: DataFrame, output: str) -> DataFrame:
+    """Write every logged fold's report and confusion matrix into `<output>/run_id=<id>`; return each file's `name`."""
 
     def render(fold: dict) -> dict[str, str]:
         stem = f"run_id={fold['run_id']}/{fold_stem(fold['fold'])}"
-        return report_files(stem, fold["cells"], fold["label_names"])
+        return report_files(stem, fold["cells"], fold["report"], fold["label_names"])
 
-    cells = F.collect_list(F.struct("target", "prediction", "n")).alias("cells")
-    write_files(with_label_names(decided_cells(scores, runs).groupBy(*FOLD).agg(cells), runs), render, output)
+    folds = _reports(checkpointed(decided_cells(scores, runs)), FOLD)
+    return _publish_from_tasks(with_label_names(folds, runs), render, output, "_report_files")
 
 
-def write_logged_summaries(scores: DataFrame, runs: DataFrame, output: str) -> None:
-    """Write every logged run's `summary.csv` into `<output>/run_id=<id>`."""
+def write_logged_summaries(scores: DataFrame, runs: DataFrame, output: str) -> DataFrame:
+    """Write every logged run's `summary.csv` into `<output>/run_id=<id>`; return each file's `name`."""
 
     def render(run: dict) -> dict[str, str]:
-        return {f"run_id={run['run_id']}/{SUMMARY_FILE}": summary_text(run["folds"])}
+        return {f"run_id={run['run_id']}/{SUMMARY_FILE}": summary_text(run)}
 
     fold_scores = overall_scores(decided_cells(scores, runs).repartition("run_id"), FOLD)
-    folds = F.collect_list(F.struct("fold", *FOLD_SCORES)).alias("folds")
-    write_files(fold_scores.groupBy("run_id").agg(folds), render, output)
+    return _publish_from_tasks(summarise_folds(fold_scores, ["run_id"]), render, output, "_summary_files")
 
 
-def _grouped(table: pa.Table, groups: Sequence[str]) -> dict[tuple, list[dict]]:
-    rows = defaultdict(list)
-    for row in table.to_pylist():
-        rows[tuple(row[name] for name in groups)].append(row)
-    return dict(sorted(rows.items()))
+def _reports(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the list of its `cells` and that of the rows of its `report`."""
+    own = cells.select(*groups, F.struct("target", "prediction", "n").alias("cell"))
+    lines = classification_report(cells, groups).select(*groups, F.struct("*").alias("line"))
+    both = own.unionByName(lines, allowMissingColumns=True).groupBy(*groups)
+    return both.agg(F.collect_list("cell").alias("cells"), F.collect_list("line").alias("report"))
 
 
-def _publish(spark: SparkSession, files: Mapping[str, str], output: str) -> None:
-    folder = Folder.at(spark, output)
+def _publish(folder: Folder, kind: str, files: Mapping[str, str], anew: bool = False) -> None:
+    manifest = f"_{kind}_files.json"
+    listed = set(json.loads(folder.read(manifest) or "[]"))
+    if anew:
+        folder.retire(listed - files.keys(), uuid.uuid4().hex)
+    folder.write(manifest, json.dumps(sorted(files if anew else listed | files.keys())))
     for name, content in files.items():
         folder.write(name, content)
-        log.info("%s/%s\n%s", output, name, content)
+        log.info("%s/%s\n%s", folder.path, name, content)
+
+
+def _publish_from_tasks(
+    rows: DataFrame, render: Callable[[dict], Mapping[str, str]], output: str, manifest_name: str
+) -> DataFrame:
+    """Make the files that `render` gives for `rows` the current ones. They are listed before they are written."""
+
+    @F.arrow_udf("map<string, string>")
+    def rendered(records: pa.Array) -> pa.Array:
+        return pa.array(map(render, records.to_pylist()), pa.map_(pa.string(), pa.string()))
+
+    folder, occasion = Folder.at(rows.sparkSession, output), uuid.uuid4().hex
+    manifest = StoredTable(rows.sparkSession, f"{output}/{manifest_name}")
+    files = checkpointed(rows.select(F.explode(rendered(F.struct("*"))).alias("name", "content")))
+    if manifest.exists():
+        surplus = manifest.read().join(files, "name", "anti")
+        surplus.foreachPartition(lambda old: folder.retire((file.name for file in old), occasion))
+    manifest.replace(files.select("name"))
+    write_files(files, lambda file: {file["name"]: file["content"]}, output)
+    return manifest.read()

@@ -77,9 +77,13 @@ class TextModel:
             raise FileNotFoundError(f"The model in {part.folder.path} is incomplete: files of {lost} are missing.")
         return cls.from_tables(spark, part.folder.path, part.notes["seq_len"], clean="stopwords" in tables)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The weights, the vocabulary and any lexicons, by the names under which they are saved."""
+        return {"model_vocabulary": self.vocabulary, "model_layers": self.layers, **self.tokenizer.tables()}
+
     def save(self, path: str) -> None:
         """Store weights, vocabulary, lexicons and settings together. An earlier model stays valid until all are."""
-        tables = {"model_vocabulary": self.vocabulary, "model_layers": self.layers, **self.tokenizer.tables()}
+        tables = self.tables()
 
         def write(folder: Folder) -> dict:
             concurrently(lambda name: tables[name].write.parquet(f"{folder.path}/{name}.parquet"), tables)

@@ -1,17 +1,17 @@
 """The layout of the files that people read.
 
-Spark reduces the scored rows to confusion cells and fold scores; these functions only set them as
-text. A file grows with the number of classes or folds, never with the number of rows.
+`tamiz.operators.metrics` computes all figures; these functions only set them as text.
+A file grows with the number of classes or folds, never with the number of rows.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from statistics import fmean, pstdev
 
-import numpy as np
+from tamiz.operators.metrics import SUMMARY_ROWS
 
 SUMMARY_FILE = "summary.csv"
 FOLD_SCORES = ("accuracy", "macro_f1")
@@ -22,58 +22,55 @@ def fold_stem(fold: int) -> str:
     return f"fold_{fold:02d}"
 
 
-def report_files(stem: str, cells: Sequence[Mapping], label_names: Sequence[str | None] | None) -> dict[str, str]:
-    """The contents of `<stem>_report.txt` and `<stem>_confusion.csv` for cells of (`target`, `prediction`, `n`).
+def report_files(
+    stem: str, cells: Iterable[Mapping], report: Iterable[Mapping], label_names: Sequence[str | None] | None
+) -> dict[str, str]:
+    """The contents of `<stem>_report.txt` and `<stem>_confusion.csv`, from cells and their `classification_report`.
 
     A class is shown by its entry in `label_names`, or else by its code.
     """
-    codes = sorted({cell[side] for cell in cells for side in ("target", "prediction")})
-    place = {code: index for index, code in enumerate(codes)}
-    matrix = np.zeros((len(codes), len(codes)), np.int64)
-    for cell in cells:
-        matrix[place[cell["target"]], place[cell["prediction"]]] += cell["n"]
-
+    rows = {row["row_name"]: row for row in report}
     given = {code: name for code, name in enumerate(label_names or ()) if name is not None}
-    names = [given.get(code, str(code)) for code in codes]
-    table = [["true/predicted", *names], *([name, *counts] for name, counts in zip(names, matrix.tolist()))]
-    return {f"{stem}_report.txt": _report_text(names, matrix), f"{stem}_confusion.csv": _csv_text(table)}
+    codes = sorted(row["target"] for row in rows.values() if row["target"] is not None)
+    names = {code: given.get(code, str(code)) for code in codes}
+    counts = Counter()
+    for cell in cells:
+        counts[cell["target"], cell["prediction"]] += cell["n"]
+    matrix = ([names[target], *(counts[target, prediction] for prediction in codes)] for target in codes)
+    return {
+        f"{stem}_report.txt": _report_text(names, rows),
+        f"{stem}_confusion.csv": _csv_text([["true/predicted", *names.values()], *matrix]),
+    }
 
 
-def summary_text(fold_scores: Sequence[Mapping]) -> str:
-    """The content of `summary.csv`: a line per fold, then the means and population standard deviations."""
-    columns = ("fold", *FOLD_SCORES)
-    lines = sorted([scores[name] for name in columns] for scores in fold_scores)
-    return _csv_text([columns, *lines, ["mean±std", *(mean_and_spread(fold_scores, name) for name in FOLD_SCORES)]])
+def summary_text(summary: Mapping) -> str:
+    """The content of `summary.csv` for a row of `summarise_folds`: a line per fold, then the means and spreads."""
+    lines = zip(summary["folds"], *(summary[f"fold_{name}"] for name in FOLD_SCORES))
+    closing = ["mean±std", *(mean_and_spread(summary, name) for name in FOLD_SCORES)]
+    return _csv_text([("fold", *FOLD_SCORES), *lines, closing])
 
 
-def mean_and_spread(fold_scores: Sequence[Mapping], name: str) -> str:
+def mean_and_spread(summary: Mapping, name: str) -> str:
     """One score's mean and population standard deviation over the folds, like '0.8125±0.0140'."""
-    values = [scores[name] for scores in fold_scores]
-    return f"{fmean(values):.4f}±{pstdev(values):.4f}"
+    return f"{summary[f'cv_{name}_mean']:.4f}±{summary[f'cv_{name}_std']:.4f}"
+
 
+def _report_text(names: Mapping[int, str], rows: Mapping[str, Mapping]) -> str:
+    width = max(map(len, [*names.values(), *SUMMARY_ROWS]))
 
-def _report_text(names: Sequence[str], matrix: np.ndarray) -> str:
-    correct = matrix.diagonal()
-    predicted = matrix.sum(axis=0)
-    support = matrix.sum(axis=1)
-    total = matrix.sum()
-    precision = correct / np.maximum(predicted, 1)
-    recall = correct / np.maximum(support, 1)
-    scores = np.column_stack([precision, recall, 2 * correct / np.maximum(predicted + support, 1)])
-    width = max(map(len, [*names, "weighted avg"]))
+    def line(name: str, *fields: str | int) -> str:
+        return " ".join([name.rjust(width), *(f"{field:>10}" for field in fields)])
 
-    def line(name: str, *values: str | float | int) -> str:
-        fields = (f"{value:10.3f}" if isinstance(value, float) else f"{value:>10}" for value in values)
-        return " ".join([name.rjust(width), *fields])
+    def scores(name: str, row: Mapping) -> str:
+        values = (row[score] for score in ("precision", "recall", "f1"))
+        return line(name, *("" if value is None else f"{value:.3f}" for value in values), row["support"])
 
     lines = [
         line("", "precision", "recall", "f1-score", "support"),
         "",
-        *(line(name, *own, size) for name, own, size in zip(names, scores, support)),
+        *(scores(name, rows[str(code)]) for code, name in names.items()),
         "",
-        line("accuracy", "", "", correct.sum() / total, total),
-        line("macro avg", *scores.mean(axis=0), total),
-        line("weighted avg", *(support @ scores / total), total),
+        *(scores(name, rows[name]) for name in SUMMARY_ROWS),
     ]
     return "\n".join(lines) + "\n"
 

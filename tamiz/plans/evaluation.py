@@ -103,8 +103,8 @@ def mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every fold's report and confusion matrix into `output`, and return the reports as written."""
     output = output or scratch_folder(spark, "reports")
-    write_logged_reports(*score_log(spark, data_dir), output)
-    return _read_files(spark, output, "fold_*_report.txt").selectExpr(
+    names = write_logged_reports(*score_log(spark, data_dir), output)
+    return _read_files(names, output, "fold_*_report.txt").selectExpr(
         "run_id",
         "int(split_part(file_name, '_', 2)) AS fold",
         "file_name",
@@ -116,17 +116,19 @@ def fold_report_files(spark: SparkSession, data_dir: str, output: str | None = N
 def summary_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every run's `summary.csv` into `output`, and return the lines as written."""
     output = output or scratch_folder(spark, "summaries")
-    write_logged_summaries(*score_log(spark, data_dir), output)
+    names = write_logged_summaries(*score_log(spark, data_dir), output)
     fields = (f"split_part(line, ',', {place}) AS {name}" for place, name in enumerate(("fold", *FOLD_SCORES), 1))
     return (
-        _read_files(spark, output, SUMMARY_FILE)
+        _read_files(names, output, SUMMARY_FILE)
         .selectExpr("run_id", r"posexplode(split(content, '\n')) AS (line_no, line)")
         .where("line_no > 0 AND line != ''")
         .selectExpr("run_id", "line_no", *fields)
     )
 
 
-def _read_files(spark: SparkSession, output: str, pattern: str) -> DataFrame:
-    files = spark.read.text(output, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    run_id = r"bigint(regexp_extract(_metadata.file_path, r'run_id=(-?\d+)/[^/]+\z')) AS run_id"
-    return files.selectExpr(run_id, "_metadata.file_name", "value AS content")
+def _read_files(names: DataFrame, output: str, pattern: str) -> DataFrame:
+    """Those of the files `names` that match the pattern."""
+    files = names.sparkSession.read.text(output, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    named = files.selectExpr("substring_index(_metadata.file_path, '/', -2) AS name", "_metadata.file_name", "value")
+    run_id = r"bigint(regexp_extract(name, r'run_id=(-?\d+)')) AS run_id"
+    return named.join(names, "name", "semi").selectExpr(run_id, "file_name", "value AS content")

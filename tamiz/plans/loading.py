@@ -48,10 +48,10 @@ def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the tweets as CSV files into the new folder `output`, and load those files as one data set."""
-    folder = output or scratch_folder(spark, "export")
+    """Export the tweets as CSV files below `output`, and load those files as one data set."""
+    output = output or scratch_folder(spark, "export")
     layout = "row_id AS id", "text", "hs AS HS", "tr AS TR", "ag AS AG"
-    write_csv_folder(spread(read_table(spark, data_dir, "tweets").selectExpr(*layout)), folder)
+    folder = write_csv_folder(spread(read_table(spark, data_dir, "tweets").selectExpr(*layout)), output)
     records = Dataset(CsvFolder(spark, folder).scan(keep=["id"])).records()
     return records.selectExpr("bigint(id) AS row_id", "text", "target")
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import stripped
+from tamiz.sources.files import Folder
+from tamiz.sources.stored_table import current_parts, write_part
 
 # Column names under which the text and the label may come, in English and Spanish.
 TEXT_ALIASES = ("text", "tweet", "sentence", "content", "tweet_text", "mensaje", "texto", "comentario", "contenido")
@@ -165,14 +167,24 @@ def rejected_files(entries: DataFrame) -> DataFrame:
     return entries.where("status != 'ok'").select("file_id", "file_name", "status", "reason").hint("rebalance")
 
 
-def write_csv_folder(rows: DataFrame, path: str) -> None:
-    """Write a new folder of UTF-8, semicolon-separated files with headers, whose texts load back unchanged."""
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_EXPORTED_FILE).csv(
-        path,
-        sep=";",
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def write_csv_folder(rows: DataFrame, path: str) -> str:
+    """Write UTF-8, semicolon-separated files with headers, whose texts load back unchanged.
+
+    They go into a new numbered sub-folder of `path`, which supersedes those of earlier exports and is returned.
+    """
+
+    def write(part: Folder) -> dict:
+        rows.write.option("maxRecordsPerFile", RECORDS_PER_EXPORTED_FILE).csv(
+            part.path,
+            sep=";",
+            header=True,
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        return {"columns": rows.columns}
+
+    folder = Folder.at(rows.sparkSession, path)
+    write_part(folder, write)
+    return next(current_parts(folder)).folder.path

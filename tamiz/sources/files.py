@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
+RETIRED = "_retired"
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a fully qualified Spark path, and the path within it."""
@@ -48,6 +50,15 @@ class Folder:
         with system.open_input_stream(path, compression=None) as stream:
             return stream.read().decode()
 
+    def retire(self, names: Iterable[str], occasion: str) -> None:
+        """Keep those of the files `names` that exist under `_retired/<occasion>` from now on. Nothing is deleted."""
+        system, root = locate(self.path)
+        for name in names:
+            if system.get_file_info(f"{root}/{name}").is_file:
+                target = f"{root}/{RETIRED}/{occasion}/{name}"
+                system.create_dir(target.rpartition("/")[0])
+                system.move(f"{root}/{name}", target)
+
     def entries(self) -> list[fs.FileInfo]:
         """The files and folders directly inside, by name; none if the folder does not exist."""
         system, path = locate(self.path)

@@ -128,7 +128,7 @@ def test_files_read_in_blocks_give_the_same_entries_as_whole_ones(spark, tmp_pat
     assert records_of(whole).count() > 500 and rejected_files(whole).count() > 20
 
 
-def test_export_and_reload_damage_no_text(spark, data_dir, tmp_path):
+def test_export_and_reload_damage_no_text_and_can_be_repeated(spark, data_dir, tmp_path):
     rng = random.Random(3)
     texts = ["".join(rng.choices([*FRAGMENTS, "#", "﻿"], k=rng.randint(0, 5))) for _ in range(3000)]
     tweets = [(i, 1, None, i, text, [5, None, 9][i % 3], None, 1) for i, text in enumerate(texts)]
@@ -144,7 +144,7 @@ def test_export_and_reload_damage_no_text(spark, data_dir, tmp_path):
             }
             for row in tweets
         ]
-        assert_same(rows_of(loading.csv_round_trip(spark, folder)), expected)
+        assert_same(rows_of(loading.csv_round_trip(spark, folder, f"{tmp_path}/export")), expected)
 
 
 def test_files_of_one_data_set_share_codes_and_a_rerun_doubles_nothing(spark, tmp_path):

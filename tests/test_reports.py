@@ -6,7 +6,8 @@ import pytest
 
 from tamiz.plans import evaluation, evaluation_sql
 from tamiz.sources.stored_table import StoredTable
-from tests.compare import rows_of, run_sql
+from tamiz.sources.tables import read_table
+from tests.compare import assert_same, rows_of, run_sql
 
 REPORT = """\
               precision     recall   f1-score    support
@@ -30,6 +31,24 @@ def test_the_layout_of_a_folds_files_and_their_replacement(spark, awkward_dir, t
     assert (tmp_path / "run_id=3/fold_01_confusion.csv").read_text() == MATRIX
 
 
+@pytest.mark.parametrize("query", [evaluation.fold_report_files, evaluation.summary_csv_files])
+def test_a_rerun_on_a_smaller_log_gives_the_rows_and_files_of_a_fresh_run(spark, awkward_dir, tmp_path, query):
+    def files(folder):
+        return {str(file.relative_to(folder)): file.read_text() for file in folder.glob("run_id=*/*")}
+
+    for name in ("eval_logits", "cv_runs"):
+        read_table(spark, awkward_dir, name).where("run_id = 3").write.parquet(f"{tmp_path}/{name}.parquet")
+    foreign = {"run_id=77/fold_01_report.txt": "someone else's", "run_id=77/summary.csv": "a\nb\n"}
+    (tmp_path / "used/run_id=77").mkdir(parents=True)
+    for name, content in foreign.items():
+        (tmp_path / "used" / name).write_text(content)
+
+    before = query(spark, awkward_dir, f"{tmp_path}/used").count()
+    again, fresh = (rows_of(query(spark, str(tmp_path), f"{tmp_path}/{name}")) for name in ("used", "fresh"))
+    assert_same(again, fresh)
+    assert 0 < len(fresh) < before and files(tmp_path / "used") == files(tmp_path / "fresh") | foreign
+
+
 def test_reports_show_the_scores_under_each_runs_own_rule(spark, data_dir):
     folds = {(row["run_id"], row["fold"]): row for row in run_sql(evaluation_sql.FOLD_METRICS, data_dir)}
     for row in rows_of(evaluation.fold_report_files(spark, data_dir)):
