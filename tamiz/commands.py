@@ -155,6 +155,6 @@ def _store(rows: DataFrame, options: Namespace, name: str) -> None:
 
 def _follow(live: LiveTable, options: Namespace) -> None:
     if options.every:
-        live.writer().trigger(processingTime=options.every).start().awaitTermination()
+        live.follow(options.every)
     elif live.catch_up().exists() and options.snapshot:
         StoredTable(live.stream.sparkSession, options.snapshot).replace(live.read())

@@ -9,13 +9,14 @@ tasks. Whether a block starts inside a quoted field depends on all blocks before
    the number of each stretch's first record;
 3. the stretches are read once more for their records.
 
-No record is shuffled. The header of a large file must end within its first block.
+No record is shuffled. The first block is made long enough to hold the whole header.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamiz.functions.windows import over
-from tamiz.operators.lookup import local_table
-from tamiz.session import checkpointed, session_with, spread
+from tamiz.session import checkpointed, session_with
 from tamiz.sources.csv_files import (
+    DELIMITERS,
     FIELD,
     FIRST_FAULT,
     RECORD,
@@ -38,15 +39,20 @@ from tamiz.sources.csv_files import (
     split_records,
     verdict,
 )
-from tamiz.sources.files import Folder, locate
+from tamiz.sources.files import Folder, list_files, locate
 
 BLOCK_BYTES = 16 << 20
 MAX_TASKS = 100_000
-FEW_FILES_PER_CORE = 4
+WINDOW_BYTES = 1 << 16
+# What writers leave beside their data: markers of completion, checksums, and unfinished output.
+NOT_DATA = r"(?:\A|/)(?:_SUCCESS\z|_COMPLETE\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/)|\._COPYING_\z"
+# The names that Spark's own listing leaves out.
+HIDDEN_FROM_SPARK = r"(?:\A|/)(?:\.|_(?![^/]*=|metadata|common_metadata))"
 
 _LINE_END = re.compile(rb"[\r\n]")
 _QUOTES_CLOSED = rf"\A(?:{FIELD}[%1$s\r\n])*+{FIELD}\z"
 _NAMES = ["file_id", "file_name"]
+_LISTING = "path string, length bigint"
 _READ_OPTIONS = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
@@ -56,7 +62,7 @@ _READ_OPTIONS = {
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """One CSV file, or all files in and below a folder.
+    """One CSV file, or all files in and below a folder, whatever their names, except those that are `NOT_DATA`.
 
     A file's `file_name` is its path within the folder. Its `file_id` is a hash of that name, unless
     another expression over `file_name` is given.
@@ -69,48 +75,53 @@ class CsvFolder:
 
     def scan(self, keep: Sequence[str] = ()) -> DataFrame:
         """The entries of all files; see `scan_files`."""
-        listed = self.spark.read.load(self._folder.path, **_READ_OPTIONS)
-        sizes = self._folder.file_sizes()
-        whole = listed.where(f"length <= {self.block_bytes}").selectExpr("path", "content AS raw_bytes")
-        # Spark gives a few files a task each, but makes far too many tasks of a heap of tiny ones.
-        if len(sizes) > FEW_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism:
-            whole = spread(whole)
-        return self._scan(listed, whole, sizes, keep)
-
-    def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
-        """A stream that lists new files, for `scan_arrivals`. Files must be moved into the folder complete."""
-        # Left to itself, Spark starts one task per new file just to look up its length.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        spark = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-        listed = spark.readStream.load(self._folder.path, maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
-        return listed.select("path", "length")
-
-    def scan_arrivals(self, listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The entries of the files in one micro-batch of `arrivals`, and of all the folder's files without bytes."""
-        ranges = listed.where(f"length <= {self.block_bytes}").selectExpr("path", "0L AS start", "length AS stop")
-        whole = _read_ranges(ranges.repartition(self.spark.sparkContext.defaultParallelism))
-        return self._scan(listed, whole.select("path", "raw_bytes"), self._folder.file_sizes(), keep)
-
-    def _scan(self, listed: DataFrame, whole: DataFrame, sizes: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
-        """The entries of the files read `whole`, of the other `listed` ones, and of those without bytes."""
-        # Spark never lists a file without bytes, but it must be reported.
-        if empty := [path for path, size in sizes.items() if not size]:
-            whole = whole.unionByName(local_table(self.spark, pa.table({"path": empty})), allowMissingColumns=True)
+        return self.scan_listed(checkpointed(self._listing().select("path", "length")), keep)
+
+    def scan_listed(self, listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The entries of the files with this `path` and `length`, such as those of one micro-batch of `arrivals`."""
+        size, cores = self.block_bytes, self.spark.sparkContext.defaultParallelism
+        n_whole, n_blocks = listed.selectExpr(
+            f"ceil(nvl(sum(length) FILTER (WHERE length <= {size}), 0) / {size})",
+            f"sum(ceil(length / {size})) FILTER (WHERE length > {size})",
+        ).first()
+        ranges = listed.where(f"length <= {size}").selectExpr("path", "0L AS start", "length AS stop")
+        whole = _read_ranges(ranges.repartition(min(max(cores, n_whole), MAX_TASKS)))
         entries = scan_files(self._identify(whole).select(*_NAMES, "raw_bytes"), keep)
-
-        large = listed.where(f"length > {self.block_bytes}")
-        n_blocks = 0
-        if any(size > self.block_bytes for size in sizes.values()):
-            n_blocks = large.selectExpr(f"sum(ceil(length / {self.block_bytes}))").first()[0]
         if not n_blocks:
             return entries
+
+        first_stop = F.greatest(F.udf(_header_end, "long")("path"), F.lit(size))
         blocks = (
-            self._identify(large)
-            .selectExpr("*", f"explode(sequence(0, length - 1, {self.block_bytes})) AS block")
-            .selectExpr(*_NAMES, "path", "block", "block AS start", f"block + {self.block_bytes} AS stop")
+            self._identify(listed.where(f"length > {size}"))
+            .withColumn("first_stop", first_stop)
+            .selectExpr("*", f"posexplode(sequence(first_stop, length + {size} - 1, {size})) AS (block, stop)")
+            .selectExpr(*_NAMES, "path", "block", f"if(block = 0, 0, stop - {size}) AS start", "stop")
         )
         n_tasks = min(n_blocks, MAX_TASKS)
-        return entries.union(_scan_stretches(_find_stretches(blocks, n_tasks), keep, n_tasks))
+        return entries.union(_scan_stretches(_find_stretches(checkpointed(blocks), n_tasks), keep, n_tasks))
+
+    def arrivals(self, overlooked: str, files_per_batch: int = 100_000) -> DataFrame:
+        """A stream of the `path` and `length` of new files, which must be moved into the folder complete.
+
+        Spark's file source overlooks empty and hidden files. They come through the folder `overlooked`; see `sweep`.
+        """
+        # Left to itself, Spark starts one task per new file just to look up its length.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        spark = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+        listed = spark.readStream.load(self._folder.path, maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
+        Folder.at(spark, overlooked).create()
+        return listed.select("path", "length").union(spark.readStream.schema(_LISTING).parquet(overlooked))
+
+    def sweep(self, overlooked: str) -> None:
+        """List the whole folder, and note in `overlooked` each empty or hidden file that is not yet noted there."""
+        unseen = self._listing().where((F.col("length") == 0) | F.col("file_name").rlike(HIDDEN_FROM_SPARK))
+        noted = self.spark.read.schema(_LISTING).parquet(overlooked)
+        new = checkpointed(unseen.select("path", "length").join(noted, "path", "anti"))
+        if new.count():
+            new.write.parquet(overlooked, mode="append")
+
+    def _listing(self) -> DataFrame:
+        return self._identify(list_files(self.spark, self._folder)).where(~F.col("file_name").rlike(NOT_DATA))
 
     @cached_property
     def _folder(self) -> Folder:
@@ -126,13 +137,36 @@ class CsvFolder:
 def _next_line(file: pa.NativeFile, offset: int) -> int:
     """The first offset from this one on at which a line starts, or the file's length."""
     while 0 < offset < file.size():
-        window = file.read_at(min(1 << 16, file.size() - offset), offset - 1)
+        window = file.read_at(min(WINDOW_BYTES, file.size() - offset), offset - 1)
         if found := _LINE_END.search(window):
             return offset + found.start()
         offset += len(window)
     return min(offset, file.size())
 
 
+def _header_end(path: str) -> int:
+    """An offset by which the header is over, under any delimiter and with or without a byte order mark."""
+    system, inside = locate(path)
+    with system.open_input_file(inside) as file:
+        starts = {0, len(BOM_UTF8) * (file.read(len(BOM_UTF8)) == BOM_UTF8)}
+        return max(_record_end(file, start, delimiter) for start in starts for delimiter in DELIMITERS)
+
+
+def _record_end(file: pa.NativeFile, start: int, delimiter: str) -> int:
+    """Where the next record ends; if it leaves a quote open for good, just an offset after its beginning."""
+    record = re.compile(rf"[\r\n]*+{RECORD}".replace("%1$s", delimiter).encode())
+    open_quote, begun_by = b"", 0
+    while start < file.size():
+        stop = _next_line(file, start + WINDOW_BYTES)
+        lines = open_quote + file.read_at(stop - start, start)
+        if found := record.match(lines):
+            return start + found.end() - len(open_quote)
+        if not open_quote and lines.strip(b"\r\n"):
+            open_quote, begun_by = b'"', stop
+        start = stop
+    return begun_by
+
+
 def _read_ranges(ranges: DataFrame) -> DataFrame:
     """Add `raw_bytes`, the lines of the file `path` that begin from `start` up to `stop`, and their `offset`."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -35,6 +35,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        """Make this folder, unless it exists."""
+        system, path = locate(self.path)
+        system.create_dir(path)
+
     def write(self, name: str, content: str | bytes) -> None:
         """Give the file `name` this content, text as UTF-8. Missing folders are created."""
         system, path = locate(f"{self.path}/{name}")
@@ -65,13 +70,32 @@ class Folder:
         found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return sorted(found, key=lambda entry: entry.base_name)
 
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of this file, or of each file below this folder, by path. Names that Spark hides are left out."""
-        system, root = locate(self.path)
-        own = system.get_file_info(root)
-        found = [own] if own.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
-        sizes = {entry.path.removeprefix(root): entry.size for entry in found if entry.is_file}
-        return {self.path + inside: size for inside, size in sizes.items() if not re.search("/[._]", inside)}
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The `path` and `length` of a file, or of every file below a folder, found by tasks.
+
+    Unlike Spark's own listing, this includes empty files and names that start with `_` or `.`.
+    """
+    system, root = locate(folder.path)
+    if system.get_file_info(root).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"{folder.path} does not exist.")
+
+    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        """Replace each entry that has no length yet by what it holds."""
+        for batch in batches:
+            yield batch.filter(batch["length"].is_valid())
+            for path in batch["path"].filter(batch["length"].is_null()).to_pylist():
+                system, inside = locate(path)
+                own = system.get_file_info(inside)
+                found = [own] if own.is_file else system.get_file_info(fs.FileSelector(inside, recursive=recursive))
+                paths = [path + entry.path.removeprefix(inside) for entry in found]
+                lengths = [entry.size if entry.is_file else None for entry in found]
+                yield pa.record_batch([paths, lengths], schema=batch.schema)
+
+    start = spark.range(1, numPartitions=1).select(F.lit(folder.path).alias("path"), F.expr("bigint(null) AS length"))
+    top = start.mapInArrow(lambda batches: expand(batches, False), start.schema)
+    dealt = top.repartition(spark.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(lambda batches: expand(batches, True), start.schema).where("length IS NOT NULL")
 
 
 def write_files(rows: DataFrame, render: Callable[[dict], Mapping[str, str | bytes]], path: str) -> None:
@@ -80,8 +104,7 @@ def write_files(rows: DataFrame, render: Callable[[dict], Mapping[str, str | byt
     A repeated task writes the same content again, so retries and reruns double nothing.
     """
     folder = Folder.at(rows.sparkSession, path)
-    system, root = locate(folder.path)
-    system.create_dir(root)
+    folder.create()
 
     def write(row: Row) -> None:
         for name, content in render(row.asDict(recursive=True)).items():

@@ -15,15 +15,17 @@ from tamiz.streaming.sink import LiveTable
 def cleaned_records(folder: CsvFolder, tokenizer: Tokenizer, output: str) -> LiveTable:
     """Append the records of new files to `<output>/records`, and unloadable files to `<output>/rejected_files`.
 
-    Labels stay as they were written, since later files can bring new ones.
+    Labels stay as they were written, since later files can bring new ones. Empty files, and those whose
+    names start with `_` or `.`, are picked up when the stream starts and then once an hour.
     """
 
     def load(batch: DataFrame) -> list[DataFrame]:
-        entries = checkpointed(folder.scan_arrivals(batch))
+        entries = checkpointed(folder.scan_listed(batch))
         tokens = tokenizer.tokenize(records_of(entries))
         cleaned = tokens.selectExpr("file_id", "record_no", "array_join(tokens, ' ') AS clean_text", "raw_label")
         return [cleaned, rejected_files(entries)]
 
     records = StoredTable(folder.spark, f"{output}/records")
-    rejected = StoredTable(folder.spark, f"{output}/rejected_files", merge=lambda files: files.distinct())
-    return LiveTable(folder.arrivals(), [records, rejected], load)
+    rejected = StoredTable(folder.spark, f"{output}/rejected_files")
+    overlooked = f"{output}/overlooked_files"
+    return LiveTable(folder.arrivals(overlooked), [records, rejected], load, upkeep=lambda: folder.sweep(overlooked))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however late or often its copies come.
 
-    There is no watermark, so the state holds every key seen, and nothing else. Use Spark's RocksDB
-    state store for a large feed. Spark sends all copies of a key to the one task that has its state;
+    There is no watermark, so the state holds every key seen, and nothing else; a `LiveTable`
+    keeps it in RocksDB. Spark sends all copies of a key to the one task that has its state;
     to keep a storm of replays from swamping that task, the reading tasks thin them out first.
     """
 

@@ -6,10 +6,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.sources.stored_table import StoredTable
 
+# Unless the session chooses otherwise, state is kept off the heap, and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+UPKEEP_SECONDS = 3600
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -17,24 +26,40 @@ class LiveTable:
 
     `changes` turns a micro-batch into one DataFrame per table. Each table notes the last micro-batch
     that it took in, so one that Spark repeats after a stop is not added twice. The stream's progress
-    is kept inside the first table's folder.
+    is kept inside the first table's folder. `upkeep` runs before each start and then once an hour.
     """
 
     stream: DataFrame
     tables: Sequence[StoredTable]
     changes: Callable[[DataFrame], Sequence[DataFrame]]
     view: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    upkeep: Callable[[], None] = lambda: None
 
-    def writer(self) -> DataStreamWriter:
-        """The stream's writer, ready to be given a trigger and started."""
-        progress = f"{self.tables[0].folder.path}/_progress"
-        return self.stream.writeStream.option("checkpointLocation", progress).foreachBatch(self._take_in)
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the stream with this trigger. The session's settings are left as they were."""
+        self.upkeep()
+        settings = self.stream.sparkSession.conf
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        try:
+            writer = self.stream.writeStream.foreachBatch(self._take_in).trigger(**trigger)
+            return writer.start(checkpointLocation=f"{self.tables[0].folder.path}/_progress")
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self) -> LiveTable:
         """Process everything that has arrived since the last stop, and stop again."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
         return self
 
+    def follow(self, every: str) -> None:
+        """Process arrivals at an interval such as '1 minute', until the stream is stopped."""
+        running = self.start(processingTime=every)
+        while not running.awaitTermination(UPKEEP_SECONDS):
+            self.upkeep()
+
     def exists(self) -> bool:
         """Whether anything has been taken in, so that there is a result to read."""
         return self.tables[0].exists()

@@ -38,6 +38,9 @@ FILES = [
     '﻿" Tweet ";text;ETIQUETA\xa0;hs\n﻿primero;segundo;1;0\n'.encode(),
     b'text;hs\n"a ""q"" b; c";1\n"x"y"z;"NA"\nq"q;\\\n"";""\n \n"l1\r\n\r\nl2";+1\n',
     b'text;hs\n"' + b'long ""field"" \n' * 20_000 + b'";1\n',
+    b"\r\n" * 40_000 + b"text;hs\na;1\nb;0\n",
+    b"\n" * 100 + b'"text;hs\n',
+    b'\xef\xbb\xbf"' + b"a long name\n" * 6000 + b'",text,hs\n1,a,1\n',
 ]
 FRAGMENTS = ["a", "ñ", " ", "NA", "1", "\\", "\n", "\r", "\r\n", '"', '""', '"x\ny"', ";", ",", "\t", "|", "\0", "😡"]
 
@@ -128,6 +131,17 @@ def test_files_read_in_blocks_give_the_same_entries_as_whole_ones(spark, tmp_pat
     assert records_of(whole).count() > 500 and rejected_files(whole).count() > 20
 
 
+def test_only_known_markers_are_passed_over(spark, tmp_path):
+    names = ["_b.csv", ".c.csv", "_old/d.csv"]
+    for name in [*names, "_SUCCESS", ".a.csv.crc", "_temporary/0/e.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("text;hs\nhola;0\n")
+    assert sorted(row.file_name for row in records_of(CsvFolder(spark, str(tmp_path)).scan()).collect()) == sorted(names)
+    assert records_of(CsvFolder(spark, f"{tmp_path}/_b.csv").scan()).count() == 1
+    with pytest.raises(FileNotFoundError):
+        CsvFolder(spark, f"{tmp_path}/absent").scan()
+
+
 def test_export_and_reload_damage_no_text_and_can_be_repeated(spark, data_dir, tmp_path):
     rng = random.Random(3)
     texts = ["".join(rng.choices([*FRAGMENTS, "#", "﻿"], k=rng.randint(0, 5))) for _ in range(3000)]

@@ -118,12 +118,31 @@ def test_metrics_count_a_repeated_entry_once(spark, awkward_dir, tmp_path):
     assert_same(rows, [{"run_id": 1, "n_rows": 2, "accuracy": 0.5, "macro_f1": 1 / 3, "loss": 450.0}])
 
 
+def test_seen_keys_are_kept_in_rocksdb_without_changing_the_session(spark, awkward_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_table(tmp_path / "in", "eval_logits", [(1, 1, 1, 1, 0, [0.0, 1.0])])
+    scores = read_table_stream(spark, f"{tmp_path}/in", "eval_logits")
+    running = run_metrics(scores, read_table(spark, awkward_dir, "cv_runs"), f"{tmp_path}/out").start(availableNow=True)
+    running.awaitTermination()
+    (state,) = running.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_micro_batch_of_files_lists_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("tamiz.sources.csv_folder.list_files")
+    for name in ("new.csv", "old.csv"):
+        length = (tmp_path / name).write_text("text;hs\nhola;0\n")
+    batch = spark.createDataFrame([(f"file:{tmp_path}/new.csv", length)], "path string, length long")
+    assert {row.file_name for row in CsvFolder(spark, str(tmp_path)).scan_listed(batch).collect()} == {"new.csv"}
+
+
 def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
     (tmp_path / "in").mkdir()
     deliveries = [
         {"a.csv": b"text;hs\nEl GATOS; 1\n", "bad.csv": b'text;hs\n"'},
         {"b.csv": b"y,tweet\n,a\xf1o\nx"},
-        {"c.csv": b""},
+        {"c.csv": b"", "_d.csv": b"text;hs\nsol;0\n", "_e=1.csv": b"text;hs\nuno;0\n"},
         {},
     ]
     for files in deliveries:
@@ -132,6 +151,6 @@ def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
         folder = CsvFolder(spark, f"{tmp_path}/in")
         live = cleaned_records(folder, Cleaner.from_tables(spark, awkward_dir), f"{tmp_path}/out").catch_up()
     found = sorted((row.clean_text, row.record_no, row.raw_label) for row in live.read().collect())
-    assert found == [("año", 1, None), ("gata", 1, " 1"), ("nan", 2, "x")]
+    assert found == [("año", 1, None), ("gata", 1, " 1"), ("nan", 2, "x"), ("sol", 1, "0"), ("uno", 1, "0")]
     rejected = StoredTable(spark, f"{tmp_path}/out/rejected_files").read().collect()
     assert sorted((row.file_name, row.status) for row in rejected) == [("bad.csv", "malformed"), ("c.csv", "empty")]
