@@ -1,4 +1,4 @@
-"""The text rules as Column expressions."""
+"""Column expressions for raw text."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # The word that stands in for a missing text.
 MISSING_TEXT = "nan"
-# How a link begins, even inside a word. It runs up to the next white space.
-LINK_START = r"(?:http|www\.)"
 # What separates words: Unicode white space and the four information separators.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
@@ -21,14 +19,3 @@ def lowered(text: Column | str) -> Column:
 def stripped(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.regexp_replace(text, rf"\A[{WHITE_SPACE}]+|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z", "")
-
-
-def pieces(text: Column | str, drop_links: bool = True) -> Column:
-    """The non-empty pieces between white space, in lower case and without links or ASCII punctuation."""
-    noise = rf"{LINK_START}[^{WHITE_SPACE}]+|\p{{Punct}}" if drop_links else r"\p{Punct}"
-    return F.regexp_extract_all(F.regexp_replace(lowered(text), noise, ""), F.lit(f"[^{WHITE_SPACE}]+"), 0)
-
-
-def words(text: Column | str) -> Column:
-    """The pieces of the text that consist of letters only."""
-    return F.filter(pieces(text), lambda piece: piece.rlike(r"\A\p{L}+\z"))

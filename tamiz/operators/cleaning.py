@@ -1,9 +1,8 @@
 """Raw text to tokens.
 
 Spark lower-cases the text, and one Arrow call per batch does the rest. The rules never look across
-white space, so they run once per distinct piece of the batch and not once per occurrence; that is
-why this is faster than `tamiz.functions.text`, which states the same rules as Column expressions.
-Those take over, together with a join, when the lexicons are too large to hand to every task.
+white space, so they run once per distinct piece of the batch and not once per occurrence. Lexicons
+too large to hand to every task are joined to the words that the same call finds.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.arrow_lists import count_per_list, list_lengths, to_lists
-from tamiz.functions.text import LINK_START, lowered, pieces, words
+from tamiz.functions.text import lowered
 from tamiz.operators.lookup import attach_to_elements, collect_if_small
 from tamiz.sources.tables import SCHEMAS, read_table
 
 _PUNCTUATION = "[[:punct:]]"
-_LINKS_AND_PUNCTUATION = f"{LINK_START}.+|{_PUNCTUATION}"
+# A link can begin even inside a word, and runs up to the next white space.
+_LINKS_AND_PUNCTUATION = rf"(?:http|www\.).+|{_PUNCTUATION}"
 # Of several entries for a word, the lowest in these columns counts. A stopword's length is -1, so it always wins.
 _PRECEDENCE = ("length", "token")
 
@@ -49,10 +49,12 @@ class _Pieces:
         return to_lists(tokens.fill_null("").take(self._indices.filter(kept)), count_per_list(kept, self._lengths))
 
 
-def _look_up(distinct: pa.Array, lexicon: pa.Table) -> pa.Array:
+def _look_up(distinct: pa.Array, shared: Broadcast | None) -> pa.Array:
     """Each piece's token by its first lexicon entry: null for stopwords and pieces that are not all letters."""
-    entry = pc.index_in(distinct, lexicon["word"])
-    tokens = pc.if_else(entry.is_valid(), lexicon["token"].combine_chunks().take(entry), distinct)
+    tokens = distinct
+    if shared is not None:
+        entry = pc.index_in(distinct, shared.value["word"])
+        tokens = pc.if_else(entry.is_valid(), shared.value["token"].combine_chunks().take(entry), distinct)
     return pc.if_else(pc.utf8_is_alpha(distinct), tokens, None)
 
 
@@ -125,15 +127,14 @@ class Cleaner:
     def tokenize(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text column by `tokens`, which may be empty but is never null."""
         lexicon = self._shared_lexicon
-        if lexicon is None:
-            return self._tokenize_by_join(rows, text).drop(text)
 
         @F.arrow_udf("array<string>")
         def clean(texts: pa.Array) -> pa.Array:
             found = _Pieces(texts, _LINKS_AND_PUNCTUATION)
-            return found.replace(_look_up(found.distinct, lexicon.value))
+            return found.replace(_look_up(found.distinct, lexicon))
 
-        return rows.withColumn("tokens", clean(lowered(text))).drop(text)
+        cleaned = rows.withColumn("tokens", clean(lowered(text))).drop(text)
+        return self._look_up_by_join(cleaned) if lexicon is None else cleaned
 
     def measure(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text column by its numbers of pieces, all-letter words and kept tokens.
@@ -141,9 +142,6 @@ class Cleaner:
         The new columns are `n_pieces`, `n_words` and `n_tokens`.
         """
         lexicon, others = self._shared_lexicon, rows.drop(text).columns
-        if lexicon is None:
-            sizes = {"n_pieces": F.size(pieces(text)), "n_words": F.size(words(text)), "n_tokens": F.size("tokens")}
-            return self._tokenize_by_join(rows, text).withColumns(sizes).select(*others, *sizes)
 
         @F.arrow_udf("n_pieces int, n_words int, n_tokens int")
         def count(texts: pa.Array) -> pa.Array:
@@ -151,16 +149,19 @@ class Cleaner:
             chosen = {
                 "n_pieces": pc.not_equal(found.distinct, ""),
                 "n_words": pc.utf8_is_alpha(found.distinct),
-                "n_tokens": _look_up(found.distinct, lexicon.value).is_valid(),
+                "n_tokens": _look_up(found.distinct, lexicon).is_valid(),
             }
             counts = [found.count(flags).astype(np.int32) for flags in chosen.values()]
             return pa.StructArray.from_arrays(counts, list(chosen))
 
-        return rows.withColumn("_sizes", count(lowered(text))).select(*others, "_sizes.*")
+        sizes = rows.withColumn("_sizes", count(lowered(text))).select(*others, "_sizes.*", text)
+        if lexicon is None:
+            return self.tokenize(sizes, text).withColumn("n_tokens", F.size("tokens")).drop("tokens")
+        return sizes.drop(text)
 
-    def _tokenize_by_join(self, rows: DataFrame, text: str) -> DataFrame:
+    def _look_up_by_join(self, words: DataFrame) -> DataFrame:
         listed = self.lexicon.withColumn("listed", F.lit(True))
-        found = attach_to_elements(rows.withColumn("tokens", words(text)), "tokens", listed, ["word"])
+        found = attach_to_elements(words, "tokens", listed, ["word"])
         kept = "array_compact(transform(tokens, entry -> if(entry.listed, entry.token, entry.word)))"
         return found.withColumn("tokens", F.expr(kept))
 

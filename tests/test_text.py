@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tamiz.functions.text import pieces
 from tamiz.operators.cleaning import Cleaner, Standardiser
+from tamiz.operators.lookup import ROW_LIMIT_SETTING
 from tamiz.operators.sequences import Encoder, padded
 from tamiz.operators.sketches import frequent_tokens
 from tamiz.operators.vocabulary import fit_fold_vocabularies, fit_vocabulary
 from tamiz.plans import encoding, text
+from tamiz.session import session_with
 from tests import by_hand
 from tests.awkward_tables import TEXTS
 from tests.compare import rows_of, table
@@ -48,12 +49,20 @@ def test_pieces_words_and_tokens_are_counted(spark, awkward_dir, any_lookup):
     assert sorted(map(tuple, sizes.collect())) == [(0, 4, 2, 1), (1, 0, 0, 0), (2, 1, 1, 1)]
 
 
-def test_arrow_and_column_rules_split_at_the_same_characters(spark):
+def test_texts_split_at_unicode_white_space_only(spark):
     points = [chr(point) for point in range(sys.maxunicode >> 4) if not 0xD800 <= point <= 0xDFFF]
-    rows = texts(spark, [*TEXTS, *(f"a{point}b" for point in points)])
-    found = column(Standardiser().tokenize(rows), "tokens")
-    assert found == column(rows.withColumn("tokens", pieces("text", drop_links=False)), "tokens")
-    assert [len(tokens) == 2 for tokens in found[len(TEXTS) :]] == [point.isspace() for point in points]
+    found = column(Standardiser().tokenize(texts(spark, [f"a{point}b" for point in points])), "tokens")
+    assert [len(tokens) == 2 for tokens in found] == [point.isspace() for point in points]
+
+
+def test_every_code_point_is_cleaned_alike_with_and_without_broadcasts(spark, awkward_dir):
+    words = [f"a{chr(point)}b" for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    values = [*TEXTS, *(" ".join(words[start : start + 1000]) for start in range(0, len(words), 1000))]
+    shared, joined = (
+        column(Cleaner.from_tables(session, awkward_dir).tokenize(texts(session, values)), "tokens")
+        for session in (spark, session_with(spark, {ROW_LIMIT_SETTING: "0"}))
+    )
+    assert shared == joined and sum(map(len, shared)) > 100_000
 
 
 def test_a_vocabulary_breaks_ties_downwards_and_counts_the_rest_as_unknown(spark):
