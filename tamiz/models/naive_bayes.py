@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes with add-one smoothing, as aggregations and a join.
+"""Multinomial naive Bayes with add-one smoothing, as aggregations and a lookup.
 
 One pass over the training text yields every token's count per class, and with it the vocabulary
 and the model. A model is a table, so any number of them, told apart by group columns, are trained
@@ -10,13 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.functions.arrow_lists import to_lists
 from tamiz.functions.logits import top_class
 from tamiz.functions.windows import over
-from tamiz.operators.lookup import attach
+from tamiz.operators.lookup import attach_large, collect_if_small
 from tamiz.operators.vocabulary import OCCURRENCES, PADDING_ID, PADDING_TOKEN, UNKNOWN_ID, Measures
+from tamiz.session import computed_once
 from tamiz.settings import DEFAULTS
 
 # Logits this close tie: their sums differ in the last digits with the order of addition.
@@ -93,18 +98,44 @@ class NaiveBayes:
     def score(self, rows: DataFrame, models: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """Replace `tokens` by `logits`, `prediction` and the model's `n_train` rows; nulls and 0 without a model.
 
-        The rows' other columns must identify them. Each text meets the priors through a leading padding token.
+        The rows' other columns must identify them. Models that can be broadcast are applied without a shuffle.
         """
-        places = range(len(self.classes))
-        others = rows.drop("tokens").columns
+        models = computed_once(models.drop(*(f"mass_{k}" for k in range(len(self.classes)))))
+        model = F.to_json(F.array(*(F.col(name).cast("string") for name in groups)))
+        fetched = collect_if_small(models.withColumn("token", F.concat(model, "token")).drop(*groups))
+        if fetched is None:
+            scored = self._sum_by_join(computed_once(rows), models, groups)
+        else:
+            scored = self._sum_in_row(rows, model, fetched)
+        return scored.withColumn("prediction", F.get(F.lit(list(self.classes)), top_class("logits", TIE)))
+
+    def _sum_in_row(self, rows: DataFrame, model: Column, entries: pa.Table) -> DataFrame:
+        """`entries` are the rows of all models, each `token` led by the name of its `model`."""
+        shared, places, seq_len = rows.sparkSession.sparkContext.broadcast(entries), range(len(self.classes)), self.seq_len
+
+        @F.arrow_udf("logits array<double>, n_train long")
+        def total(names: pa.Array, tokens: pa.Array) -> pa.Array:
+            seen, known = pc.list_slice(tokens, 0, seq_len), shared.value
+            owners = pc.list_parent_indices(seen).to_numpy()
+            wanted = pc.binary_join_element_wise(names.take(owners), seen.flatten(), "")
+            whole, found = (known.take(pc.index_in(keys, known["token"])) for keys in (names, wanted))
+            scores = (pc.coalesce(found[f"score_{k}"], whole[f"unknown_{k}"].take(owners)).to_numpy() for k in places)
+            sums = [whole[f"score_{k}"].to_numpy() + np.bincount(owners, own, len(names)) for k, own in enumerate(scores)]
+            logits = to_lists(pa.array(np.stack(sums, 1).ravel(), from_pandas=True), np.full(len(names), len(places)))
+            n_train = whole["n_train"].combine_chunks().fill_null(0)
+            return pa.StructArray.from_arrays([logits, n_train], ["logits", "n_train"])
+
+        return rows.withColumn("_sums", total(model, "tokens")).select(*rows.drop("tokens").columns, "_sums.*")
+
+    def _sum_by_join(self, rows: DataFrame, models: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """Each text meets the priors through a leading padding token."""
+        places, others = range(len(self.classes)), rows.drop("tokens").columns
         seen = f"explode_outer(concat(array('{PADDING_TOKEN}'), slice(tokens, 1, {self.seq_len}))) AS token"
-        entries = models.drop(*(f"mass_{k}" for k in places))
         logits = ", ".join(f"sum(score_{k}) + count_if(score_0 IS NULL) * max(unknown_{k})" for k in places)
         return (
-            attach(rows.selectExpr(*others, seen), entries, [*groups, "token"])
+            attach_large(rows.selectExpr(*others, seen), models, [*groups, "token"])
             .groupBy(*others)
             .agg(F.expr(f"array({logits}) AS logits"), F.expr("nvl(max(n_train), 0) AS n_train"))
-            .withColumn("prediction", F.get(F.lit(list(self.classes)), top_class("logits", TIE)))
         )
 
     def _weigh(self, totalled: DataFrame, balanced: str, scale: str) -> DataFrame:

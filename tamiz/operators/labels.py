@@ -19,7 +19,7 @@ from tamiz.operators.lookup import (
     row_limit,
 )
 from tamiz.operators.ranking import sorted_rank
-from tamiz.session import checkpointed
+from tamiz.session import checkpointed, computed_once
 
 MISSING_LABEL = -1
 # A label that counts as a number: ASCII digits with optional sign, point, exponent and surrounding spaces.
@@ -42,9 +42,12 @@ class LabelCodes:
         self._label, self._groups = label, list(groups)
         counted = rows.groupBy(*groups, F.col(label).cast("string").alias("raw_label")).agg(F.expr("count(*) n_rows"))
         spellings = counted.selectExpr("*", f"if(raw_label RLIKE r'{NUMBER}', double(raw_label) + 0, null) AS number")
+        if groups:
+            # Many data sets can have too many spellings to fetch, and should then not be counted again.
+            spellings = checkpointed(spellings)
         self._local = collect_if_small(self._code_few(spellings.limit(row_limit(rows.sparkSession) + 1)))
         if self._local is None:
-            self.spellings = checkpointed(self._code_many(checkpointed(spellings)))
+            self.spellings = checkpointed(self._code_many(computed_once(spellings)))
         else:
             self.spellings = local_table(rows.sparkSession, self._local)
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.session import checkpointed
+from tamiz.session import checkpointed, computed_once
 
 ROW_LIMIT_SETTING = "spark.tamiz.broadcastRows"
 DEFAULT_ROW_LIMIT = 250_000
@@ -59,6 +59,7 @@ def broadcast_local(spark: SparkSession, rows: pa.Table) -> DataFrame:
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `facts`, which has at most one row per key, however large it is and however skewed `rows` are."""
+    facts = computed_once(facts)
     small = collect_if_small(facts)
     if small is None:
         return attach_large(rows, facts, keys)
@@ -71,7 +72,7 @@ def attach_large(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> Data
     A frequent key gets lanes in proportion to its share of the rows, and its fact is copied to
     each. Only the hashes of the `HOT_KEYS` most frequent keys are broadcast.
     """
-    rows = rows.withColumn("_key", F.xxhash64(*keys))
+    rows = computed_once(rows).withColumn("_key", F.xxhash64(*keys))
     hot = checkpointed(
         rows.groupBy("_key")
         .count()

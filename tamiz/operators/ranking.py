@@ -7,7 +7,7 @@ The ranks do not depend on the buckets. Group columns must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ MAX_HEATS = 256
 # The largest limit on a window's row numbers that Spark applies before the shuffle.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+RowByRow = Callable[[DataFrame], DataFrame]
+
 
 def random_rank(
     rows: DataFrame,
@@ -45,19 +47,24 @@ def random_rank(
     return bucketed.join(starts, cell, "left").select(*rows.columns, rank)
 
 
-def sorted_rank(rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = ()) -> DataFrame:
+def sorted_rank(
+    rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = (), convert: RowByRow | None = None
+) -> DataFrame:
     """Add `rank`, from 0 within each group, in an `order` that has no ties.
 
     The buckets are the partitions of one distributed sort. Its result is stored, because Spark
-    would draw other partition bounds if it had to sort again.
+    would draw other partition bounds if it had to sort again. `convert` is applied before that, so
+    that rows are stored only in the form in which they are needed.
     """
     ranges = rows.repartitionByRange(*groups, *order)
     seats = "spark_partition_id() AS _bucket", "monotonically_increasing_id() AS _seat"
-    seated = checkpointed(ranges.sortWithinPartitions(*groups, *order).selectExpr("*", *seats))
+    seated = ranges.sortWithinPartitions(*groups, *order).selectExpr("*", *seats)
+    seated = checkpointed(convert(seated) if convert else seated)
     cell = [*groups, "_bucket"]
     sizes = seated.groupBy(*cell).agg(F.expr("count(*) AS n"), F.expr("min(_seat) AS first_seat"))
     shifts = sizes.selectExpr(*cell, f"sum(n) {over(groups, ['_bucket'])} - n - first_seat AS _shift")
-    return attach(seated, shifts, cell).select(*rows.columns, F.expr("_seat + _shift AS rank"))
+    columns = seated.drop("_bucket", "_seat").columns
+    return attach(seated, shifts, cell).select(*columns, F.expr("_seat + _shift AS rank"))
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int, groups: Sequence[str] = ()) -> DataFrame:

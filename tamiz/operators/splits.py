@@ -18,7 +18,7 @@ from tamiz.functions.seeded import lot
 from tamiz.functions.windows import over
 from tamiz.operators.labels import ClassSizes, class_sizes, count_classes, describe_classes, size_table
 from tamiz.operators.lookup import attach, collect_summary, local_table
-from tamiz.operators.ranking import random_rank, sorted_rank
+from tamiz.operators.ranking import RowByRow, random_rank, sorted_rank
 
 
 def plan_holdout(counts: DataFrame, test_size: float, groups: Sequence[str] = ()) -> DataFrame:
@@ -91,9 +91,9 @@ def deal_at_random(
     return _deal(random_rank(rows, keys, lot(seed, "folds", *keys), groups, ["target"]), n_folds)
 
 
-def deal_in_order(rows: DataFrame, keys: Sequence[str], n_folds: int) -> DataFrame:
-    """`deal_at_random` without chance: within a class, the rows are ranked by their keys."""
-    return _deal(sorted_rank(rows, ["target", *keys]), n_folds)
+def deal_in_order(rows: DataFrame, keys: Sequence[str], n_folds: int, convert: RowByRow | None = None) -> DataFrame:
+    """`deal_at_random` without chance: within a class, the rows are ranked by their keys; see `sorted_rank`."""
+    return _deal(sorted_rank(rows, ["target", *keys], convert=convert), n_folds)
 
 
 def random_folds(rows: DataFrame, keys: Sequence[str], n_folds: int, seed: int = 42) -> DataFrame:

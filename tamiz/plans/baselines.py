@@ -27,7 +27,7 @@ from tamiz.plans.inputs import (
     IS_TRAINING,
     ROW_KEY,
     encoded_tweets,
-    folded_tweets,
+    folded_tokens,
     tweet_tokens,
     tweets,
 )
@@ -48,7 +48,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_crossval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of naive Bayes in five folds, at the default threshold and at the best one."""
     bayes = NaiveBayes(sorted({0, 1, *class_sizes(tweets(spark, data_dir, IS_LABELLED))}))
-    tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir, "text")))
+    tokens = folded_tokens(spark, data_dir)
     counts = count_training_tokens(tokens, FIVE_FOLDS, bayes.measures())
     models = bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size, ["fold"]), ["fold"])
     p1 = F.nanvl(softmax()[bayes.classes.index(1)], F.lit(0.0))
@@ -123,7 +123,7 @@ def corpus_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     bayes = NaiveBayes([0, 1])
     corpus = ["corpus_id"]
     counts = count_tokens(tweet_tokens(spark, data_dir, cleaner, IS_TRAINING), corpus, bayes.measures())
-    models = checkpointed(bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size, corpus), corpus))
+    models = bayes.fit(build_vocabulary(counts, DEFAULTS.vocab_size, corpus), corpus)
     test = tweet_tokens(spark, data_dir, cleaner, "official_split = 'test'")
     scored = bayes.score(test.select("row_id", "corpus_id", "hs", "tokens"), models, corpus)
     return scored.selectExpr("row_id", "corpus_id", "hs AS target", "n_train", "prediction")

@@ -14,8 +14,8 @@ from tamiz.operators.sequences import Encoder, measure_coverage, padded
 from tamiz.operators.sketches import frequent_tokens
 from tamiz.operators.splits import for_all_folds
 from tamiz.operators.vocabulary import RESERVED, fit_fold_vocabularies, vocabulary_order
-from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, encoded_tweets, folded_tweets, tweet_tokens
-from tamiz.session import checkpointed, spread
+from tamiz.plans.inputs import FIVE_FOLDS, IS_TRAINING, encoded_tweets, folded_tokens, tweet_tokens
+from tamiz.session import spread
 from tamiz.settings import DEFAULTS
 from tamiz.sources.tables import read_table
 
@@ -32,8 +32,7 @@ def corpus_vocabularies(spark: SparkSession, data_dir: str, size: int = DEFAULTS
 
 def fold_vocabularies(spark: SparkSession, data_dir: str, size: int = DEFAULTS.vocab_size) -> DataFrame:
     """A vocabulary for each of five folds, from the tweets of the other four."""
-    tokens = Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir, "text"))
-    return fit_fold_vocabularies(tokens, size, FIVE_FOLDS)
+    return fit_fold_vocabularies(folded_tokens(spark, data_dir), size, FIVE_FOLDS)
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str, size: int = DEFAULTS.vocab_size) -> DataFrame:
@@ -50,7 +49,7 @@ def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation sequences of five folds, each under its own vocabulary."""
-    tokens = checkpointed(Cleaner.from_tables(spark, data_dir).tokenize(folded_tweets(spark, data_dir, "text")))
+    tokens = folded_tokens(spark, data_dir)
     encoder = Encoder(fit_fold_vocabularies(tokens, DEFAULTS.vocab_size, FIVE_FOLDS), by="fold")
     encoded = encoder.encode(for_all_folds(tokens, FIVE_FOLDS), DEFAULTS.seq_len)
     side = F.expr("if(validation, 'validation', 'train') AS side")

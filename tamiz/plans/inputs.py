@@ -40,10 +40,15 @@ def encoded_tweets(spark: SparkSession, data_dir: str, size: int = DEFAULTS.voca
     return Encoder(fit_vocabulary(tokens.where(IS_TRAINING), size)).encode(tokens)
 
 
-def folded_tweets(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
-    """`row_id`, `target` and the `carried` columns of the labelled tweets, dealt to five folds in id order."""
-    labelled = tweets(spark, data_dir, IS_LABELLED).select("row_id", "target", *carried)
-    return deal_in_order(labelled, ROW_KEY, len(FIVE_FOLDS))
+def folded_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`row_id` and `target` of the labelled tweets, dealt to five folds in id order."""
+    return deal_in_order(tweets(spark, data_dir, IS_LABELLED).select("row_id", "target"), ROW_KEY, len(FIVE_FOLDS))
+
+
+def folded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`folded_tweets` with their clean `tokens`, which are computed and stored once."""
+    labelled = tweets(spark, data_dir, IS_LABELLED).select("row_id", "target", "text")
+    return deal_in_order(labelled, ROW_KEY, len(FIVE_FOLDS), Cleaner.from_tables(spark, data_dir).tokenize)
 
 
 def score_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

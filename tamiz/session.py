@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -18,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASK_BYTES = 64 << 10
 MAX_TASK_BYTES = 64 << 20
 
+_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Join|Window|Sort|Repartition|\w*(?:Python|Arrow))", re.MULTILINE)
+
 
 def build_session(app_name: str = "tamiz") -> SparkSession:
     """The session for the command line. Master and resources are left to `spark-submit`."""
@@ -67,6 +70,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """`checkpointed`, unless `rows` come from stored data without a shuffle or Python, so that rereading is cheap."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return checkpointed(rows) if _COSTLY_STEP.search(plan) else rows
+
+
 def staged(rows: DataFrame, partition_by: Collection[str] = ()) -> DataFrame:
     """Like `checkpointed`, but as Parquet: dearer to write, and cheaper for steps that need few columns or rows.
 

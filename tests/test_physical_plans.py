@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tamiz.plans import classes, encoding, loading, sampling, text
+from tamiz.plans import baselines, classes, encoding, loading, sampling, text
 from tamiz.plans.catalog import describe_queries, ready_made_queries
 
 
@@ -28,6 +28,15 @@ def test_texts_are_cleaned_once_and_never_shuffled(plan_of, query):
     assert "ReadSchema: struct<row_id:bigint,text:string>" in plan
 
 
+def test_naive_bayes_scores_each_text_where_it_lies(plan_of):
+    plan = plan_of(baselines.naive_bayes_scores)
+    assert "Exchange" not in plan and plan.count("clean(") == 1
+
+
+def test_folded_texts_are_stored_as_tokens(plan_of):
+    assert "clean(" not in plan_of(encoding.fold_vocabularies)
+
+
 def test_csv_files_are_parsed_without_python_or_a_shuffle(plan_of):
     assert not re.search("Exchange|Python|Arrow", plan_of(loading.csv_records))
 
