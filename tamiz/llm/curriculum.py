@@ -58,8 +58,8 @@ def mix_sources(
 
 def training_order(mixed: DataFrame) -> DataFrame:
     """One row for each time that `mix_sources` takes a document, range-sorted by `position` and then `doc_id`."""
-    copies = wrapped(mixed.drop("positions"), "doc_id", F.explode("positions").alias("position"))
-    return unwrapped(copies.orderBy("position", "doc_id"), "position")
+    copies = wrapped(mixed, "doc_id", F.explode("positions").alias("position"))
+    return unwrapped(copies.orderBy("position", "doc_id"), "position").drop("positions")
 
 
 def cycled_schedule(docs: DataFrame, curves: list[list[float]]) -> DataFrame:
