@@ -35,6 +35,16 @@ class _HelpStyle(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescription
     """Shows the defaults, and keeps the lines of a command's closing text."""
 
 
+class _Mode(argparse.Action):
+    """If both heads are asked for, the hybrid one is trained."""
+
+    def __call__(self, parser: ArgumentParser, options: argparse.Namespace, mode: str, flag: str | None = None) -> None:
+        if {options.mode, mode} == {"dense_ablation", "hybrid"}:
+            log.warning("Both heads were asked for; the hybrid one is trained.")
+            mode = "hybrid"
+        options.mode = mode
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tamiz", description="Prepare, train and evaluate text classifiers on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")
@@ -124,7 +134,7 @@ def _split_options(parser: ArgumentParser) -> None:
 def _fold_options(parser: ArgumentParser) -> None:
     _seed_option(parser)
     parser.add_argument("--folds", dest="n_folds", type=int, help="the number of folds")
-    parser.add_argument("--mode", choices=MODES, help="evaluate the backbone, or a dense head on it")
+    parser.add_argument("--mode", choices=MODES, action=_Mode, help="evaluate the backbone, or a head on it")
     parser.add_argument("--cw-scale", type=float, help="factor on the weight of the rarest class")
     parser.add_argument("--tune-threshold", action="store_true", help="pick each fold's threshold by macro-F1")
     parser.add_argument("--upsample-folds", action="store_true", help="upsample each fold's training rows")

@@ -116,17 +116,25 @@ class Examples:
 
         return replace(self, blocks=_stored(self.blocks.mapInArrow(convert, _BLOCKS), self.shards_per_fold))
 
-    def validation_logits(self, networks: Mapping[int, Network]) -> DataFrame:
-        """The validation rows with their `fold`, and their `logits` under that fold's network."""
-        score, view = self._applier(networks), self.view
+    def validation_logits(self, networks: Mapping[int, Network], **probes: int) -> DataFrame:
+        """The validation rows with their `fold`, and their `logits` under that fold's network.
+
+        Each of `probes` adds a column with the outputs of that many of the network's first layers.
+        """
+        view, appliers = self.view, {"logits": self._applier(networks)}
+        for name, depth in probes.items():
+            appliers[name] = self._applier({fold: replace(n, layers=n.layers[:depth]) for fold, n in networks.items()})
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for label, block in _unpack(batches, view):
-                logits = score(label["fold"], block)["inputs"].cast(pa.list_(pa.float64()))
-                fold = pa.array(np.full(len(block), label["fold"], np.int32))
-                yield block.drop_columns("inputs").append_column("fold", fold).append_column("logits", logits)
-
-        return self.blocks.where("validation").mapInArrow(convert, f"{self.row_schema}, fold int, logits array<double>")
+                fold = label["fold"]
+                rows = block.drop_columns("inputs").append_column("fold", pa.array(np.full(len(block), fold, np.int32)))
+                for name, apply in appliers.items():
+                    rows = rows.append_column(name, apply(fold, block)["inputs"].cast(pa.list_(pa.float64())))
+                yield rows
+
+        schema = ", ".join([self.row_schema, "fold int", *(f"{name} array<double>" for name in appliers)])
+        return self.blocks.where("validation").mapInArrow(convert, schema)
 
     def select(self, folds: Sequence[int], condition: str) -> DataFrame:
         """The blocks of `folds` that meet an SQL condition on `validation`."""

@@ -20,6 +20,7 @@ ACTIVATIONS = {
     "linear": (lambda x: x, lambda y: 1),
     "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
     "tanh": (np.tanh, lambda y: 1 - y * y),
+    "angle": (lambda x: np.pi * np.tanh(x), lambda y: np.pi - y * y / np.pi),
 }
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tamiz.functions.arrow_lists import split_lists, take_lists
+from tamiz.models.circuit import Circuit
 from tamiz.models.layers import Batch, Dense, Dropout, Embedding, Layer, MeanEmbedding, TwoWayGru, Weights
 from tamiz.settings import Settings
 
@@ -17,6 +18,7 @@ Stack = tuple[Layer, ...]
 RECURRENT_UNITS, DROPOUT_RATE = (128, 64), 0.3
 N_FEATURES = 64
 HEAD_UNITS = (5, 10, 32)
+CIRCUIT_LAYERS = 3
 
 # Rows are scored this many at a time, which bounds a task's memory and keeps the work in the cache.
 ROWS_PER_CHUNK = 128
@@ -43,13 +45,13 @@ def backbone_layers(settings: Settings, num_classes: int) -> Stack:
     )
 
 
-def head_layers(backbone: Stack) -> Stack:
-    """A replacement for the backbone's last layer that leads through a narrow squashed projection."""
+def head_layers(backbone: Stack, hybrid: bool = False) -> Stack:
+    """A replacement for the backbone's last layer: a narrow squashed projection, then a dense block or a circuit."""
     projection, block, hidden = HEAD_UNITS
     return (
-        Dense("head_projection", backbone[-1].n_inputs, projection, "tanh"),
-        Dense("head_block", projection, block, "tanh"),
-        Dense("head_hidden", block, hidden, "relu"),
+        Dense("head_projection", backbone[-1].n_inputs, projection, "angle" if hybrid else "tanh"),
+        Circuit(projection, CIRCUIT_LAYERS) if hybrid else Dense("head_block", projection, block, "tanh"),
+        Dense("head_hidden", projection if hybrid else block, hidden, "relu"),
         Dense("head_logits", hidden, backbone[-1].n_units),
     )
 

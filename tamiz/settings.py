@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 BACKBONES = ("pooled", "recurrent", "linear")
-MODES = ("classic", "dense_ablation")
+MODES = ("classic", "dense_ablation", "hybrid")
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,8 @@ class Settings:
         balance: Hold-out runs: upsample the training side.
         n_folds: Cross-validation: the number of folds.
         shuffle_folds: Cross-validation: assign folds at random, and not in the order of the rows' keys.
-        mode: Cross-validation: 'classic' evaluates the backbone, 'dense_ablation' a head trained on top of it.
+        mode: Cross-validation: 'classic' evaluates the backbone, 'dense_ablation' a head trained on top of it,
+            and 'hybrid' such a head with a five-qubit circuit in place of its dense block.
         upsample_folds: Cross-validation: upsample each fold's training rows.
         cw_scale: Cross-validation: factor on the weight of the rarest class.
         tune_threshold: Cross-validation of two classes: pick each fold's threshold by macro-F1.

@@ -150,3 +150,25 @@ def has_even_folds(rows, n_folds):
     groups = [rows, *([row for row in rows if row["target"] == code] for code in {row["target"] for row in rows})]
     sizes = [[sum(row["fold"] == fold for row in group) for fold in range(1, n_folds + 1)] for group in groups]
     return sum(sizes[0]) == len(rows) and all(max(counts) - min(counts) <= 1 for counts in sizes)
+
+
+def circuit_expectations(angles, weights):
+    """The hybrid head's circuit, gate by gate on a state with one axis per qubit."""
+    paulis = {"x": [[0, 1], [1, 0]], "y": [[0, -1j], [1j, 0]], "z": [[1, 0], [0, -1]]}
+    state = np.zeros([2] * 5, complex)
+    state.flat[0] = 1
+
+    def rotate(axis, qubit, angle):
+        gate = np.cos(angle / 2) * np.eye(2) - 1j * np.sin(angle / 2) * np.array(paulis[axis])
+        view = np.moveaxis(state, qubit, 0)
+        view[:] = np.tensordot(gate, view, 1)
+
+    for qubit, angle in enumerate(angles):
+        rotate("x", qubit, angle)
+    for layer, by_qubit in enumerate(np.reshape(weights, (3, 5, 3)), 1):
+        for (qubit, turn), angle in np.ndenumerate(by_qubit):
+            rotate("zyz"[turn], qubit, angle)
+        for qubit in range(5):
+            view = np.moveaxis(state, (qubit, (qubit + layer) % 5), (0, 1))
+            view[1] = view[1, ::-1].copy()
+    return [1 - 2 * np.sum(abs(state.take(1, qubit)) ** 2) for qubit in range(5)]

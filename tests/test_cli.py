@@ -67,6 +67,16 @@ def test_a_saved_model_is_evaluated_and_applied(spark, run, stored, data, model,
     assert stored("out/scores", "prediction") == [(0,), (1,)]
 
 
+def test_the_hybrid_head_wins_and_a_resume_notices_changed_names_and_lexicons(run, stored, data, tmp_path, caplog):
+    write_table(tmp_path, "stopwords", [("el",)])
+    line = f"crossval --csv {data} --folds 2 --epochs 1 --stopwords {tmp_path}/stopwords.parquet --resume --mode hybrid"
+    assert run(f"{line} --mode dense_ablation") == 0
+    assert "Both heads" in caplog.text and len(stored("out/predictions", "details.angles")) == 200
+    assert run(f"{line} --label-names sí no") == 1 and "it differs in ['label_names']" in caplog.text
+    write_table(tmp_path, "stopwords", [("qué",)])
+    assert run(line) == 1 and "it differs in ['lexicons']" in caplog.text
+
+
 @pytest.fixture
 def feed(tmp_path_factory):
     folder = tmp_path_factory.mktemp("feed")

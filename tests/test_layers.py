@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tamiz.models.circuit import Circuit
 from tamiz.models.descent import loss_and_gradients
 from tamiz.models.layers import Batch, Dense, Dropout, Embedding, MeanEmbedding, TwoWayGru
 from tamiz.models.network import Network, in_double_precision, outputs
@@ -12,6 +13,7 @@ from tamiz.models.training import Fit
 from tamiz.settings import Settings
 
 POOLED = (MeanEmbedding(6, 4), Dense("hidden", 4, 5, "relu"), Dense("logits", 5, 3))
+HYBRID = (MeanEmbedding(6, 4), Dense("angles", 4, 5, "angle"), Circuit(5, 3), Dense("logits", 5, 3))
 RECURRENT = (
     Embedding(6, 4),
     TwoWayGru("first", 4, 3),
@@ -32,7 +34,7 @@ def flat(sequences):
     return np.array([token for tokens in sequences for token in tokens], int), np.array(list(map(len, sequences)), int)
 
 
-@pytest.mark.parametrize("layers", [POOLED, RECURRENT])
+@pytest.mark.parametrize("layers", [POOLED, HYBRID, RECURRENT])
 @pytest.mark.parametrize("sequences", [[[1, 2, 1], [], [5], [3, 4, 4, 2, 1]], [[], [], [], []]])
 def test_gradients_equal_finite_differences(layers, sequences):
     weights, (ids, lengths) = random_weights(layers), flat(sequences)
