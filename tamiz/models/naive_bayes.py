@@ -111,7 +111,8 @@ class NaiveBayes:
 
     def _sum_in_row(self, rows: DataFrame, model: Column, entries: pa.Table) -> DataFrame:
         """`entries` are the rows of all models, each `token` led by the name of its `model`."""
-        shared, places, seq_len = rows.sparkSession.sparkContext.broadcast(entries), range(len(self.classes)), self.seq_len
+        shared = rows.sparkSession.sparkContext.broadcast(entries)
+        places, seq_len = range(len(self.classes)), self.seq_len
 
         @F.arrow_udf("logits array<double>, n_train long")
         def total(names: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -119,8 +120,10 @@ class NaiveBayes:
             owners = pc.list_parent_indices(seen).to_numpy()
             wanted = pc.binary_join_element_wise(names.take(owners), seen.flatten(), "")
             whole, found = (known.take(pc.index_in(keys, known["token"])) for keys in (names, wanted))
-            scores = (pc.coalesce(found[f"score_{k}"], whole[f"unknown_{k}"].take(owners)).to_numpy() for k in places)
-            sums = [whole[f"score_{k}"].to_numpy() + np.bincount(owners, own, len(names)) for k, own in enumerate(scores)]
+            sums = []
+            for k in places:
+                scores = pc.coalesce(found[f"score_{k}"], whole[f"unknown_{k}"].take(owners)).to_numpy()
+                sums.append(whole[f"score_{k}"].to_numpy() + np.bincount(owners, scores, len(names)))
             logits = to_lists(pa.array(np.stack(sums, 1).ravel(), from_pandas=True), np.full(len(names), len(places)))
             n_train = whole["n_train"].combine_chunks().fill_null(0)
             return pa.StructArray.from_arrays([logits, n_train], ["logits", "n_train"])

@@ -103,7 +103,7 @@ def classification_report(cells: DataFrame, groups: Sequence[str] = ()) -> DataF
 
 
 def summarise_folds(fold_scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The mean, the population standard deviation and the list, in the order of `folds`, of `accuracy` and `macro_f1`."""
+    """The ascending `folds`, and the mean, population standard deviation and list of `accuracy` and `macro_f1`."""
     statistics, lists = ["int(count(*)) AS folds_scored"], ["sort_array(collect_list(fold)) AS folds"]
     for score in ("accuracy", "macro_f1"):
         statistics.append(f"avg({score}) AS cv_{score}_mean")

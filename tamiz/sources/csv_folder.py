@@ -90,7 +90,7 @@ class CsvFolder:
         if not n_blocks:
             return entries
 
-        first_stop = F.greatest(F.udf(_header_end, "long")("path"), F.lit(size))
+        first_stop = F.greatest(F.arrow_udf(_header_ends, "long")("path"), F.lit(size))
         blocks = (
             self._identify(listed.where(f"length > {size}"))
             .withColumn("first_stop", first_stop)
@@ -144,6 +144,10 @@ def _next_line(file: pa.NativeFile, offset: int) -> int:
     return min(offset, file.size())
 
 
+def _header_ends(paths: pa.Array) -> pa.Array:
+    return pa.array(map(_header_end, paths.to_pylist()), pa.int64())
+
+
 def _header_end(path: str) -> int:
     """An offset by which the header is over, under any delimiter and with or without a byte order mark."""
     system, inside = locate(path)

@@ -136,7 +136,8 @@ def test_only_known_markers_are_passed_over(spark, tmp_path):
     for name in [*names, "_SUCCESS", ".a.csv.crc", "_temporary/0/e.csv"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("text;hs\nhola;0\n")
-    assert sorted(row.file_name for row in records_of(CsvFolder(spark, str(tmp_path)).scan()).collect()) == sorted(names)
+    records = records_of(CsvFolder(spark, str(tmp_path)).scan()).collect()
+    assert sorted(row.file_name for row in records) == sorted(names)
     assert records_of(CsvFolder(spark, f"{tmp_path}/_b.csv").scan()).count() == 1
     with pytest.raises(FileNotFoundError):
         CsvFolder(spark, f"{tmp_path}/absent").scan()

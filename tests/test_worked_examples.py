@@ -53,7 +53,7 @@ def test_mode_comparison(result):
 
 
 def test_naive_bayes_scores(result, any_lookup):
-    # Rows weigh 3/4 and 3/2. With one added, sol, mar and unknown count 13/4, 7/4, 1 in class 0 and 1, 5/2, 1 in class 1.
+    # Rows weigh 3/4 and 3/2. Smoothed, sol, mar and the rest count 13/4, 7/4, 1 in class 0 and 1, 5/2, 1 in class 1.
     chances = [(13 / 24, 2 / 9), (7 / 24, 5 / 9), (91 / 576, 10 / 81), (6**-101, (2 / 9) ** 101)]
     _, logits, predictions = zip(*result(baselines.naive_bayes_scores))
     assert list(logits) == about(*([log(chance / 2) for chance in pair] for pair in chances))
@@ -88,4 +88,5 @@ def test_lemma_usage(result):
 
 
 def test_token_frequencies(result):
-    assert result(text.token_frequencies) == about(("luna", 101, 1, 101 / 110), ("mar", 4, 3, 1), ("sol", 5, 2, 106 / 110))
+    expected = ("luna", 101, 1, 101 / 110), ("mar", 4, 3, 1), ("sol", 5, 2, 106 / 110)
+    assert result(text.token_frequencies) == about(*expected)
