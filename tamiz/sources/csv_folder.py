@@ -191,16 +191,18 @@ def _find_stretches(blocks: DataFrame, n_tasks: int) -> DataFrame:
     """Byte ranges of whole records that cover the files, each with the columns of its file's header."""
     # A file's encoding is known only once all its blocks are seen, so its header is read under both.
     openings = _read_ranges(blocks.where("block = 0")).selectExpr("*", "explode(array(true, false)) AS is_utf8")
+    marked = F.expr("is_utf8 AND startswith(raw_bytes, X'EFBBBF') AS marked")
+    reading = ["file_id", "probe", "marked"]
     headers = checkpointed(
-        read_headers(openings.select("file_id", "is_utf8", decoded("is_utf8").alias("content")))
+        read_headers(openings.select("file_id", "is_utf8", marked, decoded("is_utf8").alias("content")))
         .selectExpr("*", "coalesce(delimiter, ';') AS probe")
         .drop("content")
     )
-    probed = blocks.join(headers.select("file_id", "probe").distinct(), "file_id")
+    probed = blocks.join(headers.select(*reading).distinct(), "file_id")
     # Quotes, delimiters and line ends are the same bytes in both encodings, and in Latin-1 a character is a byte.
     facts = (
         _read_ranges(probed.repartition(n_tasks))
-        .selectExpr("*", "decode(raw_bytes, 'ISO-8859-1') AS bytes")
+        .selectExpr("*", "decode(substring(raw_bytes, if(marked AND block = 0, 4, 1)), 'ISO-8859-1') AS bytes")
         .selectExpr(
             *probed.columns,
             "offset",
@@ -211,17 +213,17 @@ def _find_stretches(blocks: DataFrame, n_tasks: int) -> DataFrame:
         )
     )
     # A block keeps the quote state, flips it or sets it. Its own state is the last one set, flipped as often as since.
-    earlier = over(["file_id", "probe"], ["block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"])
+    earlier = over(reading, ["block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"])
     flips = f"count_if(opens > stays_open) {earlier} AS flips"
     inside = f"(nvl(last(if(opens = stays_open, opens + flips, null), true) {earlier}, 0) + flips) % 2 = 1 AS inside"
     return (
-        facts.selectExpr("*", flips, f"bool_and(valid) {over(['file_id', 'probe'])} AS is_utf8")
+        facts.selectExpr("*", flips, f"bool_and(valid) {over(reading)} AS is_utf8")
         .selectExpr("*", inside)
         .where("NOT inside OR to_next_record > 0")
         .withColumn("start", F.expr("offset + if(inside, to_next_record, 0)"))
-        .withColumn("stop", F.expr(f"coalesce(lead(start) {over(['file_id', 'probe'], ['block'])}, stop)"))
+        .withColumn("stop", F.expr(f"coalesce(lead(start) {over(reading, ['block'])}, stop)"))
         .select(*probed.columns, "is_utf8")
-        .join(headers, ["file_id", "probe", "is_utf8"])
+        .join(headers, [*reading, "is_utf8"])
     )
 
 
