@@ -121,7 +121,7 @@ def _estimate(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def _decisions(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level]]]:
-    """For each of the eight decisions: every gram's deepest node and its bit, and the subtrees' levels, leaves first."""
+    """For each decision: every gram's deepest node and its bit, and the levels of the subtrees, leaves first."""
     events, counts = grams["event"].to_numpy(), grams["n"].to_numpy()
     for undecided in range(8, 0, -1):
         nodes = (events & ~0xFF) | ((0x100 | events & 0xFF) >> undecided)

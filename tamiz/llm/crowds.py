@@ -72,7 +72,7 @@ def _with_oddness(crowded: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _dealt_into_tiles(roles: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set once for every block of the other side that it must meet. The largest component's blocks are negative."""
+    """Each set once per block of the other side that it must meet. The largest component's blocks are negative."""
 
     def blocks(core: bool) -> Column:
         loads = (f"sum(load) FILTER (WHERE core = {core} AND settled = {settled})" for settled in (True, False))

@@ -65,7 +65,7 @@ def training_order(mixed: DataFrame) -> DataFrame:
 def cycled_schedule(docs: DataFrame, curves: list[list[float]]) -> DataFrame:
     """A schedule that deals `curves` of weights out in turn to the sources, in code point order with null last."""
     ranked = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    seated = staged(ranked.selectExpr("source", "spark_partition_id() AS part", "monotonically_increasing_id() AS seat"))
+    seated = staged(ranked.withColumns({"part": F.spark_partition_id(), "seat": F.monotonically_increasing_id()}))
     parts = seated.groupBy("part").agg(F.count("*").alias("n"), F.min("seat").alias("first_seat"))
     shifts = join_side(parts.selectExpr("part", "sum(n) OVER (ORDER BY part) - n - first_seat AS shift"))
     turn = ((F.col("seat") + F.col("shift")) % len(curves)).cast("int")

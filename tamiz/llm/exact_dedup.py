@@ -39,7 +39,7 @@ def find_copies(docs: DataFrame, counters: int = 16_384, min_copies: int = 100)
 
 
 def drop_copies(docs: DataFrame, counters: int = 16_384, min_copies: int = 100) -> DataFrame:
-    """The rows that `find_copies` keeps, with all their columns. Frequent texts lose their copies before the shuffle."""
+    """The whole rows that `find_copies` keeps. Frequent texts lose their copies before the shuffle."""
     rows = wrapped(docs, _digest(), F.struct("doc_id").alias("claim"))
     frequent = F.broadcast(frequent_digests(staged(rows.drop("doc")), counters, min_copies))
     left = rows.join(frequent, "text_sha256", "left").where("winner IS NULL OR claim = winner")

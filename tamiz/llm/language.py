@@ -54,7 +54,7 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """What `identify` needs of web pages: their visible text, the `lang` of their markup, and the host of their `url`."""
+    """What `identify` needs of web pages: their visible text, the language of their markup, and their host."""
     return pages.select(
         "page_id",
         F.regexp_replace(F.coalesce("html", F.lit("")), MARKUP, " ").alias("text"),
@@ -64,7 +64,10 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def fit_text_model(evidence: DataFrame, rows_per_language: int = 20_000, min_rows: int = 5) -> TextModel:
-    """Learn the trigrams of each language that `min_rows` rows declare, from a seeded sample of about `rows_per_language`."""
+    """Learn the trigrams of each language that at least `min_rows` rows declare.
+
+    A language with more than `rows_per_language` rows is learnt from a seeded sample of about that many.
+    """
     declared = evidence.where("declared IS NOT NULL").groupBy("declared").count().where(F.col("count") >= min_rows)
     sizes = dict(sorted(declared.limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:
@@ -150,7 +153,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside = data != SPACE
     padded = np.pad(data, (1, 2))
     around = np.ndarray(len(data), "<u4", padded, strides=(1,)) << 8
-    return (around[inside] * np.uint32(0x9E3779B1) >> 32 - FEATURE_BITS).astype(np.intp), list_sums(inside, np.diff(edges))
+    features = (around[inside] * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
+    return features.astype(np.intp), list_sums(inside, np.diff(edges))
 
 
 def _with_votes(evidence: DataFrame, model: TextModel) -> DataFrame:
@@ -210,4 +214,5 @@ def _declaration_chance(name: Column, language: Column, total: list[float]) -> C
     own = F.col("votes")[language]
     belief = F.when(F.col("declared") == name, DECLARED_TRUST).otherwise((1 - DECLARED_TRUST) / len(total))
     support = _of_others(F.col("declaration_votes")[language], own) + PRIOR_VOTES * belief
-    return F.when(F.isnull("declared"), 1.0).otherwise(support / (_of_others(F.lit(total)[language], own) + PRIOR_VOTES))
+    chance = support / (_of_others(F.lit(total)[language], own) + PRIOR_VOTES)
+    return F.when(F.isnull("declared"), 1.0).otherwise(chance)

@@ -31,7 +31,9 @@ FINGERPRINTS = (
 )
 
 
-def find_near_copies(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, miss_rate: float = 1e-6) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, miss_rate: float = 1e-6
+) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id`, the smallest id that links reach, and `kept` if that is its own.
 
     Documents are linked if their sets of `width`-word shingles have a Jaccard similarity of `percent` or
@@ -44,7 +46,9 @@ def find_near_copies(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WO
     return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept")
 
 
-def drop_near_copies(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, miss_rate: float = 1e-6) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, miss_rate: float = 1e-6
+) -> DataFrame:
     """Exactly one row, with the smallest `doc_id`, of each component of `find_near_copies` and of each repeated row."""
     grouped = _grouped(docs, percent, width, miss_rate)
     verdicts = grouped.groupBy(*KEY, F.expr("id = first.id AND content = first.content AS stays")).count()
@@ -70,7 +74,8 @@ def _grouped(docs: DataFrame, percent: int, width: int, miss_rate: float) -> Dat
     crowded = relabelled(members.where("crowded").withColumn("component", F.col("node")), "component", linked)
     merged = connected_components(remaining_links(crowded, sets, percent))
 
-    nodes = relabelled(relabelled(nodes.withColumn("component", F.col("node")), "component", linked), "component", merged)
+    nodes = relabelled(nodes.withColumn("component", F.col("node")), "component", linked)
+    nodes = relabelled(nodes, "component", merged)
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
     by_digest = nodes.drop("first").join(firsts, "component")
     return prints.join(by_digest, DIGEST, "left").withColumn("first", F.coalesce("first", "own"))

@@ -88,10 +88,11 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def signal_sketches(measured: DataFrame) -> DataFrame:
-    """The sketch of each `signal`, and of the length, per `lang` and `source`. Those of several deliveries can be united."""
+    """The sketch of each `signal` and of the length, per `lang` and `source`. Those of deliveries can be united."""
     values = {"length": F.col("n_words").cast("double")} | {name: _value(name) for name in SIGNALS}
     wide = measured.where("n_words > 0").withColumns(values)
-    return sketch(wide.unpivot(["lang", "source"], list(values), "signal", "value"), "value", ["lang", "source", "signal"])
+    long = wide.unpivot(["lang", "source"], list(values), "signal", "value")
+    return sketch(long, "value", ["lang", "source", "signal"])
 
 
 def group_quartiles(sketches: DataFrame, min_group: int) -> DataFrame:
@@ -142,8 +143,8 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     worded = pc.binary_length(pc.ascii_trim_whitespace(lines.flatten())).to_numpy() > 0
     docs = owners(list_lengths(lines))[worded]
     codes = lines.flatten().filter(worded).dictionary_encode().indices.to_numpy()
-    repeats = docs[pd.Index(docs << 32 | codes).duplicated()]
-    return {"n_lines": np.bincount(docs, minlength=len(texts)), "n_dup_lines": np.bincount(repeats, minlength=len(texts))}
+    n_lines = np.bincount(docs, minlength=len(texts))
+    return {"n_lines": n_lines, "n_dup_lines": list_sums(pd.Index(docs << 32 | codes).duplicated(), n_lines)}
 
 
 def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:

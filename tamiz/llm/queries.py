@@ -85,9 +85,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its main counts and whether it passes the base rule and the thresholds of its language and source."""
+    """Per document, its main counts and whether it passes the base rule and the thresholds of its group."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(read_corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
+    verdicts = judge_quality(read_corpus_table(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "outliers")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

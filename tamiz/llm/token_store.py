@@ -79,8 +79,7 @@ class TokenStore:
         if self.folder.entries():
             raise FileExistsError(f"{self.folder.path} is not empty.")
         target = self.folder / "tokens"
-        system, path = locate(target.path)
-        system.create_dir(path)
+        target.create()
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _write_shard(_row_groups(_encoded(batches, tokenizer), layout.row_group_tokens), target, layout)

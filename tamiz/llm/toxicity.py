@@ -154,7 +154,7 @@ def _scan(texts: pa.Array, lexicon: pa.Table, gap_cost: float) -> Iterator[tuple
         places = np.flatnonzero(scores[start:stop])
         segments = maximal_segments(zip(places.tolist(), scores[start + places].tolist()), gap_cost)
         surprises = [segment.score - math.log1p(gap_cost * (stop - start)) for segment in segments]
-        significant = [(segment, surprise) for segment, surprise in zip(segments, surprises) if surprise >= MIN_SURPRISE]
+        significant = [(found, surprise) for found, surprise in zip(segments, surprises) if surprise >= MIN_SURPRISE]
         if not significant:
             yield max(surprises, default=NO_EVIDENCE), []
             continue

@@ -29,9 +29,9 @@ def test_each_kind_of_evidence_can_decide_and_a_long_text_overrules_them(spark,
     def page(host, text, declared=""):
         return f"https://{host}/", f'<html lang="{declared}"><p>{text}'
 
-    hosts = {"a.sol.es": "es", "b.mar.es": "es", "a.sun.uk": "en", "b.sea.uk": "en", "es.sea.uk": "es", "a.luz.uk": "es"}
-    sizes = dict.fromkeys(hosts, 60) | {"es.sea.uk": 20, "a.luz.uk": 20}
-    known = [page(host, prose(seed, 30, lang), lang) for host, lang in hosts.items() for seed in range(sizes[host])]
+    hosts = [("a.sol.es", "es", 60), ("b.mar.es", "es", 60), ("a.sun.uk", "en", 60), ("b.sea.uk", "en", 60)]
+    hosts += [("es.sea.uk", "es", 20), ("a.luz.uk", "es", 20)]
+    known = [page(host, prose(seed, 30, lang), lang) for host, lang, size in hosts for seed in range(size)]
     expected = {
         page("new.es", NEUTRAL): "es",
         page("new.uk", NEUTRAL): "en",

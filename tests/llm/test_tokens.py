@@ -123,7 +123,9 @@ def test_a_store_gives_back_every_row_in_order(spark, tokenizer, ids_of, tmp_pat
         store.write(odd_documents(sharded, rows), tokenizer)
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_allows_selective_reads(spark, tokenizer, ids_of, tmp_path, capsys, encoding, stored_as):
     docs = documents(spark, [(number, prose(number, 50)) for number in range(200)])
     store = TokenStore(spark, str(tmp_path)).write(docs, tokenizer, Layout(encoding, 5000, page_bytes=512))
