@@ -29,7 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has, and update `n_chars`. Every row stays, even if nothing is left of it."""
+    """Remove the lines that an earlier document has, and update `n_chars`. Every row stays, even if emptied."""
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return dedup_lines(docs.select(*COLUMNS)).withColumn("n_chars", n_chars).select(*COLUMNS)
 
@@ -40,13 +40,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it: up to three times, or never if it has no words."""
+    """The documents in training order, each as often as the mix takes it: at most thrice, and never without words."""
     docs = docs.select(*COLUMNS)
     return training_order(mix_sources(docs, cycled_schedule(docs, WEIGHT_CURVES))).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows, with their ids, in sequences of 1,024. `position` is the row's place in the training order."""
+    """The pieces of all rows, with their ids, in sequences of 1,024. `position` is a row's place in training."""
     pieces = pack_documents(with_stored_position(docs), standard_tokenizer(spark), position=F.col("position"))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
