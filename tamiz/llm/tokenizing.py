@@ -8,6 +8,7 @@ texts are put together from those of their fragments. The result is the same as
 from __future__ import annotations
 
 import json
+import os
 import string
 from itertools import chain
 from pathlib import Path
@@ -22,8 +23,8 @@ from tamiz.llm.texts import SPACE, bounds, from_bytes, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 # Each call of `encode` goes once through all remembered fragments, so it should get this much text.
-ENCODE_BYTES = 8 << 20
-MAX_REMEMBERED_BYTES = 64 << 20
+ENCODE_BYTES = 4 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 FRAGMENTS_PER_STRING = 64
 STRINGS_PER_CALL = 256
 # The first bytes of the white space characters beyond ASCII.
@@ -42,9 +43,12 @@ class SharedTokenizer:
         # A worker keeps the value of a broadcast from task to task, and with it what its encoder remembers.
         state = self._shared.value
         if "encoder" not in state:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kind = FragmentEncoder if keeps_words_apart(json.loads(state["definition"])) else Encoder
             state["encoder"] = kind(state["definition"])
         ids, edges = state["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, edges[1:], self.end_id), np.diff(edges) + 1
 
 
