@@ -42,7 +42,7 @@ def remaining_links(members: DataFrame, sets: DataFrame, percent: int, block_set
     suspects = staged(_with_oddness(_crowds(members), sets).where(F.col("oddness") <= bound))
     sizes = suspects.groupBy("crowd", "component").count()
     crowds = sizes.groupBy("crowd").agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-    roles = suspects.join(crowds.where("n > 1"), "crowd").select(
+    roles = suspects.join(join_side(crowds.where("n > 1")), "crowd").select(
         "crowd",
         "node",
         "component",
@@ -57,7 +57,7 @@ def remaining_links(members: DataFrame, sets: DataFrame, percent: int, block_set
 def _crowds(members: DataFrame) -> DataFrame:
     """`node`, `component` and `crowd` of the sets in regions that have more than one component."""
     regions = members.groupBy("root", "tree").agg(F.min("component").alias("a"), F.max("component").alias("last"))
-    unfinished = members.join(regions.where("a < last"), ["root", "tree"])
+    unfinished = members.join(join_side(regions.where("a < last")), ["root", "tree"])
     ties = staged(unfinished.select("node", "component", "a").distinct())
     crowds = connected_components(ties.selectExpr("a", "component AS b"))
     return relabelled(ties.selectExpr("node", "component", "component AS crowd").distinct(), "crowd", crowds)
@@ -79,7 +79,7 @@ def _dealt_into_tiles(roles: DataFrame, sets: DataFrame) -> DataFrame:
         return F.struct(*(F.expr(f"nvl(ceil({load}), 0) AS {name}") for load, name in zip(loads, ("settled", "open"))))
 
     counts = roles.groupBy("crowd").agg(blocks(True).alias("of_core"), blocks(False).alias("of_all"))
-    placed = roles.join(counts, "crowd").selectExpr(
+    placed = roles.join(join_side(counts), "crowd").selectExpr(
         "*", "if(core, of_core, of_all) AS own", "if(core, of_all, of_core) AS other"
     )
     seats = placed.selectExpr(

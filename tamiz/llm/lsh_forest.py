@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamiz.llm.minhash import signatures
+from tamiz.llm.rows import join_side
 
 DIGIT_BITS = 16
 ROOT_DIGITS = BRANCH_DIGITS = 4
@@ -40,7 +41,7 @@ def region_members(nodes: DataFrame, trees: int) -> DataFrame:
     leaves = nodes.select("node", "n_shingles", "labels", tree).selectExpr(
         "labels[2 * tree] AS root", "tree", "labels[2 * tree + 1] AS branch", "node", "n_shingles"
     )
-    shared = leaves.groupBy("root", "tree").count().where("count > 1")
+    shared = join_side(leaves.groupBy("root", "tree").count().where("count > 1"))
     return leaves.join(shared, ["root", "tree"]).select(*leaves.columns, F.expr(f"count > {NEIGHBOURS + 1} AS crowded"))
 
 
@@ -54,7 +55,7 @@ def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
     depths = members.withColumn("depth", F.expr(f"explode(sequence(0, if(crowded, {BRANCH_DIGITS}, 0)))"))
     prefix = f"if(depth = 0, 0, shiftrightunsigned(branch, {DIGIT_BITS} * ({BRANCH_DIGITS} - depth)))"
     prefixes = depths.withColumn("prefix", F.expr(prefix))
-    shared = prefixes.join(prefixes.groupBy(*subtree).count().where("count > 1"), subtree)
+    shared = prefixes.join(join_side(prefixes.groupBy(*subtree).count().where("count > 1")), subtree)
     # The shallowest subtree that is small enough, or else the deepest that is still shared.
     preference = F.expr(f"if(count <= {NEIGHBOURS + 1}, depth, {2 * BRANCH_DIGITS + 1} - depth)")
     choice = F.row_number().over(Window.partitionBy("node", "tree").orderBy(preference))

@@ -76,7 +76,7 @@ def _grouped(docs: DataFrame, percent: int, width: int, miss_rate: float) -> Dat
 
     nodes = relabelled(nodes.withColumn("component", F.col("node")), "component", linked)
     nodes = relabelled(nodes, "component", merged)
-    firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = staged(nodes.groupBy("component").agg(F.min("first").alias("first")))
     by_digest = nodes.drop("first").join(firsts, "component")
     return prints.join(by_digest, DIGEST, "left").withColumn("first", F.coalesce("first", "own"))
 

@@ -54,7 +54,10 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Store rows of fixed width, count them, and mark them for broadcast if they are few enough."""
+    """Store rows of fixed width, count them, and mark them for broadcast if they are few enough.
+
+    Otherwise both sides are shuffled for the join, and only then can Spark split the other side's hot keys.
+    """
     stored = staged(rows)
     return F.broadcast(stored) if stored.count() <= row_limit(rows.sparkSession) else stored
 
