@@ -26,7 +26,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, ids_of):
     def ids(own):
         return Counter(row["doc_id"] for row in own)
 
-    assert ids(identified) == ids(shortened) == Counter([*range(100, 130), 201, 4, 4, 5, 6, 6, 9, None])
+    assert ids(identified) == ids(shortened) == Counter([*range(100, 130), 201, 4, 4, 5, 6, 6, -7, 9, None])
     assert [row["doc_id"] for row in shortened if banner in row["text"]] == [100]
     assert all(row["n_chars"] == len(row["text"]) for row in shortened)
     assert ids(shortened) - ids(distinct) == Counter([201, 4])
