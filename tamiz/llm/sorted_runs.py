@@ -25,8 +25,8 @@ class SortedRuns:
     """Entries of `high`, `low` and `owner` in the folder `path`, for one writer at a time.
 
     `fanout` runs make a level full. The first batch fixes the number of `buckets`, by default the
-    session's shuffle partitions. Nothing is deleted: runs that `live` no longer lists are needed only
-    to repeat their batches, and can be left to a retention policy that removes the oldest first.
+    session's shuffle partitions. Nothing is deleted, but runs that `live` no longer lists are needed
+    only to repeat their batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, fanout: int = 3, buckets: int | None = None):
