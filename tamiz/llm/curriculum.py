@@ -4,6 +4,8 @@ A schedule gives each source weights at evenly spaced moments, joined by straigh
 under them sets the source's share of the mix, and the area up to a moment the words it must have
 delivered by then. A source's documents stand in a seeded order, epoch after epoch. Inverting the
 demand at a document's middle gives its moment, and the demand of all sources then its position.
+
+A source's last epoch usually ends inside a document. Shorter ones that follow it fill that gap.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.seeded import lot
 from tamiz.llm.rows import group_key, join_side, unwrapped, whole_text, wrapped
+from tamiz.operators.ranking import top_rows
 from tamiz.session import shuffle_partitions, staged
 
 # A source's order is cut into this many buckets per task, so that a large source is summed up by many tasks.
 BUCKETS_PER_TASK = 8
+# The gap at the end of a source's last epoch is filled from this many documents that are next in its order.
+SPARE_DOCUMENTS = 64
 
 
 def mix_sources(
@@ -30,7 +35,7 @@ def mix_sources(
 
     Added to every row are its `size` in words, `source_size`, the source's `target`, the words `taken`
     of the row, and `positions`: for each time it is taken, about how many words come before it.
-    Documents are taken whole, so a source misses its target by at most half a document.
+    Documents are taken whole, so a source misses its target by at most half the shortest spare one left.
 
     A null source is a source of its own, and one without weights is not taken. Nor are texts without
     words. Repeated rows and rows without id count like any others. Reruns agree under any partitioning.
@@ -39,20 +44,16 @@ def mix_sources(
     drawn = lot(seed, "curriculum", "doc_id", "text").alias("lot")
     rows = wrapped(docs, "doc_id", group_key("source").alias("key"), word_count().alias("size"), drawn)
     rows = rows.withColumn("bucket", F.shiftright("lot", 64 - bits))
-    buckets = staged(rows.groupBy("key", "bucket").agg(F.sum("size").alias("words")))
+    sized = staged(rows.drop("doc"))
+    buckets = staged(sized.groupBy("key", "bucket").agg(F.sum("size").alias("words")))
     sizes = buckets.groupBy("key").agg(F.sum("words").alias("source_size"))
     sources = staged(_demands(sizes, schedule, share, max_epochs))
     starts = buckets.selectExpr("key", "bucket", "sum(words) OVER (PARTITION BY key ORDER BY bucket) - words AS start")
+    starts = starts.join(sources, "key")
+    filled = staged(starts.join(_gap_fillers(_lined_up(sized, starts)), "key", "left"))
 
-    so_far = Window.partitionBy("key", "bucket").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    times = f"if(size = 0, 0, least({max_epochs:d}, greatest(0, ceil((target - middle) / source_size))))"
-    middles = "transform(array_repeat(middle, int(times)), (words, epoch) -> words + epoch * source_size)"
-    placed = (
-        rows.join(staged(starts.join(sources, "key")), ["key", "bucket"])
-        .withColumn("middle", F.col("start") + F.sum("size").over(so_far) - F.col("size") / 2)
-        .withColumn("times", F.expr(times))
-        .withColumns({"taken": F.expr("times * size"), "positions": _positions(F.expr(middles), _total_rates(sources))})
-    )
+    placed = _lined_up(rows, filled).withColumn("positions", _positions(_middles(), _total_rates(sources)))
+    placed = placed.withColumn("taken", F.size("positions") * F.col("size"))
     return unwrapped(placed, "doc_id", "size", "source_size", "target", "taken", "positions")
 
 
@@ -78,7 +79,10 @@ def word_count() -> Column:
 
 
 def _demands(sizes: DataFrame, schedule: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Per source its `target`, its `rates` in words per stretch between moments, and its `demand` by each moment."""
+    """Per source its `target`, its `rates` in words per stretch between moments, and its `demand` by each moment.
+
+    The target amounts to `epochs` whole passes over the source and a `rest` of words.
+    """
     weights = staged(schedule.select(group_key("source").alias("key"), F.col("weights").cast("array<double>")))
     _check_schedule(weights)
     area = F.coalesce(F.element_at(_integral(F.col("weights")), -1), F.lit(0.0))
@@ -88,10 +92,56 @@ def _demands(sizes: DataFrame, schedule: DataFrame, share: float, max_epochs: in
     return (
         sources.withColumn("target", F.least("cap", F.col("area") * _water_level(sources, share)))
         .withColumn("rates", F.transform("weights", lambda weight: weight * scale))
-        .select("key", "source_size", "target", "rates", _integral(F.col("rates")).alias("demand"))
+        .withColumn("epochs", F.expr("int(zeroifnull(try_divide(target, source_size)))"))
+        .withColumn("rest", F.expr("target - epochs * source_size"))
+        .select("key", "source_size", "target", "epochs", "rest", "rates", _integral(F.col("rates")).alias("demand"))
     )
 
 
+def _lined_up(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add the columns of each row's bucket, and `ahead`: the words before the row in its source's order."""
+    so_far = Window.partitionBy("key", "bucket").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    ahead = F.col("start") + F.sum("size").over(so_far) - F.col("size")
+    return rows.join(starts, ["key", "bucket"]).withColumn("ahead", ahead)
+
+
+def _gap_fillers(lined_up: DataFrame) -> DataFrame:
+    """Per source, the documents that close its last epoch: a map from their `ahead` to the place they move up to.
+
+    Spare documents are taken, longest first, while they fit. The shortest one left follows if most of it fits.
+    """
+
+    def state(words: Column, moved: Column, left: Column) -> Column:
+        return F.struct(words.alias("words"), moved.alias("moved"), left.alias("left"))
+
+    def take(fill: Column, doc: Column) -> Column:
+        moved = F.map_concat(fill["moved"], F.create_map(doc["ahead"], fill["words"]))
+        return state(fill["words"] + doc["size"], moved, fill["left"])
+
+    def offer(fill: Column, doc: Column) -> Column:
+        fits = fill["words"] + doc["size"] <= F.col("rest")
+        return F.when(fits, take(fill, doc)).otherwise(state(fill["words"], fill["moved"], doc))
+
+    def close(fill: Column) -> Column:
+        mostly_fits = fill["words"] + fill["left"]["size"] / 2 < F.col("rest")
+        return F.when(mostly_fits, take(fill, fill["left"])).otherwise(fill)["moved"]
+
+    waiting = lined_up.where("size > 0 AND ahead + size > rest").select("key", "rest", "size", "ahead")
+    gaps = top_rows(waiting, ["ahead"], SPARE_DOCUMENTS, ["key"]).groupBy("key", "rest")
+    longest_first = F.sort_array(F.collect_list(F.struct("size", "ahead")), asc=False)
+    gaps = gaps.agg(F.min("ahead").alias("words"), longest_first.alias("spare"))
+    empty = state(F.col("words"), F.create_map().cast("map<long, long>"), F.get("spare", 0))
+    return gaps.select("key", F.aggregate("spare", empty, offer, close).alias("fillers"))
+
+
+def _middles() -> Column:
+    """For each time that a row is taken, the words that its source has delivered by the middle of it."""
+    in_whole_epochs = "transform(array_repeat(ahead, epochs), (words, epoch) -> words + epoch * source_size)"
+    in_last_epoch = "if(ahead + size <= rest, ahead, try_element_at(fillers, ahead)) + epochs * source_size"
+    starts = F.expr(f"array_compact(array_append({in_whole_epochs}, {in_last_epoch}))")
+    return F.transform(F.when(F.col("size") > 0, starts).otherwise(F.array()), lambda words: words + F.col("size") / 2)
+
+
 def _check_schedule(weights: DataFrame) -> None:
     usable = "size(weights) >= 2 AND forall(weights, weight -> weight BETWEEN 0 AND 1e300)"
     sound = f"every(({usable}) IS TRUE) AND count(*) = count(DISTINCT key) AND min(size(weights)) = max(size(weights))"
