@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,14 +64,23 @@ def join_side(rows: DataFrame) -> DataFrame:
 
 
 def with_stored_position(docs: DataFrame) -> DataFrame:
-    """Add `position`, from 0: where a row stands in a table that is read from files, taken in the order of their names.
+    """Add `position`, from 0: where a row stands in a Parquet table, its files taken in the order of their numbers.
 
-    Spark reads the splits of a sorted table in any order; this recovers the one in which it was written.
+    Spark reads the splits of a sorted table in any order, and cuts them anew when executors come or go.
+    The row numbers within the files depend on neither. Rows that come from no such files are stored first.
     """
-    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
-    seated = wrapped(docs, split.alias("split"), F.monotonically_increasing_id().alias("seat"))
-    splits = seated.groupBy("split").agg(F.count("*").alias("n"), F.min("seat").alias("first_seat"))
-    shift = F.sum("n").over(Window.orderBy("split")) - F.col("n") - F.col("first_seat")
-    shifts = join_side(splits.select(F.xxhash64("split").alias("split_hash"), shift.alias("shift")))
-    placed = seated.withColumn("split_hash", F.xxhash64("split")).join(shifts, "split_hash", "left")
+    try:
+        seated = _with_seats(docs)
+    except AnalysisException:
+        seated = _with_seats(staged(docs))
+    files = seated.groupBy("file").agg((F.max("seat") + 1).alias("n"))
+    # Spark pads the numbers of files to five digits only, so a longer name is a later one.
+    shift = F.sum("n").over(Window.orderBy(F.length("file"), "file")) - F.col("n")
+    shifts = join_side(files.select(F.xxhash64("file").alias("file_hash"), shift.alias("shift")))
+    placed = seated.withColumn("file_hash", F.xxhash64("file")).join(shifts, "file_hash", "left")
     return unwrapped(placed.withColumn("position", F.col("seat") + F.col("shift")), "position")
+
+
+def _with_seats(docs: DataFrame) -> DataFrame:
+    origin = docs.metadataColumn("_metadata")
+    return wrapped(docs, origin["file_path"].alias("file"), origin["row_index"].alias("seat"))

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,3 +47,25 @@ def test_the_stored_order_survives_any_splitting_of_the_files(spark, tmp_path):
     finely = session_with(spark, {"spark.sql.files.maxPartitionBytes": "12000", "spark.sql.files.openCostInBytes": "1"})
     placed = with_stored_position(finely.read.parquet(f"{tmp_path}/sorted")).collect()
     assert sorted(placed) == [(number, number) for number in range(20_000)]
+
+
+def test_the_stored_order_survives_a_change_of_the_cluster_size(spark, tmp_path):
+    spark.range(20_000, numPartitions=3).write.option("parquet.block.size", 8192).parquet(f"{tmp_path}/sorted")
+    shrinking = session_with(spark, {"spark.sql.files.minPartitionNum": "12", "spark.sql.files.openCostInBytes": "1"})
+    placed = with_stored_position(shrinking.read.parquet(f"{tmp_path}/sorted"))
+    # Left unset, this is the number of cores, which falls when an executor is lost.
+    shrinking.conf.set("spark.sql.files.minPartitionNum", "5")
+    assert sorted(placed.collect(), key=lambda row: row.id) == [(number, number) for number in range(20_000)]
+
+
+def test_the_stored_order_goes_on_past_five_digit_file_numbers(spark, tmp_path):
+    for first, part in ((0, 99_999), (2, 100_000)):
+        rows = pa.table({"id": [first, first + 1], "_metadata": ["own"] * 2})
+        pq.write_table(rows, f"{tmp_path}/part-{part}.parquet")
+    placed = with_stored_position(spark.read.parquet(str(tmp_path))).collect()
+    assert sorted(placed) == [(number, "own", number) for number in range(4)]
+
+
+def test_rows_that_come_from_no_file_keep_their_order(spark):
+    placed = with_stored_position(spark.range(50, numPartitions=4)).collect()
+    assert sorted(placed) == [(number, number) for number in range(50)]
