@@ -45,12 +45,13 @@ def mix_sources(
     rows = wrapped(docs, "doc_id", group_key("source").alias("key"), word_count().alias("size"), drawn)
     rows = rows.withColumn("bucket", F.shiftright("lot", 64 - bits))
     sized = staged(rows.drop("doc"))
-    buckets = staged(sized.groupBy("key", "bucket").agg(F.sum("size").alias("words")))
+    totals = F.sum("size").alias("words"), F.count_if(F.col("size") > 0).alias("n_docs")
+    buckets = staged(sized.groupBy("key", "bucket").agg(*totals))
     sizes = buckets.groupBy("key").agg(F.sum("words").alias("source_size"))
     sources = staged(_demands(sizes, schedule, share, max_epochs))
-    starts = buckets.selectExpr("key", "bucket", "sum(words) OVER (PARTITION BY key ORDER BY bucket) - words AS start")
-    starts = starts.join(sources, "key")
-    filled = staged(starts.join(_gap_fillers(_lined_up(sized, starts)), "key", "left"))
+    starts = buckets.selectExpr("*", "sum(words) OVER (PARTITION BY key ORDER BY bucket) - words AS start")
+    starts = staged(starts.join(sources, "key"))
+    filled = staged(starts.join(_gap_fillers(_lined_up(sized, _buckets_at_cut(starts))), "key", "left"))
 
     placed = _lined_up(rows, filled).withColumn("positions", _positions(_middles(), _total_rates(sources)))
     placed = placed.withColumn("taken", F.size("positions") * F.col("size"))
@@ -105,6 +106,14 @@ def _lined_up(rows: DataFrame, starts: DataFrame) -> DataFrame:
     return rows.join(starts, ["key", "bucket"]).withColumn("ahead", ahead)
 
 
+def _buckets_at_cut(starts: DataFrame) -> DataFrame:
+    """The bucket in which each source's last epoch ends, and as many after it as hold its spare documents."""
+    unused = F.when(F.col("start") >= F.col("rest"), F.col("n_docs")).otherwise(0)
+    queued = F.sum(unused).over(Window.partitionBy("key").orderBy("bucket")) - unused
+    waiting = starts.where("start + words > rest").withColumn("queued", queued)
+    return waiting.where(F.col("queued") < SPARE_DOCUMENTS).select("key", "bucket", "start", "rest")
+
+
 def _gap_fillers(lined_up: DataFrame) -> DataFrame:
     """Per source, the documents that close its last epoch: a map from their `ahead` to the place they move up to.
 
