@@ -20,22 +20,33 @@ from tamiz.session import staged
 
 # What passes from stage to stage; any other column of the input is left behind.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# A batch of texts is held outside the heap by the JVM and again by its Python worker. Spark's default is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of `BATCH_BYTES`, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in one of the corpus's languages, and correct their `lang`. Texts without letters go."""
+    limit_batches(spark)
     docs = docs.select(*COLUMNS)
     return keep_identified(docs, fit_text_model(document_evidence(docs)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that an earlier document has, and update `n_chars`. Every row stays, even if emptied."""
+    limit_batches(spark)
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return dedup_lines(docs.select(*COLUMNS)).withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that a similarity of 0.8 links. Texts without words are linked with nothing."""
+    limit_batches(spark)
     return drop_near_copies(docs.select(*COLUMNS))
 
 
@@ -47,6 +58,7 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, with their ids, in sequences of 1,024. `position` is a row's place in training."""
+    limit_batches(spark)
     pieces = pack_documents(with_stored_position(docs), standard_tokenizer(spark), position=F.col("position"))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -13,6 +14,12 @@ from tests.compare import rows_of
 from tests.llm.corpora import ODD_ROWS, odd_documents, prose
 
 
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+
+
 def test_each_stage_works_on_what_the_last_one_kept(spark, ids_of):
     banner = prose("banner", 8)
     rows = [(100 + number, f"{banner}\n{prose(number, 60, 'es')}", "es", "abc"[number % 3]) for number in range(30)]
@@ -42,6 +49,17 @@ def test_a_corpus_without_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+@pytest.mark.parametrize(("settings", "limit"), [({}, 8_000_000), ({corpus_pipeline.BATCH_SETTING: "2m"}, 2 << 20)])
+def test_long_texts_reach_python_in_small_batches(spark, settings, limit):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = session_with(spark, settings)
+    corpus_pipeline.limit_batches(session)
+    texts = session.range(2000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x"))
+    assert max(row.size for row in texts.mapInArrow(measure, "size long").collect()) == pytest.approx(limit, rel=0.01)
+
+
 def test_the_stored_order_survives_any_splitting_of_the_files(spark, tmp_path):
     spark.range(20_000, numPartitions=3).write.option("parquet.block.size", 8192).parquet(f"{tmp_path}/sorted")
     finely = session_with(spark, {"spark.sql.files.maxPartitionBytes": "12000", "spark.sql.files.openCostInBytes": "1"})
