@@ -1,9 +1,12 @@
 """What training may cost in operations, memory and tasks, with its results held against plain versions."""
 
+from unittest.mock import patch
+
 import numpy as np
 
 from tamiz.models.circuit import Circuit
-from tamiz.models.layers import Batch
+from tamiz.models.layers import Batch, TwoWayGru
+from tamiz.models.network import Network
 from tests import by_hand
 
 
@@ -20,3 +23,10 @@ def test_circuits_of_several_models_run_in_one_pass():
         _, backward = circuit({"circuit": own}, angles[model], alone)
         np.testing.assert_allclose(slopes[model], backward(pull[model]), atol=1e-12)
         np.testing.assert_allclose(stacked.gradients["circuit"][model], alone.gradients["circuit"], atol=1e-12)
+
+
+def test_a_recurrent_layer_steps_through_both_directions_at_once():
+    layer, lengths = TwoWayGru("gru", 4, 3), np.array([7, 0, 3])
+    with patch("numpy.exp", wraps=np.exp) as exp:
+        layer(Network.random((layer,), 0).weights, np.ones((10, 4), np.float32), Batch(lengths))
+    assert exp.call_count == 2 * lengths.max()
