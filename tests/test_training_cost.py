@@ -1,11 +1,13 @@
 """What training may cost in operations, memory and tasks, with its results held against plain versions."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
 
 from tamiz.models.circuit import Circuit
-from tamiz.models.layers import Batch, TwoWayGru
+from tamiz.models.descent import Descent, loss_and_gradients
+from tamiz.models.layers import Batch, Dense, TwoWayGru
 from tamiz.models.network import Network
 from tests import by_hand
 
@@ -30,3 +32,28 @@ def test_a_recurrent_layer_steps_through_both_directions_at_once():
     with patch("numpy.exp", wraps=np.exp) as exp:
         layer(Network.random((layer,), 0).weights, np.ones((10, 4), np.float32), Batch(lengths))
     assert exp.call_count == 2 * lengths.max()
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_steps_follow_adam_without_many_copies_of_the_weights():
+    layers, rng = (Dense("wide", 600, 500, "tanh"), Dense("logits", 500, 2)), np.random.default_rng(0)
+    expected = {name: values.astype(float) for name, values in Network.random(layers, 0).weights.items()}
+    descent, moments = Descent(layers, expected, 1e-4, 32, rng), dict.fromkeys(expected, (0, 0))
+    x, lengths, targets, row_weights = rng.normal(size=600), np.array([600]), np.array([1]), np.ones(1)
+    for step in (1, 2, 3):
+        assert peak_bytes(lambda: descent.learn(x, lengths, targets, row_weights)) < 3 * expected["wide/kernel"].nbytes
+        batch, size = Batch(lengths, rng), 1e-4 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        loss_and_gradients(layers, expected, x, batch, targets, row_weights)
+        for name, gradient in batch.gradients.items():
+            first, second = moments[name]
+            first, second = moments[name] = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+            expected[name] = expected[name] - size * first / (np.sqrt(second) + 1e-7)
+            np.testing.assert_allclose(descent.weights[name], expected[name], atol=1e-12)
