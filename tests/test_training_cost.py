@@ -7,8 +7,8 @@ import numpy as np
 
 from tamiz.models.circuit import Circuit
 from tamiz.models.descent import Descent, loss_and_gradients
-from tamiz.models.layers import Batch, Dense, TwoWayGru
-from tamiz.models.network import Network
+from tamiz.models.layers import Batch, Dense, MeanEmbedding, TwoWayGru
+from tamiz.models.network import Network, outputs
 from tests import by_hand
 
 
@@ -57,3 +57,12 @@ def test_steps_follow_adam_without_many_copies_of_the_weights():
             first, second = moments[name] = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
             expected[name] = expected[name] - size * first / (np.sqrt(second) + 1e-7)
             np.testing.assert_allclose(descent.weights[name], expected[name], atol=1e-12)
+
+
+def test_pooling_for_scores_needs_no_table_of_rows_by_distinct_tokens():
+    rng, layers = np.random.default_rng(0), (MeanEmbedding(),)
+    weights, lengths = {"embedding": rng.normal(size=(20_000, 2))}, rng.choice([0, 1, 60, 120], 128)
+    ids = rng.permutation(20_000)[: lengths.sum()]
+    expected = [weights["embedding"][own].sum(axis=0) / max(1, len(own)) for own in np.split(ids, lengths.cumsum())]
+    np.testing.assert_allclose(outputs([layers], weights, ids, lengths)[0], expected[:-1], atol=1e-12)
+    assert peak_bytes(lambda: outputs([layers], weights, ids, lengths)) < 100 * len(ids)
