@@ -4,11 +4,16 @@ import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tamiz.models.circuit import Circuit
 from tamiz.models.descent import Descent, loss_and_gradients
+from tamiz.models.examples import Examples
 from tamiz.models.layers import Batch, Dense, MeanEmbedding, TwoWayGru
-from tamiz.models.network import Network, outputs
+from tamiz.models.network import Network, backbone_layers, head_layers, outputs
+from tamiz.models.training import train
+from tamiz.settings import Settings
 from tests import by_hand
 
 
@@ -66,3 +71,54 @@ def test_pooling_for_scores_needs_no_table_of_rows_by_distinct_tokens():
     expected = [weights["embedding"][own].sum(axis=0) / max(1, len(own)) for own in np.split(ids, lengths.cumsum())]
     np.testing.assert_allclose(outputs([layers], weights, ids, lengths)[0], expected[:-1], atol=1e-12)
     assert peak_bytes(lambda: outputs([layers], weights, ids, lengths)) < 100 * len(ids)
+
+
+SMALL = Settings(vocab_size=20, embedding_dim=4, epochs=2, shards=1)
+POOLED = backbone_layers(SMALL, 2)
+
+
+@pytest.mark.parametrize("layers", [POOLED, head_layers(POOLED), head_layers(POOLED, hybrid=True)])
+def test_models_that_learn_together_share_steps_and_end_as_they_would_alone(layers):
+    def buffer(n_rows):
+        rng = np.random.default_rng(n_rows)
+        lengths = rng.integers(0, 6, n_rows) if layers == POOLED else np.full(n_rows, 64)
+        values = rng.integers(1, 20, lengths.sum()) if layers == POOLED else rng.random(lengths.sum(), np.float32)
+        return values, lengths, rng.integers(0, 2, n_rows), rng.random(n_rows, np.float32)
+
+    def model(seed):
+        return Descent(layers, Network.random(layers, seed).weights, 0.01 / seed, 32, np.random.default_rng(seed))
+
+    buffers = {model(seed): buffer(n_rows) for seed, n_rows in enumerate((320, 317, 416, 400), 1)}
+    with patch("tamiz.models.descent.loss_and_gradients", wraps=loss_and_gradients) as passes:
+        Descent.learn_together(buffers)
+    # Of their 10, 10, 13 and 13 mini-batches, 10, 7, 13 and none are full: three models share 7 steps, and two share 3.
+    assert passes.call_count == 46 - 2 * 7 - 3
+    for seed, (together, own) in enumerate(buffers.items(), 1):
+        alone = model(seed)
+        alone.learn(*own)
+        assert (together.n_rows, together.loss_sum) == pytest.approx((len(own[1]), alone.loss_sum))
+        for name, values in alone.weights.items():
+            np.testing.assert_allclose(together.weights[name], values, atol=1e-6)
+
+
+def examples_in_folds(spark, n_folds):
+    rows = spark.range(381).selectExpr("id", "int(id % 2) AS target", "array(int(id % 20), int(id % 7)) AS inputs")
+    weights = {fold: F.expr(f"if(id % {n_folds} = {fold}, null, 1)") for fold in range(n_folds)}
+    return Examples.prepare(rows, ["id"], weights, 381, SMALL)
+
+
+def test_weights_do_not_depend_on_how_many_shards_fit_into_a_tasks_memory(spark, monkeypatch):
+    stored = examples_in_folds(spark, 3)
+    examples = Examples(stored.blocks.coalesce(1), stored.row_schema, stored.folds, stored.shards_per_fold)
+
+    def team_sizes():
+        sizes = examples.sum_over_shards([0, 1, 2], "validation", lambda team: np.full((len(team), 1), len(team)), zero)
+        return [size.item() for size in sizes.values()]
+
+    zero, together = np.zeros(1, int), train(examples, POOLED, SMALL, rescore=True)
+    assert team_sizes() == [3, 3, 3]
+    monkeypatch.setattr("tamiz.models.examples.MAX_TEAM_BYTES", 0)
+    assert team_sizes() == [1, 1, 1]
+    for fold, fit in train(examples, POOLED, SMALL, rescore=True).items():
+        assert fit.history == together[fold].history
+        np.testing.assert_equal(fit.network.weights, together[fold].network.weights)
