@@ -1,10 +1,12 @@
 """What training may cost in operations, memory and tasks, with its results held against plain versions."""
 
 import tracemalloc
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tamiz.models.circuit import Circuit
@@ -13,6 +15,7 @@ from tamiz.models.examples import Examples
 from tamiz.models.layers import Batch, Dense, MeanEmbedding, TwoWayGru
 from tamiz.models.network import Network, backbone_layers, head_layers, outputs
 from tamiz.models.training import train
+from tamiz.session import overridden
 from tamiz.settings import Settings
 from tests import by_hand
 
@@ -122,3 +125,18 @@ def test_weights_do_not_depend_on_how_many_shards_fit_into_a_tasks_memory(spark,
     for fold, fit in train(examples, POOLED, SMALL, rescore=True).items():
         assert fit.history == together[fold].history
         np.testing.assert_equal(fit.network.weights, together[fold].network.weights)
+
+
+def test_a_pass_deals_its_shards_to_one_wave_of_tasks_whatever_the_split_size(spark):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.files.maxPartitionBytes"
+    examples, before = examples_in_folds(spark, cores + 1), spark.conf.getAll
+
+    def task_numbers(team):
+        return np.full((len(team), 1), TaskContext.get().partitionId())
+
+    with overridden(spark, {setting: "1m"}):
+        tasks = examples.sum_over_shards(examples.folds, "NOT validation", task_numbers, np.zeros(1, int))
+        assert spark.conf.get(setting) == "1m"
+    loads = Counter(task.item() for task in tasks.values())
+    assert len(loads) <= cores and max(loads.values()) == 2
+    assert spark.conf.getAll == before
