@@ -140,3 +140,15 @@ def test_a_pass_deals_its_shards_to_one_wave_of_tasks_whatever_the_split_size(sp
     loads = Counter(task.item() for task in tasks.values())
     assert len(loads) <= cores and max(loads.values()) == 2
     assert spark.conf.getAll == before
+
+
+def test_pooling_in_training_sorts_only_the_distinct_tokens():
+    rng, ids = np.random.default_rng(0), np.array([5, 2, 5, 2, 0], np.int32)
+    weights, batch = {"embedding": rng.normal(size=(6, 2))}, Batch(np.array([3, 0, 2]), rng)
+    with patch("numpy.unique", wraps=np.unique) as unique:
+        means, backward = MeanEmbedding()(weights, ids, batch)
+    backward(np.ones((3, 2)))
+    shares = np.array([[0, 1 / 3, 2 / 3], [0, 0, 0], [1 / 2, 1 / 2, 0]])
+    assert not unique.called and batch.touched_ids.tolist() == [0, 2, 5]
+    np.testing.assert_allclose(means, shares @ weights["embedding"][[0, 2, 5]])
+    np.testing.assert_allclose(batch.gradients["embedding"], shares.T @ np.ones((3, 2)))
