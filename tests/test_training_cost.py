@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tamiz.functions.arrow_lists import take_lists
 from tamiz.models.circuit import Circuit
 from tamiz.models.descent import Descent, loss_and_gradients
 from tamiz.models.examples import Examples
@@ -152,3 +153,11 @@ def test_pooling_in_training_sorts_only_the_distinct_tokens():
     assert not unique.called and batch.touched_ids.tolist() == [0, 2, 5]
     np.testing.assert_allclose(means, shares @ weights["embedding"][[0, 2, 5]])
     np.testing.assert_allclose(batch.gradients["embedding"], shares.T @ np.ones((3, 2)))
+
+
+def test_rows_of_features_are_shuffled_without_an_index_per_value():
+    features, lengths = np.arange(64_000, dtype=np.float32), np.full(1000, 64)
+    order = np.random.default_rng(0).permutation(1000)
+    np.testing.assert_equal(take_lists(features, lengths, order), (features.reshape(-1, 64)[order].ravel(), lengths))
+    np.testing.assert_equal(take_lists(features[:0], 0 * lengths, order), (features[:0], 0 * lengths))
+    assert peak_bytes(lambda: take_lists(features, lengths, order)) < 2 * features.nbytes
